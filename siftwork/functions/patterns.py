@@ -74,7 +74,7 @@ def longest_of(forms: Iterable[str]) -> str:
     Forms share their prefixes and wide choices are narrowed by character range, so the cost of a match
     grows with the logarithm of the number of forms.
     """
-    distinct = sorted(set(forms) - {""})
+    distinct = sorted(set(forms))
     return _continuations(distinct) if distinct else _NOTHING
 
 

@@ -63,4 +63,5 @@ def membership(parents: DataFrame, children: DataFrame, key: str, lists: Mapping
         return F.struct(F.lit(name).alias("list_name"), is_member.alias("is_member"))
 
     verdicts = F.inline(F.array(*map(verdict, lists)))
-    return parents.join(found_in, key, "left").select(verdicts, *parents.columns)
+    tested = parents.join(found_in, key, "left").select(verdicts, *parents.columns)
+    return tested.select("list_name", *parents.columns, "is_member")

@@ -27,7 +27,7 @@ _LONGEST_GUESS = 8
 def forms_with_tags(text: Column, make_analyser: Callable[[], Analyser], tags: Collection[str]) -> Column:
     """The forms of the morphemes with one of ``tags``, in order. The analyser is made once per task."""
 
-    @F.arrow_udf("array<string>", F.ArrowUDFType.SCALAR_ITER)
+    @F.arrow_udf("array<string>")
     def analysed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analyse = make_analyser()
         for texts in batches:

@@ -17,7 +17,7 @@ from siftwork.plans.gdp.reports import large_economies, region_top_five
 from siftwork.progress import phase
 from siftwork.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
 from siftwork.sources.outputs import replace_table, run_together, write_report, write_reports
-from siftwork.sources.storage import checkpoint
+from siftwork.sources.storage import checkpoint, literal_path
 
 ECONOMY_SCHEMA = "page_id bigint, position int, country string, region string, gdp_usd_billion double"
 DEFAULT_TABLE = "countries_by_gdp"
@@ -80,7 +80,7 @@ def run_json_etl(
 
     def load(rows: DataFrame, path: str) -> DataFrame:
         write_json_lines(rows, path)
-        return read_json_lines(rows.sparkSession, path, ECONOMY_SCHEMA)
+        return read_json_lines(rows.sparkSession, literal_path(path), ECONOMY_SCHEMA)
 
     return _run(pages, country_regions, folder, layout, strict, load)
 
@@ -113,4 +113,4 @@ def export_economies(
 
 def read_exported_economies(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``export_economies`` saved, from which either report can be made without the pages."""
-    return read_json_arrays(spark, path, ECONOMY_SCHEMA)
+    return read_json_arrays(spark, literal_path(path), ECONOMY_SCHEMA)

@@ -27,7 +27,7 @@ from siftwork.plans.reviews.fields import (
 from siftwork.progress import phase
 from siftwork.sources.csv_files import read_csv, spreadsheet_writer
 from siftwork.sources.outputs import run_together
-from siftwork.sources.storage import exists, matching_paths, persisted
+from siftwork.sources.storage import exists, literal_path, matching_paths, persisted
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.sources.tables import literal_table
 from siftwork.streaming.feeds import run_to_end
@@ -69,12 +69,13 @@ class ReviewFiles:
         schema = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
         if not self.last_run_no():
             return literal_table(self.spark, [], schema)
+        stored = read_csv(self.spark, literal_path(self.path), f"{schema}, from_device string")
         # No text of a review is null, so a null that is read was an empty string.
-        return read_csv(self.spark, self.path, f"{schema}, from_device string").select(*columns).fillna("")
+        return stored.select(*columns).fillna("")
 
     def last_run_no(self) -> int:
         """The number of the last run that stored anything, or 0."""
-        runs = matching_paths(self.spark, f"{self.path}/from_device=*/run_no=*")
+        runs = matching_paths(self.spark, self.path, "from_device=*/run_no=*")
         return max((int(run.rpartition("=")[2]) for run in runs), default=0)
 
     def write_run(self, reviews: DataFrame, run_no: int, replace: bool = False) -> None:

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from siftwork.sources.storage import literal_path
+
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
@@ -26,7 +28,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the report as Parquet, and return it as stored."""
     report.write.parquet(path, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(literal_path(path))
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

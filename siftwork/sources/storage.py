@@ -31,9 +31,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literal_path(path: str) -> str:
+    """A path that was written to, as a reader must name it: Spark's readers take brackets for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import matching_paths
+from siftwork.sources.storage import literal_path, matching_paths
 from siftwork.sources.tables import literal_table
 
 _WHOLE, _ADDED = "whole", "added"
@@ -39,7 +39,8 @@ class StoredTable:
         versions = self._current_versions(before)
         if not versions:
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*(self._folder(*version) for version in versions))
+        folders = (literal_path(self._folder(*version)) for version in versions)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
         return self._combined(rows) if len(versions) > 1 else rows
 
     def replace(self, rows: DataFrame) -> None:
@@ -68,7 +69,7 @@ class StoredTable:
     def _current_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """The last complete whole version and the complete additions after it."""
         versions = []
-        for marker in matching_paths(self.spark, f"{self.path}/*-{{{_WHOLE},{_ADDED}}}/_SUCCESS"):
+        for marker in matching_paths(self.spark, self.path, f"*-{{{_WHOLE},{_ADDED}}}/_SUCCESS"):
             digits, kind = marker.split("/")[-2].split("-")
             if before is None or int(digits) < before:
                 if kind == _WHOLE:
