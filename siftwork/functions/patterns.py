@@ -1,4 +1,4 @@
-"""Wildcard predicates, and regular expressions built from word lists."""
+"""Wildcard predicates."""
 
 from __future__ import annotations
 
@@ -12,18 +12,12 @@ from pyspark.sql import Column
 _GLOB_PIECE = re.compile(r"\[(?P<negated>\^?+)(?P<members>.[^\]]*)\]|.", re.DOTALL)
 _GLOB_MEMBER = re.compile(r"(.)-(.)|(.)", re.DOTALL)
 _NOTHING = "(?!)"
-_BRANCHES_PER_CHOICE = 6
 
 
 def _escaped(character: str) -> str:
     return "\\" + character if character in string.punctuation else character
 
 
-def literal(text: str) -> str:
-    """A regular expression that matches exactly ``text``."""
-    return "".join(map(_escaped, text))
-
-
 def _whole_value(pieces: Iterable[str | None]) -> str:
     """Anchor a sequence of one-character expressions in which None stands for any run of characters.
 
@@ -66,38 +60,3 @@ def _glob_piece(piece: re.Match) -> str | None:
 def glob(text: Column, pattern: str) -> Column:
     """Case-sensitive match of the whole value with ``*``, ``?`` and sets such as ``[a-f]`` or ``[^xy]``."""
     return text.rlike(_whole_value(map(_glob_piece, _GLOB_PIECE.finditer(pattern))))
-
-
-def longest_of(forms: Iterable[str]) -> str:
-    """A regular expression that matches the longest of the forms that starts at a position.
-
-    Forms share their prefixes and wide choices are narrowed by character range, so the cost of a match
-    grows with the logarithm of the number of forms.
-    """
-    distinct = sorted(set(forms))
-    return _continuations(distinct) if distinct else _NOTHING
-
-
-def _continuations(endings: list[str]) -> str:
-    """The expression for the sorted, distinct endings that can follow some prefix."""
-    branches = [
-        (first, _escaped(first) + _continuations([ending[1:] for ending in alike]))
-        for first, alike in groupby(filter(None, endings), key=lambda ending: ending[0])
-    ]
-    if not branches:
-        return ""
-    may_stop_here = endings[0] == ""
-    if len(branches) == 1 and not may_stop_here:
-        return branches[0][1]
-    return f"(?:{_choice(branches)})" + ("?" if may_stop_here else "")
-
-
-def _choice(branches: list[tuple[str, str]]) -> str:
-    """An alternation of (first character, expression) pairs, sorted by that character."""
-    if len(branches) <= _BRANCHES_PER_CHOICE:
-        return "|".join(expression for _, expression in branches)
-    size = -(-len(branches) // _BRANCHES_PER_CHOICE)
-    ranges = [branches[start : start + size] for start in range(0, len(branches), size)]
-    return "|".join(
-        f"(?=[{_escaped(part[0][0])}-{_escaped(part[-1][0])}])(?:{_choice(part)})" for part in ranges
-    )

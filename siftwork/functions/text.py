@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ _LINK_START = rf"(?:http|www\.)[^{SPACE}]"
 _LINK = rf"{_LINK_START}++"
 # A link is deleted even where it begins inside a mention, so the mention has to stop there.
 _MENTION = rf"@(?:(?!{_LINK_START})[\p{{L}}\p{{N}}_])++"
-_POST_NOISE = rf"{_LINK}|{_MENTION}|[^a-zA-Z{SPACE}]"
+# Most characters can start no noise. Java rules them out by table lookup if they are listed one by one.
+_HARMLESS = " " + string.ascii_letters.replace("h", "").replace("w", "")
+_POST_NOISE = f"(?=[^{_HARMLESS}])(?:{_LINK}|{_MENTION}|[^a-zA-Z{SPACE}])"
 
 
 def strip(text: Column | str) -> Column:
@@ -27,7 +31,7 @@ def strip(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between white space; never an empty word."""
-    return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]++"), 0)
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def post_tokens(text: Column | str) -> Column:
@@ -36,7 +40,7 @@ def post_tokens(text: Column | str) -> Column:
     Deleted characters leave no gap, so "don't" becomes "dont". Null text has no words.
     """
     letters = F.regexp_replace(F.coalesce(text, F.lit("")), _POST_NOISE, "")
-    return F.regexp_extract_all(F.lower(letters), F.lit("[a-z]++"), 0)
+    return F.array_remove(F.split(F.lower(letters), f"[^{string.ascii_lowercase}]"), "")
 
 
 def prose_tokens(text: Column | str) -> Column:

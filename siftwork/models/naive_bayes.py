@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.functions.numbers import round_half_even
 from siftwork.operators.terms import COUNT, term_counts
 from siftwork.sources.storage import checkpoint
 from siftwork.sources.tables import literal_table
@@ -54,4 +55,4 @@ def with_score(frame: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``score``, the log-odds of the positive class. Needs no shuffle, and works on streams too."""
     evidence = model.transform(frame).withColumn("_evidence", vector_to_array(F.col("_evidence")))
     log_odds = F.get("_evidence", 1) - F.get("_evidence", 0)
-    return evidence.select(*frame.columns, F.round(log_odds, _SCORE_DECIMALS).alias("score"))
+    return evidence.select(*frame.columns, round_half_even(log_odds, _SCORE_DECIMALS).alias("score"))

@@ -1,26 +1,31 @@
-"""The size check in front of every table that is built into a plan or sent to all executors."""
+"""The size checks in front of every table that is built into a plan or sent to all executors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BYTES = 32 << 20
 _MAX_BROADCAST_ROWS = 10_000
-_MAX_BROADCAST_BYTES = 8 << 20
 
 
-def rows_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
-    """All rows of ``frame`` if there are at most ``limit``, else None. Never fetches more than one extra."""
-    rows = frame.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
+def table_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``frame`` if it has at most ``max_rows`` and 32 MB, else None. Fetches one more row at most."""
+    table = frame.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows and table.nbytes <= _MAX_BYTES else None
 
 
-def broadcast_if_few(frame: DataFrame, limit: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+def rows_if_few(frame: DataFrame, max_rows: int) -> list[tuple] | None:
+    """``table_if_small`` as a list of rows."""
+    table = table_if_small(frame, max_rows)
+    return None if table is None else list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def broadcast_if_few(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     """``frame`` computed now and marked for broadcast if it proves small; otherwise as it is, to be shuffled.
 
     Spark learns that an aggregate is small only after it has shuffled the other side of the join as well.
     """
-    table = frame.limit(limit + 1).toArrow()
-    if table.num_rows > limit or table.nbytes > _MAX_BROADCAST_BYTES:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+    table = table_if_small(frame, max_rows)
+    return frame if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))

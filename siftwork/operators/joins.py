@@ -1,17 +1,47 @@
 """Joins and subquery tests between a parent table with a unique key and children that crowd on few keys.
 
-Adaptive execution splits a hot key's partition only on the preserved side of an inner or left join. These
-operators keep the children on that side, or reduce them to their distinct keys before any shuffle.
+Either the children's hot keys are spread over many tasks, or the children are reduced to their distinct keys
+before any shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.columns import matching_rules
+from siftwork.sources.storage import input_sizes
+
+_HOT_SHARE = 0.005
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table are within the size up to which Spark broadcasts by itself."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    sizes = input_sizes(table, max_files=64)
+    return sizes is not None and sum(sizes) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def with_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of children to their parents in which no task gets all children of a hot key.
+
+    One pass over the key column finds the keys that may have over half a percent of the children. Those children
+    and the null keys are salted, and only their parents are copied. Adaptive execution evens out what remains.
+    Select the needed columns first, since the salt is made from all of them.
+    """
+    if _will_be_broadcast(parents):
+        return children.join(parents, key, how)
+    n_salts = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.isnull(key) | F.col(key).isin(children.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0])
+    # The partition number tells identical rows apart, and unlike a random number it is the same in a retry.
+    salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(n_salts))
+    salted = children.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -20,8 +50,8 @@ def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str, keep_orphans: bool = False) -> DataFrame:
-    """Parents LEFT JOIN children, or FULL JOIN with ``keep_orphans``, in a form whose hot keys can be split."""
-    matched = children.join(parents, key, "left" if keep_orphans else "inner")
+    """Parents LEFT JOIN children, or FULL JOIN with ``keep_orphans``, with the hot keys spread."""
+    matched = with_parent(children, parents, key, "left" if keep_orphans else "inner")
     return matched.unionByName(childless(parents, children, key), allowMissingColumns=True)
 
 

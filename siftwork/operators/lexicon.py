@@ -1,26 +1,26 @@
 """Applying word lists to the text of each row.
 
-A list of checked size is built into the plan, and the rows are never shuffled. A larger one is joined, with
-the same result.
+A list of checked size is sent to the tasks, and the rows are never shuffled. A larger one is joined, with the
+same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.functions.patterns import longest_of
 from siftwork.functions.text import fingerprint
-from siftwork.operators.bounded import rows_if_few
+from siftwork.operators.bounded import table_if_small
 from siftwork.operators.columns import computed_once
+from siftwork.operators.form_index import FormIndex
 
 ENGLISH_STOP_TAG = "STOP_EN"
 
-INLINE_LIMIT = 20_000
-_MAX_INLINE_FORM_LENGTH = 100
-_MAX_LITERALS = 500
+MAX_LITERAL_WORDS = 5_000
+MAX_INDEXED_FORMS = 1_000_000
 
 
 def forms_tagged(lexicon: DataFrame, *tags: str) -> DataFrame:
@@ -28,19 +28,6 @@ def forms_tagged(lexicon: DataFrame, *tags: str) -> DataFrame:
     return lexicon.where(F.col("tag").isin(*tags)).select("form")
 
 
-def _is_among(word: Column, forms: Collection[str]) -> Column:
-    if len(forms) <= _MAX_LITERALS:
-        return word.isin(sorted(forms))
-    return word.rlike(rf"\A{longest_of(forms)}\z")
-
-
-def _inline_rows(forms: DataFrame, limit: int) -> list | None:
-    """The rows of a word list that is small enough to become part of a plan, else None."""
-    rows = rows_if_few(forms, limit)
-    fits = rows is not None and all(len(row[0]) <= _MAX_INLINE_FORM_LENGTH for row in rows)
-    return rows if fits else None
-
-
 def _per_distinct_value(
     frame: DataFrame, value: Column, output: str, word_lists: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -52,14 +39,14 @@ def _per_distinct_value(
 
 
 def without_words(
-    frame: DataFrame, tokens: Column, stop_words: DataFrame, output: str, inline_limit: int = INLINE_LIMIT
+    frame: DataFrame, tokens: Column, stop_words: DataFrame, output: str, inline_limit: int = MAX_LITERAL_WORDS
 ) -> DataFrame:
     """Add ``output``: the tokens that are no ``form`` of ``stop_words``, with order and repeats kept."""
     stop_words = stop_words.select("form").dropna()
-    few = _inline_rows(stop_words, inline_limit)
+    few = table_if_small(stop_words, inline_limit)
     if few is not None:
-        listed = {row.form for row in few}
-        return computed_once(frame, **{output: F.filter(tokens, lambda token: ~_is_among(token, listed))})
+        listed = sorted(set(few["form"].to_pylist()))
+        return computed_once(frame, **{output: F.filter(tokens, lambda token: ~token.isin(listed))})
 
     def remaining(values: DataFrame) -> DataFrame:
         placed = values.select("_key", F.posexplode("_value").alias("place", "form"))
@@ -75,7 +62,7 @@ def with_longest_matches(
     forms: DataFrame,
     output: str,
     mark_gaps: bool = False,
-    inline_limit: int = INLINE_LIMIT,
+    inline_limit: int = MAX_INDEXED_FORMS,
 ) -> DataFrame:
     """Add ``output``: the wanted forms found by scanning the text from the left for the longest form.
 
@@ -83,22 +70,24 @@ def with_longest_matches(
     is wanted or not, and a character at which no form starts is skipped. Matching is exact and knows no word
     boundaries. Null text has no matches. With ``mark_gaps``, wanted forms that do not touch in the text have
     at least one null between them.
+
+    Matching runs on Arrow batches: as one regular expression, it would cost more per row the more forms it has.
     """
     forms = forms.where(F.col("form") != "").select("form", "is_wanted")
     text = F.coalesce(text, F.lit(""))
-    few = _inline_rows(forms, inline_limit)
+    few = table_if_small(forms, inline_limit)
     if few is None:
         marked = _per_distinct_value(frame, text, output, lambda texts: _joined_matches(texts, forms))
         return marked if mark_gaps else marked.withColumn(output, F.array_compact(output))
 
-    any_form = longest_of(form for form, _ in few)
-    unwanted = {form for form, is_wanted in few if not is_wanted}
-    if mark_gaps:
-        steps = F.regexp_extract_all(text, F.lit(f"(?s)({any_form})|."), 1)
-        found = F.transform(steps, lambda form: F.when((form != "") & ~_is_among(form, unwanted), form))
-    else:
-        found = F.filter(F.regexp_extract_all(text, F.lit(any_form), 0), lambda form: ~_is_among(form, unwanted))
-    return computed_once(frame, **{output: found})
+    # A broadcast does not carry classes along as a task does, so the index travels as a plain tuple.
+    arrays = frame.sparkSession.sparkContext.broadcast(tuple(FormIndex.of(*few.to_pydict().values())))
+
+    @F.arrow_udf("array<string>")
+    def longest_matches(texts: pa.Array) -> pa.Array:
+        return FormIndex(*arrays.value).wanted_forms(texts.to_pylist(), mark_gaps)
+
+    return computed_once(frame, **{output: longest_matches(text)})
 
 
 def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:

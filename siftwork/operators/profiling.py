@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, NumericType, ShortType, StructField
 
 from siftwork.functions.numbers import finite, is_finite
 from siftwork.operators.bounded import rows_if_few
@@ -47,22 +47,23 @@ def _per_column(statistics: DataFrame, names: Sequence[str], counts: Sequence[st
     return rows.fillna(0, list(counts)).select(_name_of("measure", names).alias("column_name"), "*")
 
 
-def _comparable_text(field: StructField) -> Column:
-    """Text that is equal exactly for equal values, and null for null and NaN. Adding 0 unites both zeros."""
-    value = column(field.name)
-    if isinstance(field.dataType, (FloatType, DoubleType)):
-        value = F.nanvl(value, F.lit(None)) + 0
-    return value.cast("string")
+def _comparable(field: StructField) -> Column:
+    """A value of any type as a ``number`` if a double holds it exactly, else as ``text``. NaN is neither."""
+    value, nothing = column(field.name), F.lit(None)
+    fits_double = isinstance(field.dataType, (ByteType, ShortType, IntegerType, FloatType, DoubleType))
+    number, text = (F.nanvl(value.cast("double"), nothing), nothing) if fits_double else (nothing, value)
+    return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text"))
 
 
 def column_info(frame: DataFrame) -> DataFrame:
     """Each column's place and type, the row count, and its exact numbers of present and distinct values."""
-    cells = frame.select(F.posexplode(F.array(*map(_comparable_text, frame.schema))).alias("measure", "value"))
-    tally = cells.groupBy("measure", "value").count()
+    cells = frame.select(F.posexplode(F.array(*map(_comparable, frame.schema))).alias("measure", "value"))
+    tally = cells.groupBy("measure", "value.number", "value.text").count()
+    is_present = F.isnotnull("number") | F.isnotnull("text")
     counts = tally.groupBy("measure").agg(
         F.sum("count").alias("n_rows"),
-        F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("n_present"),
-        F.count("value").alias("n_distinct"),
+        F.sum(F.when(is_present, F.col("count"))).alias("n_present"),
+        F.count_if(is_present).alias("n_distinct"),
     )
     types = [type_name for _, type_name in frame.dtypes]
     return _per_column(counts, frame.columns, counts.columns[1:]).select(

@@ -113,7 +113,7 @@ def log_odds(
     counts = checkpoint(counts)
     totals = _with_total(counts, counts, [*within, "term"], "_term_total")
     totals = _with_total(totals, counts, [*within, *groups], "_group_total", often_few=True)
-    totals = _with_total(totals, counts, within, "_total")
+    totals = _with_total(totals, counts, within, "_total", often_few=True)
     term_total, group_total, total = F.col("_term_total"), F.col("_group_total"), F.col("_total")
 
     pseudo_count = term_total * float(prior) / total

@@ -10,25 +10,40 @@ from siftwork.plans.shop.selections import JULY_1996
 from siftwork.plans.shop.tables import customers, order_lines, orders, products, suppliers
 
 
+def _customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers(spark, data_dir).select("customer_id", "customer_name")
+
+
+def _supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suppliers(spark, data_dir).select("supplier_id", "supplier_name")
+
+
+def _product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products(spark, data_dir).select("product_id", "product_name")
+
+
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order of a known customer, with the customer's name."""
-    joined = orders(spark, data_dir).join(customers(spark, data_dir), "customer_id")
+    dated = orders(spark, data_dir).select("order_id", "customer_id", "order_date")
+    joined = joins.with_parent(dated, _customer_names(spark, data_dir), "customer_id")
     return joined.select("order_id", "customer_id", "customer_name", "order_date")
 
 
 def supplier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier with its products; one that offers nothing has a single row without a product."""
-    catalog = joins.with_children(suppliers(spark, data_dir), products(spark, data_dir), "supplier_id")
+    offers = products(spark, data_dir).select("supplier_id", "product_id", "product_name")
+    catalog = joins.with_children(_supplier_names(spark, data_dir), offers, "supplier_id")
     return catalog.select("supplier_id", "supplier_name", "product_id", "product_name")
 
 
 def customer_order_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and orders side by side, with the unmatched rows of both marked as such."""
-    known = customers(spark, data_dir).withColumn("is_customer", F.lit(True))
+    known = _customer_names(spark, data_dir).withColumn("is_customer", F.lit(True))
+    placed = orders(spark, data_dir).select("customer_id", "order_id")
     status = (
         F.when(F.isnull("order_id"), "customer_only").when(F.col("is_customer"), "matched").otherwise("order_only")
     )
-    both = joins.with_children(known, orders(spark, data_dir), "customer_id", keep_orphans=True)
+    both = joins.with_children(known, placed, "customer_id", keep_orphans=True)
     return both.select("customer_id", "order_id", "customer_name", status.alias("match_status"))
 
 
@@ -45,7 +60,7 @@ def city_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_oldest = F.col("customer_id") == F.col("oldest.customer_id")
     neighbour = F.when(is_oldest, F.col("newest")).otherwise(F.col("oldest"))
-    return residents.join(cities.where(F.col("n_neighbours") > 0), "city").select(
+    return joins.with_parent(residents, cities.where(F.col("n_neighbours") > 0), "city").select(
         "customer_id",
         "customer_name",
         "city",
@@ -74,21 +89,21 @@ def customer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppliers_with_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers that have a product at each wanted price."""
-    named = suppliers(spark, data_dir).select("supplier_id", "supplier_name")
+    named = _supplier_names(spark, data_dir)
     offers = {"below_10": F.col("price") < 10, "exactly_22": F.col("price") == 22}
     return joins.having_any(named, products(spark, data_dir), "supplier_id", offers)
 
 
 def products_any_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that were ever ordered in a given quantity on one line."""
-    named, quantity = products(spark, data_dir).select("product_id", "product_name"), F.col("quantity")
+    named, quantity = _product_names(spark, data_dir), F.col("quantity")
     rules = {"exactly_10": quantity == 10, "over_99": quantity > 99, "over_1000": quantity > 1000}
     return joins.having_any(named, order_lines(spark, data_dir), "product_id", rules)
 
 
 def products_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that account for all lines of a given quantity; every product, if there is no such line."""
-    named, quantity = products(spark, data_dir).select("product_id", "product_name"), F.col("quantity")
+    named, quantity = _product_names(spark, data_dir), F.col("quantity")
     rules = {
         "not_10": quantity != 10,
         "exactly_10": quantity == 10,

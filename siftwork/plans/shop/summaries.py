@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.operators.joins import with_parent
 from siftwork.operators.ranking import top_per_group, with_position
 from siftwork.plans.shop.tables import customers, order_lines, orders, products, suppliers
 from siftwork.sources.storage import checkpoint
@@ -18,6 +19,12 @@ def _line_value() -> Column:
     return F.col("quantity") * F.col("price")
 
 
+def _priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the ``price`` of its product, if that is known."""
+    prices = products(spark, data_dir).select("product_id", "price")
+    return with_parent(order_lines(spark, data_dir), prices, "product_id", "left")
+
+
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row about the whole product table: counts, distinct prices, extremes and the average."""
     return products(spark, data_dir).agg(
@@ -50,8 +57,7 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, quantity and revenue of every order, and of the whole shop. A sum of nothing is null."""
     per_order = (
-        order_lines(spark, data_dir)
-        .join(products(spark, data_dir), "product_id", "left")
+        _priced_lines(spark, data_dir)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("n_lines"),
@@ -104,7 +110,7 @@ def frequent_buyers(spark: SparkSession, data_dir: str, more_than: int = 10) ->
 def country_best_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the number of customers who bought anything and the mean spend of the five best."""
     spend = F.sum("spend").alias("spend")
-    priced = order_lines(spark, data_dir).join(products(spark, data_dir), "product_id")
+    priced = _priced_lines(spark, data_dir)
     per_order = priced.select("order_id", _line_value().alias("spend")).dropna().groupBy("order_id").agg(spend)
     per_customer = per_order.join(orders(spark, data_dir), "order_id").groupBy("customer_id").agg(spend)
     located = customers(spark, data_dir).where(F.isnotnull("country"))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of one file."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_sizes(frame: DataFrame, max_files: int) -> list[int] | None:
+    """The bytes of each file that ``frame`` reads, or None if it reads none or more than ``max_files``."""
+    files = frame.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    located = (_locate(frame.sparkSession, unquote(file)) for file in files)
+    return [file_system.getFileStatus(location).getLen() for file_system, location in located]
 
 
 def literal_path(path: str) -> str:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import size_in_bytes
+from siftwork.sources.storage import input_sizes
 
 SCHEMAS = {
     "cars": (
@@ -57,14 +56,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
     An input with enough files or bytes to fill the cores by itself is returned as it is, unshuffled.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    sizes = input_sizes(scan, max_files=cores - 1)
+    if sizes is None or sum(sizes) >= cores * _MAX_BYTES_PER_CORE:
         return scan
-    size = sum(size_in_bytes(spark, unquote(file)) for file in files)
-    tasks = min(cores, size // _MIN_BYTES_PER_CORE)
-    return scan.repartition(tasks) if tasks > len(files) and size < cores * _MAX_BYTES_PER_CORE else scan
+    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_CORE)
+    return scan.repartition(tasks) if tasks > len(sizes) else scan
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

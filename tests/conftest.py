@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("siftwork-tests", "local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("siftwork-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

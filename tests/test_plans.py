@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from siftwork.operators import joins
 from siftwork.plans.gdp import extract, reports
 from siftwork.plans.reviews import collection, fields, nouns
-from siftwork.plans.shop import matching, selections, sql_reports, summaries
+from siftwork.plans.shop import equivalent_sql, matching, selections, sql_reports, summaries
 from siftwork.plans.tweets import terms
 from siftwork.sources.tables import read_table, spread
-from tests.support import plan_of, settings
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -37,13 +37,12 @@ def test_pages_are_parsed_once(table):
         assert plan_of(result).count("EvalPython") == 1
 
 
-def test_text_is_scanned_once_in_the_jvm_without_a_shuffle(table):
-    for result in (
-        nouns.with_terms(table("review_blocks"), table("lexicon")),
-        terms.with_terms(table("tweets"), table("lexicon").where("tag = 'STOP_EN'")),
-    ):
-        plan = plan_of(result.select(F.explode("terms")))
-        assert plan.count("regexp_extract_all") == 1 and not re.search("Exchange|Python", plan)
+def test_texts_are_scanned_once_without_a_shuffle(table):
+    tweets = terms.with_terms(table("tweets"), table("lexicon").where("tag = 'STOP_EN'"))
+    plan = plan_of(tweets.select(F.explode("terms")))
+    assert plan.count("regexp_replace") == 1 and not re.search("Exchange|Python", plan)
+    plan = plan_of(nouns.with_terms(table("review_blocks"), table("lexicon")).select(F.explode("terms")))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_hot_feeds_are_reduced_before_each_shuffle(table):
@@ -71,16 +70,26 @@ def test_shop_total_reuses_the_order_totals(spark, sample_dir):
 
 
 @pytest.mark.parametrize("keep_orphans", [False, True])
-def test_outer_joins_split_a_hot_key(spark, keep_orphans):
-    parents = spark.range(3_000).toDF("key")
-    children = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 7, id % 4000)"))
-    thresholds = {
-        "spark.sql.shuffle.partitions": 50,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, thresholds):
-        assert "skew=true" in final_plan_of(joins.with_children(parents, children, "key", keep_orphans))
+def test_outer_joins_spread_identical_rows_of_a_hot_or_null_key(spark, keep_orphans):
+    parents = spark.range(3_000).select(F.col("id").alias("key"), F.lit("known").alias("name"))
+    children = spark.range(0, 60_000, 1, 64).selectExpr("decode(id % 3, 0, 7, 1, NULL, id % 4000 + 5) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 50, "spark.sql.adaptive.enabled": False}):
+        joined = joins.with_children(parents, children, "key", keep_orphans)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000
+        assert_rows(joined, parents.join(children, "key", "full" if keep_orphans else "left").collect())
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (matching.customer_order_reconcile, equivalent_sql.CUSTOMER_ORDER_RECONCILE),
+        (matching.city_neighbours, equivalent_sql.CITY_NEIGHBOURS),
+        (summaries.order_totals, equivalent_sql.ORDER_TOTALS),
+    ],
+    ids=["reconcile", "neighbours", "totals"],
+)
+def test_salted_joins_give_the_same_rows(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
 def test_inputs_with_many_files_are_not_reshuffled(spark, table, tmp_path):
