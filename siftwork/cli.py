@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwork.operators.admission import Period
@@ -21,7 +23,8 @@ from siftwork.plans.shop.sql_reports import run_reports
 from siftwork.plans.tweets import clouds, daily, dump, sentiment, terms
 from siftwork.progress import logger
 from siftwork.session import build_session
-from siftwork.sources.tables import read_table, spread
+from siftwork.sources.storage import exists
+from siftwork.sources.tables import literal_table, read_table, spread
 from siftwork.streaming.feeds import table_stream
 
 Options = argparse.Namespace
@@ -44,9 +47,13 @@ def _tweets(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _stop_words(spark: SparkSession, options: Options) -> DataFrame:
+    """The words of the given file, else those of the lexicon, else Spark's English list."""
     if options.stop_words:
         return spark.read.text(options.stop_words).toDF("form")
-    return forms_tagged(_table(spark, options, "lexicon"), ENGLISH_STOP_TAG)
+    if exists(spark, f"{options.data}/lexicon.parquet"):
+        return forms_tagged(_table(spark, options, "lexicon"), ENGLISH_STOP_TAG)
+    logger.warning("There is no lexicon in %s; using Spark's English stop words", options.data)
+    return literal_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "form string")
 
 
 def gdp_etl(spark: SparkSession, options: Options) -> DataFrame:
@@ -206,4 +213,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.log:
         logger.addHandler(logging.FileHandler(options.log, encoding="utf-8"))
     with build_session(f"siftwork {options.job.__name__}") as spark:
-        options.job(spark, options).show(truncate=60)
+        try:
+            options.job(spark, options).show(truncate=60)
+        except (AnalysisException, OSError, ValueError) as error:
+            raise SystemExit(f"siftwork: {error}") from error

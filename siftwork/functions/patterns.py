@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable
-from itertools import groupby
 
 from pyspark.sql import Column
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from siftwork.models import naive_bayes
 from siftwork.progress import phase
 from siftwork.sources.outputs import run_together, write_report
+from siftwork.sources.storage import vacated
 
 _TEST_EVERY = 5
 
@@ -65,7 +66,7 @@ def train_and_label(
         predictions, _ = run_together(
             rows.sparkSession,
             lambda: write_report(_predict(rows, model, classes).drop(terms), f"{folder}/predictions"),
-            lambda: model.write().overwrite().save(f"{folder}/model"),
+            lambda: model.save(vacated(rows.sparkSession, f"{folder}/model")),
         )
     with phase("Test"):
         accuracy = accuracy_report(predictions.where(F.col("role") == "test"), label, "predicted")

@@ -8,7 +8,8 @@ share nothing but the pass, so none learns anything from the fold it is tested o
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Iterator
+from collections import deque
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.sources.outputs import run_together
 from siftwork.sources.storage import checkpoint
 from siftwork.sources.tables import literal_table
 
@@ -82,48 +84,74 @@ def _one_pass(examples: DataFrame, n_tasks: int, weights: np.ndarray) -> list[_T
     return [_Totals(row[0], int(row[1]), int(row[2]), row[3:]) for row in rows]
 
 
-def _minimise(curvature: np.ndarray, penalty: float, tolerance: float) -> Generator[tuple, _Totals]:
-    """Preconditioned L-BFGS for one fold.
-
-    Yields the weights to evaluate, the totals of the best weights so far and whether they have converged.
-    """
-    weights = np.zeros_like(curvature)
-    best = yield weights, None, False
-    objective, gradient = best.loss, best.gradient
-    history, step, converged = [], 1.0, not gradient.any()
-    while not converged:
-        move = -step * _newton_direction(gradient, curvature, history)
-        trial = weights + move
-        found = yield trial, best, False
-        gain = objective - (found.loss + penalty / 2 * np.square(trial).sum())
-        if gain <= 0:
-            step /= 2
-            continue
-        new_gradient = found.gradient + penalty * trial
-        history = [*history, (move, new_gradient - gradient)][-_REMEMBERED_STEPS:]
-        converged = step == 1 and len(history) > 2 and gain < tolerance * objective
-        weights, best, objective, gradient, step = trial, found, objective - gain, new_gradient, 1.0
-    while True:
-        yield weights, best, True
-
-
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    return np.einsum("i,i", left, right)
-
-
-def _newton_direction(gradient: np.ndarray, curvature: np.ndarray, history: list[tuple]) -> np.ndarray:
-    """The two-loop recursion (Nocedal, 1980) over pairs of a move and the change of gradient it caused."""
-    direction, factors = gradient.copy(), []
-    for move, change in reversed(history):
-        factors.append(_dot(move, direction) / _dot(move, change))
-        direction -= factors[-1] * change
-    direction /= curvature
-    if history:
-        move, change = history[-1]
-        direction *= _dot(move, change) / _dot(change, change / curvature)
-    for (move, change), factor in zip(history, reversed(factors)):
-        direction += (factor - _dot(change, direction) / _dot(move, change)) * move
-    return direction
+    return (left * right).sum()
+
+
+class _FoldModel:
+    """The search for one fold's weights by preconditioned L-BFGS. Each pass evaluates its ``trial``."""
+
+    def __init__(self, at_zero: _Totals, curvature: np.ndarray, penalty: float, tolerance: float):
+        self.curvature, self.penalty, self.tolerance = curvature, penalty, tolerance
+        self.best, self.objective, self.gradient = at_zero, at_zero.loss, at_zero.gradient
+        self.weights = np.zeros_like(curvature)
+        self.history = deque(maxlen=_REMEMBERED_STEPS)
+        self._aim()
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.weights + self.move
+
+    def learn(self, found: _Totals) -> None:
+        """Accept the trial if it is better; otherwise retreat to the bottom of the parabola through it."""
+        trial = self.trial
+        objective = found.loss + self.penalty / 2 * _dot(trial, trial)
+        if objective >= self.objective:
+            descent = -_dot(self.gradient, self.move)
+            self.move *= descent / (2 * (objective - self.objective + descent))
+            return
+        gradient = found.gradient + self.penalty * trial
+        self.history.append((self.move, gradient - self.gradient))
+        self.weights, self.best, self.objective, self.gradient = trial, found, objective, gradient
+        self._aim()
+
+    def _aim(self) -> None:
+        """Choose the next move by the two-loop recursion (Nocedal, 1980), and see if it promises any gain."""
+        direction, factors = -self.gradient, []
+        for move, change in reversed(self.history):
+            factors.append(_dot(move, direction) / _dot(move, change))
+            direction -= factors[-1] * change
+        direction /= self.curvature
+        if self.history:
+            move, change = self.history[-1]
+            direction *= _dot(move, change) / _dot(change, change / self.curvature)
+        for (move, change), factor in zip(self.history, reversed(factors)):
+            direction += (factor - _dot(change, direction) / _dot(move, change)) * move
+        self.move = direction
+        self.has_converged = -_dot(self.gradient, direction) / 2 <= self.tolerance * self.objective
+
+
+def _train(
+    examples: DataFrame, n_tasks: int, shape: tuple[int, int], penalty: float, tolerance: float, max_passes: int
+) -> list[_Totals]:
+    """The totals of each fold's best weights."""
+    at_zero, all_negative = run_together(
+        examples.sparkSession,
+        lambda: _one_pass(examples, n_tasks, np.zeros(shape)),
+        lambda: _one_pass(examples.withColumn("sign", F.lit(-1.0)), n_tasks, np.zeros(shape)),
+    )
+    # For binary features, the gradient at zero with every example negative is the Hessian's diagonal.
+    models = [
+        _FoldModel(start, diagonal.gradient + penalty, penalty, tolerance)
+        for start, diagonal in zip(at_zero, all_negative)
+    ]
+    for _ in range(max_passes):
+        if all(model.has_converged for model in models):
+            break
+        for model, found in zip(models, _one_pass(examples, n_tasks, np.stack([model.trial for model in models]))):
+            if not model.has_converged:
+                model.learn(found)
+    return [model.best for model in models]
 
 
 def cross_validate(
@@ -134,13 +162,13 @@ def cross_validate(
     n_folds: int,
     n_features: int = 1 << 16,
     penalty: float = 50.0,
-    tolerance: float = 1e-3,
+    tolerance: float = 2e-4,
     max_passes: int = 50,
 ) -> DataFrame:
     """Per ``fold`` with rows: ``n_train``, ``n_test``, ``n_correct`` and ``accuracy``.
 
     A row's fold is ``fold_key`` modulo ``n_folds``. ``penalty`` weighs half the squared norm of the weights
-    against the summed loss. Training ends when a step gains less than ``tolerance`` of the objective.
+    against the summed loss. Training ends when the next step promises less than ``tolerance`` of the objective.
     """
     spark = frame.sparkSession
     hashed = F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(n_features))))
@@ -153,19 +181,9 @@ def cross_validate(
         )
     )
     n_rows = examples.count()
-    results = []
-    if n_rows:
-        n_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        examples = examples.coalesce(n_tasks)
-        # For binary features, the gradient at zero with every example negative is the Hessian's diagonal.
-        diagonals = _one_pass(examples.withColumn("sign", F.lit(-1.0)), n_tasks, np.zeros((n_folds, n_features + 1)))
-        solvers = [_minimise(diagonal.gradient + penalty, penalty, tolerance) for diagonal in diagonals]
-        trials = [next(solver)[0] for solver in solvers]
-        for _ in range(max_passes):
-            found = _one_pass(examples, n_tasks, np.stack(trials))
-            trials, results, converged = zip(*(solver.send(totals) for solver, totals in zip(solvers, found)))
-            if all(converged):
-                break
+    n_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    shape = (n_folds, n_features + 1)
+    results = _train(examples.coalesce(n_tasks), n_tasks, shape, penalty, tolerance, max_passes) if n_rows else []
     rows = [
         (fold, n_rows - result.n_test, result.n_test, result.n_correct, result.n_correct / result.n_test)
         for fold, result in enumerate(results)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.operators.terms import COUNT, term_counts
 from siftwork.sources.storage import persisted
 
+# Both the number of partitions and their size grow with the square root of the number of texts.
+_TEXTS_FOR_ONE_PARTITION = 1_000
+# MLlib's default of 1024 suits thousands of batches; with a few, the topics would barely leave their random start.
+_LEARNING_OFFSET = 4.0
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -31,15 +38,25 @@ class TopicModel:
 
 
 def fit_topics(
-    texts: DataFrame, terms: str, n_topics: int, seed: int, vocabulary_size: int = 50_000, n_batches: int = 20
+    texts: DataFrame, key: str, terms: str, n_topics: int, seed: int, vocabulary_size: int = 50_000, n_batches: int = 20
 ) -> TopicModel:
     """Learn topics over the most frequent terms online, from batches that add up to two passes over the texts.
 
-    At least one text must have a term. The model's size is ``n_topics`` by ``vocabulary_size`` at most.
+    At least one text must have a term. The model's size is ``n_topics`` by ``vocabulary_size`` at most. Batches are
+    drawn partition by partition, so the texts are first laid out by their number and unique ``key``: the same
+    seed then gives the same topics on any cluster.
     """
-    vectoriser = CountVectorizer(inputCol=terms, outputCol="_counts", vocabSize=vocabulary_size).fit(texts)
+    frequent = term_counts(texts, [], terms).orderBy(F.desc(COUNT), "term").limit(vocabulary_size)
+    vectoriser = CountVectorizerModel.from_vocabulary([row.term for row in frequent.collect()], terms, "_counts")
+    partitions = math.ceil(math.sqrt(texts.count() / _TEXTS_FOR_ONE_PARTITION))
+    laid_out = texts.select(key, terms).repartition(partitions, key).sortWithinPartitions(key)
     estimator = LDA(
-        featuresCol="_counts", k=n_topics, seed=seed, maxIter=n_batches, subsamplingRate=min(2 / n_batches, 1.0)
+        featuresCol="_counts",
+        k=n_topics,
+        seed=seed,
+        maxIter=n_batches,
+        subsamplingRate=min(2 / n_batches, 1.0),
+        learningOffset=_LEARNING_OFFSET,
     )
-    with persisted(vectoriser.transform(texts).select("_counts")) as counts:
-        return TopicModel(vectoriser, estimator.setLearningOffset(4.0).fit(counts))
+    with persisted(vectoriser.transform(laid_out).select("_counts")) as counts:
+        return TopicModel(vectoriser, estimator.fit(counts))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.bounded import broadcast_if_few
+from siftwork.session import shuffle_partitions
 from siftwork.sources.storage import checkpoint, persisted
 
 # A graph with this many links takes about 300 MB in a Python worker.
@@ -54,7 +55,7 @@ def _rank_by_joins(links: DataFrame, group: str, damping: float, tolerance: floa
         F.struct(F.col("high").alias("term"), F.col("low").alias("target")),
     )
     node = [group, "term"]
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(links.sparkSession)
     with persisted(links.select(group, F.inline(ends), "weight").repartition(partitions, *node)) as arcs:
         terms = arcs.groupBy(*node).agg(F.sum("weight").alias("n_links"))
         sizes = terms.groupBy(group).agg(F.count("*").alias("n_terms"))

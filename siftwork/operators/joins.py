@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.columns import matching_rules
+from siftwork.session import shuffle_partitions
 from siftwork.sources.storage import input_sizes
 
 _HOT_SHARE = 0.005
@@ -35,7 +36,7 @@ def with_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "i
     """
     if _will_be_broadcast(parents):
         return children.join(parents, key, how)
-    n_salts = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(children.sparkSession)
     is_hot = F.isnull(key) | F.col(key).isin(children.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0])
     # The partition number tells identical rows apart, and unlike a random number it is the same in a retry.
     salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(n_salts))

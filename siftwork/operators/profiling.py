@@ -16,7 +16,7 @@ from siftwork.operators.bounded import rows_if_few
 from siftwork.operators.columns import column
 from siftwork.operators.quantiles import exact_quantiles
 from siftwork.operators.ranking import with_position
-from siftwork.operators.sketches import distinct_sketch
+from siftwork.operators.sketches import distinct_estimate, distinct_sketch, merge_branch, quantile_sketch
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -92,20 +92,27 @@ def describe(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_approx(frame: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def describe_approx(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's exact count with estimated quartiles and distinct count, in one pass without sorting."""
-    summaries = (
-        _values(frame, measures)
+    value = F.col("value")
+    parts = _values(frame, measures).dropna().select("*", merge_branch()).groupBy("measure", "_branch")
+    summaries = parts.agg(
+        F.count("*").alias("n"), quantile_sketch(value).alias("quantiles"), distinct_sketch(value).alias("distinct")
+    )
+    # Each summary unfolds into one row with its count and distinct sketch, and a row for each of its points.
+    pieces = F.concat(
+        F.array(F.struct(F.lit(None).cast("double").alias("point"), "distinct")),
+        F.transform("quantiles", lambda point: F.struct(point.alias("point"), F.lit(None).alias("distinct"))),
+    )
+    statistics = (
+        summaries.select("measure", "n", F.inline(pieces))
         .groupBy("measure")
         .agg(
-            F.count("value").alias("n_present"),
-            F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
-            distinct_sketch(F.col("value")).alias("sketch"),
+            F.sum(F.when(F.isnull("point"), F.col("n"))).alias("n_present"),
+            *(F.percentile("point", fraction, F.col("n")).alias(name) for name, fraction in QUARTILES.items()),
+            distinct_estimate("distinct").alias("approx_distinct"),
         )
     )
-    quartiles = (F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES))
-    distinct = F.theta_sketch_estimate("sketch").alias("approx_distinct")
-    statistics = summaries.select("measure", "n_present", *quartiles, distinct)
     return _per_column(statistics, measures, ["n_present", "approx_distinct"]).drop("measure")
 
 

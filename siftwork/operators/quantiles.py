@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftwork.operators.bounded import broadcast_if_few
 from siftwork.sources.storage import checkpoint
 
 
@@ -33,7 +34,7 @@ def exact_quantiles(frame: DataFrame, group: str, value: str, fractions: Mapping
     )
 
     within_slice = Window.partitionBy(group, "_slice").orderBy("_value")
-    ranked = sliced.join(slices.where(is_needed), [group, "_slice"]).withColumn(
+    ranked = sliced.join(broadcast_if_few(slices.where(is_needed)), [group, "_slice"]).withColumn(
         "_through", F.col("_before") + F.sum("count").over(within_slice)
     )
 

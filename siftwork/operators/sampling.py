@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.operators.bounded import broadcast_if_few
-from siftwork.operators.ranking import top_per_group
 from siftwork.sources.storage import checkpoint
 
 
@@ -65,12 +64,13 @@ def sample_copies(
     with_total = items.where(F.col(copies) > 0).join(sums, group == F.col("_group"))
     owed = sums.select("_group", F.least("_total", F.lit(size)).alias("_owed"))
 
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("_time", *identity))
     margin = margin or 1 + (6 * math.sqrt(size) + 18) / size
     while True:
         share = F.lit(margin * size) / F.col("_total")
         timed = with_total.withColumn("_deadline", F.when(share < 1, -F.log1p(-share)).otherwise(math.inf))
         in_time = _copies_in_time(timed, identity, copies, size, seed)
-        drawn = checkpoint(top_per_group(in_time, groups, ["_time", *identity], size).drop("_time"))
+        drawn = checkpoint(in_time.withColumn("_place", place).where(F.col("_place") <= size).select(*identity))
         balance = owed.union(drawn.select(group, F.lit(-1))).groupBy("_group").agg(F.sum("_owed").alias("_owed"))
         if balance.where(F.col("_owed") > 0).isEmpty():
             return drawn

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 _MERGE_BRANCHES = 128
 # 2**14 hashes give a standard error of 0.8%, and exact counts below that many values.
 _LOG_DISTINCT_ENTRIES = 14
+# Keeps the rank of an estimated quantile within 0.2% of the rows.
+_QUANTILE_POINTS = 1_000
 # A frequent-items summary with m slots miscounts by at most 3.5 / m of all occurrences.
 _MISCOUNT_FACTOR = 3.5
 
@@ -34,6 +36,16 @@ def distinct_estimate(sketch: Column | str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketch, _LOG_DISTINCT_ENTRIES))
 
 
+def quantile_sketch(value: Column) -> Column:
+    """Aggregate: an array of values that each stand for the same share of the rows.
+
+    Sketches are merged by taking percentiles of their points, weighted by the rows behind each sketch. No step is
+    random, so a rerun gives the same estimates.
+    """
+    fractions = ", ".join(f"{(point + 0.5) / _QUANTILE_POINTS}D" for point in range(_QUANTILE_POINTS))
+    return F.percentile_approx(value, F.expr(f"array({fractions})"), _QUANTILE_POINTS)
+
+
 def frequent_terms(occurrences: DataFrame, groups: Sequence[str], min_share: float = 0.001) -> DataFrame:
     """Each group's frequent values of ``term``, with ``approx_count`` and the group's exact ``n_total``.
 

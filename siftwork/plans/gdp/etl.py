@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.plans.gdp.extract import DEFAULT_LAYOUT, USABLE, TableLayout, economies, parse_pages
+from siftwork.plans.gdp.extract import DEFAULT_LAYOUT, USABLE, TableLayout, economies, page_figures
 from siftwork.plans.gdp.reports import large_economies, region_top_five
 from siftwork.progress import phase
 from siftwork.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
@@ -37,8 +37,8 @@ class GdpResults:
     region_top_five: DataFrame
 
 
-def _economy_rows(parsed: DataFrame, country_regions: DataFrame, layout: TableLayout) -> DataFrame:
-    return economies(parsed, country_regions, layout).drop("url", "fetched_at")
+def _economy_rows(figures: DataFrame, country_regions: DataFrame) -> DataFrame:
+    return economies(figures, country_regions).drop("url", "fetched_at")
 
 
 def _run(
@@ -52,12 +52,12 @@ def _run(
     spark = pages.sparkSession
     with phase("GDP job"):
         with phase("Extract"):
-            parsed = checkpoint(parse_pages(pages, layout))
-            unusable = parsed.where(F.col("status") != USABLE).select("page_id", "url", "fetched_at", "status")
+            figures = checkpoint(page_figures(pages, layout))
+            unusable = figures.where(F.col("status") != USABLE).drop("figures")
             if strict and (page := unusable.orderBy("page_id").first()):
                 raise UnusablePageError(f"Page {page.page_id} of {page.url} is unusable: {page.status}")
         with phase("Transform"):
-            rows = _economy_rows(parsed, country_regions, layout)
+            rows = _economy_rows(figures, country_regions)
         with phase("Load"):
             rejected, loaded = run_together(
                 spark,
@@ -108,7 +108,7 @@ def export_economies(
     pages: DataFrame, country_regions: DataFrame, path: str, layout: TableLayout = DEFAULT_LAYOUT
 ) -> None:
     """Save the clean rows as files that each hold a JSON array, for tools that load a file in one piece."""
-    write_json_arrays(_economy_rows(parse_pages(pages, layout), country_regions, layout), path)
+    write_json_arrays(_economy_rows(page_figures(pages, layout), country_regions), path)
 
 
 def read_exported_economies(spark: SparkSession, path: str) -> DataFrame:

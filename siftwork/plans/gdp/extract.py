@@ -103,11 +103,10 @@ def with_region(countries: DataFrame, country_regions: DataFrame, keep_unknown:
     return look_up(countries, "country", lookup, "known_region").withColumn("region", region)
 
 
-def economies(parsed: DataFrame, country_regions: DataFrame, layout: TableLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The clean rows of the usable pages: ``country``, ``region`` and ``gdp_usd_billion``.
+def page_figures(pages: DataFrame, layout: TableLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each page's ``status`` and its ``figures``: an array of countries by falling GDP, ties in table order.
 
-    The total row and records without a country or a readable amount are dropped. ``position`` counts from 0
-    within the page by falling GDP, ties in table order.
+    The total row and records without a country or a readable amount are dropped. Unusable pages have no figures.
     """
     header = F.col("header")
 
@@ -125,10 +124,17 @@ def economies(parsed: DataFrame, country_regions: DataFrame, layout: TableLayout
         F.transform(F.transform("records", raw), sortable),
         lambda figure: figure.gdp.isNotNull() & (figure.country != layout.total_row),
     )
-    ranked = F.posexplode(F.sort_array(figures, asc=False)).alias("position", "figure")
-    rows = parsed.select("page_id", "url", "fetched_at", ranked).withColumns(
+    ranked = F.sort_array(figures, asc=False).alias("figures")
+    return parse_pages(pages, layout).select("page_id", "url", "fetched_at", "status", ranked)
+
+
+def economies(figures: DataFrame, country_regions: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    """One row per figure of ``page_figures``, with its ``position`` on the page from 0 and its ``region``."""
+    # An inner explode would compute the figures again to test them for emptiness.
+    rows = figures.select("page_id", "url", "fetched_at", F.posexplode_outer("figures").alias("position", "figure"))
+    named = rows.where(F.isnotnull("position")).withColumns(
         {"country": F.col("figure.country"), "gdp_usd_billion": F.col("figure.gdp")}
     )
-    return with_region(rows.drop("figure"), country_regions).select(
+    return with_region(named.drop("figure"), country_regions, keep_unknown).select(
         "page_id", "url", "fetched_at", "position", "country", "region", "gdp_usd_billion"
     )

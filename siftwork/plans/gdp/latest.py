@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators.ranking import last_per_key
-from siftwork.plans.gdp.extract import DEFAULT_LAYOUT, TableLayout, economies, parse_pages
+from siftwork.plans.gdp.extract import DEFAULT_LAYOUT, TableLayout, economies, page_figures
 from siftwork.plans.gdp.reports import TOP_AVERAGE, region_top_five
 from siftwork.sources.stored_table import StoredTable
 from siftwork.streaming.feeds import run_to_end
@@ -34,7 +34,7 @@ def merge_latest_figures(
     pages: DataFrame, country_regions: DataFrame, path: str, layout: TableLayout = DEFAULT_LAYOUT
 ) -> None:
     """Merge a batch of downloads into the table of each url's latest figure per country."""
-    figures = economies(parse_pages(pages, layout), country_regions, layout)
+    figures = economies(page_figures(pages, layout), country_regions)
     _figures_table(pages.sparkSession, path).append(figures.drop("position"))
 
 
@@ -64,7 +64,7 @@ def refresh_reports(
         per_page = region_top_five(rows, ["url", "fetched_at"]).groupBy("url", *_RECENCY)
         table.append(per_page.agg(F.collect_list(F.struct("region", TOP_AVERAGE)).alias("regions")), batch_no)
 
-    rows = economies(parse_pages(page_stream, layout), country_regions, layout)
+    rows = economies(page_figures(page_stream, layout), country_regions)
     run_to_end(rows, f"{folder}/checkpoint", store)
 
 

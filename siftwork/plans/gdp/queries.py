@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,11 @@ def etl_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_region_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job with a catalog table, and return the mean of each region's five largest economies."""
-    folder = scratch_folder(spark, "gdp-table")
-    return etl.run_table_etl(_pages(spark, data_dir), _regions(spark, data_dir), folder).region_top_five
+    folder, table = scratch_folder(spark, "gdp-table"), f"{etl.DEFAULT_TABLE}_{uuid.uuid4().hex}"
+    try:
+        return etl.run_table_etl(_pages(spark, data_dir), _regions(spark, data_dir), folder, table).region_top_five
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ from siftwork.plans.reviews.fields import (
     within_periods,
 )
 from siftwork.progress import phase
-from siftwork.sources.csv_files import read_csv, spreadsheet_writer
+from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.outputs import run_together
-from siftwork.sources.storage import exists, literal_path, matching_paths, persisted
+from siftwork.sources.storage import exists, literal_path, matching_paths, persisted, vacated
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.sources.tables import literal_table
 from siftwork.streaming.feeds import run_to_end
@@ -75,19 +75,23 @@ class ReviewFiles:
 
     def last_run_no(self) -> int:
         """The number of the last run that stored anything, or 0."""
-        runs = matching_paths(self.spark, self.path, "from_device=*/run_no=*")
-        return max((int(run.rpartition("=")[2]) for run in runs), default=0)
+        return max((int(folder.rpartition("=")[2]) for folder in self._run_folders("*")), default=0)
 
     def write_run(self, reviews: DataFrame, run_no: int, replace: bool = False) -> None:
-        """Add reviews under a run's number. Files of other runs are never touched."""
+        """Add reviews under a run's number, or ``replace`` what it has. Files of other runs are never touched."""
+        if replace:
+            for folder in self._run_folders(run_no):
+                vacated(self.spark, folder)
         rows = reviews.select(
             *self.arrival,
             *_REVIEW_COLUMNS,
             F.url_encode("device").alias("from_device"),
             F.lit(run_no).alias("run_no"),
         )
-        writer = spreadsheet_writer(rows).partitionBy("from_device", "run_no")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite" if replace else "append")
+        append_csv(rows, self.path, partition_by=["from_device", "run_no"])
+
+    def _run_folders(self, run_no: int | str) -> list[str]:
+        return matching_paths(self.spark, self.path, f"from_device=*/run_no={run_no}")
 
 
 def _candidates(reviews: DataFrame, rules: CollectionRules) -> DataFrame:

@@ -48,16 +48,13 @@ def topic_shares(
     the sentiment's previous period with reviews, and null for its first.
     """
     spark = reviews.sparkSession
-    distinct = without_repeats(with_content_key(within_periods(reviews, periods)))
+    termed = with_terms(with_content_key(within_periods(reviews, periods)), lexicon).where(F.size("terms") > 0)
     mood = F.coalesce(sentiment(), F.lit("neutral")).alias("sentiment")
-    # A fixed layout makes the seeded batches of the training repeatable.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = distinct.repartition(partitions, "seq").sortWithinPartitions("seq")
-    texts = checkpoint(with_terms(ordered, lexicon).where(F.size("terms") > 0).select("period", mood, "terms"))
+    texts = checkpoint(without_repeats(termed.drop("content")).select("seq", "period", mood, "terms"))
     if texts.isEmpty():
         return literal_table(spark, [], _TOPIC_SCHEMA)
 
-    model = fit_topics(texts, "terms", n_topics, seed)
+    model = fit_topics(texts, "seq", "terms", n_topics, seed)
     shares = (
         model.with_mixture(texts)
         .select("period", "sentiment", F.posexplode_outer("mixture").alias("topic", "share"))

@@ -27,7 +27,7 @@ from siftwork.streaming.feeds import run_to_end
 def unique_reviews(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``deduplicate`` fills."""
     schema = "seq bigint, app_id string, device string, review_date date, rating double, content string"
-    return StoredTable(spark, f"{folder}/reviews", schema)
+    return StoredTable(spark, f"{folder}/reviews", schema, compact_every=None)
 
 
 def deduplicate(block_stream: DataFrame, folder: str) -> None:

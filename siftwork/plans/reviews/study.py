@@ -18,7 +18,7 @@ from siftwork.plans.reviews.nouns import term_counts_of_nouns, with_nouns
 from siftwork.progress import phase
 from siftwork.sources.csv_files import read_csv, spreadsheet_writer
 from siftwork.sources.outputs import run_together, write_report
-from siftwork.sources.storage import checkpoint, literal_path
+from siftwork.sources.storage import checkpoint, literal_path, vacated
 from siftwork.sources.tables import spread
 
 TERMS_PER_CLOUD = 100
@@ -52,7 +52,7 @@ def distinctive_terms(labelled: DataFrame, lexicon: DataFrame, size: int = TERMS
 
 def _write_merged(labelled: DataFrame, path: str) -> DataFrame:
     flat = labelled.withColumn("nouns", F.array_join("nouns", " "))
-    spreadsheet_writer(flat).save(path, mode="overwrite")
+    spreadsheet_writer(flat).save(vacated(labelled.sparkSession, path))
     return read_csv(labelled.sparkSession, literal_path(path), flat.schema).fillna("")
 
 

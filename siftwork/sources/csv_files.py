@@ -35,9 +35,9 @@ def spreadsheet_writer(frame: DataFrame) -> DataFrameWriter:
     return csv_writer(frame.toDF(_BYTE_ORDER_MARK + first, *others)).option("header", True)
 
 
-def append_csv(frame: DataFrame, path: str) -> None:
+def append_csv(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a spreadsheet-style output as new files, leaving the earlier ones untouched."""
-    spreadsheet_writer(frame).save(path, mode="append")
+    spreadsheet_writer(frame).save(path, mode="append", partitionBy=partition_by)
 
 
 def read_csv(

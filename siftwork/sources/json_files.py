@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwork.sources.storage import vacated
+
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with UTF-8 JSON Lines files. Null fields are written, and no text is escaped to ASCII."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    frame.write.json(vacated(frame.sparkSession, path), ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -40,7 +42,8 @@ def write_json_arrays(frame: DataFrame, path: str, file_bytes: int = 32 << 20) -
             yield as_array(records)
 
     lines = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
-    lines.mapInArrow(arrays, "value string").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    files = lines.mapInArrow(arrays, "value string")
+    files.write.option("maxRecordsPerFile", 1).text(vacated(frame.sparkSession, path))
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

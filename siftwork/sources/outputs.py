@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import literal_path
+from siftwork.sources.storage import literal_path, vacated
 
 Result = TypeVar("Result")
 
@@ -27,7 +27,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the report as Parquet, and return it as stored."""
-    report.write.parquet(path, mode="overwrite")
+    report.write.parquet(vacated(report.sparkSession, path))
     return report.sparkSession.read.schema(report.schema).parquet(literal_path(path))
 
 
@@ -40,5 +40,5 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
 def replace_table(rows: DataFrame, name: str, schema: str, path: str) -> DataFrame:
     """Create or replace the catalog table ``name`` at ``path`` with declared column types, and return it."""
     typed = rows.to(StructType.fromDDL(schema))
-    typed.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    typed.write.saveAsTable(name, format="parquet", mode="overwrite", path=vacated(rows.sparkSession, path))
     return rows.sparkSession.table(name)

@@ -7,10 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwork.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +31,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def input_sizes(frame: DataFrame, max_files: int) -> list[int] | None:
     """The bytes of each file that ``frame`` reads, or None if it reads none or more than ``max_files``."""
-    files = frame.inputFiles()
+    # The names stay in the JVM until they prove few; DataFrame.inputFiles would fetch them one by one.
+    files = frame._jdf.inputFiles()
     if not 0 < len(files) <= max_files:
         return None
     located = (_locate(frame.sparkSession, unquote(file)) for file in files)
@@ -46,6 +50,20 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """``path``, free for a new output. Whatever was there is kept in a folder ``_replaced`` beside it.
+
+    Spark's overwrite mode would delete it before the new output exists, even if the path were a mistake.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        parent, name = location.getParent().toString() or ".", location.getName()
+        _, kept = _locate(spark, f"{parent}/_replaced/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}/{name}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise OSError(f"Cannot set aside the earlier output at {path}")
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -54,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="siftwork-")
     if context.getCheckpointDir() is None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import literal_path, matching_paths
+from siftwork.sources.storage import literal_path, matching_paths, vacated
 from siftwork.sources.tables import literal_table
 
 _WHOLE, _ADDED = "whole", "added"
@@ -25,14 +25,14 @@ class StoredTable:
 
     With ``combine``, which reduces rows to one per key, appending is an upsert that costs only as much as
     its rows: they are combined with the earlier ones when the table is read. Every ``compact_every``
-    versions the table is written whole, which bounds the number of folders that a read has to open.
+    versions, if ever, the table is written whole, which bounds the number of folders that a read has to open.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 32
+    compact_every: int | None = 32
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version. It is empty until the first write."""
@@ -50,7 +50,7 @@ class StoredTable:
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add all of ``rows`` or none. Writing a ``version`` again, as a replayed batch does, replaces it."""
         number = self._next_number() if version is None else version
-        if (number + 1) % self.compact_every == 0:
+        if self.compact_every and (number + 1) % self.compact_every == 0:
             self._write(self._combined(self.read(before=number).unionByName(rows)), number, _WHOLE)
         else:
             self._write(self._combined(rows), number, _ADDED)
@@ -62,9 +62,9 @@ class StoredTable:
         return f"{self.path}/{number:010d}-{kind}"
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
+        writer = rows.to(StructType.fromDDL(self.schema)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(number, kind))
+        writer.parquet(vacated(self.spark, self._folder(number, kind)))
 
     def _current_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """The last complete whole version and the complete additions after it."""

@@ -46,6 +46,7 @@ def test_job_writes_and_returns_rows(run, tmp_path, command):
 
 
 def test_periods_and_quota_reach_the_job(run):
-    progress = run("review-progress {review_blocks} --quota 7 --period old:1400-01-01:2022-12-31 --period new:2023-01-01:")
+    periods = "--period old:1400-01-01:2022-12-31 --period new:2023-01-01:"
+    progress = run("review-progress {review_blocks} --quota 7 " + periods)
     phone = progress.where("app_id = 'a' AND device = 'phone'").select("period", "n_admitted", "is_full")
     assert_rows(phone, [("old", 2, False), ("new", 7, True)])

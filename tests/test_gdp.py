@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwork.plans.gdp import etl, extract, latest, queries
+from siftwork.plans.gdp.reports import region_top_five
 from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from siftwork.streaming.feeds import table_stream
 from tests import brute_force
@@ -98,10 +99,17 @@ def test_table_job(spark, data_dir):
 def test_known_cells(spark, awkward_dir):
     cells = ["1,234,567", "99,996", "45,600 (2024)", "7,000<sup>[n 1]</sup>", "1,015", "125", "—N/a", "1d", ""]
     page = one_page(spark, gdp_table(HEADER, "World|5", *(f"Arvia|{cell}" for cell in cells)))
-    rows = extract.economies(extract.parse_pages(page), inputs(spark, awkward_dir)[1])
+    rows = extract.economies(extract.page_figures(page), inputs(spark, awkward_dir)[1])
     assert_rows(rows.select("position", "gdp_usd_billion"), enumerate([1234.57, 100.0, 45.6, 7.0, 1.01, 0.12]))
 
 
+@pytest.mark.parametrize(("keep_unknown", "regions"), [(True, ["Asia", "Atlantis"]), (False, ["Asia"])])
+def test_unknown_country_is_its_own_region_or_none(spark, awkward_dir, keep_unknown, regions):
+    figures = extract.page_figures(one_page(spark, gdp_table(HEADER, "Arvia|2,000", "Atlantis|1,000")))
+    report = region_top_five(extract.economies(figures, inputs(spark, awkward_dir)[1], keep_unknown))
+    assert_rows(report.select("position", "region"), enumerate(regions))
+
+
 def test_nested_tables_and_omitted_end_tags(spark):
     wanted = "<table><caption>Sales by town</caption><tr><th>Town<th>Sum<tr><td>A<table><tr><td>b</table><td>1</table>"
     layout = extract.TableLayout("Sales", "BY TOWN", "sum", "Town")

@@ -31,10 +31,11 @@ def final_plan_of(frame):
 
 
 def test_pages_are_parsed_once(table):
-    economies = extract.economies(extract.parse_pages(table("gdp_pages")), table("country_regions"))
+    economies = extract.economies(extract.page_figures(table("gdp_pages")), table("country_regions"))
     admitted = collection.admit_reviews(fields.page_reviews(table("review_pages")), fields.PAGE_ARRIVAL)
     for result in (reports.region_top_five(economies), admitted):
         assert plan_of(result).count("EvalPython") == 1
+    assert plan_of(economies).count("sort_array") == 1
 
 
 def test_texts_are_scanned_once_without_a_shuffle(table):

@@ -14,6 +14,7 @@ from siftwork.plans.gdp.extract import DEFAULT_LAYOUT
 from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.html_tables import captioned_table
 from siftwork.sources.json_files import read_json_arrays, write_json_arrays
+from siftwork.sources.outputs import write_report
 from siftwork.sources.sql_scripts import named_statements, run_script
 from siftwork.sources.storage import checkpoint, scratch_folder, shared_folder
 from siftwork.sources.stored_table import StoredTable
@@ -136,6 +137,13 @@ def test_faulty_script_writes_nothing(spark, tmp_path):
             named_statements(script)
 
 
+def test_replacing_an_output_destroys_nothing(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("not a report")
+    assert_rows(write_report(spark.range(2), str(tmp_path / "out")), [(0,), (1,)])
+    assert [file.read_text() for file in tmp_path.glob("_replaced/*/out/*")] == ["not a report"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert scratch_folder(spark, "a").startswith(folder) and scratch_folder(spark, "a") != scratch_folder(spark, "a")

@@ -111,8 +111,8 @@ def test_classifier_is_accurate_blind_to_test_labels_and_reusable(spark, sample_
 def test_classifier_labels_every_row(spark, data_dir):
     labelled = queries.sentiment_classifier(spark, data_dir)
     expected = [
-        (row.tweet_id, row.target, "unlabelled" if row.target not in (0, 4) else "train" if row.tweet_id % 5 else "test")
-        for row in records(data_dir, "tweets")
+        (number, target, "unlabelled" if target not in (0, 4) else "train" if number % 5 else "test")
+        for number, target in ((tweet.tweet_id, tweet.target) for tweet in records(data_dir, "tweets"))
     ]
     assert_rows(labelled.select("tweet_id", "target", "role"), expected)
     assert all(math.isfinite(row.score) and row.predicted == 4 * (row.score > 0) for row in labelled.collect())
