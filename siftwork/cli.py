@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,8 @@ from siftwork.plans.shop.sql_reports import run_reports
 from siftwork.plans.tweets import clouds, daily, dump, sentiment, terms
 from siftwork.progress import logger
 from siftwork.session import build_session
+from siftwork.sources.html_files import read_html_files
+from siftwork.sources.outputs import write_report
 from siftwork.sources.storage import exists
 from siftwork.sources.tables import literal_table, read_table, spread
 from siftwork.streaming.feeds import table_stream
@@ -58,7 +61,8 @@ def _stop_words(spark: SparkSession, options: Options) -> DataFrame:
 
 def gdp_etl(spark: SparkSession, options: Options) -> DataFrame:
     """Load the GDP figures of stored pages, and report large economies and regional averages."""
-    inputs = _table(spark, options, "gdp_pages"), _table(spark, options, "country_regions"), options.out
+    pages = read_html_files(spark, options.html) if options.html else _table(spark, options, "gdp_pages")
+    inputs = pages, _table(spark, options, "country_regions"), options.out
     if options.table:
         return etl.run_table_etl(*inputs, table=options.table, strict=options.strict).region_top_five
     return etl.run_json_etl(*inputs, strict=options.strict).region_top_five
@@ -82,6 +86,8 @@ def review_study(spark: SparkSession, options: Options) -> DataFrame:
     """Collect reviews, merge the devices and score the distinctive terms."""
     if options.from_pages:
         reviews, arrival = fields.page_reviews(_table(spark, options, "review_pages")), fields.PAGE_ARRIVAL
+    elif options.export:
+        reviews, arrival = fields.exported_reviews(spark, options.app, dict(options.export)), fields.BLOCK_ARRIVAL
     else:
         reviews, arrival = fields.block_reviews(_table(spark, options, "review_blocks")), fields.BLOCK_ARRIVAL
     lexicon = _table(spark, options, "lexicon")
@@ -147,6 +153,19 @@ def shop_reports(spark: SparkSession, options: Options) -> DataFrame:
     return run_reports(spark, options.data, options.out, script, dict(options.bind))
 
 
+def query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run any query of the plans package, and write its result."""
+    return write_report(options.name(spark, options.data), f"{options.out}/{options.name.__name__}")
+
+
+def query_name(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = text.rpartition(".")
+    try:
+        return getattr(import_module(f"siftwork.plans.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def period(text: str) -> Period:
     label, first_day, last_day = text.rsplit(":", 2)
     return Period(label, date.fromisoformat(first_day), date.fromisoformat(last_day) if last_day else None)
@@ -155,13 +174,17 @@ def period(text: str) -> Period:
 _OPTIONS = {
     "feed": {"help": "folder in which Parquet files arrive"},
     "dump": {"help": "headerless Latin-1 CSV files"},
+    "name": {"type": query_name, "help": "such as shop.summaries.order_totals"},
     "--out": {"required": True, "help": "folder for the job's outputs"},
     "--log": {"help": "also append the progress log to this file"},
     "--data": {"default": ".", "help": "folder with the input tables as NAME.parquet (default: the current)"},
     "--files-per-batch": {"type": int, "metavar": "N"},
+    "--html": {"metavar": "PATH", "help": "read these saved HTML files instead of the table of pages"},
     "--table": {"help": "load this catalog table instead of JSON files"},
     "--strict": {"action": "store_true", "help": "fail on an unusable page before writing"},
     "--from-pages": {"action": "store_true", "help": "read review_pages instead of review_blocks"},
+    "--export": {"nargs": 2, "action": "append", "metavar": ("DEVICE", "CSV"), "help": "read exported reviews"},
+    "--app": {"default": "app", "help": "the app that the exported reviews are about"},
     "--reuse": {"action": "append", "default": [], "metavar": "DEVICE", "help": "collect nothing for it"},
     "--quota": {"type": int, "default": DEFAULT_RULES.quota, "help": "reviews per feed and period"},
     "--period": {"type": period, "action": "append", "metavar": "LABEL:FIRST:[LAST]", "help": "ISO dates"},
@@ -176,10 +199,10 @@ _STREAM = ("feed", "--files-per-batch")
 _QUOTA = ("--quota", "--period")
 
 JOBS: dict[Callable[[SparkSession, Options], DataFrame], tuple[str, ...]] = {
-    gdp_etl: ("--data", "--table", "--strict"),
+    gdp_etl: ("--data", "--html", "--table", "--strict"),
     gdp_merge: ("--data",),
     gdp_refresh: ("--data", *_STREAM),
-    review_study: ("--data", "--from-pages", "--reuse", *_QUOTA),
+    review_study: ("--data", "--from-pages", "--export", "--app", "--reuse", *_QUOTA),
     review_collect: (*_STREAM, *_QUOTA),
     review_dedup: _STREAM,
     review_progress: (*_STREAM, *_QUOTA),
@@ -190,6 +213,7 @@ JOBS: dict[Callable[[SparkSession, Options], DataFrame], tuple[str, ...]] = {
     tweet_daily: ("--data", "--stop-words", *_STREAM),
     car_profile: ("--data", "--csv"),
     shop_reports: ("--data", "--script", "--bind"),
+    query: ("name", "--data"),
 }
 
 

@@ -22,8 +22,11 @@ def finite(value: Column | str) -> Column:
 
 
 def captured_number(text: Column | str, pattern: str) -> Column:
-    """The number in the first group of the pattern's first match, or null."""
-    return F.regexp_extract(text, pattern, 1).try_cast("double")
+    """The number in the first group of the pattern's first match, or null.
+
+    No match is tried from inside a run of digits, which would take time quadratic in its length.
+    """
+    return F.regexp_extract(text, f"(?U)(?<![0-9]){pattern}", 1).try_cast("double")
 
 
 def parse_amount(text: Column, missing_marker: str = "N/a") -> Column:
@@ -32,7 +35,8 @@ def parse_amount(text: Column, missing_marker: str = "N/a") -> Column:
     Notes in parentheses and thousands separators are deleted. What remains must be a plain decimal; a
     cast alone would also accept "1d" and "NaN".
     """
-    bare = strip(F.regexp_replace(text, r"\([^)]*+\)|,", ""))
+    # A parenthesis that is never closed stays, and spoils the number; the rest need not be searched again.
+    bare = strip(F.regexp_replace(text, r"(?s)\([^)]*+\)|,|(\().*", "$1"))
     return F.when(~text.contains(missing_marker), captured_number(bare, r"\A([+-]?[0-9]+(?:\.[0-9]+)?)\z"))
 
 

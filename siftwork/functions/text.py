@@ -7,21 +7,21 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"\p{IsWhite_Space}"
-
 # The characters with Unicode's White_Space property.
 SPACE_CHARACTERS = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_LINK_START = rf"(?:http|www\.)[^{SPACE}]"
-_LINK = rf"{_LINK_START}++"
+# What counts as a link in a post, and as a character of a mentioned name.
+_LINK = r"http\S+|www\.\S+"
+_NAME_CHARACTER = r"[\p{L}\p{N}_]"
+
 # A link is deleted even where it begins inside a mention, so the mention has to stop there.
-_MENTION = rf"@(?:(?!{_LINK_START})[\p{{L}}\p{{N}}_])++"
+_MENTION = f"@(?:(?!{_LINK}){_NAME_CHARACTER})++"
 # Most characters can start no noise. Java rules them out by table lookup if they are listed one by one.
 _HARMLESS = " " + string.ascii_letters.replace("h", "").replace("w", "")
-_POST_NOISE = f"(?=[^{_HARMLESS}])(?:{_LINK}|{_MENTION}|[^a-zA-Z{SPACE}])"
+_POST_NOISE = rf"(?U)(?=[^{_HARMLESS}])(?:{_LINK}|{_MENTION}|[^a-zA-Z\s])"
 
 
 def strip(text: Column | str) -> Column:
@@ -31,7 +31,7 @@ def strip(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between white space; never an empty word."""
-    return F.array_remove(F.split(text, SPACE), "")
+    return F.array_remove(F.split(text, r"(?U)\s"), "")
 
 
 def post_tokens(text: Column | str) -> Column:

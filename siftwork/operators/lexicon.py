@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.functions.text import fingerprint
-from siftwork.operators.bounded import table_if_small
+from siftwork.operators.bounded import broadcast_if_few, table_if_small
 from siftwork.operators.columns import computed_once
 from siftwork.operators.form_index import FormIndex
+from siftwork.operators.joins import with_parent
 
 ENGLISH_STOP_TAG = "STOP_EN"
 
@@ -32,10 +32,10 @@ def _per_distinct_value(
     frame: DataFrame, value: Column, output: str, word_lists: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add the ``_words`` that ``word_lists`` gives for the distinct (``_key``, ``_value``) pairs, or none."""
-    keyed = computed_once(frame, _value=value).withColumn("_key", fingerprint(F.to_json(F.array("_value"))))
+    keyed = computed_once(frame, _value=value).withColumn("_key", F.sha2(F.to_json(F.array("_value")), 256))
     found = word_lists(keyed.select("_key", "_value").distinct())
     words = F.coalesce("_words", F.array().cast("array<string>"))
-    return keyed.drop("_value").join(found, "_key", "left").select(*frame.columns, words.alias(output))
+    return with_parent(keyed.drop("_value"), found, "_key", "left").select(*frame.columns, words.alias(output))
 
 
 def without_words(
@@ -100,7 +100,7 @@ def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:
     hits = (
         letters.select("_key", "letters", F.posexplode("letters").alias("start", "initial"))
         .select("_key", "start", "initial", ahead.alias("ahead"))
-        .join(lengths, "initial")
+        .join(broadcast_if_few(lengths), "initial")
         .select("_key", "start", "ahead", F.explode("lengths").alias("length"))
         .select("_key", "start", F.left("ahead", "length").alias("form"))
         .join(forms, "form")

@@ -83,15 +83,20 @@ def cloud_weights(scores: DataFrame, groups: Sequence[str], size: int, by: str =
     return top_terms(scores, groups, size, by).withColumn("weight", F.col(by) / largest)
 
 
-def _with_total(
-    frame: DataFrame, counts: DataFrame, keys: Sequence[str], name: str, often_few: bool = False
-) -> DataFrame:
-    """Add the sum of ``counts`` over the rows with the same ``keys``, null being a value like any other."""
+def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+
+
+def _with_total(frame: DataFrame, totals: DataFrame, name: str, on: Sequence[str] | None = None) -> DataFrame:
+    """Add the count of the row of ``totals`` with the same keys, null being a key like any other.
+
+    ``on`` names those keys in ``frame``, if they are not named as in ``totals``.
+    """
+    keys = on or totals.columns[:-1]
     if not keys:
-        return frame.withColumn(name, F.lit(counts.agg(F.sum(COUNT)).first()[0]).cast("bigint"))
-    totals = counts.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(F.sum(COUNT).alias(name))
+        return frame.withColumn(name, totals.scalar())
     same_keys = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
-    return frame.join(broadcast_if_few(totals) if often_few else totals, same_keys).select(*frame.columns, name)
+    return frame.join(totals.toDF(*(f"_{key}" for key in keys), name), same_keys).select(*frame.columns, name)
 
 
 def log_odds(
@@ -111,9 +116,10 @@ def log_odds(
     if min_z < 0:
         raise ValueError("min_z must not be negative")
     counts = checkpoint(counts)
-    totals = _with_total(counts, counts, [*within, "term"], "_term_total")
-    totals = _with_total(totals, counts, [*within, *groups], "_group_total", often_few=True)
-    totals = _with_total(totals, counts, within, "_total", often_few=True)
+    group_totals = broadcast_if_few(_totals(counts, [*within, *groups]))
+    totals = _with_total(counts, _totals(counts, [*within, "term"]), "_term_total")
+    totals = _with_total(totals, group_totals, "_group_total")
+    totals = _with_total(totals, _totals(group_totals, within), "_total")
     term_total, group_total, total = F.col("_term_total"), F.col("_group_total"), F.col("_total")
 
     pseudo_count = term_total * float(prior) / total
@@ -158,12 +164,11 @@ def collocations(
         .agg(F.count("*").alias(COUNT))
     )
     neighbours = checkpoint(without_stop_words(neighbours, stop_words, "first_term"))
-    as_second = neighbours.select(*groups, F.col("first_term").alias("second_term"), COUNT)
+    singles = _totals(neighbours, [*groups, "first_term"])
 
-    pairs = neighbours.where(F.isnotnull("second_term"))
-    pairs = _with_total(pairs, as_second, [*groups, "second_term"], "_second")
-    pairs = _with_total(pairs, neighbours, [*groups, "first_term"], "_first")
-    pairs = _with_total(pairs, neighbours, groups, "_total", often_few=True)
+    pairs = _with_total(neighbours.where(F.isnotnull("second_term")), singles, "_second", [*groups, "second_term"])
+    pairs = _with_total(pairs, singles, "_first")
+    pairs = _with_total(pairs, broadcast_if_few(_totals(neighbours, groups)), "_total")
     score = _likelihood_ratio(F.col(COUNT), F.col("_first"), F.col("_second"), F.col("_total"))
     scored = pairs.where(F.col("_first") < F.col("_total")).select(
         *groups, "first_term", "second_term", F.col(COUNT).alias("n_pairs"), score.alias("score")

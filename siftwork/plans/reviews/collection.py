@@ -27,7 +27,7 @@ from siftwork.plans.reviews.fields import (
 from siftwork.progress import phase
 from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.outputs import run_together
-from siftwork.sources.storage import exists, literal_path, matching_paths, persisted, vacated
+from siftwork.sources.storage import checkpoint, exists, literal_path, matching_paths, persisted, vacated
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.sources.tables import literal_table
 from siftwork.streaming.feeds import run_to_end
@@ -164,11 +164,10 @@ class PageCollector:
         with phase(f"Batch {batch_no}"), persisted(batch) as candidates:
             groups = broadcast_if_few(candidates.select(*QUOTA_GROUP).distinct())
             earlier = self._ledger.read(before=batch_no).join(groups, list(QUOTA_GROUP), "left_semi")
-            with persisted(_quota(self.rules, PAGE_ARRIVAL).top_up(candidates, earlier)) as admitted:
-                counts = admitted.select(*QUOTA_GROUP, F.lit(1).alias("n_admitted"))
-                run_together(
-                    self.spark,
-                    lambda: self.files.write_run(admitted, batch_no + 1, replace=True),
-                    lambda: self._ledger.append(admitted.select(*QUOTA_GROUP, *IDENTITY), batch_no),
-                    lambda: self.progress.append(counts, batch_no),
-                )
+            admitted = checkpoint(_quota(self.rules, PAGE_ARRIVAL).top_up(candidates, earlier))
+            run_together(
+                self.spark,
+                lambda: self.files.write_run(admitted, batch_no + 1, replace=True),
+                lambda: self._ledger.append(admitted.select(*QUOTA_GROUP, *IDENTITY), batch_no),
+                lambda: self.progress.append(admitted.select(*QUOTA_GROUP, F.lit(1).alias("n_admitted")), batch_no),
+            )

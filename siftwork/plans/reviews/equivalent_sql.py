@@ -95,12 +95,20 @@ SELECT admitted.*, nouns_text AS nouns
 FROM {_ADMITTED} admitted JOIN noun_lists USING (seq) WHERE sentiment IS NOT NULL
 """
 
-DISTINCTIVE_TERMS = f"""{_SCAN},
+_GROUP_COUNTS = f"""{_SCAN},
 labelled AS (FROM {_ADMITTED} WHERE sentiment IS NOT NULL),
 counts AS (
     SELECT app_id, period, sentiment, form AS term, count(*) AS n_occurrences
     FROM labelled JOIN found USING (seq) WHERE is_term GROUP BY ALL
-)
+)"""
+
+FREQUENCY_CLOUDS = f"""{_GROUP_COUNTS}
+SELECT *, n_occurrences / max(n_occurrences) OVER cloud AS weight
+FROM counts WINDOW cloud AS (PARTITION BY app_id, period, sentiment)
+QUALIFY row_number() OVER (cloud ORDER BY n_occurrences DESC, term) <= 100
+"""
+
+DISTINCTIVE_TERMS = f"""{_GROUP_COUNTS}
 SELECT top.*, z / max(z) OVER (PARTITION BY app_id, period, sentiment) AS weight, n_reviews
 FROM ({top_log_odds("counts", "app_id, period, sentiment", within="app_id")}) top
 JOIN (SELECT app_id, period, sentiment, count(*) AS n_reviews FROM labelled GROUP BY ALL)

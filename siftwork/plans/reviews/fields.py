@@ -1,22 +1,24 @@
-"""Typed reviews out of raw blocks and stored pages.
+"""Typed reviews out of raw blocks, stored pages and spreadsheet exports.
 
 A review is identified by its app, its day and its exact content. A feed is one app on one device.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.dates import iso_date, korean_date
-from siftwork.functions.numbers import captured_number
-from siftwork.functions.text import SPACE, fingerprint, strip
+from siftwork.functions.numbers import captured_number, finite
+from siftwork.functions.text import fingerprint, strip
 from siftwork.operators.admission import Period, period_of
 from siftwork.operators.columns import computed_once
 from siftwork.operators.ranking import first_per_key
+from siftwork.sources.csv_files import read_csv
 from siftwork.sources.html_blocks import Field, repeated_blocks
 from siftwork.sources.markup import Selector
 
@@ -36,7 +38,7 @@ BLOCK_FIELDS = {
         (Selector(None, "aria-label", "*=", "별표"), Selector("div", "role", "=", "img")), "aria-label"
     ),
 }
-RATING_PATTERN = rf"([0-9]+(?:\.[0-9]+)?)개를?{SPACE}*받았습니다"
+RATING_PATTERN = r"([0-9]+(?:\.[0-9]+)?)개를?\s*받았습니다"
 
 LOWEST_POSITIVE, HIGHEST_NEGATIVE = 4, 2
 
@@ -113,3 +115,15 @@ def page_reviews(pages: DataFrame) -> DataFrame:
     found = F.posexplode(repeated_blocks(F.col("html"), BLOCK, BLOCK_FIELDS)).alias("block_no", "block")
     fields = (strip(f"block.{name}").alias(name) for name in BLOCK_FIELDS)
     return block_reviews(pages.select("page_id", *FEED, found).select(*PAGE_ARRIVAL, *FEED, *fields), PAGE_ARRIVAL)
+
+
+def exported_reviews(spark: SparkSession, app_id: str, files: Mapping[str, str]) -> DataFrame:
+    """The typed reviews of one app from a CSV file per device, with ``seq`` rising in the order of each file.
+
+    The files have a header and the fields date, rating, period and content. Periods are assigned anew later.
+    """
+    schema = "date date, rating double, period string, content string"
+    devices = (read_csv(spark, path, schema).withColumn("device", F.lit(device)) for device, path in files.items())
+    numbered = reduce(DataFrame.unionByName, devices).withColumn("seq", F.monotonically_increasing_id())
+    dated = numbered.where(F.isnotnull("date")).withColumns({"app_id": F.lit(app_id), "review_date": F.col("date")})
+    return dated.select(*BLOCK_ARRIVAL, *FEED, "review_date", finite("rating").alias("rating"), "content").fillna("")

@@ -10,7 +10,7 @@ from siftwork.operators.terms import log_odds, term_and_row_counts, term_counts,
 from siftwork.plans.reviews import fields, learning
 from siftwork.plans.reviews.collection import admit_reviews
 from siftwork.plans.reviews.nouns import touching_nouns, with_analysed_nouns, with_nouns, with_terms
-from siftwork.plans.reviews.study import TERMS_PER_CLOUD, run_study
+from siftwork.plans.reviews.study import TERMS_PER_CLOUD, frequent_terms, label_reviews, run_study
 from siftwork.sources.storage import scratch_folder
 from siftwork.sources.tables import read_table, spread
 
@@ -114,6 +114,12 @@ def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_rank(neighbour_links(reviews, "app_id", "terms"), "app_id")
 
 
+def frequency_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word clouds of the collected reviews by plain frequency, to compare with those of the distinctive terms."""
+    lexicon = _lexicon(spark, data_dir)
+    return frequent_terms(label_reviews(quota_admit(spark, data_dir), lexicon), lexicon)
+
+
 def merge_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect from the raw feed and return the merged CSV of labelled reviews with their nouns."""
     reviews, folder = _reviews(spark, data_dir), scratch_folder(spark, "review-merge")

@@ -50,6 +50,11 @@ def distinctive_terms(labelled: DataFrame, lexicon: DataFrame, size: int = TERMS
     return clouds.select(*_GROUP, "term", COUNT, "z", "weight", "n_reviews")
 
 
+def frequent_terms(labelled: DataFrame, lexicon: DataFrame, size: int = TERMS_PER_CLOUD) -> DataFrame:
+    """The most frequent terms of each app, period and sentiment, with cloud weights."""
+    return cloud_weights(term_counts_of_nouns(labelled, _GROUP, lexicon), _GROUP, size)
+
+
 def _write_merged(labelled: DataFrame, path: str) -> DataFrame:
     flat = labelled.withColumn("nouns", F.array_join("nouns", " "))
     spreadsheet_writer(flat).save(vacated(labelled.sparkSession, path))

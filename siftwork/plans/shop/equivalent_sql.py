@@ -209,6 +209,18 @@ SELECT CASE WHEN grouping(order_id) = 1 THEN 'shop' ELSE 'order' END AS scope, o
 FROM shop_order_details LEFT JOIN {_PRODUCTS} USING (product_id) GROUP BY ROLLUP (order_id)
 """
 
+SALES_SUMMARY = """
+SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       sum(quantity)::BIGINT AS total_quantity, (sum(quantity) FILTER (quantity >= 100))::BIGINT AS bulk_quantity,
+       avg(quantity) AS avg_quantity
+FROM shop_order_details LEFT JOIN shop_orders USING (order_id)
+"""
+
+EMPLOYEE_ORDERS = """
+SELECT employee_id, count(*) AS n_orders FROM shop_orders JOIN shop_customers USING (customer_id)
+WHERE employee_id IS NOT NULL AND country IN ('Germany', 'UK') GROUP BY employee_id HAVING count(*) > 10
+"""
+
 LINES_PER_SUPPLIER = """
 SELECT supplier_name, count(*) AS n_lines
 FROM shop_order_details

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,34 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_summary(spark: SparkSession, data_dir: str, bulk_from: int = 100) -> DataFrame:
+    """One row about all order lines: the span of their dates, and quantities in all and on bulk lines."""
+    quantity = F.col("quantity")
+    per_order = order_lines(spark, data_dir).groupBy("order_id").agg(
+        F.count(quantity).alias("n"),
+        F.sum(quantity).alias("quantity"),
+        F.sum(F.when(quantity >= bulk_from, quantity)).alias("bulk_quantity"),
+    )
+    return per_order.join(orders(spark, data_dir), "order_id", "left").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum(quantity).alias("total_quantity"),
+        F.sum("bulk_quantity").alias("bulk_quantity"),
+        F.try_divide(F.sum(quantity), F.sum("n")).alias("avg_quantity"),
+    )
+
+
+def employee_orders(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = ("Germany", "UK"), more_than: int = 10
+) -> DataFrame:
+    """The employees who took more than a number of orders from customers in some countries."""
+    known = orders(spark, data_dir).where(F.isnotnull("employee_id"))
+    chosen = customers(spark, data_dir).where(F.col("country").isin(*countries))
+    per_customer = known.groupBy("employee_id", "customer_id").count().join(chosen, "customer_id")
+    counts = per_customer.groupBy("employee_id").agg(F.sum("count").alias("n_orders"))
+    return counts.where(F.col("n_orders") > more_than)
+
+
 def lines_per_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines per supplier name. Lines of unknown products or suppliers count under null."""
     lines = F.sum("n_lines").alias("n_lines")

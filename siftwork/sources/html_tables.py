@@ -40,6 +40,13 @@ def _rows(page: Page, table_at: int) -> list[list[str]]:
     return [row for row in rows if row]
 
 
+def _caption(page: Page, at: int) -> str:
+    """The text of a caption. Left open, it ends where the next part of a table starts."""
+    end = page.extent(at).stop
+    end = next((later for later in range(at + 1, end) if page.tags[later] in ("caption", "table", "tr")), end)
+    return "".join(unescape(text).strip(SPACE_CHARACTERS) for text in page.texts[at:end])
+
+
 def _find_table(html: str, is_wanted: Callable[[str], bool]) -> dict | None:
     page = Page(html)
     tables = []
@@ -47,9 +54,9 @@ def _find_table(html: str, is_wanted: Callable[[str], bool]) -> dict | None:
         if tag == "table":
             tables.append(at)
         elif tag == "caption":
-            tables = [table for table in tables if page.extent(table).stop > at]
-            caption = "".join(unescape(text).strip(SPACE_CHARACTERS) for text in page.texts[page.extent(at)])
-            if tables and is_wanted(caption):
+            while tables and page.extent(tables[-1]).stop < at:
+                tables.pop()
+            if tables and is_wanted(caption := _caption(page, at)):
                 rows = _rows(page, tables[-1])
                 return {"caption": caption, "header": rows[0] if rows else None, "records": rows[1:]}
     return None

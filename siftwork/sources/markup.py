@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
+    r"""<(?: !--.*?(?:-->|\Z)                                # a comment
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)          # raw text, in which there are no tags
            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
-           | [!?/][^>]*+>? )""",
+           | (/?[a-z][^\s/>]*+)                              # the name of a tag
+             ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >? # and its attributes, whose values may hold brackets
+           | [!?/][^>]*+>? )                                 # a declaration
+    """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -46,6 +49,23 @@ class Selector(NamedTuple):
         return self.value in {"=": [found], "~=": found.split(), "*=": found}[self.operator]
 
 
+def _pair_tags(tags: list[str]) -> dict[int, int]:
+    """For each start tag, the end tag that closes it or an element around it. Stray end tags close nothing."""
+    ends, open_at = {}, []
+    awaited = {"/" + tag: [] for tag in set(tags) if tag and tag[0] != "/" and tag not in _VOID_TAGS}
+    awaiting = {end_tag[1:]: starts for end_tag, starts in awaited.items()}
+    for at, tag in enumerate(tags):
+        if tag in awaiting:
+            awaiting[tag].append(at)
+            open_at.append(at)
+        elif starts := awaited.get(tag):
+            start = starts.pop()
+            while (inner := open_at.pop()) != start:
+                ends[awaiting[tags[inner]].pop()] = at
+            ends[start] = at
+    return ends
+
+
 class Page:
     """The tags of a page in order, each with its attribute text and the undecoded text that follows it.
 
@@ -57,24 +77,19 @@ class Page:
         self.tags = [tag.lower() if tag else "" for tag in pieces[1::3]]
         self.attributes = pieces[2::3]
         self.texts = pieces[3::3]
-        self._ends = {}
-        open_at, expected = [], []
-        for at, tag in enumerate(self.tags):
-            if not tag.startswith("/"):
-                if tag and tag not in _VOID_TAGS:
-                    open_at.append(at)
-                    expected.append("/" + tag)
-            elif tag in reversed(expected):
-                self._ends[open_at.pop()] = at
-                while expected.pop() != tag:
-                    self._ends[open_at.pop()] = at
+        self._ends = _pair_tags(self.tags)
+        self._starts = None
 
     def extent(self, at: int) -> slice:
         """The element that starts at a tag. Left open, it ends with an enclosing element or the page."""
         return slice(at, at if self.tags[at] in _VOID_TAGS else self._ends.get(at, len(self.tags)))
 
     def select(self, *selectors: Selector) -> list[int]:
-        """Where the elements start that any of the selectors chooses."""
-        starts = list(zip(self.tags, self.attributes))
-        chosen = {start for start in set(starts) if start[1] for one in selectors if one.matches(*start)}
-        return [at for at, start in enumerate(starts) if start in chosen]
+        """Where the elements start that any of the selectors chooses. Identical start tags are tested once."""
+        if self._starts is None:
+            self._starts = defaultdict(list)
+            for at, attributes in enumerate(self.attributes):
+                if attributes:
+                    self._starts[self.tags[at], attributes].append(at)
+        chosen = {start for selector in selectors for start in self._starts if selector.matches(*start)}
+        return sorted(at for start in chosen for at in self._starts[start])

@@ -1,7 +1,7 @@
 import pytest
 
 from siftwork import cli
-from tests.awkward_rows import AWKWARD_ROWS
+from tests.awkward_rows import AWKWARD_ROWS, HEADER, gdp_table
 from tests.support import assert_rows, deliver
 
 COMMANDS = [
@@ -19,6 +19,7 @@ COMMANDS = [
     "tweet-daily {tweets} --data {data}",
     "car-profile --data {data}",
     "shop-reports --data {data}",
+    "query shop.summaries.order_totals --data {data}",
 ]
 
 
@@ -50,3 +51,20 @@ def test_periods_and_quota_reach_the_job(run):
     progress = run("review-progress {review_blocks} --quota 7 " + periods)
     phone = progress.where("app_id = 'a' AND device = 'phone'").select("period", "n_admitted", "is_full")
     assert_rows(phone, [("old", 2, False), ("new", 7, True)])
+
+
+def test_gdp_job_reads_a_saved_page(run, tmp_path):
+    (tmp_path / "page.html").write_text("<html>\n" + gdp_table(HEADER, "Éland|3,000", "Éland|\n1,000"), "utf-8")
+    report = run("gdp-etl --data {data} --html {here}/page.html --strict")
+    assert_rows(report.drop("page_id"), [("Africa", 2, 2.0, 0)])
+
+
+def test_study_reads_exported_reviews_in_file_order(run, tmp_path):
+    lines = ["date,rating,period,content", "2026-01-02,5.0,,", '2026-01-01,,,"a\nb"', "2026-01-01,1.0,,c", "never,1,,d"]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    exports = "--export phone {here}/export.csv --export tablet {here}/export.csv"
+    assert_rows(run("review-study --data {data} --app mine --quota 2 " + exports), [("mine", "원복_완료_후", "positive", 2)])
+
+
+def test_tweet_job_needs_no_lexicon(run):
+    assert_rows(run("tweet-clouds --data {here} --csv {here}/dump.csv").select("term"), [("madeup",), ("post",)])

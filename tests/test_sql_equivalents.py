@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql
 EQUIVALENTS = {
     reviews.merge_csv: review_sql.MERGED_REVIEWS,
     reviews.distinctive_terms: review_sql.DISTINCTIVE_TERMS,
+    reviews.frequency_clouds: review_sql.FREQUENCY_CLOUDS,
     reviews.parse_fields: review_sql.VALIDATED_FIELDS,
     reviews.quota_admit: review_sql.ADMITTED_REVIEWS,
     reviews.nouns: review_sql.NOUNS,
@@ -64,6 +65,8 @@ EQUIVALENTS = {
     summaries.category_prices: shop_sql.CATEGORY_PRICES,
     summaries.product_sales: shop_sql.PRODUCT_SALES,
     summaries.order_totals: shop_sql.ORDER_TOTALS,
+    summaries.sales_summary: shop_sql.SALES_SUMMARY,
+    summaries.employee_orders: shop_sql.EMPLOYEE_ORDERS,
     summaries.lines_per_supplier: shop_sql.LINES_PER_SUPPLIER,
     summaries.customers_per_country: shop_sql.CUSTOMERS_PER_COUNTRY,
     summaries.frequent_buyers: shop_sql.FREQUENT_BUYERS,
