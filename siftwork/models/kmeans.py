@@ -34,13 +34,11 @@ def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
 def _regroup(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """One pass: each centre's number of points, their mean, and how many had another centre ``before``."""
     axes = points.columns
-    moves = points.groupBy(_nearest(axes, before).alias("was"), _nearest(axes, centres).alias("now"))
-    sizes, sums, moved = np.zeros(len(centres)), np.zeros_like(centres), 0
-    for was, now, count, *coordinates in moves.agg(F.count("*"), *map(F.sum, axes)).collect():
-        sizes[now] += count
-        sums[now] += coordinates
-        moved += count if was != now else 0
-    return sizes, sums / np.maximum(sizes, 1)[:, None], moved
+    moves = points.select("*", _nearest(axes, before).alias("was"), _nearest(axes, centres).alias("now"))
+    sums = ", ".join(f"sum(if(now = {number}, {term}, 0D))" for number in range(len(centres)) for term in ["1D", *axes])
+    moved, flat = moves.selectExpr("count_if(was <> now)", f"array({sums})").first()
+    totals = np.reshape(flat, (len(centres), -1))
+    return totals[:, 0], totals[:, 1:] / np.maximum(totals[:, :1], 1), moved
 
 
 def _lloyd(points: DataFrame, centres: np.ndarray, max_moved: float, max_passes: int) -> tuple[np.ndarray, ...]:

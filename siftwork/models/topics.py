@@ -16,6 +16,7 @@ from siftwork.sources.storage import persisted
 
 # Both the number of partitions and their size grow with the square root of the number of texts.
 _TEXTS_FOR_ONE_PARTITION = 1_000
+_MIN_TEXTS_PER_BATCH = 1_000
 # MLlib's default of 1024 suits thousands of batches; with a few, the topics would barely leave their random start.
 _LEARNING_OFFSET = 4.0
 
@@ -40,7 +41,7 @@ class TopicModel:
 def fit_topics(
     texts: DataFrame, key: str, terms: str, n_topics: int, seed: int, vocabulary_size: int = 50_000, n_batches: int = 20
 ) -> TopicModel:
-    """Learn topics over the most frequent terms online, from batches that add up to two passes over the texts.
+    """Learn topics over the most frequent terms online, from batches that add up to at least one pass.
 
     At least one text must have a term. The model's size is ``n_topics`` by ``vocabulary_size`` at most. Batches are
     drawn partition by partition, so the texts are first laid out by their number and unique ``key``: the same
@@ -48,14 +49,15 @@ def fit_topics(
     """
     frequent = term_counts(texts, [], terms).orderBy(F.desc(COUNT), "term").limit(vocabulary_size)
     vectoriser = CountVectorizerModel.from_vocabulary([row.term for row in frequent.collect()], terms, "_counts")
-    partitions = math.ceil(math.sqrt(texts.count() / _TEXTS_FOR_ONE_PARTITION))
+    n_texts = texts.count()
+    partitions = math.ceil(math.sqrt(n_texts / _TEXTS_FOR_ONE_PARTITION))
     laid_out = texts.select(key, terms).repartition(partitions, key).sortWithinPartitions(key)
     estimator = LDA(
         featuresCol="_counts",
         k=n_topics,
         seed=seed,
         maxIter=n_batches,
-        subsamplingRate=min(2 / n_batches, 1.0),
+        subsamplingRate=min(max(1 / n_batches, _MIN_TEXTS_PER_BATCH / n_texts), 1.0),
         learningOffset=_LEARNING_OFFSET,
     )
     with persisted(vectoriser.transform(laid_out).select("_counts")) as counts:

@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,7 +28,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def build_session(
@@ -36,8 +36,4 @@ def build_session(
 ) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    # Adaptive execution cannot merge the partitions of a stream's state, and 200 are too many for one machine.
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -75,7 +75,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="siftwork-")
-    if context.getCheckpointDir() is None:
+    file_system, location = _locate(spark, folder)
+    if not f"{context.getCheckpointDir()}/".startswith(f"{file_system.makeQualified(location)}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import literal_path, matching_paths, vacated
+from siftwork.sources.storage import exists, literal_path, matching_paths, vacated
 from siftwork.sources.tables import literal_table
 
 _WHOLE, _ADDED = "whole", "added"
@@ -48,8 +48,10 @@ class StoredTable:
         self._write(rows, self._next_number(), _WHOLE)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add all of ``rows`` or none. Writing a ``version`` again, as a replayed batch does, replaces it."""
+        """Add all of ``rows`` or none. Writing the last ``version`` again, as a replayed batch does, replaces it."""
         number = self._next_number() if version is None else version
+        if any(exists(self.spark, self._folder(number + 1, kind)) for kind in (_WHOLE, _ADDED)):
+            raise ValueError(f"{self.path} is already past version {number}; has its stream lost its checkpoint?")
         if self.compact_every and (number + 1) % self.compact_every == 0:
             self._write(self._combined(self.read(before=number).unionByName(rows)), number, _WHOLE)
         else:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwork.session import SHUFFLE_PARTITIONS_SETTING, is_local
 from siftwork.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -27,6 +28,13 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution cannot merge the partitions of state, and Spark's 200 are too many for one machine."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    return {**_STATE_SETTINGS, SHUFFLE_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     missing = [name for name in settings if spark.conf.get(name, None) is None]
@@ -46,7 +54,7 @@ def run_to_end(stream: DataFrame, checkpoint_folder: str, handle: BatchHandler)
     under the same number, so ``handle`` must replace whatever it wrote for that number.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    with _unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.option("checkpointLocation", checkpoint_folder).start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@ import codecs
 import csv
 import json
 from html import escape
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -119,6 +120,8 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
     assert_rows(table.read(), [(0, "3"), *((number, "new") for number in range(1, 5))])
     assert_rows(table.read(before=2), [(0, "1"), (1, "new"), (2, "new")])
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.append(table.read(), version=0)
 
 
 def test_script_binds_parameters_and_writes_named_columns(spark, people, tmp_path):
@@ -149,3 +152,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "a").startswith(folder) and scratch_folder(spark, "a") != scratch_folder(spark, "a")
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_cluster_never_gets_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
