@@ -65,7 +65,7 @@ def refresh_reports(
         table.append(per_page.agg(F.collect_list(F.struct("region", TOP_AVERAGE)).alias("regions")), batch_no)
 
     rows = economies(page_figures(page_stream, layout), country_regions)
-    run_to_end(rows, f"{folder}/checkpoint", store)
+    run_to_end(rows, folder, store)
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from siftwork.plans.reviews.fields import (
 from siftwork.progress import phase
 from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.outputs import run_together
-from siftwork.sources.storage import checkpoint, exists, literal_path, matching_paths, persisted, vacated
+from siftwork.sources.storage import checkpoint, literal_path, matching_paths, persisted, vacated
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.sources.tables import literal_table
 from siftwork.streaming.feeds import run_to_end
@@ -154,13 +154,14 @@ class PageCollector:
         return StoredTable(self.spark, f"{self.folder}/ledger", schema)
 
     def run(self, page_stream: DataFrame) -> None:
-        """Collect from the pages that have arrived since the last run, and stop when they run out."""
-        checkpoint_folder = f"{self.folder}/checkpoint"
-        if self.files.last_run_no() and not exists(self.spark, checkpoint_folder):
-            raise ValueError(f"{self.folder} has reviews but no checkpoint; top them up with collect_reviews")
-        run_to_end(_candidates(page_reviews(page_stream), self.rules), checkpoint_folder, self._store)
+        """Collect from the pages that have arrived since the last run, and stop when they run out.
+
+        If the checkpoint is lost, ``collect_reviews`` can still top up the files.
+        """
+        run_to_end(_candidates(page_reviews(page_stream), self.rules), self.folder, self._store)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
+        self._ledger.require_not_past(batch_no)
         with phase(f"Batch {batch_no}"), persisted(batch) as candidates:
             groups = broadcast_if_few(candidates.select(*QUOTA_GROUP).distinct())
             earlier = self._ledger.read(before=batch_no).join(groups, list(QUOTA_GROUP), "left_semi")

@@ -37,7 +37,7 @@ def deduplicate(block_stream: DataFrame, folder: str) -> None:
         with_content_key(block_reviews(block_stream)),
         keys=[*FEED, *IDENTITY],
         arrival="seq",
-        checkpoint_folder=f"{folder}/checkpoint",
+        folder=folder,
         handle=lambda firsts, batch_no: table.append(firsts.drop("content_key"), batch_no),
     )
 
@@ -57,7 +57,7 @@ def count_daily_sentiment(block_stream: DataFrame, folder: str) -> None:
     def store(firsts: DataFrame, batch_no: int) -> None:
         table.append(firsts.groupBy("app_id", "review_date").agg(*sentiment_counts()), batch_no)
 
-    run_to_end(first_arrivals(ratings, keys, "seq"), f"{folder}/checkpoint", store)
+    run_to_end(first_arrivals(ratings, keys, "seq"), folder, store)
 
 
 def _distinct_counts(spark: SparkSession, folder: str) -> StoredTable:
@@ -75,7 +75,7 @@ def track_progress(block_stream: DataFrame, folder: str, rules: CollectionRules
     def store(new_keys: DataFrame, batch_no: int) -> None:
         table.append(new_keys.select(*QUOTA_GROUP, F.lit(1).alias("n_seen")), batch_no)
 
-    run_to_end(first_arrivals(keys, keys.columns), f"{folder}/checkpoint", store)
+    run_to_end(first_arrivals(keys, keys.columns), folder, store)
 
 
 def quota_progress(spark: SparkSession, folder: str, rules: CollectionRules = DEFAULT_RULES) -> DataFrame:

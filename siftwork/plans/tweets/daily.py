@@ -29,4 +29,4 @@ def count_daily_terms(tweet_stream: DataFrame, stop_words: DataFrame, folder: st
         table.append(sentiment_term_counts(tweets, stop_words, by=["tweet_date"]), batch_no)
 
     dated = tweet_stream.select(post_date(F.col("date_text")).alias("tweet_date"), "target", "text")
-    run_to_end(dated, f"{folder}/checkpoint", store)
+    run_to_end(dated, folder, store)

@@ -31,9 +31,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core for a local session: stream state and caches would keep all of Spark's 200."""
+    return {SHUFFLE_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session does not have yet, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def build_session(
     name: str = "siftwork", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_missing(spark, machine_settings(spark))
+    return spark

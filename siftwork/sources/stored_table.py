@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.sources.storage import exists, literal_path, matching_paths, vacated
+from siftwork.sources.storage import literal_path, matching_paths, vacated
 from siftwork.sources.tables import literal_table
 
 _WHOLE, _ADDED = "whole", "added"
+_ANY_VERSION = f"*-{{{_WHOLE},{_ADDED}}}"
+
+
+def _version_of(folder: str) -> tuple[int, str]:
+    digits, kind = folder.rpartition("/")[2].split("-")
+    return int(digits), kind
 
 
 @dataclass(frozen=True)
@@ -50,13 +56,18 @@ class StoredTable:
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add all of ``rows`` or none. Writing the last ``version`` again, as a replayed batch does, replaces it."""
         number = self._next_number() if version is None else version
-        if any(exists(self.spark, self._folder(number + 1, kind)) for kind in (_WHOLE, _ADDED)):
-            raise ValueError(f"{self.path} is already past version {number}; has its stream lost its checkpoint?")
+        self.require_not_past(number)
         if self.compact_every and (number + 1) % self.compact_every == 0:
             self._write(self._combined(self.read(before=number).unionByName(rows)), number, _WHOLE)
         else:
             self._write(self._combined(rows), number, _ADDED)
 
+    def require_not_past(self, version: int) -> None:
+        """Fail if a later version was begun, as when a stream is restarted from an outdated checkpoint."""
+        begun = matching_paths(self.spark, self.path, _ANY_VERSION)
+        if begun and _version_of(begun[-1])[0] > version:
+            raise ValueError(f"{self.path} is already past version {version}")
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows) if self.combine else rows
 
@@ -71,12 +82,12 @@ class StoredTable:
     def _current_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """The last complete whole version and the complete additions after it."""
         versions = []
-        for marker in matching_paths(self.spark, self.path, f"*-{{{_WHOLE},{_ADDED}}}/_SUCCESS"):
-            digits, kind = marker.split("/")[-2].split("-")
-            if before is None or int(digits) < before:
+        for marker in matching_paths(self.spark, self.path, f"{_ANY_VERSION}/_SUCCESS"):
+            number, kind = _version_of(marker.removesuffix("/_SUCCESS"))
+            if before is None or number < before:
                 if kind == _WHOLE:
                     versions.clear()
-                versions.append((int(digits), kind))
+                versions.append((number, kind))
         return versions
 
     def _next_number(self) -> int:

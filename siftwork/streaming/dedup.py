@@ -27,7 +27,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], arrival: str | None =
 
 
 def pass_first_copies(
-    stream: DataFrame, keys: Sequence[str], arrival: str, checkpoint_folder: str, handle: BatchHandler
+    stream: DataFrame, keys: Sequence[str], arrival: str, folder: str, handle: BatchHandler
 ) -> None:
     """Run ``first_arrivals`` for wide rows, keeping only their keys and arrival numbers in the state.
 
@@ -45,4 +45,4 @@ def pass_first_copies(
         )
         handle(met.where("is_first").select("row.*"), number)
 
-    run_to_end(both, checkpoint_folder, handle_firsts)
+    run_to_end(both, folder, handle_firsts)

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwork.session import SHUFFLE_PARTITIONS_SETTING, is_local
+from siftwork.session import machine_settings, set_missing
+from siftwork.sources.storage import matching_paths
 from siftwork.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,18 +29,9 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Adaptive execution cannot merge the partitions of state, and Spark's 200 are too many for one machine."""
-    if not is_local(spark):
-        return _STATE_SETTINGS
-    return {**_STATE_SETTINGS, SHUFFLE_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    missing = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -47,15 +39,20 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(name)
 
 
-def run_to_end(stream: DataFrame, checkpoint_folder: str, handle: BatchHandler) -> None:
+def run_to_end(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Pass the new and changed rows of each batch to ``handle`` until the input runs out.
 
-    Another call with the same checkpoint goes on from there. A batch that was interrupted is passed again
-    under the same number, so ``handle`` must replace whatever it wrote for that number.
+    The checkpoint is kept in ``folder``, beside the job's outputs, and another call goes on from there. A batch that
+    was interrupted is passed again under the same number, so ``handle`` must replace whatever it wrote for that
+    number. For the same reason a stream without a checkpoint refuses a folder that already has outputs.
     """
+    spark = stream.sparkSession
+    if not matching_paths(spark, folder, "checkpoint/offsets/[0-9]*"):
+        if matching_paths(spark, folder, "*/_SUCCESS") or matching_paths(spark, folder, "*/*/_SUCCESS"):
+            raise ValueError(f"{folder} has outputs but no checkpoint; a new stream needs a folder of its own")
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.option("checkpointLocation", checkpoint_folder).start()
+    with _unless_set(spark, _STATE_SETTINGS | machine_settings(spark)):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

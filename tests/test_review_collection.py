@@ -115,6 +115,14 @@ def test_page_collector_refuses_files_that_it_does_not_remember(spark, awkward_d
         collector.run(table_stream(spark, deliver(tmp_path / "feed", "review_pages", []), "review_pages"))
 
 
+def test_stream_refuses_counts_that_it_does_not_remember(spark, tmp_path):
+    table = monitors.daily_sentiment(spark, str(tmp_path / "job"))
+    table.append(literal_table(spark, [("a", date(2025, 1, 1), 5, 5, 0)], table.schema))
+    feed = table_stream(spark, deliver(tmp_path / "feed", "review_blocks", BLOCKS), "review_blocks")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        monitors.count_daily_sentiment(feed, str(tmp_path / "job"))
+
+
 def test_stream_keeps_first_copies(spark, awkward_dir, tmp_path):
     stored = monitors.unique_reviews(spark, run_with_crash(spark, tmp_path, monitors.deduplicate)).read()
     sql = f"SELECT {', '.join(stored.columns)} FROM ({equivalent_sql.FIRST_COPIES})"
