@@ -46,7 +46,9 @@ def _rules(options: Options) -> CollectionRules:
 
 
 def _tweets(spark: SparkSession, options: Options) -> DataFrame:
-    return spread(dump.read_dump(spark, options.csv)) if options.csv else _table(spark, options, "tweets")
+    if options.csv:
+        return spread(dump.read_dump(spark, options.csv, quoted_line_breaks=not options.one_per_line))
+    return _table(spark, options, "tweets")
 
 
 def _stop_words(spark: SparkSession, options: Options) -> DataFrame:
@@ -121,7 +123,7 @@ def review_daily(spark: SparkSession, options: Options) -> DataFrame:
 
 def tweet_ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Store a CSV dump as the tweets table of the output folder."""
-    return dump.ingest_dump(spark, options.dump, options.out)
+    return dump.ingest_dump(spark, options.dump, options.out, quoted_line_breaks=not options.one_per_line)
 
 
 def tweet_clouds(spark: SparkSession, options: Options) -> DataFrame:
@@ -189,6 +191,7 @@ _OPTIONS = {
     "--quota": {"type": int, "default": DEFAULT_RULES.quota, "help": "reviews per feed and period"},
     "--period": {"type": period, "action": "append", "metavar": "LABEL:FIRST:[LAST]", "help": "ISO dates"},
     "--csv": {"help": "read these CSV files instead of the table"},
+    "--one-per-line": {"action": "store_true", "help": "no tweet has a line break, so large files can be split"},
     "--stop-words": {"metavar": "FILE", "help": "one word per line, instead of the lexicon's"},
     "--sample-size": {"type": int, "default": terms.SAMPLE_SIZE},
     "--seed": {"type": int, "default": terms.SEED},
@@ -207,9 +210,9 @@ JOBS: dict[Callable[[SparkSession, Options], DataFrame], tuple[str, ...]] = {
     review_dedup: _STREAM,
     review_progress: (*_STREAM, *_QUOTA),
     review_daily: _STREAM,
-    tweet_ingest: ("dump",),
-    tweet_clouds: ("--data", "--csv", "--stop-words", "--sample-size", "--seed"),
-    tweet_classify: ("--data", "--csv", "--stop-words"),
+    tweet_ingest: ("dump", "--one-per-line"),
+    tweet_clouds: ("--data", "--csv", "--one-per-line", "--stop-words", "--sample-size", "--seed"),
+    tweet_classify: ("--data", "--csv", "--one-per-line", "--stop-words"),
     tweet_daily: ("--data", "--stop-words", *_STREAM),
     car_profile: ("--data", "--csv"),
     shop_reports: ("--data", "--script", "--bind"),

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from siftwork.models.moments import is_complete, moments
 from siftwork.sources.storage import persisted
 
+# The squared distance that rounding can leave between a point and the mean of its copies.
+_SAME_POINT = 1e-18
+
 
 def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
     """The squared distance to each centre."""
@@ -43,17 +46,20 @@ def _regroup(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tupl
 
 def _lloyd(points: DataFrame, centres: np.ndarray, max_moved: float, max_passes: int) -> tuple[np.ndarray, ...]:
     """Centres that each have points, and the means of those points, nearly all of which are nearest to it."""
-    before = None
+    before, wanted = None, len(centres)
     for _ in range(max_passes):
         sizes, means, moved = _regroup(points, centres if before is None else before, centres)
         if before is not None and moved <= max_moved:
             return before, centres
-        before, centres = centres, means[sizes > 0]
-        if not sizes.all():
-            # An empty segment restarts at the worst served point, unless every point is a centre already.
+        before, centres = (centres if sizes.all() else None), means[sizes > 0]
+        # An empty segment restarts at the worst served point, unless every point is a centre already.
+        while len(centres) < wanted:
             remoteness = F.array_min(_distances(points.columns, centres))
             distance, *point = points.agg(F.max(F.array(remoteness, *points.columns))).first()[0]
-            before, centres = None, np.vstack([centres, point]) if distance > 1e-18 else centres
+            if distance > _SAME_POINT:
+                centres = np.vstack([centres, point])
+            else:
+                wanted = len(centres)
     raise RuntimeError(f"The segments did not settle in {max_passes} passes")
 
 

@@ -6,7 +6,7 @@ same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -107,12 +107,20 @@ def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:
     )
     longest_first = F.struct("start", (-F.length("form")).alias("minus_length"), "form", "is_wanted")
 
-    def step(walk: Column, hit: Column) -> Column:
-        gap = F.array_repeat(F.lit(None), (hit.start > walk.reached).cast("int"))
-        words = F.concat(walk.words, gap, F.array(F.when(hit.is_wanted, hit.form)))
-        moved = F.struct((hit.start - hit.minus_length).alias("reached"), words.alias("words"))
-        return F.when(hit.start >= walk.reached, moved).otherwise(walk)
-
-    outset = F.struct(F.lit(0).alias("reached"), F.array().cast("array<string>").alias("words"))
-    walked = F.aggregate(F.sort_array(F.collect_list(longest_first)), outset, step, lambda walk: walk.words)
-    return hits.groupBy("_key").agg(walked.alias("_words"))
+    @F.arrow_udf("array<string>")
+    def walked(hit_lists: pa.Array) -> pa.Array:
+        return pa.array([list(_walk(hits)) for hits in hit_lists.to_pylist()], pa.list_(pa.string()))
+
+    in_order = hits.groupBy("_key").agg(F.sort_array(F.collect_list(longest_first)).alias("hits"))
+    return in_order.select("_key", walked("hits").alias("_words"))
+
+
+def _walk(hits: list[dict]) -> Iterator[str | None]:
+    """The wanted forms that a scan of one text consumes, with None for whatever lies between them."""
+    reached = 0
+    for hit in hits:
+        if hit["start"] > reached:
+            yield None
+        if hit["start"] >= reached:
+            yield hit["form"] if hit["is_wanted"] else None
+            reached = hit["start"] + len(hit["form"])

@@ -66,7 +66,8 @@ def look_up(
 
     A name takes the smallest value whose stripped alias equals it, or else the smallest whose pattern matches
     within it; both tests ignore case. ``matched_by`` is "alias", "pattern" or "none", and for the last
-    ``output`` is null. Repeated or conflicting lookup rows never multiply rows.
+    ``output`` is null. Repeated or conflicting lookup rows never multiply rows. An empty pattern matches every
+    name, so a row without one needs null.
 
     Aliases are an equi-join. Patterns are tried only where that fails: in the same pass if they are few, and
     otherwise on the distinct unmatched names.

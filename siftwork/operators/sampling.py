@@ -11,26 +11,35 @@ from pyspark.sql import functions as F
 from siftwork.operators.bounded import broadcast_if_few
 from siftwork.sources.storage import checkpoint
 
+_SPARE_COPIES = 12
+
 
 def _waiting_time(*identity: Column | str) -> Column:
     """A standard exponential variate that depends only on ``identity``."""
     return -F.log((F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(1 << 52))
 
 
-def _copies_in_time(items: DataFrame, identity: Sequence[str], copies: str, size: int, seed: int) -> DataFrame:
-    """A row with its ``_time`` for each of an item's first ``size`` copies that meets the ``_deadline``."""
+def _copies_in_time(
+    items: DataFrame, identity: Sequence[str], copies: str, size: int, seed: int, margin: float
+) -> DataFrame:
+    """A row with its ``_time`` for each of an item's first ``size`` copies that meets the ``_deadline``.
+
+    Only a generous multiple of the expected number is tried. ``_is_cut`` marks a copy after which more may follow.
+    """
 
     def gap_before(copy_no: Column) -> Column:
         return _waiting_time(F.lit(seed), *identity, copy_no.cast("bigint")) / (F.col(copies) - copy_no)
 
+    drawable = F.least(copies, F.lit(size))
+    tried = F.ceil(F.least(drawable, (F.col(copies) * F.col("_deadline") * 2 + _SPARE_COPIES) * margin))
     so_far = Window.partitionBy(*identity).orderBy("_copy").rowsBetween(Window.unboundedPreceding, 0)
     return (
         items.where(gap_before(F.lit(0)) < F.col("_deadline"))
         .repartition(items.sparkSession.sparkContext.defaultParallelism, *identity)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), tried - 1)))
         .withColumn("_time", F.sum(gap_before(F.col("_copy"))).over(so_far))
         .where(F.col("_time") < F.col("_deadline"))
-        .select(*identity, "_time")
+        .select(*identity, "_time", ((F.col("_copy") == tried - 1) & (tried < drawable)).alias("_is_cut"))
     )
 
 
@@ -51,7 +60,7 @@ def sample_copies(
 
     Each copy waits a pseudo-random exponential time and the first ``size`` to finish are drawn. The times of
     an item's copies are generated in rising order from their gaps (Renyi, 1953), so an item with billions of
-    copies costs no more than one with ``size``. Only copies that finish by a deadline, which ``margin`` times
+    copies costs about as much as those drawn. Only copies that finish by a deadline, which ``margin`` times
     ``size`` are expected to meet, are shuffled. If too few do, the margin is doubled; the members of the
     sample do not depend on it.
     """
@@ -69,9 +78,9 @@ def sample_copies(
     while True:
         share = F.lit(margin * size) / F.col("_total")
         timed = with_total.withColumn("_deadline", F.when(share < 1, -F.log1p(-share)).otherwise(math.inf))
-        in_time = _copies_in_time(timed, identity, copies, size, seed)
-        drawn = checkpoint(in_time.withColumn("_place", place).where(F.col("_place") <= size).select(*identity))
-        balance = owed.union(drawn.select(group, F.lit(-1))).groupBy("_group").agg(F.sum("_owed").alias("_owed"))
-        if balance.where(F.col("_owed") > 0).isEmpty():
-            return drawn
+        in_time = _copies_in_time(timed, identity, copies, size, seed, margin)
+        drawn = checkpoint(in_time.withColumn("_place", place).where(F.col("_place") <= size))
+        paid = drawn.where(~F.col("_is_cut")).select(group, F.lit(-1))
+        if owed.union(paid).groupBy("_group").agg(F.sum("_owed").alias("_left")).where("_left > 0").isEmpty():
+            return drawn.select(*identity)
         margin *= 2

@@ -11,16 +11,22 @@ from siftwork.progress import phase
 from siftwork.sources.csv_files import name_blank_header, read_csv
 from siftwork.sources.outputs import run_together, write_reports
 
+# How exports commonly spell a missing number.
+MISSING = ("NA", "N/A", "n/a", "null", "NULL", "None")
+
 
 def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cars from CSV files with a header and inferred types. The column with a blank header is ``model``.
 
-    NaN becomes null. A column without any value is a measure; Spark alone would infer text.
+    NaN becomes null. A column with nothing but numbers and marks for missing values is a measure, although Spark
+    alone would infer text.
     """
-    cars = nan_as_null(name_blank_header(read_csv(spark, path), "model"))
-    texts = [name for name, type_name in cars.dtypes if type_name == "string" and name != "model"]
-    filled = cars.agg(*(F.count(column(name)) for name in texts)).first() if texts else []
-    return cars.withColumns({name: column(name).cast("double") for name, count in zip(texts, filled) if not count})
+    cars = name_blank_header(read_csv(spark, path), "model")
+    texts = {name: column(name) for name, type_name in cars.dtypes if type_name == "string" and name != "model"}
+    word_counts = (F.count_if(text.try_cast("double").isNull() & ~text.isin(*MISSING)) for text in texts.values())
+    has_words = cars.agg(*word_counts).first() if texts else []
+    numbers = {name: text.try_cast("double") for (name, text), found in zip(texts.items(), has_words) if not found}
+    return nan_as_null(cars.withColumns(numbers))
 
 
 def measures(cars: DataFrame) -> list[str]:

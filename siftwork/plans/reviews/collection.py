@@ -95,7 +95,8 @@ class ReviewFiles:
 
 
 def _candidates(reviews: DataFrame, rules: CollectionRules) -> DataFrame:
-    return with_content_key(within_periods(reviews, rules.periods))
+    """The reviews within the periods. CSV cannot tell a null app or device from an empty one, so neither do these."""
+    return with_content_key(within_periods(reviews.fillna("", list(FEED)), rules.periods))
 
 
 def _quota(rules: CollectionRules, arrival: Sequence[str]) -> Quota:

@@ -123,7 +123,10 @@ def exported_reviews(spark: SparkSession, app_id: str, files: Mapping[str, str])
     The files have a header and the fields date, rating, period and content. Periods are assigned anew later.
     """
     schema = "date date, rating double, period string, content string"
-    devices = (read_csv(spark, path, schema).withColumn("device", F.lit(device)) for device, path in files.items())
+    devices = (
+        read_csv(spark, path, schema, strict=False).withColumn("device", F.lit(device))
+        for device, path in files.items()
+    )
     numbered = reduce(DataFrame.unionByName, devices).withColumn("seq", F.monotonically_increasing_id())
     dated = numbered.where(F.isnotnull("date")).withColumns({"app_id": F.lit(app_id), "review_date": F.col("date")})
     return dated.select(*BLOCK_ARRIVAL, *FEED, "review_date", finite("rating").alias("rating"), "content").fillna("")

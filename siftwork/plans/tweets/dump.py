@@ -14,18 +14,17 @@ from siftwork.sources.tables import SCHEMAS
 DUMP_COLUMNS = ("target", "tweet_id", "date_text", "flag", "user_name", "text")
 
 
-def read_dump(
-    spark: SparkSession, path: str, columns: Sequence[str] = DUMP_COLUMNS, line_end: str | None = None
-) -> DataFrame:
-    """The tweets of a dump whose fields are ``columns`` in that order, typed like the ``tweets`` table."""
+def read_dump(spark: SparkSession, path: str, columns: Sequence[str] = DUMP_COLUMNS, **csv_options) -> DataFrame:
+    """The tweets of a dump whose fields are ``columns`` in that order, typed like the ``tweets`` table.
+
+    ``csv_options`` go to ``read_csv``; ``quoted_line_breaks=False`` lets many tasks share one large file.
+    """
     table = StructType.fromDDL(SCHEMAS["tweets"])
     fields = StructType([table[name] for name in columns])
-    dump = read_csv(spark, path, fields, header=False, encoding=LATIN_1, line_end=line_end)
+    dump = read_csv(spark, path, fields, header=False, encoding=LATIN_1, **csv_options)
     return dump.select(*(name for name in table.names if name in columns))
 
 
-def ingest_dump(
-    spark: SparkSession, path: str, data_dir: str, columns: Sequence[str] = DUMP_COLUMNS, line_end: str | None = None
-) -> DataFrame:
+def ingest_dump(spark: SparkSession, path: str, data_dir: str, **dump_options) -> DataFrame:
     """Store a dump as the ``tweets`` table of ``data_dir``, which later jobs can split and prune, and return it."""
-    return write_report(read_dump(spark, path, columns, line_end), f"{data_dir}/tweets.parquet")
+    return write_report(read_dump(spark, path, **dump_options), f"{data_dir}/tweets.parquet")

@@ -49,13 +49,15 @@ def read_csv(
     encoding: str = "UTF-8",
     line_end: str | None = None,
     quoted_line_breaks: bool = True,
+    strict: bool = True,
 ) -> DataFrame:
     """Read CSV files with a declared schema, or infer the types in an extra pass if there is none.
 
     A byte order mark is skipped. Each file's line end is detected; name it as ``line_end`` if records end in
     CRLF and a CRLF inside a value must not become LF. Files known to have no ``quoted_line_breaks`` are
-    split among tasks.
+    split among tasks. A header or record that contradicts a declared schema is an error, unless not ``strict``.
     """
+    is_checked = strict and schema is not None
     return spark.read.csv(
         path,
         schema=schema,
@@ -65,6 +67,8 @@ def read_csv(
         escape='"',
         multiLine=quoted_line_breaks,
         lineSep=line_end,
+        mode="FAILFAST" if is_checked else "PERMISSIVE",
+        enforceSchema=not is_checked,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping
-from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from siftwork.sources.markup import Page, Selector, attribute_value
+from siftwork.sources.markup import Page, Selector, attribute_value, decoded
 
 
 class Field(NamedTuple):
@@ -21,31 +21,33 @@ class Field(NamedTuple):
     selectors: tuple[Selector, ...]
     attribute: str | None = None
 
-    def read(self, page: Page, at: int) -> str | None:
+    def read(self, page: Page, at: int, block_end: int) -> str | None:
         if self.attribute:
             return attribute_value(page.attributes[at], self.attribute)
-        inside = page.extent(at)
+        inside = slice(at, min(page.extent(at).stop, block_end))
         nodes = zip(page.tags[inside], page.texts[inside])
-        return "".join("\n" + unescape(text) if tag == "br" else unescape(text) for tag, text in nodes)
+        return "".join("\n" + decoded(text) if tag == "br" else decoded(text) for tag, text in nodes)
 
 
 def _read_blocks(html: str, block: Selector, fields: Mapping[str, Field]) -> list[dict]:
     page = Page(html)
-    extents = [page.extent(at) for at in page.select(block)]
+    bounds = pairwise([*page.select(block), len(page.tags)])
+    extents = [slice(at, min(page.extent(at).stop, following)) for at, following in bounds]
     rows = [{} for _ in extents]
     for name, field in fields.items():
         found = page.select(*field.selectors)
         for row, extent in zip(rows, extents):
             first = bisect_right(found, extent.start)
             if first < len(found) and found[first] < extent.stop:
-                row[name] = field.read(page, found[first])
+                row[name] = field.read(page, found[first], extent.stop)
     return rows
 
 
 def repeated_blocks(html: Column, block: Selector, fields: Mapping[str, Field]) -> Column:
     """A page's blocks in order, as an array of structs. A field whose element is absent is null.
 
-    An element's text is its decoded text nodes joined, with ``br`` as a line feed. Null html has no blocks.
+    An element's text is its decoded text nodes joined, with ``br`` as a line feed. A block that is left open ends
+    where the next one starts. Null html has no blocks.
     """
     arrow_type = pa.list_(pa.struct({name: pa.string() for name in fields}))
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import SPACE_CHARACTERS
-from siftwork.sources.markup import Page
+from siftwork.sources.markup import Page, decoded
 
 _TABLE_TYPE = "struct<caption: string, header: array<string>, records: array<array<string>>>"
 _ROW = pa.list_(pa.string())
@@ -36,7 +35,7 @@ def _rows(page: Page, table_at: int) -> list[list[str]]:
                 if tag == "tr":
                     rows.append([])
         if text and in_cell and at >= footnote_end:
-            rows[-1][-1] += unescape(text).strip(SPACE_CHARACTERS)
+            rows[-1][-1] += decoded(text).strip(SPACE_CHARACTERS)
     return [row for row in rows if row]
 
 
@@ -44,7 +43,7 @@ def _caption(page: Page, at: int) -> str:
     """The text of a caption. Left open, it ends where the next part of a table starts."""
     end = page.extent(at).stop
     end = next((later for later in range(at + 1, end) if page.tags[later] in ("caption", "table", "tr")), end)
-    return "".join(unescape(text).strip(SPACE_CHARACTERS) for text in page.texts[at:end])
+    return "".join(decoded(text).strip(SPACE_CHARACTERS) for text in page.texts[at:end])
 
 
 def _find_table(html: str, is_wanted: Callable[[str], bool]) -> dict | None:

@@ -23,11 +23,19 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def decoded(text: str) -> str:
+    """Text with its entities replaced. Python refuses very long numbers, of which eight digits say enough."""
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def attribute_value(attributes: str, name: str) -> str | None:
     """The decoded value of one attribute in the text of a start tag."""
     for found, *spellings in _ATTRIBUTE.findall(attributes):
         if found.lower() == name:
-            return unescape("".join(spellings))
+            return decoded("".join(spellings))
     return None
 
 

@@ -69,3 +69,8 @@ def test_profile_of_a_csv_with_row_labels(spark, tmp_path):
     quartiles = profile["statistics"].where("column_name = 'mpg'").select("p25", "p50", "p75")
     assert_rows(quartiles, [(1.75, 2.5, 3.25)])
     assert_rows(profile["gear_crosstab"], [(3, 3, 1)])
+
+
+def test_marks_for_missing_numbers_keep_a_column_numeric(spark, tmp_path):
+    (tmp_path / "cars.csv").write_text(",hp,origin\nNA,NA,NA\nComet,90,EU\n")
+    assert_rows(read_car_csv(spark, str(tmp_path / "cars.csv")), [("NA", None, "NA"), ("Comet", 90.0, "EU")])

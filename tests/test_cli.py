@@ -13,7 +13,7 @@ COMMANDS = [
     "review-dedup {review_blocks}",
     "review-progress {review_blocks}",
     "review-daily {review_blocks} --files-per-batch 1",
-    "tweet-ingest {here}/dump.csv",
+    "tweet-ingest {here}/dump.csv --one-per-line",
     "tweet-clouds --csv {here}/dump.csv --stop-words {here}/stop.txt --sample-size 2",
     "tweet-classify --data {data}",
     "tweet-daily {tweets} --data {data}",

@@ -5,9 +5,13 @@ The broken markup and texts are made up for the test.
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from siftwork.operators.lexicon import with_longest_matches
 from siftwork.plans.gdp import queries as gdp
 from siftwork.plans.reviews import queries as reviews
 from siftwork.plans.tweets import queries as tweets
+from siftwork.sources.tables import literal_table
 from tests.awkward_rows import AWKWARD_ROWS, DAY, HEADER, gdp_table, review_block, stars
 from tests.support import assert_rows, write_tables
 
@@ -16,9 +20,10 @@ MOMENT = datetime(2026, 1, 1)
 
 
 def test_gdp_page(spark, tmp_path):
-    html = "<table><caption>x" * MANY + gdp_table(HEADER, "Broken|" + "(" * MANY, "Last|5")
+    html = "<table><caption>x" * MANY + gdp_table(HEADER, "Broken|" + "(" * MANY, f"&#{'0' * MANY}76;ast&#{'9' * MANY};|5")
     data_dir = write_tables(tmp_path, {"gdp_pages": [(1, "u", MOMENT, 200, html)]})
-    assert_rows(gdp.source_columns(spark, data_dir).select("country", "imf"), [("Broken", None), ("Last", 5.0)])
+    estimates = gdp.source_columns(spark, data_dir).select("country", "imf")
+    assert_rows(estimates, [("Broken", None), ("Last\ufffd", 5.0)])
 
 
 def test_review_page(spark, tmp_path):
@@ -27,6 +32,19 @@ def test_review_page(spark, tmp_path):
     assert_rows(reviews.page_blocks(spark, data_dir).select("rating", "content"), [(2.0, "last")])
 
 
+def test_unclosed_review_blocks_stay_apart(spark, tmp_path):
+    html = review_block(DAY, "same", label=None).replace("</div>", "") * 20_000
+    data_dir = write_tables(tmp_path, {"review_pages": [(1, "app", "phone", MOMENT, html)]})
+    assert_rows(reviews.page_blocks(spark, data_dir).groupBy("content").count(), [("same", 20_000)])
+
+
+def test_review_against_a_joined_lexicon(spark):
+    text = literal_table(spark, [("화면" * MANY,)], "text string")
+    forms = literal_table(spark, [("화면", True), ("면화", False)], "form string, is_wanted boolean")
+    found = with_longest_matches(text, F.col("text"), forms, "found", inline_limit=0)
+    assert found.first().found == ["화면"] * MANY
+
+
 def test_review(spark, tmp_path):
     blocks = [(1, "app", "phone", DAY, None, "화면" * MANY + "광고")]
     data_dir = write_tables(tmp_path, {"review_blocks": blocks, "lexicon": AWKWARD_ROWS["lexicon"]})

@@ -40,6 +40,11 @@ def test_segments_of_few_distinct_points(spark, values, segments):
     assert_rows(with_segment(rows, ["x", "constant"], 3, "x").drop("constant"), zip(values, segments))
 
 
+def test_several_empty_segments_all_restart(spark):
+    rows = literal_table(spark, zip([*range(10), *range(1000, 1010)]), "x int")
+    assert with_segment(rows, ["x"], 5, "x").select("segment").distinct().count() == 5
+
+
 def test_segments_do_not_depend_on_the_layout(spark, sample_dir):
     cars, features = read_table(spark, sample_dir, "cars"), ["mpg", "disp", "hp", "wt"]
     expected = with_segment(cars, features, 3, "hp").select("car_id", "segment").collect()

@@ -15,7 +15,7 @@ from siftwork.plans.reviews.collection import (
     admit_reviews,
     collect_reviews,
 )
-from siftwork.plans.reviews.fields import BLOCK_ARRIVAL, block_reviews, page_reviews
+from siftwork.plans.reviews.fields import BLOCK_ARRIVAL, PAGE_ARRIVAL, block_reviews, page_reviews
 from siftwork.plans.reviews.study import run_study
 from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from siftwork.streaming.feeds import table_stream
@@ -77,6 +77,19 @@ def test_collection_resumes_from_its_files_alone(spark, awkward_dir, tmp_path):
         assert file.read_bytes() == content and content.startswith(codecs.BOM_UTF8 + b"seq,app_id,")
 
 
+def test_reviews_without_a_device_are_stored_once(spark, tmp_path):
+    files = ReviewFiles(spark, str(tmp_path))
+    for _ in range(2):
+        collect_reviews(reviews_of(spark, (None, DAY, 5, "a")), files)
+    assert files.read().count() == 1
+
+
+def test_files_of_another_layout_are_not_misread(spark, tmp_path):
+    collect_reviews(reviews_of(spark, ("phone", DAY, 5, "a")), ReviewFiles(spark, str(tmp_path)))
+    with pytest.raises(Exception, match="header"):
+        ReviewFiles(spark, str(tmp_path), PAGE_ARRIVAL).read().collect()
+
+
 def test_study_reuses_the_files_of_a_skipped_device(spark, awkward_dir, tmp_path):
     lexicon, folder = read_table(spark, awkward_dir, "lexicon"), str(tmp_path)
     early = [("phone", DAY, 5, "광고"), ("tablet", DAY, 1, "화면,\n어플")]

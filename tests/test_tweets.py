@@ -144,6 +144,12 @@ def test_dump_keeps_its_text(spark, awkward_dir, tmp_path, quoting):
     assert results.top_terms.where("term = 'caf'").count() == 1
 
 
+def test_damaged_dump_is_an_error(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("4,not a number,day,,user,text\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_dump(spark, str(tmp_path / "dump.csv")).collect()
+
+
 def test_daily_counts_survive_a_crash(spark, awkward_dir, tmp_path):
     tweets, stop_words, folder = AWKWARD_ROWS["tweets"], inputs(spark, awkward_dir)[1], str(tmp_path / "job")
     feed = deliver(tmp_path / "feed", "tweets", tweets[::3], tweets[1::3], tweets[2::3])
