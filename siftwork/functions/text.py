@@ -53,6 +53,11 @@ def join_fields(separator: str, *fields: Column | str) -> Column:
     return F.array_join(F.array(*fields), separator, null_replacement="")
 
 
+def hashed_features(terms: Column | str, n_features: int) -> Column:
+    """The distinct buckets, numbered from 0, into which an array's terms fall."""
+    return F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(n_features))))
+
+
 def fingerprint(text: Column | str) -> Column:
     """The SHA-256 of a text: 32 bytes that stand in for it as a shuffle or state key."""
     return F.unhex(F.sha2(text, 256))

@@ -7,14 +7,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.models import naive_bayes
+from siftwork.models.naive_bayes import NaiveBayes
 from siftwork.progress import phase
 from siftwork.sources.outputs import run_together, write_report
-from siftwork.sources.storage import vacated
 
 _TEST_EVERY = 5
 
@@ -39,10 +37,10 @@ def accuracy_report(predictions: DataFrame, truth: str, predicted: str) -> DataF
     )
 
 
-def _predict(rows: DataFrame, model: PipelineModel, classes: tuple) -> DataFrame:
+def _predict(rows: DataFrame, terms: str, model: NaiveBayes, classes: tuple) -> DataFrame:
     negative, positive = classes
     predicted = F.when(F.col("score") > 0, positive).otherwise(negative)
-    return naive_bayes.with_score(rows, model).withColumn("predicted", predicted)
+    return model.with_score(rows, terms).withColumn("predicted", predicted)
 
 
 def train_and_label(
@@ -61,18 +59,18 @@ def train_and_label(
     )
     rows = rows.withColumn("role", role)
     with phase("Train"):
-        model = naive_bayes.train(rows.where(F.col("role") == "train"), terms, F.col(label) == classes[1])
+        model = NaiveBayes.train(rows.where(F.col("role") == "train"), terms, F.col(label) == classes[1])
     with phase("Label"):
         predictions, _ = run_together(
             rows.sparkSession,
-            lambda: write_report(_predict(rows, model, classes).drop(terms), f"{folder}/predictions"),
-            lambda: model.save(vacated(rows.sparkSession, f"{folder}/model")),
+            lambda: write_report(_predict(rows, terms, model, classes).drop(terms), f"{folder}/predictions"),
+            lambda: model.save(rows.sparkSession, f"{folder}/model"),
         )
     with phase("Test"):
         accuracy = accuracy_report(predictions.where(F.col("role") == "test"), label, "predicted")
         return LabellingResults(predictions, write_report(accuracy, f"{folder}/accuracy"))
 
 
-def label_with_saved_model(rows: DataFrame, classes: tuple, folder: str) -> DataFrame:
-    """Add ``score`` and ``predicted`` by the model of an earlier run. ``rows`` need the same terms column."""
-    return _predict(rows, PipelineModel.load(f"{folder}/model"), classes)
+def label_with_saved_model(rows: DataFrame, terms: str, classes: tuple, folder: str) -> DataFrame:
+    """Add ``score`` and ``predicted`` by the model of an earlier run."""
+    return _predict(rows, terms, NaiveBayes.load(rows.sparkSession, f"{folder}/model"), classes)

@@ -1,58 +1,59 @@
-"""A two-class text classifier that is trained in a single pass."""
+"""A two-class text classifier that is trained by a single aggregation."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.numbers import round_half_even
-from siftwork.operators.terms import COUNT, term_counts
-from siftwork.sources.storage import checkpoint
-from siftwork.sources.tables import literal_table
-
-# Scores are rounded so that the order of floating point sums cannot tip a text without evidence.
-_SCORE_DECIMALS = 9
-
-
-def train(
-    examples: DataFrame, terms: str, is_positive: Column, n_features: int = 1 << 18, smoothing: float = 3.0
-) -> PipelineModel:
-    """Fit multinomial naive Bayes on which hashed ``terms`` each example has.
-
-    MLlib is given the count of each class and term instead of the examples, so it merges few vectors however
-    many texts there are. The counts of both classes are scaled to the same total, which keeps the rarer class
-    from being outvoted. The model's size depends on ``n_features`` alone.
-    """
-    labelled = examples.select(is_positive.cast("double").alias("label"), terms)
-    counts = checkpoint(term_counts(labelled, ["label"], F.array_distinct(terms)))
-    totals = dict(counts.groupBy("label").sum(COUNT).collect())
-    negative, positive = totals.get(0.0, 1), totals.get(1.0, 1)
-    scale = F.lit((negative + positive) / 2) / F.when(F.col("label") == 1, positive).otherwise(negative)
-    weighted = counts.select("label", F.array("term").alias(terms), (F.col(COUNT) * scale).alias("weight"))
-    # An empty text of each class makes both known to the model even if one has no examples.
-    both_classes = literal_table(
-        examples.sparkSession, [(0.0, [], 1.0), (1.0, [], 1.0)], "label double, terms array<string>, weight double"
-    )
-    stages = [
-        HashingTF(inputCol=terms, outputCol="_features", numFeatures=n_features, binary=True),
-        NaiveBayes(
-            featuresCol="_features",
-            weightCol="weight",
-            smoothing=smoothing,
-            rawPredictionCol="_evidence",
-            probabilityCol="_probability",
-            predictionCol="_prediction",
-        ),
-    ]
-    return Pipeline(stages=stages).fit(weighted.union(both_classes))
-
-
-def with_score(frame: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the log-odds of the positive class. Needs no shuffle, and works on streams too."""
-    evidence = model.transform(frame).withColumn("_evidence", vector_to_array(F.col("_evidence")))
-    log_odds = F.get("_evidence", 1) - F.get("_evidence", 0)
-    return evidence.select(*frame.columns, round_half_even(log_odds, _SCORE_DECIMALS).alias("score"))
+from siftwork.functions.text import hashed_features
+from siftwork.operators.columns import computed_once
+from siftwork.sources.outputs import write_report
+from siftwork.sources.storage import literal_path
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """The log-odds of the positive class that each hashed term adds. Its size does not depend on the data."""
+
+    weights: np.ndarray
+
+    @classmethod
+    def train(
+        cls, examples: DataFrame, terms: str, is_positive: Column, n_features: int = 1 << 18, smoothing: float = 3.0
+    ) -> NaiveBayes:
+        """Count in how many examples of each class each feature occurs.
+
+        The counts of both classes are scaled to the same total, which keeps the rarer class from being outvoted.
+        """
+        present = examples.select(is_positive.alias("is_positive"), F.explode(hashed_features(terms, n_features)))
+        tally = present.groupBy("col").agg(F.count_if(~F.col("is_positive")), F.count_if("is_positive"))
+        features, *per_class = (column.to_numpy() for column in tally.toArrow().columns)
+        counts = np.zeros((2, n_features))
+        counts[:, features] = per_class
+        totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        negative, positive = np.log(counts * totals.mean() / totals + smoothing)
+        return cls(positive - negative)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
+        return cls(np.array(spark.read.parquet(literal_path(path)).first().weights))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights as one Parquet row."""
+        write_report(spark.createDataFrame(pa.table({"weights": [self.weights]})), path)
+
+    def with_score(self, frame: DataFrame, terms: str) -> DataFrame:
+        """Add ``score``, the log-odds of the positive class; it is 0 without known terms. Needs no shuffle."""
+        shared = frame.sparkSession.sparkContext.broadcast(self.weights)
+
+        @F.arrow_udf("double")
+        def summed_weights(features: pa.Array) -> pa.Array:
+            rows = np.repeat(np.arange(len(features)), features.value_lengths().fill_null(0))
+            sums = np.bincount(rows, shared.value[features.flatten().to_numpy()], minlength=len(features))
+            return pa.array(sums, pa.float64())
+
+        return computed_once(frame, score=summed_weights(hashed_features(terms, len(self.weights))))

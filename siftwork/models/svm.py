@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.functions.text import hashed_features
 from siftwork.sources.outputs import run_together
 from siftwork.sources.storage import checkpoint
 from siftwork.sources.tables import literal_table
@@ -171,13 +172,12 @@ def cross_validate(
     against the summed loss. Training ends when the next step promises less than ``tolerance`` of the objective.
     """
     spark = frame.sparkSession
-    hashed = F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(n_features))))
     examples = checkpoint(
         frame.select(
             F.pmod(fold_key, F.lit(n_folds)).cast("int").alias("fold"),
             F.when(is_positive, 1.0).otherwise(-1.0).alias("sign"),
             # Every example has the last feature, whose weight is the intercept.
-            F.array_append(hashed, n_features).alias("features"),
+            F.array_append(hashed_features(terms, n_features), n_features).alias("features"),
         )
     )
     n_rows = examples.count()

@@ -10,16 +10,28 @@ from pyspark.sql import functions as F
 from siftwork.operators.bounded import broadcast_if_few
 from siftwork.sources.storage import checkpoint
 
+_BANDS_PER_FACTOR_OF_E = 100
+
+
+def _slice_of(value: str) -> Column:
+    """A number that never falls as the value rises, in a table that is partitioned by ranges of the value.
+
+    It changes with every partition, which bounds the size of a slice, and with every percent or so of the value,
+    which usually makes slices far smaller.
+    """
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_FACTOR_OF_E)
+    return F.spark_partition_id() + band
+
 
 def exact_quantiles(frame: DataFrame, group: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per named fraction, interpolated linearly between neighbouring values.
 
     Spark's ``percentile`` gathers all distinct values of a group in one task. Here they are counted and cut
     into sorted slices instead. The sizes of the slices tell which of them hold the wanted ranks, and only
-    those are searched.
+    those are searched. The values must be finite.
     """
     tally = frame.select(group, F.col(value).alias("_value")).dropna().groupBy(group, "_value").count()
-    sliced = checkpoint(tally.repartitionByRange(group, "_value").withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(tally.repartitionByRange(group, "_value").withColumn("_slice", _slice_of("_value")))
 
     sizes = sliced.groupBy(group, "_slice").agg(F.sum("count").alias("_size"))
     slices = sizes.withColumns(

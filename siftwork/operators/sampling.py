@@ -12,6 +12,7 @@ from siftwork.operators.bounded import broadcast_if_few
 from siftwork.sources.storage import checkpoint
 
 _SPARE_COPIES = 12
+_MAX_ATTEMPTS = 8
 
 
 def _waiting_time(*identity: Column | str) -> Column:
@@ -75,7 +76,7 @@ def sample_copies(
 
     place = F.row_number().over(Window.partitionBy(*groups).orderBy("_time", *identity))
     margin = margin or 1 + (6 * math.sqrt(size) + 18) / size
-    while True:
+    for _ in range(_MAX_ATTEMPTS):
         share = F.lit(margin * size) / F.col("_total")
         timed = with_total.withColumn("_deadline", F.when(share < 1, -F.log1p(-share)).otherwise(math.inf))
         in_time = _copies_in_time(timed, identity, copies, size, seed, margin)
@@ -84,3 +85,4 @@ def sample_copies(
         if owed.union(paid).groupBy("_group").agg(F.sum("_owed").alias("_left")).where("_left > 0").isEmpty():
             return drawn.select(*identity)
         margin *= 2
+    raise ValueError("The sample stays short; do the totals count copies that the items lack?")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators.admission import Period, Quota
-from siftwork.operators.bounded import broadcast_if_few
+from siftwork.operators.bounded import table_if_small
 from siftwork.plans.reviews.fields import (
     BLOCK_ARRIVAL,
     FEED,
@@ -27,7 +27,7 @@ from siftwork.plans.reviews.fields import (
 from siftwork.progress import phase
 from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.outputs import run_together
-from siftwork.sources.storage import checkpoint, literal_path, matching_paths, persisted, vacated
+from siftwork.sources.storage import checkpoint, literal_path, matching_paths, vacated
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.sources.tables import literal_table
 from siftwork.streaming.feeds import run_to_end
@@ -42,6 +42,7 @@ _REVIEW_COLUMNS = {
     "content": "string",
 }
 _ARRIVAL_TYPES = {"seq": "bigint", "page_id": "bigint", "block_no": "int"}
+_MAX_BROADCAST_FEEDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -159,14 +160,33 @@ class PageCollector:
 
         If the checkpoint is lost, ``collect_reviews`` can still top up the files.
         """
-        run_to_end(_candidates(page_reviews(page_stream), self.rules), self.folder, self._store)
+        run_to_end(page_stream.fillna("", list(FEED)), self.folder, self._store)
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
+    def _open_feeds(self, pages: DataFrame, batch_no: int) -> DataFrame:
+        """The feeds of these pages that still have room in some period."""
+        labels = {period.label for period in self.rules.periods}
+        is_full = F.col("period").isin(*labels) & (F.col("n_admitted") >= self.rules.quota)
+        full_periods = self.progress.read(before=batch_no).where(is_full).groupBy(*FEED).count()
+        finished = full_periods.where(F.col("count") == len(labels))
+        return pages.select(*FEED).distinct().join(finished, list(FEED), "left_anti")
+
+    def _admit(self, pages: DataFrame, batch_no: int) -> DataFrame:
+        """The batch's admitted reviews.
+
+        Where the open feeds can be broadcast, the pages of finished feeds are not even parsed, and the ledger rows
+        of all other feeds are not shuffled. The outcome is the same either way.
+        """
+        earlier = self._ledger.read(before=batch_no)
+        open_feeds = table_if_small(self._open_feeds(pages, batch_no), _MAX_BROADCAST_FEEDS)
+        if open_feeds is not None:
+            wanted = F.broadcast(self.spark.createDataFrame(open_feeds))
+            pages, earlier = (rows.join(wanted, list(FEED), "left_semi") for rows in (pages, earlier))
+        return _quota(self.rules, PAGE_ARRIVAL).top_up(_candidates(page_reviews(pages), self.rules), earlier)
+
+    def _store(self, pages: DataFrame, batch_no: int) -> None:
         self._ledger.require_not_past(batch_no)
-        with phase(f"Batch {batch_no}"), persisted(batch) as candidates:
-            groups = broadcast_if_few(candidates.select(*QUOTA_GROUP).distinct())
-            earlier = self._ledger.read(before=batch_no).join(groups, list(QUOTA_GROUP), "left_semi")
-            admitted = checkpoint(_quota(self.rules, PAGE_ARRIVAL).top_up(candidates, earlier))
+        with phase(f"Batch {batch_no}"):
+            admitted = checkpoint(self._admit(pages, batch_no))
             run_together(
                 self.spark,
                 lambda: self.files.write_run(admitted, batch_no + 1, replace=True),

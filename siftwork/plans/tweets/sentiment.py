@@ -20,7 +20,7 @@ def train_classifier(tweets: DataFrame, stop_words: DataFrame, folder: str) -> L
 
 def label_tweets(tweets: DataFrame, stop_words: DataFrame, folder: str) -> DataFrame:
     """Add ``score`` and ``predicted`` to later tweets by the model that ``train_classifier`` saved."""
-    return label_with_saved_model(with_terms(tweets, stop_words), (NEGATIVE, POSITIVE), folder).drop("terms")
+    return label_with_saved_model(with_terms(tweets, stop_words), "terms", (NEGATIVE, POSITIVE), folder).drop("terms")
 
 
 def cross_validate(tweets: DataFrame, stop_words: DataFrame, n_folds: int = FOLDS) -> DataFrame:

@@ -43,6 +43,12 @@ def test_regression_equals_least_squares(spark, sample_dir):
     assert_rows(queries.mpg_regression(spark, sample_dir), expected)
 
 
+def test_regression_on_too_few_complete_cars_has_no_fit(spark, awkward_dir, empty_dir):
+    for folder, n_cars in ((awkward_dir, 2), (empty_dir, 0)):
+        expected = [(name, None, n_cars, None) for name in ("intercept", "wt", "hp", "am")]
+        assert_rows(queries.mpg_regression(spark, folder), expected)
+
+
 def test_segments_are_settled_tight_and_ordered(spark, data_dir):
     cars = measures(data_dir)[["mpg", "disp", "hp", "wt"]]
     segment = queries.segments(spark, data_dir).toPandas().set_index("car_id").segment

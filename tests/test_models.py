@@ -3,9 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.models import naive_bayes, svm
+from siftwork.models import svm
 from siftwork.models.kmeans import with_segment
 from siftwork.models.least_squares import fit_linear
+from siftwork.models.naive_bayes import NaiveBayes
 from siftwork.sources.tables import literal_table, read_table
 from tests.support import assert_rows
 
@@ -57,9 +58,9 @@ def examples(spark, rows):
 
 def test_naive_bayes_hears_the_rare_class(spark):
     rows = examples(spark, [(0, ["good", "app"], True)] * 200 + [(1, ["bad", "app"], False)] * 2)
-    model = naive_bayes.train(rows, "terms", F.col("is_positive"))
+    model = NaiveBayes.train(rows, "terms", F.col("is_positive"))
     probes = examples(spark, [(n, terms, None) for n, terms in enumerate([["bad", "app"], ["app"], [], ["good"]])])
-    signs = naive_bayes.with_score(probes, model).select("key", F.signum("score"))
+    signs = model.with_score(probes, "terms").select("key", F.signum("score"))
     assert_rows(signs, enumerate([-1.0, 0.0, 0.0, 1.0]))
 
 

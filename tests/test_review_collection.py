@@ -1,7 +1,7 @@
 import codecs
 import csv
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from siftwork.plans.reviews.study import run_study
 from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from siftwork.streaming.feeds import table_stream
 from tests import brute_force
-from tests.awkward_rows import AWKWARD_ROWS, DAY, stars
+from tests.awkward_rows import AWKWARD_ROWS, DAY, review_block, stars
 from tests.support import assert_matches_sql, assert_rows, deliver, duckdb_query, fails_after_writing
 
 BLOCKS = sorted(AWKWARD_ROWS["review_blocks"])
@@ -105,8 +105,9 @@ def test_study_reuses_the_files_of_a_skipped_device(spark, awkward_dir, tmp_path
     assert_rows(results.review_counts.select("sentiment", "n_reviews"), [("positive", 2), ("negative", 1)])
 
 
-@pytest.mark.parametrize("quota", [500, 3])
-def test_page_collector_survives_a_crash_and_repeated_pages(spark, awkward_dir, tmp_path, quota):
+@pytest.mark.parametrize(("quota", "max_feeds"), [(500, 100), (3, 100), (1, 100), (1, 0)])
+def test_page_collector_survives_a_crash_and_repeats(spark, awkward_dir, tmp_path, monkeypatch, quota, max_feeds):
+    monkeypatch.setattr("siftwork.plans.reviews.collection._MAX_BROADCAST_FEEDS", max_feeds)
     pages = AWKWARD_ROWS["review_pages"]
     collector = PageCollector(spark, str(tmp_path / "job"), CollectionRules(quota=quota))
     feed = deliver(tmp_path / "feed", "review_pages", pages[:2], pages[2:4])
@@ -121,6 +122,18 @@ def test_page_collector_survives_a_crash_and_repeated_pages(spark, awkward_dir,
     assert_rows(collector.progress.read(), [(*group, n) for group, n in counts.items()])
 
 
+def test_finished_feed_opens_again_for_a_new_period(spark, tmp_path):
+    days = [date(2025, 9, number) for number in (1, 2)]
+    html = "".join(review_block(f"2025년 9월 {day.day}일", "text") for day in days)
+    periods, stored = [Period(str(day), day, day) for day in days], []
+    for page_id, n_periods in enumerate((1, 1, 2)):
+        feed = deliver(tmp_path / "feed", "review_pages", [(page_id, "app", "phone", datetime(2026, 1, 1), html)])
+        collector = PageCollector(spark, str(tmp_path / "job"), CollectionRules(periods[:n_periods], quota=1))
+        collector.run(table_stream(spark, feed, "review_pages"))
+        stored.append(sorted(row.page_id for row in collector.files.read().collect()))
+    assert stored == [[0], [0], [0, 2]]
+
+
 def test_page_collector_refuses_files_that_it_does_not_remember(spark, awkward_dir, tmp_path):
     collector = PageCollector(spark, str(tmp_path / "job"))
     collect_reviews(page_reviews(read_table(spark, awkward_dir, "review_pages")), collector.files)

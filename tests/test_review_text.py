@@ -1,6 +1,6 @@
 import sys
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from siftwork.operators.morphology import kiwi_analyser
 from siftwork.plans.reviews import learning, queries
+from siftwork.plans.reviews.equivalent_sql import FIRST_COPIES
 from siftwork.plans.reviews.fields import block_reviews
 from siftwork.plans.reviews.nouns import with_analysed_nouns, with_nouns
 from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from tests import brute_force
 from tests.awkward_rows import DAY, stars
-from tests.support import assert_rows, records
+from tests.support import assert_rows, duckdb_query, records
 
 
 @pytest.fixture
@@ -79,6 +80,16 @@ def test_analyser_finds_nearly_all_lexicon_nouns(spark, sample_dir):
     assert both.agg(F.sum(missed) / F.sum(F.size("nouns"))).first()[0] < 0.03
 
 
+def test_analyser_answers_every_review_with_words_of_its_own(spark, data_dir):
+    contents = {block.seq: block.content for block in records(data_dir, "review_blocks") if block.content is not None}
+    excluded = {row.form for row in records(data_dir, "lexicon") if row.tag == "EXCLUDED"}
+    rows = queries.morphology_nouns(spark, data_dir).collect()
+    assert sorted(row.seq for row in rows) == sorted(contents)
+    for seq, nouns, _ in rows:
+        composed = unicodedata.normalize("NFC", contents[seq])
+        assert all(noun in composed and noun not in excluded for noun in nouns)
+
+
 def test_keyword_rank_solves_the_linear_system(spark, data_dir):
     term_lists = defaultdict(list)
     for block in records(data_dir, "review_blocks"):
@@ -121,5 +132,9 @@ def test_topics_recover_a_planted_shift(spark):
     assert sum(row.share for row in rows) == pytest.approx(2) and {row.n_reviews for row in rows} == {200}
 
 
-def test_no_reviews_have_no_topics(spark, empty_dir):
-    assert queries.topics(spark, empty_dir).isEmpty()
+def test_topic_shares_add_up_over_the_distinct_reviews_with_terms(spark, data_dir):
+    sql = f"SELECT period, coalesce(sentiment, 'neutral'), content FROM ({FIRST_COPIES}) WHERE period IS NOT NULL"
+    reviews = duckdb_query(data_dir, sql).fetchall()
+    sizes = Counter(review[:2] for review in reviews if brute_force.review_terms(data_dir, review[2]))
+    totals = queries.topics(spark, data_dir).groupBy("period", "sentiment", "n_reviews").sum("share")
+    assert_rows(totals, [(*group, size, 1.0) for group, size in sizes.items()])
