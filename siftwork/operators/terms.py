@@ -128,7 +128,7 @@ def log_odds(
     odds_outside = outside / (total - group_total + prior - outside)
     z = (F.log(odds_inside) - F.log(odds_outside)) / F.sqrt(1 / inside + 1 / outside)
     has_contrast = (group_total < total) & (term_total < total)
-    return totals.select(*counts.columns, F.when(has_contrast, z).alias("z")).where(F.col("z") > min_z)
+    return computed_once(totals.where(has_contrast), z=z).where(F.col("z") > min_z).select(*counts.columns, "z")
 
 
 def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
@@ -170,7 +170,6 @@ def collocations(
     pairs = _with_total(pairs, singles, "_first")
     pairs = _with_total(pairs, broadcast_if_few(_totals(neighbours, groups)), "_total")
     score = _likelihood_ratio(F.col(COUNT), F.col("_first"), F.col("_second"), F.col("_total"))
-    scored = pairs.where(F.col("_first") < F.col("_total")).select(
-        *groups, "first_term", "second_term", F.col(COUNT).alias("n_pairs"), score.alias("score")
-    )
-    return scored.where(F.col("score") > min_score)
+    scored = computed_once(pairs.where(F.col("_first") < F.col("_total")), score=score)
+    phrases = scored.where(F.col("score") > min_score)
+    return phrases.select(*groups, "first_term", "second_term", F.col(COUNT).alias("n_pairs"), "score")
