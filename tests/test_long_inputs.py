@@ -20,7 +20,8 @@ MOMENT = datetime(2026, 1, 1)
 
 
 def test_gdp_page(spark, tmp_path):
-    html = "<table><caption>x" * MANY + gdp_table(HEADER, "Broken|" + "(" * MANY, f"&#{'0' * MANY}76;ast&#{'9' * MANY};|5")
+    entities = f"&#{'0' * MANY}76;ast&#{'9' * MANY};"
+    html = "<table><caption>x" * MANY + gdp_table(HEADER, "Broken|" + "(" * MANY, f"{entities}|5")
     data_dir = write_tables(tmp_path, {"gdp_pages": [(1, "u", MOMENT, 200, html)]})
     estimates = gdp.source_columns(spark, data_dir).select("country", "imf")
     assert_rows(estimates, [("Broken", None), ("Last\ufffd", 5.0)])
