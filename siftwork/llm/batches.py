@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,19 +56,21 @@ class Alphabet:
 
     def __init__(self, character_class: str):
         self._class = character_class
-        self._table = np.full(sys.maxunicode + 1, -1, np.int32)
+        self._table = np.full(1, -1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code points of all texts, with a 0 before each and at the end, and the places of those zeros."""
         strings = texts.to_pylist()
         points = np.frombuffer("\0".join(["", *strings, ""]).encode("utf-32-le"), np.int32)
-        symbols = self._table.take(points)
+        symbols = self._table.take(points, mode="clip")
         if symbols.min() < 0:
             self._learn(np.unique(points[symbols < 0]))
             symbols = self._table.take(points)
         return symbols, np.cumsum([0, *(len(string) + 1 for string in strings)])
 
     def _learn(self, points: np.ndarray) -> None:
+        """Classify new characters. Unknown ones are -1, like the last entry, which stands for all beyond it."""
+        self._table = np.pad(self._table, (0, max(0, points.max() + 2 - len(self._table))), constant_values=-1)
         characters = [chr(point) for point in points]
         inside = pc.match_substring_regex(pa.array(characters), self._class).to_pylist()
         self._table[points] = [ord(character.lower()[0]) * kept for character, kept in zip(characters, inside)]

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.llm.decontamination import contamination_report
 from siftwork.llm.html_text import main_text
 from siftwork.llm.language import fit_language_model
 from siftwork.llm.licence_templates import MARKER_PHRASES
 from siftwork.llm.licences import LicenceIndex
+from siftwork.llm.near_duplicates import near_duplicate_classes
 from siftwork.llm.packing import pack_pieces, token_pieces
+from siftwork.llm.pii import PiiModel
+from siftwork.llm.secrets import FIXED_RULES, SecretModel, labelled_samples
 from siftwork.llm.tables import read_table
 from siftwork.llm.token_counts import token_count
 from siftwork.llm.tokenizer import Vocabulary
@@ -69,3 +73,45 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         token_count("text", Vocabulary.read()).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def _span_report(documents: DataFrame, spans: Column, certain_kinds: list[str]) -> DataFrame:
+    """Per document, the count of each kind of certain span, a digest of those spans, and all spans as text."""
+
+    def listed(name: str) -> Column:
+        return F.array_join(F.transform(name, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = documents.select("doc_id", spans.alias("spans"))
+    return found.withColumn("certain", F.filter("spans", lambda one: one["certain"])).select(
+        "doc_id",
+        *map(counted, certain_kinds),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, by a model that has learnt from all of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = PiiModel.fit(documents)
+    return _span_report(documents, model.spans("text"), [kind.name for kind in model.kinds if kind.is_certain])
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of passwords, keys and other random strings in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    model = SecretModel.fit(labelled_samples(documents))
+    return _span_report(documents, model.spans("text"), [kind for kind, *_ in FIXED_RULES])
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark, word for word or with other values."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, named by the least doc_id in it."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))

@@ -1,8 +1,8 @@
-"""The corpus tables, and intermediate tables in the shared folder."""
+"""The corpus tables, intermediate tables in the shared folder, and joins of verdicts back to documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.sources import tables
@@ -13,6 +13,7 @@ SCHEMAS = {
     "documents": tables.SCHEMAS["documents"],
     "pages": "page_id bigint, url string, html string",
 }
+MAX_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +28,23 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
 
 
-def lookup_side(frame: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def lookup_side(frame: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Narrow rows computed once for a join: broadcast if they count at most ``max_broadcast_rows``, else shuffled."""
     frame = checkpoint(frame)
     return F.broadcast(frame) if frame.count() <= max_broadcast_rows else frame
+
+
+def text_key(text: Column | str = "text") -> Column:
+    """A digest of 16 bytes that stands for a text in shuffles. A null text has that of the empty one."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
+
+
+def join_listed(documents: DataFrame, listed: DataFrame, how: str, max_broadcast_rows: int) -> DataFrame:
+    """A semi or anti join of documents to a list of ``doc_id`` and ``text_key``.
+
+    The pair tells rows apart whose ids are null or repeated, and spreads the copies of one text over all tasks.
+    """
+    keys = listed.select(F.col("doc_id").alias("listed_id"), F.col("text_key").alias("listed_key"))
+    keys = lookup_side(keys.distinct(), max_broadcast_rows)
+    same = documents["doc_id"].eqNullSafe(keys["listed_id"]) & (text_key(documents["text"]) == keys["listed_key"])
+    return documents.join(keys, same, how)
