@@ -21,11 +21,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark silently skips a file that is a week older than the newest one, as backfills and copies are.
+_MAX_FILE_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive in ``folder``, oldest first and however old, with the schema of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _MAX_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
