@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.sources.storage import checkpoint
+
+MAX_NARROW_ROWS = 500_000
+
 _MAX_BYTES = 32 << 20
 _MAX_BROADCAST_ROWS = 10_000
 
@@ -29,3 +33,12 @@ def broadcast_if_few(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> D
     """
     table = table_if_small(frame, max_rows)
     return frame if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+
+
+def lookup_side(frame: DataFrame, max_rows: int = MAX_NARROW_ROWS) -> DataFrame:
+    """Rows of a small fixed width that are costly to compute, checkpointed and counted for a join.
+
+    Up to ``max_rows`` they are marked for broadcast; more are left to be shuffled.
+    """
+    frame = checkpoint(frame)
+    return F.broadcast(frame) if frame.count() <= max_rows else frame

@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.bounded import broadcast_if_few
+from siftwork.operators.bounded import MAX_NARROW_ROWS, broadcast_if_few
+from siftwork.operators.joins import salted
 from siftwork.session import shuffle_partitions
 from siftwork.sources.storage import checkpoint, persisted
 
 # A graph with this many links takes about 300 MB in a Python worker.
 MAX_LINKS_PER_TASK = 2_000_000
 
+_STEPS_PER_CHECKPOINT = 6
+
 
 def neighbour_links(frame: DataFrame, group: str, terms: str) -> DataFrame:
     """Per group and pair of different terms ``low`` < ``high``: the ``weight``, how often they are adjacent."""
@@ -49,27 +52,43 @@ def _rank_in_tasks(links: DataFrame, group: str, damping: float, tolerance: floa
 
 
 def _rank_by_joins(links: DataFrame, group: str, damping: float, tolerance: float) -> DataFrame:
-    """Iterate all graphs together, with one join and one aggregation per step."""
+    """Iterate all graphs together from each term's share of the links, with a join and an aggregation per step.
+
+    The arcs of a hub term stay spread over the tasks: few scores are broadcast to them, and many meet them salted.
+    """
     ends = F.array(
         F.struct(F.col("low").alias("term"), F.col("high").alias("target")),
         F.struct(F.col("high").alias("term"), F.col("low").alias("target")),
     )
     node = [group, "term"]
-    partitions = shuffle_partitions(links.sparkSession)
-    with persisted(links.select(group, F.inline(ends), "weight").repartition(partitions, *node)) as arcs:
-        terms = arcs.groupBy(*node).agg(F.sum("weight").alias("n_links"))
-        sizes = terms.groupBy(group).agg(F.count("*").alias("n_terms"))
-        scores, change = checkpoint(terms.join(sizes, group).withColumn("score", 1 / F.col("n_terms"))), np.inf
+    arcs = links.select(group, F.inline(ends), "weight")
+    terms = arcs.groupBy(*node).agg(F.sum("weight").alias("n_links"))
+    sizes = terms.groupBy(group).agg(F.count("*").alias("n_terms"), F.sum("n_links").alias("all_links"))
+    share = (F.col("n_links") / F.col("all_links")).alias("score")
+    scores = checkpoint(terms.join(broadcast_if_few(sizes), group).select(*node, "n_links", "n_terms", share))
+
+    keys, every_salt = node, None
+    if scores.count() > MAX_NARROW_ROWS:
+        keys, (arcs, every_salt) = [*node, "_salt"], salted(arcs, "term")
+        arcs = arcs.repartition(shuffle_partitions(links.sparkSession), *keys)
+
+    def step(before: DataFrame) -> DataFrame:
+        sent = F.broadcast(before) if every_salt is None else before.withColumn("_salt", every_salt)
+        inflow = F.sum(F.col("score") * F.col("weight") / F.col("n_links"))
+        score = ((1 - damping) / F.max("n_terms") + damping * inflow).alias("score")
+        # Every link runs both ways, so the weights into a term are also those out of it.
+        reached = arcs.join(sent, keys).groupBy(group, F.col("target").alias("term"))
+        return reached.agg(F.sum("weight").alias("n_links"), F.max("n_terms").alias("n_terms"), score)
+
+    with persisted(arcs):
+        change = np.inf
         while change > tolerance:
-            inflow = (
-                arcs.join(scores, node)
-                .groupBy(group, F.col("target").alias("term"))
-                .agg(F.sum(F.col("score") * F.col("weight") / F.col("n_links")).alias("inflow"))
-            )
-            score = (1 - damping) / F.col("n_terms") + damping * F.col("inflow")
-            moved = {"change": F.abs(score - F.col("score")) / score, "score": score}
-            scores = checkpoint(scores.join(inflow, node).withColumns(moved).drop("inflow"))
-            change = scores.agg(F.max("change")).first()[0]
+            earlier = scores
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = step(scores)
+            scores = checkpoint(scores)
+            moves = scores.union(earlier).groupBy(*node).agg((1 - F.min("score") / F.max("score")).alias("change"))
+            change = moves.agg(F.max("change")).first()[0]
     return scores.select(*node, "n_links", "score")
 
 

@@ -6,8 +6,10 @@ before any shuffle.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +29,30 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return sizes is not None and sum(sizes) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def with_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of children to their parents in which no task gets all children of a hot key.
+def salted(children: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The children with a ``_salt`` to join on besides ``key``, and the ``_salt`` column that their parents need.
 
     One pass over the key column finds the keys that may have over half a percent of the children. Those children
-    and the null keys are salted, and only their parents are copied. Adaptive execution evens out what remains.
-    Select the needed columns first, since the salt is made from all of them.
+    and the null keys are salted, and only their parents are copied. Select the needed columns first, since the salt
+    is made from all of them.
     """
-    if _will_be_broadcast(parents):
-        return children.join(parents, key, how)
     n_salts = shuffle_partitions(children.sparkSession)
     is_hot = F.isnull(key) | F.col(key).isin(children.select(key).dropna().freqItems([key], _HOT_SHARE).first()[0])
     # The partition number tells identical rows apart, and unlike a random number it is the same in a retry.
     salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(n_salts))
-    salted = children.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return children.withColumn("_salt", F.when(is_hot, salt).otherwise(0)), every_salt
+
+
+def with_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of children to their parents in which no task gets all children of a hot key.
+
+    The children are ``salted``, and adaptive execution evens out what remains.
+    """
+    if _will_be_broadcast(parents):
+        return children.join(parents, key, how)
+    children, every_salt = salted(children, key)
+    return children.join(parents.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -58,6 +68,8 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, keep_orphan
 
 def having_any(parents: DataFrame, children: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
     """EXISTS or ``= ANY`` under several rules at once: a row per ``rule`` and parent with a passing child."""
+    # Unlike the rules' own tests, this filter reaches the scan.
+    children = children.where(reduce(operator.or_, rules.values()))
     passing = matching_rules(children, rules).select("rule", key).distinct()
     return passing.join(parents, key).select("rule", *parents.columns)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators import joins
 from siftwork.plans.shop.selections import JULY_1996
 from siftwork.plans.shop.tables import customers, order_lines, orders, products, suppliers
+from siftwork.sources.tables import read_table
 
 
 def _customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +92,10 @@ def customer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppliers_with_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers that have a product at each wanted price."""
-    named = _supplier_names(spark, data_dir)
-    offers = {"below_10": F.col("price") < 10, "exactly_22": F.col("price") == 22}
-    return joins.having_any(named, products(spark, data_dir), "supplier_id", offers)
+    named, price = _supplier_names(spark, data_dir), F.col("price")
+    # Tests of the stored price can be pushed to the scan. Neither NaN nor an infinity passes these.
+    offers = {"below_10": (price < 10) & (price > -math.inf), "exactly_22": price == 22}
+    return joins.having_any(named, read_table(spark, data_dir, "shop_products"), "supplier_id", offers)
 
 
 def products_any_line(spark: SparkSession, data_dir: str) -> DataFrame:
