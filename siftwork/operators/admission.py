@@ -9,7 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.operators.bounded import MAX_NARROW_ROWS
 from siftwork.operators.ranking import first_per_key, top_per_group
+from siftwork.sources.storage import checkpoint
+
+_CUT_OFF_BUCKETS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -32,16 +36,22 @@ def period_of(day: Column, periods: Sequence[Period]) -> Column:
 
 @dataclass(frozen=True)
 class Quota:
-    """At most ``size`` rows per group: the first by ``arrival`` among those that differ in ``identity``."""
+    """At most ``size`` rows per group: the first by ``arrival`` among those that differ in ``identity``.
+
+    With ``rescan`` only keys are shuffled, and the winners are then fetched in a second pass over the candidates.
+    That needs a single arrival column, unique but for rows that are delivered again, and pays unless the candidates
+    are costly to make.
+    """
 
     size: int
     groups: Sequence[str]
     identity: Sequence[str]
     arrival: Sequence[str]
+    rescan: bool = False
 
     def admit(self, candidates: DataFrame) -> DataFrame:
         """The admitted rows, each with the values of its first arrival. Repeats use up no quota."""
-        return self._first_distinct(candidates, self.arrival)
+        return self._fetched(self._first_distinct(candidates, self.arrival), candidates)
 
     def top_up(self, candidates: DataFrame, earlier: DataFrame) -> DataFrame:
         """The candidates that are admitted after the ``earlier`` rows, of which only the keys are needed.
@@ -51,8 +61,29 @@ class Quota:
         """
         seated = earlier.select(*self.groups, *self.identity).withColumn("_is_new", F.lit(False))
         queue = candidates.withColumn("_is_new", F.lit(True)).unionByName(seated, allowMissingColumns=True)
-        return self._first_distinct(queue, ["_is_new", *self.arrival]).where("_is_new").drop("_is_new")
+        winners = self._first_distinct(queue, ["_is_new", *self.arrival]).where("_is_new").drop("_is_new")
+        return self._fetched(winners, candidates)
 
     def _first_distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        distinct = first_per_key(rows, [*self.groups, *self.identity], order)
+        keys = [*self.groups, *self.identity]
+        if self.rescan:
+            distinct = rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in order))
+        else:
+            distinct = first_per_key(rows, keys, order)
         return top_per_group(distinct, self.groups, order, self.size)
+
+    def _fetched(self, winners: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The winners' whole rows. If they are too many to broadcast, late arrivals are dropped before the join."""
+        if not self.rescan:
+            return winners
+        (arrival,), winners = self.arrival, checkpoint(winners)
+        wanted = winners.select(F.col(arrival).alias("_wanted"))
+        if winners.count() <= MAX_NARROW_ROWS:
+            wanted = F.broadcast(wanted)
+        else:
+            # Groups that share a bucket share its latest winner, so this table is small however many they are.
+            bucket = F.pmod(F.hash(*self.groups), F.lit(_CUT_OFF_BUCKETS))
+            cut_offs = winners.groupBy(bucket.alias("_bucket")).agg(F.max(arrival).alias("_last"))
+            in_time = (bucket == F.col("_bucket")) & (F.col(arrival) <= F.col("_last"))
+            candidates = candidates.join(F.broadcast(cut_offs), in_time, "left_semi")
+        return candidates.join(wanted, F.col(arrival) == F.col("_wanted"), "left_semi").dropDuplicates([arrival])

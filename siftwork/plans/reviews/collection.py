@@ -6,10 +6,11 @@ so neutral and unrated reviews use up quota. A review seen on two devices can be
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators.admission import Period, Quota
@@ -24,7 +25,7 @@ from siftwork.plans.reviews.fields import (
     with_content_key,
     within_periods,
 )
-from siftwork.progress import phase
+from siftwork.progress import logger, note, phase
 from siftwork.sources.csv_files import append_csv, read_csv
 from siftwork.sources.outputs import run_together
 from siftwork.sources.storage import checkpoint, literal_path, matching_paths, vacated
@@ -43,6 +44,7 @@ _REVIEW_COLUMNS = {
 }
 _ARRIVAL_TYPES = {"seq": "bigint", "page_id": "bigint", "block_no": "int"}
 _MAX_BROADCAST_FEEDS = 200_000
+_LEDGER_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ def _candidates(reviews: DataFrame, rules: CollectionRules) -> DataFrame:
 
 
 def _quota(rules: CollectionRules, arrival: Sequence[str]) -> Quota:
-    return Quota(rules.quota, QUOTA_GROUP, IDENTITY, arrival)
+    """Blocks are read twice to keep their text out of the shuffle. Parsing pages twice would cost more than that."""
+    return Quota(rules.quota, QUOTA_GROUP, IDENTITY, arrival, rescan=tuple(arrival) == BLOCK_ARRIVAL)
 
 
 def admit_reviews(
@@ -128,22 +131,22 @@ def collect_reviews(
     files.write_run(admitted, run_no or files.last_run_no() + 1)
 
 
+def _feed_bucket() -> Column:
+    return F.pmod(F.hash(*FEED), F.lit(_LEDGER_BUCKETS)).alias("bucket")
+
+
 @dataclass(frozen=True)
-class PageCollector:
-    """The collector for a stream of pages, with all that it keeps in one folder.
+class Ledger:
+    """What a stream remembers of its quotas: the keys of the admitted reviews, and their number.
 
-    It remembers only the keys of admitted reviews, at most a quota per feed and period, in a Parquet ledger. A
-    review that was turned away needs no memory, because its period is full.
+    That is at most a quota per feed and period. A review that was turned away needs no memory, because its period is
+    full.
     """
 
     spark: SparkSession
     folder: str
     rules: CollectionRules = DEFAULT_RULES
 
-    @property
-    def files(self) -> ReviewFiles:
-        return ReviewFiles(self.spark, f"{self.folder}/reviews", PAGE_ARRIVAL)
-
     @property
     def progress(self) -> StoredTable:
         """``n_admitted`` per feed and period, as of the last batch."""
@@ -151,45 +154,84 @@ class PageCollector:
         return running_totals(self.spark, f"{self.folder}/progress", keys, ["n_admitted"])
 
     @property
-    def _ledger(self) -> StoredTable:
-        schema = "app_id string, device string, period string, review_date date, content_key binary"
-        return StoredTable(self.spark, f"{self.folder}/ledger", schema)
-
-    def run(self, page_stream: DataFrame) -> None:
-        """Collect from the pages that have arrived since the last run, and stop when they run out.
+    def keys(self) -> StoredTable:
+        schema = "bucket int, app_id string, device string, period string, review_date date, content_key binary"
+        return StoredTable(self.spark, f"{self.folder}/ledger", schema, cluster_by="bucket")
 
-        If the checkpoint is lost, ``collect_reviews`` can still top up the files.
-        """
-        run_to_end(page_stream.fillna("", list(FEED)), self.folder, self._store)
-
-    def _open_feeds(self, pages: DataFrame, batch_no: int) -> DataFrame:
-        """The feeds of these pages that still have room in some period."""
+    def _open_feeds(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """The feeds of these rows that still have room in some period, with their buckets."""
         labels = {period.label for period in self.rules.periods}
         is_full = F.col("period").isin(*labels) & (F.col("n_admitted") >= self.rules.quota)
-        full_periods = self.progress.read(before=batch_no).where(is_full).groupBy(*FEED).count()
+        feed = F.struct(*FEED).alias("feed")
+        full_periods = self.progress.read(before=batch_no).where(is_full).groupBy(feed).count()
         finished = full_periods.where(F.col("count") == len(labels))
-        return pages.select(*FEED).distinct().join(finished, list(FEED), "left_anti")
+        return rows.select(feed, _feed_bucket()).distinct().join(finished, "feed", "left_anti")
 
-    def _admit(self, pages: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's admitted reviews.
+    def still_open(self, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of a batch that may be admitted, and the earlier keys that they compete with.
 
-        Where the open feeds can be broadcast, the pages of finished feeds are not even parsed, and the ledger rows
-        of all other feeds are not shuffled. The outcome is the same either way.
+        Where the open feeds can be broadcast, the rows of finished feeds go no further, and only the buckets of open
+        feeds are read from the ledger. Who is admitted is the same either way.
         """
-        earlier = self._ledger.read(before=batch_no)
-        open_feeds = table_if_small(self._open_feeds(pages, batch_no), _MAX_BROADCAST_FEEDS)
-        if open_feeds is not None:
-            wanted = F.broadcast(self.spark.createDataFrame(open_feeds))
-            pages, earlier = (rows.join(wanted, list(FEED), "left_semi") for rows in (pages, earlier))
-        return _quota(self.rules, PAGE_ARRIVAL).top_up(_candidates(page_reviews(pages), self.rules), earlier)
+        earlier = self.keys.read(before=batch_no)
+        open_feeds = table_if_small(self._open_feeds(rows, batch_no), _MAX_BROADCAST_FEEDS)
+        if open_feeds is None:
+            return rows, earlier
+        earlier = earlier.where(F.col("bucket").isin(open_feeds["bucket"].unique().to_pylist()))
+        wanted, is_open = F.broadcast(self.spark.createDataFrame(open_feeds)), F.struct(*FEED) == F.col("feed")
+        return rows.join(wanted, is_open, "left_semi"), earlier.join(wanted, is_open, "left_semi")
+
+    def entries(self, admitted: DataFrame, batch_no: int, seen: DataFrame | None = None) -> list[Callable[[], None]]:
+        """The writes that record a batch. The feeds of any ``seen`` rows are listed in the progress, too."""
+        counts = admitted.select(*QUOTA_GROUP, F.lit(1).alias("n_admitted"))
+        if seen is not None:
+            counts = counts.union(seen.select(*FEED, F.lit(self.rules.periods[0].label), F.lit(0)))
+        keys = admitted.select(_feed_bucket(), *QUOTA_GROUP, *IDENTITY)
+        return [lambda: self.keys.append(keys, batch_no), lambda: self.progress.append(counts, batch_no)]
+
+
+@dataclass(frozen=True)
+class PageCollector:
+    """The collector for a stream of pages, with its files and its ledger in one folder."""
+
+    spark: SparkSession
+    folder: str
+    rules: CollectionRules = DEFAULT_RULES
+
+    @property
+    def files(self) -> ReviewFiles:
+        return ReviewFiles(self.spark, f"{self.folder}/reviews", PAGE_ARRIVAL)
+
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, self.folder, self.rules)
+
+    @property
+    def progress(self) -> StoredTable:
+        return self.ledger.progress
+
+    def run(self, page_stream: DataFrame) -> None:
+        """Collect from the pages that have arrived since the last run, and stop when they run out.
+
+        If the checkpoint is lost, ``collect_reviews`` can still top up the files.
+        """
+        run_to_end(page_stream.fillna("", list(FEED)), self.folder, self._store)
 
     def _store(self, pages: DataFrame, batch_no: int) -> None:
-        self._ledger.require_not_past(batch_no)
+        self.ledger.keys.require_not_past(batch_no)
         with phase(f"Batch {batch_no}"):
-            admitted = checkpoint(self._admit(pages, batch_no))
+            pages, earlier = self.ledger.still_open(pages, batch_no)
+            candidates = _candidates(page_reviews(pages), self.rules)
+            admitted = checkpoint(_quota(self.rules, PAGE_ARRIVAL).top_up(candidates, earlier))
             run_together(
                 self.spark,
                 lambda: self.files.write_run(admitted, batch_no + 1, replace=True),
-                lambda: self._ledger.append(admitted.select(*QUOTA_GROUP, *IDENTITY), batch_no),
-                lambda: self.progress.append(admitted.select(*QUOTA_GROUP, F.lit(1).alias("n_admitted")), batch_no),
+                *self.ledger.entries(admitted, batch_no),
             )
+            if logger.isEnabledFor(logging.INFO):
+                self._log_progress()
+
+    def _log_progress(self) -> None:
+        counts = F.sum("n_admitted"), F.count_if(F.col("n_admitted") >= self.rules.quota), F.count("*")
+        for period, n_reviews, n_full, n_feeds in sorted(self.progress.read().groupBy("period").agg(*counts).collect()):
+            note(f"{period}: {n_reviews} reviews, {n_full} of {n_feeds} feeds full")

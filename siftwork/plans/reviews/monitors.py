@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.plans.reviews.collection import DEFAULT_RULES, QUOTA_GROUP, CollectionRules
+from siftwork.operators.admission import Quota
+from siftwork.plans.reviews.collection import DEFAULT_RULES, QUOTA_GROUP, CollectionRules, Ledger
 from siftwork.plans.reviews.fields import (
+    BLOCK_ARRIVAL,
     FEED,
     IDENTITY,
     block_reviews,
     sentiment_counts,
     with_content_key,
-    with_period,
-    with_review_date,
+    within_periods,
 )
+from siftwork.sources.outputs import run_together
+from siftwork.sources.storage import checkpoint
 from siftwork.sources.stored_table import StoredTable, running_totals
 from siftwork.streaming.dedup import first_arrivals, pass_first_copies
 from siftwork.streaming.feeds import run_to_end
@@ -60,30 +63,27 @@ def count_daily_sentiment(block_stream: DataFrame, folder: str) -> None:
     run_to_end(first_arrivals(ratings, keys, "seq"), folder, store)
 
 
-def _distinct_counts(spark: SparkSession, folder: str) -> StoredTable:
-    """Distinct reviews per feed and period. A null period records only that the feed exists."""
-    return running_totals(spark, f"{folder}/counts", "app_id string, device string, period string", ["n_seen"])
-
-
 def track_progress(block_stream: DataFrame, folder: str, rules: CollectionRules = DEFAULT_RULES) -> None:
-    """Keep the counts behind ``quota_progress`` current."""
-    table = _distinct_counts(block_stream.sparkSession, folder)
-    blocks = with_content_key(with_period(with_review_date(block_stream), rules.periods))
-    is_candidate = F.isnotnull("period") & F.isnotnull("content")
-    keys = blocks.select(*FEED, *(F.when(is_candidate, F.col(name)).alias(name) for name in ("period", *IDENTITY)))
+    """Keep the counts behind ``quota_progress`` current. A full period remembers nothing more, whatever follows."""
+    ledger = Ledger(block_stream.sparkSession, folder, rules)
+    quota = Quota(rules.quota, QUOTA_GROUP, IDENTITY, BLOCK_ARRIVAL)
 
-    def store(new_keys: DataFrame, batch_no: int) -> None:
-        table.append(new_keys.select(*QUOTA_GROUP, F.lit(1).alias("n_seen")), batch_no)
+    def store(blocks: DataFrame, batch_no: int) -> None:
+        ledger.keys.require_not_past(batch_no)
+        wanted, earlier = ledger.still_open(blocks, batch_no)
+        reviews = with_content_key(within_periods(block_reviews(wanted), rules.periods))
+        admitted = checkpoint(quota.top_up(reviews.select(*QUOTA_GROUP, *IDENTITY, *BLOCK_ARRIVAL), earlier))
+        run_together(ledger.spark, *ledger.entries(admitted, batch_no, seen=blocks))
 
-    run_to_end(first_arrivals(keys, keys.columns), folder, store)
+    run_to_end(block_stream, folder, store)
 
 
 def quota_progress(spark: SparkSession, folder: str, rules: CollectionRules = DEFAULT_RULES) -> DataFrame:
     """How full each period of each feed is as of the last batch, and whether all of the feed's are."""
     labels = list(dict.fromkeys(period.label for period in rules.periods))
-    seen = (F.sum(F.when(F.col("period") == label, F.col("n_seen")).otherwise(0)) for label in labels)
+    seen = (F.sum(F.when(F.col("period") == label, F.col("n_admitted")).otherwise(0)) for label in labels)
     admitted = F.array(*(F.least(count, F.lit(rules.quota)) for count in seen)).alias("admitted")
-    feeds = _distinct_counts(spark, folder).read().groupBy(*FEED).agg(admitted)
+    feeds = Ledger(spark, folder, rules).progress.read().groupBy(*FEED).agg(admitted)
     return feeds.select(
         *FEED,
         F.explode(F.map_from_arrays(F.lit(labels), "admitted")).alias("period", "n_admitted"),

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import post_tokens
+from siftwork.operators.bounded import MAX_NARROW_ROWS
 from siftwork.operators.lexicon import without_words
 from siftwork.operators.sampling import sample_copies
 from siftwork.operators.sketches import distinct_estimate, distinct_sketch, merge_branch
 from siftwork.operators.terms import term_counts, top_terms, without_stop_words
+from siftwork.sources.storage import checkpoint
 
 # The values of ``target``.
 NEGATIVE, POSITIVE = 0, 4
@@ -46,13 +48,20 @@ def sample_occurrences(
     """A uniform sample of each sentiment's term occurrences, each with its tweet and its place there.
 
     Identical tweets are counted rather than numbered, so every copy has its own chance and a flood of copies
-    is still one row in the shuffle.
+    is still one row in the shuffle. Places are drawn from the numbers of terms alone; only the tweets that were
+    drawn are then read again for their words.
     """
-    termed = with_terms(labelled(tweets), stop_words)
-    distinct = termed.groupBy("sentiment", "tweet_id", "terms").count()
-    occurrences = distinct.select("sentiment", "tweet_id", F.posexplode("terms").alias("term_no", "term"), "count")
-    totals = termed.select("sentiment", F.size("terms").alias("count"))
-    return sample_copies(occurrences, ["sentiment"], "count", size, seed, totals)
+    identity = ["sentiment", "tweet_id", "text_hash"]
+    keyed = labelled(tweets).select("sentiment", "tweet_id", F.xxhash64("text").alias("text_hash"), "text")
+    sizes = checkpoint(with_terms(keyed, stop_words).groupBy(*identity, F.size("terms").alias("n_terms")).count())
+    places = F.explode(F.sequence(F.lit(0), F.col("n_terms") - 1)).alias("term_no")
+    occurrences = sizes.where("n_terms > 0").select(*identity, places, "count")
+    totals = sizes.select("sentiment", (F.col("n_terms") * F.col("count")).alias("count"))
+    drawn = sample_copies(occurrences, ["sentiment"], "count", size, seed, totals)
+    if 2 * size <= MAX_NARROW_ROWS:
+        drawn = F.broadcast(drawn)
+    chosen = with_terms(keyed.join(drawn, identity, "left_semi").distinct(), stop_words)
+    return chosen.join(drawn, identity).select("sentiment", "tweet_id", "term_no", F.get("terms", "term_no").alias("term"))
 
 
 def vocabulary_estimates(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:

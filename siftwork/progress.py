@@ -17,13 +17,18 @@ def _log(level: int, message: str) -> None:
     logger.log(level, "%s, %s", datetime.now().strftime(STAMP_FORMAT), message)
 
 
+def note(message: str) -> None:
+    """Log a stamped line of progress."""
+    _log(logging.INFO, message)
+
+
 @contextmanager
-def phase(name: str) -> Iterator[None]:
-    """Log the start of a phase, and its end or failure."""
-    _log(logging.INFO, f"{name} started")
+def phase(name: str, text: str = "") -> Iterator[None]:
+    """Log the start of a phase, with any ``text`` on the same line, and its end or failure."""
+    note(f"{name} started: {' '.join(text.split())}" if text else f"{name} started")
     try:
         yield
     except Exception as error:
         _log(logging.ERROR, f"{name} failed: {error}")
         raise
-    _log(logging.INFO, f"{name} ended")
+    note(f"{name} ended")

@@ -32,6 +32,8 @@ class StoredTable:
     With ``combine``, which reduces rows to one per key, appending is an upsert that costs only as much as
     its rows: they are combined with the earlier ones when the table is read. Every ``compact_every``
     versions, if ever, the table is written whole, which bounds the number of folders that a read has to open.
+
+    With ``cluster_by``, rows are stored in the order of that column, so that a filter on it skips most of them.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class StoredTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int | None = 32
+    cluster_by: str | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version. It is empty until the first write."""
@@ -75,8 +78,10 @@ class StoredTable:
         return f"{self.path}/{number:010d}-{kind}"
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.cluster_by:
+            rows = rows.orderBy(self.cluster_by) if kind == _WHOLE else rows.sortWithinPartitions(self.cluster_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(vacated(self.spark, self._folder(number, kind)))
 
     def _current_versions(self, before: int | None = None) -> list[tuple[int, str]]:

@@ -10,6 +10,7 @@ from siftwork.operators.admission import Period
 from siftwork.plans.reviews import equivalent_sql, monitors, queries
 from siftwork.plans.reviews.collection import (
     CollectionRules,
+    Ledger,
     PageCollector,
     ReviewFiles,
     admit_reviews,
@@ -21,7 +22,7 @@ from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from siftwork.streaming.feeds import table_stream
 from tests import brute_force
 from tests.awkward_rows import AWKWARD_ROWS, DAY, review_block, stars
-from tests.support import assert_matches_sql, assert_rows, deliver, duckdb_query, fails_after_writing
+from tests.support import assert_matches_sql, assert_rows, deliver, duckdb_query, fails_after_writing, plan_of
 
 BLOCKS = sorted(AWKWARD_ROWS["review_blocks"])
 
@@ -172,3 +173,26 @@ def test_stream_tracks_quota_progress(spark, tmp_path):
         *((*feed, False, 3, 2, 1) for feed in [("a", "tablet"), ("a", "태블릿/1"), ("", ""), ("full", "phone")]),
     ]
     assert_rows(feeds.agg(F.count("*"), F.sum("n_admitted"), F.count_if("is_full")), expected)
+
+
+def test_progress_of_a_full_period_remembers_nothing_more(spark, tmp_path):
+    rules, folder = CollectionRules(quota=5), str(tmp_path / "job")
+    for batch in range(3):
+        blocks = [(100 * batch + n, "app", "phone", DAY, None, f"review {batch} {n}") for n in range(50)]
+        feed = deliver(tmp_path / "feed", "review_blocks", blocks)
+        monitors.track_progress(table_stream(spark, feed, "review_blocks"), folder, rules)
+        assert Ledger(spark, folder, rules).keys.read().count() == 5
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
+
+
+def test_only_the_ledger_buckets_of_open_feeds_are_read(spark, tmp_path):
+    blocks = [(n, f"app{n}", "phone", DAY, None, "text") for n in range(40)]
+    feed, folder = deliver(tmp_path / "feed", "review_blocks", blocks), str(tmp_path / "job")
+    monitors.track_progress(table_stream(spark, feed, "review_blocks"), folder)
+    _, earlier = Ledger(spark, folder).still_open(literal_table(spark, blocks[:2], SCHEMAS["review_blocks"]), 1)
+    assert "In(bucket" in plan_of(earlier) and earlier.count() == 2
+
+
+def test_admitted_reviews_that_are_too_many_to_broadcast(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("siftwork.operators.admission.MAX_NARROW_ROWS", 0)
+    assert_matches_sql(queries.quota_admit(spark, data_dir), data_dir, equivalent_sql.ADMITTED_REVIEWS)
