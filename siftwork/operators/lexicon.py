@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.bounded import broadcast_if_few, table_if_small
+from siftwork.operators.bounded import table_if_small
 from siftwork.operators.columns import computed_once
 from siftwork.operators.form_index import FormIndex
 from siftwork.operators.joins import with_parent
@@ -38,22 +38,46 @@ def _per_distinct_value(
     return with_parent(keyed.drop("_value"), found, "_key", "left").select(*frame.columns, words.alias(output))
 
 
+def _replaced_by_joins(frame: DataFrame, tokens: Column, table: DataFrame, output: str) -> DataFrame:
+    def replaced(values: DataFrame) -> DataFrame:
+        placed = values.select("_key", F.posexplode("_value").alias("place", "form"))
+        words = F.coalesce("words", F.array("form")).alias("words")
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", words))).words)
+        return with_parent(placed, table, "form", "left").groupBy("_key").agg(in_order.alias("_words"))
+
+    return _per_distinct_value(frame, tokens, output, replaced)
+
+
+def with_replacements(
+    frame: DataFrame, tokens: Column, table: DataFrame, output: str, inline_limit: int = MAX_INDEXED_FORMS
+) -> DataFrame:
+    """Add ``output``: the tokens in order, with each ``form`` of the table replaced by its list of ``words``."""
+    few = table_if_small(table, inline_limit)
+    if few is None:
+        return _replaced_by_joins(frame, tokens, table, output)
+    shared = frame.sparkSession.sparkContext.broadcast(dict(zip(few["form"].to_pylist(), few["words"].to_pylist())))
+
+    @F.arrow_udf("array<string>")
+    def replaced(lists: pa.Array) -> pa.Array:
+        words_of = shared.value.get
+        words = [[word for token in own or () for word in words_of(token, [token])] for own in lists.to_pylist()]
+        return pa.array(words, pa.list_(pa.string()))
+
+    return computed_once(frame, **{output: replaced(tokens)})
+
+
 def without_words(
     frame: DataFrame, tokens: Column, stop_words: DataFrame, output: str, inline_limit: int = MAX_LITERAL_WORDS
 ) -> DataFrame:
     """Add ``output``: the tokens that are no ``form`` of ``stop_words``, with order and repeats kept."""
     stop_words = stop_words.select("form").dropna()
     few = table_if_small(stop_words, inline_limit)
-    if few is not None:
-        listed = sorted(set(few["form"].to_pylist()))
-        return computed_once(frame, **{output: F.filter(tokens, lambda token: ~token.isin(listed))})
-
-    def remaining(values: DataFrame) -> DataFrame:
-        placed = values.select("_key", F.posexplode("_value").alias("place", "form"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "form"))).form
-        return placed.join(stop_words, "form", "left_anti").groupBy("_key").agg(in_order.alias("_words"))
-
-    return _per_distinct_value(frame, tokens, output, remaining)
+    if few is None:
+        few = table_if_small(stop_words := stop_words.distinct(), inline_limit)
+    if few is None:
+        return _replaced_by_joins(frame, tokens, stop_words.withColumn("words", F.array().cast("array<string>")), output)
+    listed = sorted(set(few["form"].to_pylist()))
+    return computed_once(frame, **{output: F.filter(tokens, lambda token: ~token.isin(listed))})
 
 
 def with_longest_matches(
@@ -90,21 +114,38 @@ def with_longest_matches(
     return computed_once(frame, **{output: longest_matches(text)})
 
 
-def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """Join the substrings that could be forms with the lexicon, then walk each text's hits from the left."""
+def form_hits(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Every place where a form stands in a text ``_value``: its ``_key``, the ``start`` and the row of ``forms``.
+
+    Only substrings of a length that some form with their initial has are made. Frequent letters and forms are salted.
+    """
     initial = F.substring("form", 1, 1).alias("initial")
     lengths = forms.groupBy(initial).agg(F.collect_set(F.length("form")).alias("lengths"))
     longest = forms.agg(F.max(F.length("form"))).first()[0] or 0
     letters = computed_once(texts, letters=F.regexp_extract_all("_value", F.lit("(?s)."), 0))
-    ahead = F.array_join(F.slice("letters", F.col("start") + 1, longest), "")
-    hits = (
-        letters.select("_key", "letters", F.posexplode("letters").alias("start", "initial"))
-        .select("_key", "start", "initial", ahead.alias("ahead"))
-        .join(broadcast_if_few(lengths), "initial")
-        .select("_key", "start", "ahead", F.explode("lengths").alias("length"))
+    ahead = F.array_join(F.slice("letters", F.col("start") + 1, longest), "").alias("ahead")
+    places = letters.select("_key", "letters", F.posexplode("letters").alias("start", "initial"))
+    substrings = (
+        with_parent(places.select("_key", "start", "initial", ahead), lengths, "initial")
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("ahead"))
         .select("_key", "start", F.left("ahead", "length").alias("form"))
-        .join(forms, "form")
     )
+    return with_parent(substrings, forms, "form")
+
+
+def with_contained_forms(frame: DataFrame, text: Column, forms: DataFrame, output: str) -> DataFrame:
+    """Add ``output``: the distinct forms that stand anywhere in the text, found by joins."""
+
+    def contained(texts: DataFrame) -> DataFrame:
+        return form_hits(texts, forms).groupBy("_key").agg(F.collect_set("form").alias("_words"))
+
+    return _per_distinct_value(frame, text, output, contained)
+
+
+def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Join the substrings that could be forms with the lexicon, then walk each text's hits from the left."""
+    hits = form_hits(texts, forms)
     longest_first = F.struct("start", (-F.length("form")).alias("minus_length"), "form", "is_wanted")
 
     @F.arrow_udf("array<string>")

@@ -1,40 +1,68 @@
-"""Running a Korean morphological analyser over a column of text."""
+"""The morphemes of Korean text, by an analyser that is plugged in or by a lexicon alone."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.functions.text import fingerprint
+from siftwork.operators.bounded import table_if_small
+from siftwork.operators.columns import computed_once
+from siftwork.operators.lexicon import MAX_INDEXED_FORMS, form_hits, with_contained_forms, with_replacements
+from siftwork.sources.storage import checkpoint
+
 Morpheme = tuple[str, str]
 # An analyser splits a text into pairs of form and part of speech, with tags from the Sejong set.
 Analyser = Callable[[str], Iterable[Morpheme]]
+# It is made in each task, from the user words that it must know.
+AnalyserFactory = Callable[[Sequence[str]], Analyser]
 
-COMMON_NOUN = "NNG"
+COMMON_NOUN, _FOREIGN = "NNG", "SL"
 
-_HANGUL_WORD = re.compile("[가-힣]+")
+_WORD = re.compile(r"[^\W_]+")
+_FOREIGN_RUN = re.compile(r"\d+|[A-Za-z]+|[^\dA-Za-z가-힣]+")
 # By the first letter of their tags: particles attach to nouns, and endings to verb and adjective stems.
-_MUST_FOLLOW = {"J": "NJX", "E": "VEX"}
-_ATTACHED_COST, _KNOWN_COST, _GUESS_COST, _GUESSED_SYLLABLE_COST = 0.5, 2.0, 7.0, 0.6
-_LONGEST_GUESS = 8
-
-
-def forms_with_tags(text: Column, make_analyser: Callable[[], Analyser], tags: Collection[str]) -> Column:
-    """The forms of the morphemes with one of ``tags``, in order. The analyser is made once per task."""
+_MUST_FOLLOW = {"J": "NJXS?", "E": "VEX"}
+_GUESS = "?"
+_ATTACHED_COST, _KNOWN_COST, _GUESS_COST, _GUESSED_SYLLABLE_COST = 0.5, 2.0, 5.0, 1.2
+
+
+def with_analyser_forms(
+    frame: DataFrame,
+    text: Column,
+    make_analyser: AnalyserFactory,
+    user_words: DataFrame,
+    tags: Collection[str],
+    output: str,
+    inline_limit: int = MAX_INDEXED_FORMS,
+) -> DataFrame:
+    """Add ``output``: the forms with one of ``tags`` that any analyser finds in each whole text, in order.
+
+    If the user words are too many to send to every task, each batch gets those that stand in its texts.
+    """
+    user_words = user_words.select("form").dropna().distinct()
+    few = table_if_small(user_words, inline_limit)
+    everywhere = sorted(few["form"].to_pylist()) if few is not None else []
+    if few is None:
+        frame = with_contained_forms(frame, text, user_words, "_user_words")
 
     @F.arrow_udf("array<string>")
-    def analysed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        analyse = make_analyser()
-        for texts in batches:
+    def analysed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = analyse = None
+        for texts, found in batches:
+            if (needed := everywhere or sorted(found.flatten().unique().to_pylist())) != known:
+                known, analyse = needed, make_analyser(needed)
             forms = [[form for form, tag in analyse(one or "") if tag in tags] for one in texts.to_pylist()]
             yield pa.array(forms, pa.list_(pa.string()))
 
-    return analysed(text)
+    own_words = F.col("_user_words") if few is None else F.array().cast("array<string>")
+    return computed_once(frame, **{output: analysed(text, own_words)}).drop("_user_words")
 
 
 def kiwi_analyser(user_words: Sequence[str]) -> Analyser:
@@ -49,39 +77,64 @@ def kiwi_analyser(user_words: Sequence[str]) -> Analyser:
     return lambda text: [(token.form, token.tag) for token in model.tokenize(text)]
 
 
-def lexicon_analyser(tags_of: Mapping[str, Sequence[str]]) -> Analyser:
-    """An analyser that needs only a lexicon: it reads each word as its cheapest grammatical chain of forms.
-
-    Unlike the longest match it looks ahead, accepts decomposed Hangul, and takes an unknown stem for a noun.
+def _cheapest_chain(word: str, hits: list[dict]) -> list[Morpheme]:
+    """A word as its cheapest grammatical chain of known forms, guessed Hangul nouns and whole foreign runs."""
+    readings = [[(start + 1, _GUESS)] if "가" <= letter <= "힣" else [] for start, letter in enumerate(word)]
+    for run in _FOREIGN_RUN.finditer(word):
+        readings[run.start()].append((run.end(), _FOREIGN))
+    for hit in hits:
+        readings[hit["start"]] += [(hit["end"], tag) for tag in hit["tags"]]
+
+    # Per prefix length and class of its last morpheme: the lowest cost and the chain, linked backwards.
+    best = [{"^": (0.0, None)}] + [{} for _ in word]
+    for start, own in enumerate(readings):
+        for (end, tag), (before, (cost, chain)) in product(own, best[start].items()):
+            if tag == before == _GUESS:
+                cost += _GUESSED_SYLLABLE_COST
+            elif tag in (_GUESS, _FOREIGN):
+                cost, chain = cost + _GUESS_COST + _GUESSED_SYLLABLE_COST * (end - start), (start, tag, chain)
+            else:
+                cost, chain = cost + (_ATTACHED_COST if tag[0] in _MUST_FOLLOW else _KNOWN_COST), (start, tag, chain)
+            fits = before in _MUST_FOLLOW[tag[0]] if tag[0] in _MUST_FOLLOW else before != "V"
+            if fits and (tag[0] not in best[end] or cost < best[end][tag[0]][0]):
+                best[end][tag[0]] = cost, chain
+    _, chain = min((reading for last, reading in best[-1].items() if last != "V"), key=lambda reading: reading[0])
+    morphemes, end = [], len(word)
+    while chain:
+        start, tag, chain = chain
+        morphemes.append((word[start:end], COMMON_NOUN if tag == _GUESS else tag))
+        end = start
+    return morphemes[::-1]
+
+
+def with_lexicon_forms(
+    frame: DataFrame,
+    text: Column,
+    lexicon: DataFrame,
+    tags: Collection[str],
+    output: str,
+    inline_limit: int = MAX_INDEXED_FORMS,
+) -> DataFrame:
+    """Add ``output``: the forms with one of ``tags`` in each text, by a lexicon of ``form`` and its ``tags`` alone.
+
+    Words are runs of letters and digits in any script. Each distinct word is joined to the forms within it and
+    analysed once, and the texts then look their words up. Unlike the longest match this looks ahead, accepts
+    decomposed Hangul, and takes an unknown Hangul stem of any length for a noun.
     """
-    longest = max([_LONGEST_GUESS, *map(len, tags_of)])
-
-    def readings(form: str) -> list[tuple[str, float]]:
-        if form in tags_of:
-            return [(tag, _ATTACHED_COST if tag[0] in _MUST_FOLLOW else _KNOWN_COST) for tag in tags_of[form]]
-        return [(COMMON_NOUN, _GUESS_COST + _GUESSED_SYLLABLE_COST * len(form))]
-
-    @lru_cache(maxsize=100_000)
-    def split(word: str) -> list[Morpheme]:
-        # Per prefix length and class of its last morpheme: the lowest cost and the chain, linked backwards.
-        best = [{"^": (0.0, None)}] + [{} for _ in word]
-        for end in range(1, len(word) + 1):
-            for start in range(max(end - longest, 0), end):
-                for tag, cost in readings(word[start:end]):
-                    for before, (so_far, chain) in best[start].items():
-                        fits = before in _MUST_FOLLOW[tag[0]] if tag[0] in _MUST_FOLLOW else before != "V"
-                        if fits and (tag[0] not in best[end] or so_far + cost < best[end][tag[0]][0]):
-                            best[end][tag[0]] = (so_far + cost, ((word[start:end], tag), chain))
-        finished = [reading for last, reading in best[-1].items() if last != "V"]
-        _, chain = min(finished, key=lambda reading: reading[0], default=(0.0, None))
-        morphemes = []
-        while chain:
-            morpheme, chain = chain
-            morphemes.append(morpheme)
-        return morphemes[::-1]
-
-    def analyse(text: str) -> list[Morpheme]:
-        words = _HANGUL_WORD.findall(unicodedata.normalize("NFC", text))
-        return [morpheme for word in words for morpheme in split(word)]
-
-    return analyse
+
+    @F.arrow_udf("array<string>")
+    def composed_words(texts: pa.Array) -> pa.Array:
+        composed = (unicodedata.normalize("NFC", one or "") for one in texts.to_pylist())
+        return pa.array(map(_WORD.findall, composed), pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def wanted_forms(words: pa.Array, hits: pa.Array) -> pa.Array:
+        chains = (_cheapest_chain(word, own or []) for word, own in zip(words.to_pylist(), hits.to_pylist()))
+        return pa.array([[form for form, tag in chain if tag in tags] for chain in chains], pa.list_(pa.string()))
+
+    words = frame.select(F.explode(composed_words(text)).alias("_value")).distinct()
+    words = checkpoint(words.withColumn("_key", fingerprint("_value")))
+    hit = F.struct("start", (F.col("start") + F.length("form")).alias("end"), "tags")
+    hits = form_hits(words, lexicon).groupBy("_key").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    analysed = words.join(hits, "_key", "left").select("_value", wanted_forms("_value", "hits")).toDF("form", "words")
+    return with_replacements(frame, composed_words(text), checkpoint(analysed), output, inline_limit)

@@ -6,17 +6,20 @@ and lets a compound beat its pieces, but it knows no grammar.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.bounded import rows_if_few
-from siftwork.operators.columns import computed_once
-from siftwork.operators.lexicon import ENGLISH_STOP_TAG, forms_tagged, with_longest_matches, without_words
-from siftwork.operators.morphology import COMMON_NOUN, Analyser, forms_with_tags, lexicon_analyser
+from siftwork.operators.lexicon import (
+    ENGLISH_STOP_TAG,
+    MAX_INDEXED_FORMS,
+    forms_tagged,
+    with_longest_matches,
+    without_words,
+)
+from siftwork.operators.morphology import COMMON_NOUN, AnalyserFactory, with_analyser_forms, with_lexicon_forms
 from siftwork.operators.terms import COUNT, term_counts, without_stop_words
-from siftwork.progress import logger
 
 # Lexicon tags: common and proper nouns, compounds added by the user, nouns that are never extracted, and
 # nouns that are extracted but not counted.
@@ -26,7 +29,6 @@ EXCLUDED_TAG = "EXCLUDED"
 STOP_TAG = "STOP_KO"
 
 MIN_TERM_LENGTH = 2
-MAX_ANALYSER_FORMS = 1_000_000
 
 
 def _has_tag(*tags: str) -> Column:
@@ -75,27 +77,21 @@ def touching_nouns(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 def with_analysed_nouns(
     reviews: DataFrame,
     lexicon: DataFrame,
-    make_analyser: Callable[[Sequence[str]], Analyser] | None = None,
-    max_forms: int = MAX_ANALYSER_FORMS,
+    make_analyser: AnalyserFactory | None = None,
+    max_forms: int = MAX_INDEXED_FORMS,
 ) -> DataFrame:
     """Add ``nouns`` as a morphological analyser finds them, without the excluded ones.
 
-    ``make_analyser`` is called in each task with the user words; the default analyser works from the lexicon
-    itself. If more than ``max_forms`` would have to be sent to the tasks, the nouns are those of ``with_nouns``.
+    ``make_analyser`` is called in each task with the user words; by default the analysis works from the lexicon
+    itself. Word lists of more than ``max_forms`` are joined instead of sent to the tasks, with the same result.
     """
+    text = F.col("content")
     if make_analyser:
-        needed = lexicon.where(F.col("tag") == USER_TAG)
+        user_words = forms_tagged(lexicon, USER_TAG)
+        analysed = with_analyser_forms(reviews, text, make_analyser, user_words, NOUN_TAGS, "_found", max_forms)
     else:
+        part_of_speech = F.when(F.col("tag").isin(USER_TAG, EXCLUDED_TAG), COMMON_NOUN).otherwise(F.col("tag"))
         needed = lexicon.where(~F.col("tag").isin(STOP_TAG, ENGLISH_STOP_TAG, ""))
-    part_of_speech = F.when(F.col("tag").isin(USER_TAG, EXCLUDED_TAG), COMMON_NOUN).otherwise(F.col("tag"))
-    forms = rows_if_few(needed.groupBy("form").agg(F.sort_array(F.collect_set(part_of_speech), False)), max_forms)
-    if forms is None:
-        logger.warning("The lexicon has more than %d forms; matching by joins instead of analysing", max_forms)
-        return with_nouns(reviews, lexicon)
-    shared = reviews.sparkSession.sparkContext.broadcast(dict(forms))
-
-    def in_task() -> Analyser:
-        return make_analyser(sorted(shared.value)) if make_analyser else lexicon_analyser(shared.value)
-
-    analysed = computed_once(reviews, _found=forms_with_tags(F.col("content"), in_task, NOUN_TAGS))
+        forms = needed.groupBy("form").agg(F.sort_array(F.collect_set(part_of_speech), False).alias("tags"))
+        analysed = with_lexicon_forms(reviews, text, forms, NOUN_TAGS, "_found", max_forms)
     return without_words(analysed, F.col("_found"), forms_tagged(lexicon, EXCLUDED_TAG), "nouns").drop("_found")

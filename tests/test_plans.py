@@ -1,15 +1,17 @@
 """The physical plans are the ones that hold on a large cluster."""
 
 import re
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.operators import joins
+from siftwork.operators import joins, lexicon
 from siftwork.plans.gdp import extract, reports
 from siftwork.plans.reviews import collection, fields, nouns
 from siftwork.plans.shop import equivalent_sql, matching, selections, sql_reports, summaries
 from siftwork.plans.tweets import terms
+from siftwork.sources.sql_scripts import named_statements
 from siftwork.sources.tables import read_table, spread
 from tests.support import assert_matches_sql, assert_rows, plan_of, settings
 
@@ -46,13 +48,71 @@ def test_texts_are_scanned_once_without_a_shuffle(table):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The plans of the frames that a test's code checkpoints, which its results no longer show."""
+    plans, frame_type = [], type(spark.range(0))
+    original = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or original(frame))
+    return plans
+
+
 def test_hot_feeds_are_reduced_before_each_shuffle(table):
-    plan = plan_of(collection.admit_reviews(fields.block_reviews(table("review_blocks"))))
+    plan = plan_of(collection.admit_reviews(fields.page_reviews(table("review_pages")), fields.PAGE_ARRIVAL))
     below_shuffles = re.findall(r"Exchange.*\n(.*)", plan)
     assert len(below_shuffles) == 2
     assert "WindowGroupLimit" in below_shuffles[0] and "partial_min_by" in below_shuffles[1]
 
 
+def test_only_the_text_of_admitted_reviews_is_shuffled(table, checkpointed):
+    fetching = plan_of(collection.admit_reviews(fields.block_reviews(table("review_blocks"))))
+    limited, reduced = re.findall(r"Exchange.*\n(.*)", checkpointed[0])
+    assert "WindowGroupLimit" in limited and "partial_min(seq" in reduced and "content#" not in reduced
+    assert "Exchange hash" not in fetching.partition("BroadcastHashJoin")[2] and "LeftSemi" in fetching
+
+
+def test_only_the_words_of_sampled_tweets_are_shuffled(table, checkpointed):
+    fetching = plan_of(terms.sample_occurrences(table("tweets"), table("lexicon").where("tag = 'STOP_EN'"), 50))
+    (reduced,) = re.findall(r"Exchange.*\n(.*)", checkpointed[0])
+    assert "partial_count" in reduced and not re.search(r"\b(terms|text)#", reduced)
+    assert "Exchange hash" not in fetching.partition("LeftSemi")[2] and "LeftSemi" in fetching
+
+
+def test_subquery_rules_reach_the_scan(spark, sample_dir):
+    assert re.search(r"PushedFilters: .*EqualTo\(quantity,10\)", plan_of(matching.products_any_line(spark, sample_dir)))
+    assert re.search(r"PushedFilters: .*LessThan\(price,10", plan_of(matching.suppliers_with_offers(spark, sample_dir)))
+
+
+def largest_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 30, "spark.sql.adaptive.enabled": False}):
+        yield
+
+
+def test_standing_reports_spread_a_hot_customer(spark, fixed_partitions):
+    orders = spark.range(30_000).selectExpr("id order_id", "if(id % 3 = 0, 7, id % 900) customer_id", "NULL order_date")
+    orders.createOrReplaceTempView("shop_orders")
+    spark.range(900).selectExpr("id customer_id", "'name' customer_name").createOrReplaceTempView("shop_customers")
+    script = files("siftwork.plans.shop").joinpath("reports.sql").read_text()
+    report = spark.sql(named_statements(script)["customer_orders"])
+    assert report.count() == 30_000 and largest_share(report) < 0.1
+
+
+def test_large_word_lists_spread_a_hot_word(spark, fixed_partitions, monkeypatch):
+    joined = []
+    monkeypatch.setattr(lexicon, "with_parent", lambda *given: joined.append(joins.with_parent(*given)) or joined[-1])
+    texts = spark.range(3_000).selectExpr("concat('the w', id, ' x', id) AS text")
+    forms = spark.range(50).selectExpr("if(id = 0, 'the', concat('w', id)) AS form", "true AS is_wanted")
+    lexicon.without_words(texts, F.split("text", " "), forms, "kept", inline_limit=1)
+    lexicon.with_longest_matches(texts, F.col("text"), forms, "found", inline_limit=1)
+    assert len(joined) == 5 and max(map(largest_share, joined)) < 0.1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(order_date,1996-07-01)" in plan_of(selections.orders_in_month(spark, sample_dir))
     assert "EqualTo(customer_name,Alder Pantry)" in plan_of(sql_reports.look_up_customers(spark, sample_dir))
