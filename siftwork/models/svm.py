@@ -22,7 +22,6 @@ from siftwork.sources.outputs import run_together
 from siftwork.sources.storage import checkpoint
 from siftwork.sources.tables import literal_table
 
-_FAN_IN = 16
 _MIN_ROWS_PER_TASK = 25_000
 _REMEMBERED_STEPS = 6
 
@@ -51,37 +50,24 @@ def _add_batch(totals: np.ndarray, batch: pa.RecordBatch, weights: np.ndarray) -
         totals[fold, 3:] += np.bincount(features, np.repeat(-2 * sign * shortfall, lengths), len(model))
 
 
-def _as_batch(totals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"totals": [totals.tobytes()]})
-
-
-def _added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray | int:
-    return sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["totals"])
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = _added_up(batches)
-    if np.ndim(totals):
-        yield _as_batch(totals)
-
-
-def _one_pass(examples: DataFrame, n_tasks: int, weights: np.ndarray) -> list[_Totals]:
-    """Evaluate each fold's weights. The tasks' sums, all of the model's size, are merged as a tree."""
+def _one_pass(examples: DataFrame, weights: np.ndarray) -> list[_Totals]:
+    """Evaluate each fold's weights. Tasks return a row per field that they touched, and Spark adds those up."""
     shared = examples.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
     shape = (weights.shape[0], weights.shape[1] + 3)
+    folds = [f"fold_{fold}" for fold in range(len(weights))]
 
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
             _add_batch(totals, batch, shared.value)
-        yield _as_batch(totals)
+        touched = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([touched, *totals[:, touched]], ["field", *folds])
 
-    sums = examples.mapInArrow(add_partition, "totals binary")
-    while n_tasks > _FAN_IN:
-        n_tasks = math.ceil(n_tasks / _FAN_IN)
-        sums = sums.repartition(n_tasks).mapInArrow(_merge, "totals binary")
-    rows = _added_up(sums.toArrow().to_batches()).reshape(shape)
+    partial = examples.mapInArrow(add_partition, ", ".join(["field bigint", *(f"{fold} double" for fold in folds)]))
+    fields, *sums = (column.to_numpy() for column in partial.groupBy("field").sum(*folds).toArrow().columns)
     shared.destroy()
+    rows = np.zeros(shape)
+    rows[:, fields] = sums
     return [_Totals(row[0], int(row[1]), int(row[2]), row[3:]) for row in rows]
 
 
@@ -133,13 +119,13 @@ class _FoldModel:
 
 
 def _train(
-    examples: DataFrame, n_tasks: int, shape: tuple[int, int], penalty: float, tolerance: float, max_passes: int
+    examples: DataFrame, shape: tuple[int, int], penalty: float, tolerance: float, max_passes: int
 ) -> list[_Totals]:
     """The totals of each fold's best weights."""
     at_zero, all_negative = run_together(
         examples.sparkSession,
-        lambda: _one_pass(examples, n_tasks, np.zeros(shape)),
-        lambda: _one_pass(examples.withColumn("sign", F.lit(-1.0)), n_tasks, np.zeros(shape)),
+        lambda: _one_pass(examples, np.zeros(shape)),
+        lambda: _one_pass(examples.withColumn("sign", F.lit(-1.0)), np.zeros(shape)),
     )
     # For binary features, the gradient at zero with every example negative is the Hessian's diagonal.
     models = [
@@ -149,9 +135,11 @@ def _train(
     for _ in range(max_passes):
         if all(model.has_converged for model in models):
             break
-        for model, found in zip(models, _one_pass(examples, n_tasks, np.stack([model.trial for model in models]))):
+        for model, found in zip(models, _one_pass(examples, np.stack([model.trial for model in models]))):
             if not model.has_converged:
                 model.learn(found)
+    if not all(model.has_converged for model in models):
+        raise RuntimeError(f"The classifiers did not converge in {max_passes} passes")
     return [model.best for model in models]
 
 
@@ -164,12 +152,13 @@ def cross_validate(
     n_features: int = 1 << 16,
     penalty: float = 50.0,
     tolerance: float = 2e-4,
-    max_passes: int = 50,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Per ``fold`` with rows: ``n_train``, ``n_test``, ``n_correct`` and ``accuracy``.
 
     A row's fold is ``fold_key`` modulo ``n_folds``. ``penalty`` weighs half the squared norm of the weights
     against the summed loss. Training ends when the next step promises less than ``tolerance`` of the objective.
+    Needing more than ``max_passes`` for that is an error.
     """
     spark = frame.sparkSession
     examples = checkpoint(
@@ -183,7 +172,7 @@ def cross_validate(
     n_rows = examples.count()
     n_tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     shape = (n_folds, n_features + 1)
-    results = _train(examples.coalesce(n_tasks), n_tasks, shape, penalty, tolerance, max_passes) if n_rows else []
+    results = _train(examples.coalesce(n_tasks), shape, penalty, tolerance, max_passes) if n_rows else []
     rows = [
         (fold, n_rows - result.n_test, result.n_test, result.n_correct, result.n_correct / result.n_test)
         for fold, result in enumerate(results)

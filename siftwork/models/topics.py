@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.terms import COUNT, term_counts
@@ -16,49 +16,57 @@ from siftwork.sources.storage import persisted
 
 # Both the number of partitions and their size grow with the square root of the number of texts.
 _TEXTS_FOR_ONE_PARTITION = 1_000
-_MIN_TEXTS_PER_BATCH = 1_000
-# MLlib's default of 1024 suits thousands of batches; with a few, the topics would barely leave their random start.
-_LEARNING_OFFSET = 4.0
+# With batches as large as the corpus, each pass may all but replace the estimate of the one before.
+_LEARNING_DECAY = 0.01
 
 
 @dataclass(frozen=True)
 class TopicModel:
+    """``names`` has a term for each feature: the most frequent one, where several share it."""
+
+    features: Column
+    names: list[str]
     vectoriser: CountVectorizerModel
     allocation: LDAModel
 
     def leading_terms(self, size: int) -> list[list[str]]:
         """The most probable terms of each topic."""
-        vocabulary = self.vectoriser.vocabulary
         topics = sorted(self.allocation.describeTopics(size).collect())
-        return [[vocabulary[index] for index in topic.termIndices] for topic in topics]
+        return [[self.names[index] for index in topic.termIndices] for topic in topics]
 
     def with_mixture(self, texts: DataFrame) -> DataFrame:
-        """Add ``mixture``: each topic's share of the text, or all zeros if the model knows none of its terms."""
-        mixed = self.allocation.transform(self.vectoriser.transform(texts))
+        """Add ``mixture``: each topic's share of the text, or all zeros if it has no terms."""
+        mixed = self.allocation.transform(self.vectoriser.transform(texts.withColumn("_features", self.features)))
         return mixed.select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mixture"))
 
 
 def fit_topics(
-    texts: DataFrame, key: str, terms: str, n_topics: int, seed: int, vocabulary_size: int = 50_000, n_batches: int = 20
+    texts: DataFrame, key: str, terms: str, n_topics: int, seed: int, n_features: int = 1 << 17, n_passes: int = 12
 ) -> TopicModel:
-    """Learn topics over the most frequent terms online, from batches that add up to at least one pass.
+    """Learn topics from all terms of the texts, in the same number of passes however many they are.
 
-    At least one text must have a term. The model's size is ``n_topics`` by ``vocabulary_size`` at most. Batches are
-    drawn partition by partition, so the texts are first laid out by their number and unique ``key``: the same
-    seed then gives the same topics on any cluster.
+    Terms are hashed to at most ``n_features``, which bounds the model without leaving any out. In each pass MLlib
+    draws as many texts as there are, with replacement. It does so partition by partition, so the texts are first laid
+    out by their number and unique ``key``: the same seed then gives the same topics on any cluster. At least one text
+    must have a term.
     """
-    frequent = term_counts(texts, [], terms).orderBy(F.desc(COUNT), "term").limit(vocabulary_size)
-    vectoriser = CountVectorizerModel.from_vocabulary([row.term for row in frequent.collect()], terms, "_counts")
-    n_texts = texts.count()
-    partitions = math.ceil(math.sqrt(n_texts / _TEXTS_FOR_ONE_PARTITION))
-    laid_out = texts.select(key, terms).repartition(partitions, key).sortWithinPartitions(key)
+
+    def feature(term: Column) -> Column:
+        return F.pmod(F.hash(term), F.lit(n_features)).cast("string")
+
+    in_use = term_counts(texts, [], terms).groupBy(feature(F.col("term"))).agg(F.max_by("term", F.struct(COUNT, "term")))
+    vocabulary, names = map(list, zip(*sorted(in_use.collect())))
+    features = F.transform(terms, feature)
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "_features", "_counts")
+    partitions = math.ceil(math.sqrt(texts.count() / _TEXTS_FOR_ONE_PARTITION))
+    laid_out = texts.select(key, features.alias("_features")).repartition(partitions, key).sortWithinPartitions(key)
     estimator = LDA(
         featuresCol="_counts",
         k=n_topics,
         seed=seed,
-        maxIter=n_batches,
-        subsamplingRate=min(max(1 / n_batches, _MIN_TEXTS_PER_BATCH / n_texts), 1.0),
-        learningOffset=_LEARNING_OFFSET,
+        maxIter=n_passes,
+        subsamplingRate=1.0,
+        learningDecay=_LEARNING_DECAY,
     )
     with persisted(vectoriser.transform(laid_out).select("_counts")) as counts:
-        return TopicModel(vectoriser, estimator.fit(counts))
+        return TopicModel(features, names, vectoriser, estimator.fit(counts))

@@ -20,6 +20,9 @@ from siftwork.operators.sketches import distinct_estimate, distinct_sketch, merg
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_MAX_LITERAL_VALUES = 1_000
+_VALUE_BLOCKS = 256
+
 
 def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
     fields = (field for field in frame.schema if isinstance(field.dataType, NumericType))
@@ -172,8 +175,9 @@ def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
         frame.select(_as_doubles(measures).alias("row"))
         .select("row", F.posexplode("row").alias("a", "x"))
         .where(is_finite(x))
-        .select(a, x, F.posexplode("row").alias("b", "y"))
-        .where((a <= b) & is_finite(y))
+        .select(a, x, F.posexplode(F.slice("row", a + 1, len(measures))).alias("step", "y"))
+        .where(is_finite(y))
+        .withColumn("b", a + F.col("step"))
     )
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
@@ -201,27 +205,35 @@ def value_counts(frame: DataFrame, name: str, count: str) -> DataFrame:
     return ranked.select(name, count, share.alias("share"), F.col("position").cast("int"))
 
 
-def crosstab(frame: DataFrame, rows: str, columns: str, count: str) -> tuple[DataFrame, DataFrame]:
-    """Zero-filled counts of the combinations of two categories, over the rows that have both.
+def _combinations(frame: DataFrame, rows: str, columns: str) -> DataFrame:
+    return frame.select(column(rows), column(columns)).toDF("row", "value").dropna().groupBy("row", "value").count()
 
-    Returns the long form, with a ``count`` per combination, and the wide form, with a column per value of
-    ``columns``. Like any pivot, it refuses more such values than ``spark.sql.pivotMaxValues``.
-    """
-    both = frame.select(column(rows), column(columns)).toDF("row", "value").dropna()
+
+def crosstab(frame: DataFrame, rows: str, columns: str, count: str) -> DataFrame:
+    """A ``count`` for every combination of two categories, zeros included, over the rows that have both."""
+    counts = _combinations(frame, rows, columns)
+    values = counts.select("value").distinct()
+    few = rows_if_few(values, _MAX_LITERAL_VALUES)
+    if few is not None:
+        every_value = F.lit([value for (value,) in few]).cast(f"array<{values.dtypes[0][1]}>")
+        cells = counts.select("row", F.explode(every_value))
+    else:
+        lines = counts.select("row").distinct().withColumn("block", F.explode(F.lit(list(range(_VALUE_BLOCKS)))))
+        cells = lines.join(values, F.col("block") == F.pmod(F.hash("value"), F.lit(_VALUE_BLOCKS))).drop("block")
+    return counts.union(cells.select("*", F.lit(0))).groupBy("row", "value").sum("count").toDF(rows, columns, count)
+
+
+def pivot_counts(frame: DataFrame, rows: str, columns: str) -> DataFrame:
+    """The wide form of ``crosstab``. Like any pivot, it refuses more columns than ``spark.sql.pivotMaxValues``."""
+    counts = _combinations(frame, rows, columns)
     limit = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows_if_few(both.select("value").distinct(), limit)
+    found = rows_if_few(counts.select("value").distinct(), limit)
     if found is None:
-        raise ValueError(f"{columns} has more than {limit} values, too many for the columns of a crosstab")
-    values = sorted(value for (value,) in found)
-
-    by_value = F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("counts")
-    lines = both.groupBy("row", "value").count().groupBy("row").agg(by_value)
+        raise ValueError(f"{columns} has more than {limit} values, too many for the columns of a pivot")
 
-    def cell(value: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", value.cast(both.schema["value"].dataType)), F.lit(0))
+    def cell(value: object) -> Column:
+        counted = F.try_element_at("counts", F.lit(value).cast(counts.schema["value"].dataType))
+        return F.coalesce(counted, F.lit(0)).alias(f"{columns}_{value}")
 
-    label = F.col("row").alias(rows)
-    wide = lines.select(label, *(cell(F.lit(value)).alias(f"{columns}_{value}") for value in values))
-    every_value = F.explode(F.lit(values).cast(f"array<{both.dtypes[1][1]}>"))
-    cells = lines.withColumn("value", every_value)
-    return cells.select(label, F.col("value").alias(columns), cell(F.col("value")).alias(count)), wide
+    lines = counts.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("counts"))
+    return lines.select(F.col("row").alias(rows), *(cell(value) for (value,) in sorted(found)))

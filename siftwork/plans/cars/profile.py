@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwork.operators import profiling
 from siftwork.operators.columns import column, nan_as_null
 from siftwork.progress import phase
-from siftwork.sources.csv_files import name_blank_header, read_csv
+from siftwork.sources.csv_files import name_blank_header, read_csv, record_end
 from siftwork.sources.outputs import run_together, write_reports
 
 # How exports commonly spell a missing number.
@@ -21,7 +21,7 @@ def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
     NaN becomes null. A column with nothing but numbers and marks for missing values is a measure, although Spark
     alone would infer text.
     """
-    cars = name_blank_header(read_csv(spark, path), "model")
+    cars = name_blank_header(read_csv(spark, path, line_end=record_end(spark, path)), "model")
     texts = {name: column(name) for name, type_name in cars.dtypes if type_name == "string" and name != "model"}
     word_counts = (F.count_if(text.try_cast("double").isNull() & ~text.isin(*MISSING)) for text in texts.values())
     has_words = cars.agg(*word_counts).first() if texts else []
@@ -40,7 +40,12 @@ def horsepower_points(cars: DataFrame) -> DataFrame:
 
 def gear_tables(cars: DataFrame) -> dict[str, DataFrame]:
     """Cars by gears and transmission, in long and in wide form."""
-    return dict(zip(("gear_counts", "gear_crosstab"), profiling.crosstab(cars, "gear", "am", "n_cars")))
+    long, wide = run_together(
+        cars.sparkSession,
+        lambda: profiling.crosstab(cars, "gear", "am", "n_cars"),
+        lambda: profiling.pivot_counts(cars, "gear", "am"),
+    )
+    return {"gear_counts": long, "gear_crosstab": wide}
 
 
 def run_profile(cars: DataFrame, folder: str) -> dict[str, DataFrame]:

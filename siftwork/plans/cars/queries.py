@@ -65,7 +65,7 @@ def gear_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gear_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts with a row per number of gears and a zero-filled column per transmission."""
-    return gear_tables(_cars(spark, data_dir))["gear_crosstab"]
+    return profiling.pivot_counts(_cars(spark, data_dir), "gear", "am")
 
 
 def mpg_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,6 @@ def topic_shares(
     shares = (
         model.with_mixture(texts)
         .select("period", "sentiment", F.posexplode_outer("mixture").alias("topic", "share"))
-        .where(F.col("share") > 0)
         .groupBy("topic", "period", "sentiment")
         .agg(F.count("*").alias("n_reviews"), F.avg("share").alias("share"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 LATIN_1 = "ISO-8859-1"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MAX_LINES_OF_FIRST_RECORD = 1_000
 
 
 def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
@@ -40,6 +41,21 @@ def append_csv(frame: DataFrame, path: str, partition_by: list[str] | None = Non
     spreadsheet_writer(frame).save(path, mode="append", partitionBy=partition_by)
 
 
+def record_end(spark: SparkSession, path: str) -> str:
+    """CRLF or LF, whichever ends the first record of the files at a path, which must all be alike.
+
+    Spark's own detection takes a line break inside a quoted value for the line end, and then rewrites the others.
+    """
+    n_quotes = 0
+    for (line,) in spark.read.text(path, lineSep="\n").select("value").head(_MAX_LINES_OF_FIRST_RECORD):
+        n_quotes += line.count('"')
+        if n_quotes % 2 == 0:
+            return "\r\n" if line.endswith("\r") else "\n"
+    if n_quotes:
+        raise ValueError(f"The first record of {path} does not seem to end; name the line end")
+    return "\n"
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -47,15 +63,15 @@ def read_csv(
     *,
     header: bool = True,
     encoding: str = "UTF-8",
-    line_end: str | None = None,
+    line_end: str = "\n",
     quoted_line_breaks: bool = True,
     strict: bool = True,
 ) -> DataFrame:
     """Read CSV files with a declared schema, or infer the types in an extra pass if there is none.
 
-    A byte order mark is skipped. Each file's line end is detected; name it as ``line_end`` if records end in
-    CRLF and a CRLF inside a value must not become LF. Files known to have no ``quoted_line_breaks`` are
-    split among tasks. A header or record that contradicts a declared schema is an error, unless not ``strict``.
+    A byte order mark is skipped. Records end in ``line_end``, which ``record_end`` finds for files from elsewhere;
+    line breaks within values stay as they are. Files known to have no ``quoted_line_breaks`` are split among
+    tasks. A header or record that contradicts a declared schema is an error, unless not ``strict``.
     """
     is_checked = strict and schema is not None
     return spark.read.csv(

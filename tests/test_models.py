@@ -70,7 +70,6 @@ def overall_accuracy(folds):
 
 def test_support_vectors_separate_what_is_separable_with_any_number_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(svm, "_MIN_ROWS_PER_TASK", 10)
-    monkeypatch.setattr(svm, "_FAN_IN", 2)
     rows = examples(spark, [(n, ["good" if n % 2 else "bad", f"noise{n % 7}"], bool(n % 2)) for n in range(300)])
     folds = svm.cross_validate(rows.repartition(6), "terms", F.col("is_positive"), "key", 3, n_features=1024)
     assert_rows(folds, [(fold, 200, 100, 100, 1.0) for fold in range(3)])
@@ -80,3 +79,9 @@ def test_support_vectors_learn_nothing_from_the_tested_fold(spark):
     generator = random.Random(1)
     rows = examples(spark, [(n, [f"only{n}"], generator.random() < 0.5) for n in range(600)] * 5)
     assert overall_accuracy(svm.cross_validate(rows, "terms", F.col("is_positive"), "key", 5, penalty=0.1)) < 0.6
+
+
+def test_support_vectors_that_have_not_converged_are_an_error(spark):
+    rows = examples(spark, [(n, ["good" if n % 3 else "bad", f"noise{n % 7}"], bool(n % 3)) for n in range(300)])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        svm.cross_validate(rows, "terms", F.col("is_positive"), "key", 2, max_passes=1)

@@ -32,8 +32,14 @@ def test_user_word_beats_its_pieces(spark, lexicon):
     assert with_nouns(review, lexicon.where("tag <> 'USER'")).first().nouns == ["오픈", "채팅"]
 
 
-def test_analyser_reads_grammar_and_unknown_words(spark, lexicon):
+@pytest.mark.parametrize("max_forms", [10_000, 1])
+def test_analyser_reads_grammar_and_unknown_words_at_every_size(spark, lexicon, max_forms):
+    latin = [("PC", "NNG"), ("UI", "NNG"), ("PC버전", "USER"), ("5G", "USER"), ("버전", "NNG")]
+    lexicon = lexicon.union(literal_table(spark, latin, SCHEMAS["lexicon"]))
     expected = {
+        "PC버전이 5G가": ["PC버전", "5G"],
+        "PC UI가, PCB 15G화면": ["PC", "UI", "화면"],
+        "슈퍼캘리프래질리스틱익스피알리도셔스가": ["슈퍼캘리프래질리스틱익스피알리도셔스"],
         "오픈채팅이 좋다": ["오픈채팅"],
         "어플광고가 갑자기": ["광고"],
         "뚱딴지가, 화면!": ["뚱딴지", "화면"],
@@ -42,21 +48,23 @@ def test_analyser_reads_grammar_and_unknown_words(spark, lexicon):
         "😀 abc": [],
         "": [],
     }
-    assert_rows(with_analysed_nouns(texts(spark, expected), lexicon), expected.items())
+    assert_rows(with_analysed_nouns(texts(spark, expected), lexicon, max_forms=max_forms), expected.items())
 
 
 def test_analyser_looks_ahead_where_the_longest_match_does_not(spark):
     lexicon = literal_table(spark, [("사진", "NNG"), ("사진기", "NNG"), ("기록", "NNG")], SCHEMAS["lexicon"])
     review = texts(spark, ["사진기록"])
     assert with_analysed_nouns(review, lexicon).first().nouns == ["사진", "기록"]
-    assert with_analysed_nouns(review, lexicon, max_forms=2).first().nouns == ["사진기"]
+    assert with_analysed_nouns(review, lexicon, max_forms=2).first().nouns == ["사진", "기록"]
+    assert with_nouns(review, lexicon).first().nouns == ["사진기"]
 
 
-def test_any_analyser_can_be_plugged_in(spark, lexicon):
+@pytest.mark.parametrize("max_forms", [10_000, 0])
+def test_any_analyser_can_be_plugged_in(spark, lexicon, max_forms):
     def make_analyser(user_words):
         return lambda text: [(word, "NNG" if word in (*user_words, "어플") else "VA") for word in text.split()]
 
-    found = with_analysed_nouns(texts(spark, ["어플 오픈채팅 광고"]), lexicon, make_analyser)
+    found = with_analysed_nouns(texts(spark, ["어플 오픈채팅 광고"]), lexicon, make_analyser, max_forms)
     assert found.first().nouns == ["오픈채팅"]
 
 
@@ -77,7 +85,8 @@ def test_analyser_finds_nearly_all_lexicon_nouns(spark, sample_dir):
     analysed = queries.morphology_nouns(spark, sample_dir).select("seq", F.col("nouns").alias("analysed"))
     both = queries.nouns(spark, sample_dir).join(analysed, "seq", "left")
     missed = F.size(F.array_except("nouns", F.coalesce("analysed", F.array())))
-    assert both.agg(F.sum(missed) / F.sum(F.size("nouns"))).first()[0] < 0.03
+    assert both.agg(F.sum(missed) / F.sum(F.size("nouns"))).first()[0] < 0.01
+    assert both.select(F.explode("nouns")).subtract(both.select(F.explode("analysed"))).where("col < '가'").isEmpty()
 
 
 def test_analyser_answers_every_review_with_words_of_its_own(spark, data_dir):
@@ -138,3 +147,12 @@ def test_topic_shares_add_up_over_the_distinct_reviews_with_terms(spark, data_di
     sizes = Counter(review[:2] for review in reviews if brute_force.review_terms(data_dir, review[2]))
     totals = queries.topics(spark, data_dir).groupBy("period", "sentiment", "n_reviews").sum("share")
     assert_rows(totals, [(*group, size, 1.0) for group, size in sizes.items()])
+
+
+def test_topics_count_every_review_of_a_large_vocabulary(spark):
+    nouns = [f"w{number:05d}" for number in range(60_000)]
+    lexicon = literal_table(spark, [(noun, "NNG") for noun in nouns], SCHEMAS["lexicon"])
+    blocks = [(n, "app", "phone", DAY, stars(1), " ".join(nouns[n : n + 40])) for n in range(0, len(nouns), 40)]
+    reviews = block_reviews(literal_table(spark, blocks, SCHEMAS["review_blocks"]))
+    totals = learning.topic_shares(reviews, lexicon, n_topics=2).groupBy("n_reviews").sum("share")
+    assert_rows(totals, [(len(blocks), 1.0)])
