@@ -18,7 +18,7 @@ from siftwork.functions.text import fingerprint, strip
 from siftwork.operators.admission import Period, period_of
 from siftwork.operators.columns import computed_once
 from siftwork.operators.ranking import first_per_key
-from siftwork.sources.csv_files import read_csv
+from siftwork.sources.csv_files import read_csv, record_end
 from siftwork.sources.html_blocks import Field, repeated_blocks
 from siftwork.sources.markup import Selector
 
@@ -117,14 +117,18 @@ def page_reviews(pages: DataFrame) -> DataFrame:
     return block_reviews(pages.select("page_id", *FEED, found).select(*PAGE_ARRIVAL, *FEED, *fields), PAGE_ARRIVAL)
 
 
-def exported_reviews(spark: SparkSession, app_id: str, files: Mapping[str, str]) -> DataFrame:
+def exported_reviews(
+    spark: SparkSession, app_id: str, files: Mapping[str, str], line_end: str | None = None
+) -> DataFrame:
     """The typed reviews of one app from a CSV file per device, with ``seq`` rising in the order of each file.
 
     The files have a header and the fields date, rating, period and content. Periods are assigned anew later.
+    Records end in ``line_end``, by default like the header.
     """
     schema = "date date, rating double, period string, content string"
     devices = (
-        read_csv(spark, path, schema, strict=False).withColumn("device", F.lit(device))
+        read_csv(spark, path, schema, line_end=line_end or record_end(spark, path), strict=False)
+        .withColumn("device", F.lit(device))
         for device, path in files.items()
     )
     numbered = reduce(DataFrame.unionByName, devices).withColumn("seq", F.monotonically_increasing_id())

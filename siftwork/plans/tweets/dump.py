@@ -7,21 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siftwork.sources.csv_files import LATIN_1, read_csv
+from siftwork.sources.csv_files import LATIN_1, read_csv, record_end
 from siftwork.sources.outputs import write_report
 from siftwork.sources.tables import SCHEMAS
 
 DUMP_COLUMNS = ("target", "tweet_id", "date_text", "flag", "user_name", "text")
 
 
-def read_dump(spark: SparkSession, path: str, columns: Sequence[str] = DUMP_COLUMNS, **csv_options) -> DataFrame:
+def read_dump(
+    spark: SparkSession, path: str, columns: Sequence[str] = DUMP_COLUMNS, line_end: str | None = None, **csv_options
+) -> DataFrame:
     """The tweets of a dump whose fields are ``columns`` in that order, typed like the ``tweets`` table.
 
-    ``csv_options`` go to ``read_csv``; ``quoted_line_breaks=False`` lets many tasks share one large file.
+    Records end in ``line_end``, by default like the first. ``csv_options`` go to ``read_csv``;
+    ``quoted_line_breaks=False`` lets many tasks share one large file.
     """
     table = StructType.fromDDL(SCHEMAS["tweets"])
     fields = StructType([table[name] for name in columns])
-    dump = read_csv(spark, path, fields, header=False, encoding=LATIN_1, **csv_options)
+    line_end = line_end or record_end(spark, path)
+    dump = read_csv(spark, path, fields, header=False, encoding=LATIN_1, line_end=line_end, **csv_options)
     return dump.select(*(name for name in table.names if name in columns))
 
 
