@@ -20,18 +20,22 @@ from siftwork.plans.gdp import etl, latest
 from siftwork.plans.reviews import fields, monitors
 from siftwork.plans.reviews.collection import DEFAULT_RULES, CollectionRules, PageCollector
 from siftwork.plans.reviews.study import run_study
+from siftwork.plans.shop.integrity import run_load
+from siftwork.plans.shop.maintenance import run_changes
 from siftwork.plans.shop.sql_reports import run_reports
 from siftwork.plans.tweets import clouds, daily, dump, sentiment, terms
 from siftwork.progress import logger
 from siftwork.session import build_session
 from siftwork.sources.html_files import read_html_files
 from siftwork.sources.outputs import write_report
-from siftwork.sources.storage import exists
+from siftwork.sources.storage import exists, scratch_folder
 from siftwork.sources.tables import literal_table, read_table, spread
 from siftwork.streaming.feeds import table_stream
 
 Options = argparse.Namespace
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
 
 def _table(spark: SparkSession, options: Options, name: str) -> DataFrame:
     return spread(read_table(spark, options.data, name))
@@ -45,9 +49,18 @@ def _rules(options: Options) -> CollectionRules:
     return CollectionRules(options.period or DEFAULT_RULES.periods, options.quota)
 
 
+def _dump_format(options: Options) -> dict:
+    return {"line_end": _LINE_ENDS.get(options.line_end), "quoted_line_breaks": not options.one_per_line}
+
+
+def _gdp_inputs(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame, str]:
+    pages = read_html_files(spark, options.html) if options.html else _table(spark, options, "gdp_pages")
+    return pages, _table(spark, options, "country_regions"), options.out
+
+
 def _tweets(spark: SparkSession, options: Options) -> DataFrame:
     if options.csv:
-        return spread(dump.read_dump(spark, options.csv, quoted_line_breaks=not options.one_per_line))
+        return spread(dump.read_dump(spark, options.csv, **_dump_format(options)))
     return _table(spark, options, "tweets")
 
 
@@ -63,11 +76,16 @@ def _stop_words(spark: SparkSession, options: Options) -> DataFrame:
 
 def gdp_etl(spark: SparkSession, options: Options) -> DataFrame:
     """Load the GDP figures of stored pages, and report large economies and regional averages."""
-    pages = read_html_files(spark, options.html) if options.html else _table(spark, options, "gdp_pages")
-    inputs = pages, _table(spark, options, "country_regions"), options.out
+    rules = {"strict": options.strict, "keep_unknown": not options.drop_unknown}
     if options.table:
-        return etl.run_table_etl(*inputs, table=options.table, strict=options.strict).region_top_five
-    return etl.run_json_etl(*inputs, strict=options.strict).region_top_five
+        return etl.run_table_etl(*_gdp_inputs(spark, options), table=options.table, **rules).region_top_five
+    return etl.run_json_etl(*_gdp_inputs(spark, options), **rules).region_top_five
+
+
+def gdp_reports(spark: SparkSession, options: Options) -> DataFrame:
+    """Print the large economies, the countries without a known continent, and the ranking of the continents."""
+    reports = etl.run_continent_reports(*_gdp_inputs(spark, options), table=options.table or etl.DEFAULT_TABLE)
+    return reports.groupBy("report").count()
 
 
 def gdp_merge(spark: SparkSession, options: Options) -> DataFrame:
@@ -89,7 +107,8 @@ def review_study(spark: SparkSession, options: Options) -> DataFrame:
     if options.from_pages:
         reviews, arrival = fields.page_reviews(_table(spark, options, "review_pages")), fields.PAGE_ARRIVAL
     elif options.export:
-        reviews, arrival = fields.exported_reviews(spark, options.app, dict(options.export)), fields.BLOCK_ARRIVAL
+        reviews = fields.exported_reviews(spark, options.app, dict(options.export), _LINE_ENDS.get(options.line_end))
+        arrival = fields.BLOCK_ARRIVAL
     else:
         reviews, arrival = fields.block_reviews(_table(spark, options, "review_blocks")), fields.BLOCK_ARRIVAL
     lexicon = _table(spark, options, "lexicon")
@@ -123,7 +142,7 @@ def review_daily(spark: SparkSession, options: Options) -> DataFrame:
 
 def tweet_ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Store a CSV dump as the tweets table of the output folder."""
-    return dump.ingest_dump(spark, options.dump, options.out, quoted_line_breaks=not options.one_per_line)
+    return dump.ingest_dump(spark, options.dump, options.out, **_dump_format(options))
 
 
 def tweet_clouds(spark: SparkSession, options: Options) -> DataFrame:
@@ -145,7 +164,11 @@ def tweet_daily(spark: SparkSession, options: Options) -> DataFrame:
 
 def car_profile(spark: SparkSession, options: Options) -> DataFrame:
     """Write the statistics, histograms, correlations and crosstabs of a car table."""
-    cars = read_car_csv(spark, options.csv) if options.csv else _table(spark, options, "cars")
+    if options.csv:
+        # The profile reads its input many times, so the files are parsed once.
+        cars = write_report(read_car_csv(spark, options.csv), scratch_folder(spark, "cars"))
+    else:
+        cars = _table(spark, options, "cars")
     return run_profile(cars, options.out)["statistics"]
 
 
@@ -155,6 +178,18 @@ def shop_reports(spark: SparkSession, options: Options) -> DataFrame:
     return run_reports(spark, options.data, options.out, script, dict(options.bind))
 
 
+def shop_changes(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a script of inserts, updates, deletes and reports on copies of the shop's tables."""
+    script = options.script.read_text(encoding="utf-8") if options.script else None
+    rows = [(place, *outcome[:3]) for place, outcome in enumerate(run_changes(spark, options.data, options.out, script))]
+    return literal_table(spark, rows, "position int, action string, name string, n_affected bigint")
+
+
+def shop_load(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the shop's tables with every reference intact, and set the other rows aside."""
+    return run_load(spark, options.data, options.out).counts
+
+
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run any query of the plans package, and write its result."""
     return write_report(options.name(spark, options.data), f"{options.out}/{options.name.__name__}")
@@ -182,7 +217,9 @@ _OPTIONS = {
     "--data": {"default": ".", "help": "folder with the input tables as NAME.parquet (default: the current)"},
     "--files-per-batch": {"type": int, "metavar": "N"},
     "--html": {"metavar": "PATH", "help": "read these saved HTML files instead of the table of pages"},
-    "--table": {"help": "load this catalog table instead of JSON files"},
+    "--table": {"help": "the catalog table to load; without it, gdp-etl writes JSON files"},
+    "--drop-unknown": {"action": "store_true", "help": "leave unknown countries out of the regional report"},
+    "--line-end": {"choices": _LINE_ENDS, "help": "how CSV records end (default: like the first)"},
     "--strict": {"action": "store_true", "help": "fail on an unusable page before writing"},
     "--from-pages": {"action": "store_true", "help": "read review_pages instead of review_blocks"},
     "--export": {"nargs": 2, "action": "append", "metavar": ("DEVICE", "CSV"), "help": "read exported reviews"},
@@ -195,27 +232,31 @@ _OPTIONS = {
     "--stop-words": {"metavar": "FILE", "help": "one word per line, instead of the lexicon's"},
     "--sample-size": {"type": int, "default": terms.SAMPLE_SIZE},
     "--seed": {"type": int, "default": terms.SEED},
-    "--script": {"type": Path, "help": "run this script instead of the standing reports"},
+    "--script": {"type": Path, "help": "run this script instead of the standing one"},
     "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
 }
 _STREAM = ("feed", "--files-per-batch")
+_DUMP = ("--one-per-line", "--line-end")
 _QUOTA = ("--quota", "--period")
 
 JOBS: dict[Callable[[SparkSession, Options], DataFrame], tuple[str, ...]] = {
-    gdp_etl: ("--data", "--html", "--table", "--strict"),
+    gdp_etl: ("--data", "--html", "--table", "--strict", "--drop-unknown"),
+    gdp_reports: ("--data", "--html", "--table"),
     gdp_merge: ("--data",),
     gdp_refresh: ("--data", *_STREAM),
-    review_study: ("--data", "--from-pages", "--export", "--app", "--reuse", *_QUOTA),
+    review_study: ("--data", "--from-pages", "--export", "--line-end", "--app", "--reuse", *_QUOTA),
     review_collect: (*_STREAM, *_QUOTA),
     review_dedup: _STREAM,
     review_progress: (*_STREAM, *_QUOTA),
     review_daily: _STREAM,
-    tweet_ingest: ("dump", "--one-per-line"),
-    tweet_clouds: ("--data", "--csv", "--one-per-line", "--stop-words", "--sample-size", "--seed"),
-    tweet_classify: ("--data", "--csv", "--one-per-line", "--stop-words"),
+    tweet_ingest: ("dump", *_DUMP),
+    tweet_clouds: ("--data", "--csv", *_DUMP, "--stop-words", "--sample-size", "--seed"),
+    tweet_classify: ("--data", "--csv", *_DUMP, "--stop-words"),
     tweet_daily: ("--data", "--stop-words", *_STREAM),
     car_profile: ("--data", "--csv"),
     shop_reports: ("--data", "--script", "--bind"),
+    shop_changes: ("--data", "--script"),
+    shop_load: ("--data",),
     query: ("name", "--data"),
 }
 
@@ -232,6 +273,12 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
     return parser.parse_args(arguments)
 
 
+def in_rank_order(result: DataFrame) -> DataFrame:
+    """A result that ranks its rows by ``position``, sorted page by page; any other as it is."""
+    order = [name for name in ("page_id", "report", "position") if name in result.columns]
+    return result.orderBy(*order) if "position" in order else result
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its main result."""
     options = parse(arguments)
@@ -241,6 +288,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logger.addHandler(logging.FileHandler(options.log, encoding="utf-8"))
     with build_session(f"siftwork {options.job.__name__}") as spark:
         try:
-            options.job(spark, options).show(truncate=60)
+            in_rank_order(options.job(spark, options)).show(truncate=60)
         except (AnalysisException, OSError, ValueError) as error:
             raise SystemExit(f"siftwork: {error}") from error

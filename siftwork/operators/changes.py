@@ -50,14 +50,14 @@ def insert_values(table: StoredTable, columns: Sequence[str], values: Sequence[S
     insert(table, literal_table(table.spark, keyed, current.select(key, *columns).schema.toDDL()).coalesce(1))
 
 
-def update(table: StoredTable, assignments: Mapping[str, Column], where: Column) -> None:
-    """Set columns in the rows for which ``where`` is true. All expressions see the values from before."""
-    current = table.read()
+def update(table: StoredTable, assignments: Mapping[str, Column], where: Column, alias: str = "target") -> None:
+    """Set columns in the rows for which ``where`` is true. All expressions see the old values, also as ``alias``."""
+    current = table.read().alias(alias)
     _require_columns(current, list(assignments))
     changed = {name: F.when(where, value).otherwise(F.col(name)) for name, value in assignments.items()}
     table.replace(current.withColumns(changed))
 
 
-def delete(table: StoredTable, where: Column) -> None:
+def delete(table: StoredTable, where: Column, alias: str = "target") -> None:
     """Remove the rows for which ``where`` is true; those for which it is null stay."""
-    table.replace(table.read().where(~where.eqNullSafe(True)))
+    table.replace(table.read().alias(alias).where(~where.eqNullSafe(True)))

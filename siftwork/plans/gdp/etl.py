@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.plans.gdp.extract import DEFAULT_LAYOUT, USABLE, TableLayout, economies, page_figures
-from siftwork.plans.gdp.reports import large_economies, region_top_five
+from siftwork.plans.gdp.reports import TOP_AVERAGE, large_economies, region_top_five, unplaced_economies
 from siftwork.progress import phase
 from siftwork.sources.json_files import read_json_arrays, read_json_lines, write_json_arrays, write_json_lines
 from siftwork.sources.outputs import replace_table, run_together, write_report, write_reports
@@ -37,36 +38,43 @@ class GdpResults:
     region_top_five: DataFrame
 
 
-def _economy_rows(figures: DataFrame, country_regions: DataFrame) -> DataFrame:
-    return economies(figures, country_regions).drop("url", "fetched_at")
+def _economy_rows(figures: DataFrame, country_regions: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    return economies(figures, country_regions, keep_unknown).drop("url", "fetched_at")
 
 
-def _run(
+def _loaded(
     pages: DataFrame,
     country_regions: DataFrame,
     folder: str,
     layout: TableLayout,
     strict: bool,
+    keep_unknown: bool,
     load: Callable[[DataFrame, str], DataFrame],
-) -> GdpResults:
-    spark = pages.sparkSession
-    with phase("GDP job"):
-        with phase("Extract"):
-            figures = checkpoint(page_figures(pages, layout))
-            unusable = figures.where(F.col("status") != USABLE).drop("figures")
-            if strict and (page := unusable.orderBy("page_id").first()):
-                raise UnusablePageError(f"Page {page.page_id} of {page.url} is unusable: {page.status}")
-        with phase("Transform"):
-            rows = _economy_rows(figures, country_regions)
-        with phase("Load"):
-            rejected, loaded = run_together(
-                spark,
-                lambda: write_report(unusable, f"{folder}/rejected_pages"),
-                lambda: load(rows, f"{folder}/economies"),
-            )
-        with phase("Report"):
-            reports = {"large_economies": large_economies(loaded), "region_top_five": region_top_five(loaded)}
-            return GdpResults(rejected, loaded, **write_reports(spark, reports, folder))
+) -> list[DataFrame]:
+    """The rejected pages and the clean rows, both as stored."""
+    with phase("Extract"):
+        figures = checkpoint(page_figures(pages, layout))
+        unusable = figures.where(F.col("status") != USABLE).drop("figures")
+        if strict and (page := unusable.orderBy("page_id").first()):
+            raise UnusablePageError(f"Page {page.page_id} of {page.url} is unusable: {page.status}")
+    with phase("Transform"):
+        rows = _economy_rows(figures, country_regions, keep_unknown)
+    with phase("Load"):
+        return run_together(
+            pages.sparkSession,
+            lambda: write_report(unusable, f"{folder}/rejected_pages"),
+            lambda: load(rows, f"{folder}/economies"),
+        )
+
+
+def _reported(rejected: DataFrame, loaded: DataFrame, folder: str) -> GdpResults:
+    with phase("Report"):
+        reports = {"large_economies": large_economies(loaded), "region_top_five": region_top_five(loaded)}
+        return GdpResults(rejected, loaded, **write_reports(loaded.sparkSession, reports, folder))
+
+
+def _into_table(table: str) -> Callable[[DataFrame, str], DataFrame]:
+    return lambda rows, path: replace_table(rows, table, ECONOMY_SCHEMA, path)
 
 
 def run_json_etl(
@@ -75,14 +83,19 @@ def run_json_etl(
     folder: str,
     layout: TableLayout = DEFAULT_LAYOUT,
     strict: bool = False,
+    keep_unknown: bool = True,
 ) -> GdpResults:
-    """Load the clean rows as JSON Lines. A ``strict`` run fails on an unusable page before it writes."""
+    """Load the clean rows as JSON Lines. A ``strict`` run fails on an unusable page before it writes.
+
+    A country that the lookup misses is its own region, or has none without ``keep_unknown``.
+    """
 
     def load(rows: DataFrame, path: str) -> DataFrame:
         write_json_lines(rows, path)
         return read_json_lines(rows.sparkSession, literal_path(path), ECONOMY_SCHEMA)
 
-    return _run(pages, country_regions, folder, layout, strict, load)
+    with phase("GDP job"):
+        return _reported(*_loaded(pages, country_regions, folder, layout, strict, keep_unknown, load), folder)
 
 
 def run_table_etl(
@@ -92,16 +105,40 @@ def run_table_etl(
     table: str = DEFAULT_TABLE,
     layout: TableLayout = DEFAULT_LAYOUT,
     strict: bool = False,
+    keep_unknown: bool = True,
 ) -> GdpResults:
     """Load the clean rows into the catalog table ``table``, where SQL can reach them."""
-    return _run(
-        pages,
-        country_regions,
-        folder,
-        layout,
-        strict,
-        lambda rows, path: replace_table(rows, table, ECONOMY_SCHEMA, path),
-    )
+    load = _into_table(table)
+    with phase("GDP job"):
+        return _reported(*_loaded(pages, country_regions, folder, layout, strict, keep_unknown, load), folder)
+
+
+def run_continent_reports(
+    pages: DataFrame,
+    country_regions: DataFrame,
+    folder: str,
+    table: str = DEFAULT_TABLE,
+    layout: TableLayout = DEFAULT_LAYOUT,
+    keep_unknown: bool = False,
+    shown_rows: int = 20,
+) -> DataFrame:
+    """Load the catalog table, then store and print three reports from it, each in page and rank order.
+
+    They are the ``large`` economies, the ``unplaced`` ones whose continent is unknown, and the ``regions``, in which
+    those play no part. Each is printed up to ``shown_rows``. The result is all their rows, named by ``report``.
+    """
+    order, stored = ["page_id", "position"], []
+    with phase("GDP job"):
+        _, loaded = _loaded(pages, country_regions, folder, layout, False, keep_unknown, _into_table(table))
+        means = {"country": F.lit(None).cast("string"), "gdp_usd_billion": F.col(TOP_AVERAGE)}
+        regions = region_top_five(loaded).withColumns(means).select(*loaded.columns)
+        reports = {"large": large_economies(loaded), "unplaced": unplaced_economies(loaded), "regions": regions}
+        for name, report in reports.items():
+            with phase(f"Report {name}"):
+                rows = write_report(report.orderBy(*order), f"{folder}/{name}")
+                stored.append(rows.select("page_id", F.lit(name).alias("report"), *rows.columns[1:]))
+                stored[-1].orderBy(*order).show(shown_rows, truncate=False)
+    return reduce(DataFrame.union, stored)
 
 
 def export_economies(

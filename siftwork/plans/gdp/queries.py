@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +53,16 @@ def etl_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_json_etl(_pages(spark, data_dir), _regions(spark, data_dir), folder).economies
 
 
-def etl_region_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job with a catalog table, and return the mean of each region's five largest economies."""
-    folder, table = scratch_folder(spark, "gdp-table"), f"{etl.DEFAULT_TABLE}_{uuid.uuid4().hex}"
-    try:
-        return etl.run_table_etl(_pages(spark, data_dir), _regions(spark, data_dir), folder, table).region_top_five
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+def etl_region_top_five(spark: SparkSession, data_dir: str, table: str = etl.DEFAULT_TABLE) -> DataFrame:
+    """Replace a catalog table with the clean rows, and return the mean of each region's five largest economies."""
+    folder = scratch_folder(spark, "gdp-table")
+    return etl.run_table_etl(_pages(spark, data_dir), _regions(spark, data_dir), folder, table).region_top_five
+
+
+def continent_reports(spark: SparkSession, data_dir: str, table: str = etl.DEFAULT_TABLE) -> DataFrame:
+    """The large economies, the countries without a known continent, and the regional ranking without those."""
+    folder = scratch_folder(spark, "gdp-continents")
+    return etl.run_continent_reports(_pages(spark, data_dir), _regions(spark, data_dir), folder, table)
 
 
 def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two reports on clean GDP rows. Each page is reported by itself."""
+"""The reports on clean GDP rows. Each page is reported by itself."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def large_economies(rows: DataFrame, at_least: float = LARGE_ECONOMY_BILLIONS) -
     return rows.where(F.col("gdp_usd_billion") >= at_least)
 
 
+def unplaced_economies(rows: DataFrame) -> DataFrame:
+    """The rows without a region, with their ``position`` among those of their page."""
+    position = F.row_number().over(Window.partitionBy("page_id").orderBy("position")) - 1
+    return rows.where(F.isnull("region")).withColumn("position", position)
+
+
 def region_top_five(rows: DataFrame, page_details: Sequence[str] = ()) -> DataFrame:
     """The mean of each region's five largest economies, and the region's ``position`` on its page by that mean.
 

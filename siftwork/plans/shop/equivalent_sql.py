@@ -281,3 +281,46 @@ SELECT 'customers',
        supplier_name, NULL, NULL, city, NULL, country
 FROM shop_suppliers WHERE country = 'Germany'
 """
+
+ARCHIVING_TOTALS = """
+WITH early AS (SELECT order_id FROM shop_orders WHERE order_date < DATE '1997-01-01'),
+old AS (SELECT product_id, quantity FROM shop_order_details SEMI JOIN early USING (order_id)),
+recent AS (SELECT product_id, quantity FROM shop_order_details ANTI JOIN early USING (order_id)),
+bulk AS (FROM recent WHERE quantity > 99),
+archive AS (FROM old UNION ALL FROM bulk),
+reduced AS (SELECT product_id, if(quantity > 99, quantity - 99, quantity) AS quantity FROM recent),
+padded AS (FROM reduced UNION ALL VALUES (NULL, 10), (NULL, 10)),
+kept AS (FROM padded WHERE quantity >= 10 OR quantity IS NULL),
+sums_before AS (SELECT sum(quantity) AS quantity FROM recent GROUP BY product_id),
+sums_after AS (SELECT sum(quantity) AS quantity FROM kept GROUP BY product_id),
+steps(statement_no, n_affected, n_rows, total_quantity) AS (
+    SELECT 1, count(*), count(*), sum(quantity) FROM old
+    UNION ALL SELECT 2, (SELECT count(*) FROM old), count(*), sum(quantity) FROM recent
+    UNION ALL SELECT 3, count(*), count(*), sum(quantity) FROM sums_before
+    UNION ALL SELECT 4, (SELECT count(*) FROM bulk), count(*), sum(quantity) FROM archive
+    UNION ALL SELECT 5, (SELECT count(*) FROM bulk), count(*), sum(quantity) FROM reduced
+    UNION ALL SELECT 6, 2, count(*), sum(quantity) FROM padded
+    UNION ALL SELECT 7, (SELECT count(*) FROM padded WHERE quantity < 10), count(*), sum(quantity) FROM kept
+    UNION ALL SELECT 8, count(*), count(*), sum(quantity) FROM sums_after
+    UNION ALL SELECT 9, count(*), count(*), sum(quantity) FROM archive
+)
+SELECT * REPLACE (total_quantity::BIGINT AS total_quantity) FROM steps
+"""
+
+BROKEN_REFERENCES = """
+WITH bad_products AS (
+    SELECT product_id FROM shop_products ANTI JOIN shop_suppliers USING (supplier_id) WHERE supplier_id IS NOT NULL
+), bad_orders AS (
+    SELECT order_id FROM shop_orders ANTI JOIN shop_customers USING (customer_id) WHERE customer_id IS NOT NULL
+), judged(table_name, order_id, product_id, reason) AS (
+    SELECT 'shop_order_details', order_id, product_id, CASE
+        WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'unknown_order'
+        WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products) THEN 'unknown_product'
+        WHEN order_id IN (FROM bad_orders) THEN 'rejected_order'
+        WHEN product_id IN (FROM bad_products) THEN 'rejected_product' END
+    FROM shop_order_details
+    UNION ALL SELECT 'shop_products', NULL, product_id, 'unknown_supplier' FROM bad_products
+    UNION ALL SELECT 'shop_orders', order_id, NULL, 'unknown_customer' FROM bad_orders
+)
+SELECT *, count(*) AS n_rows FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -1,15 +1,20 @@
-"""Changing the customer table. The source tables are only ever read; changes go to a stored copy."""
+"""Changing the shop's tables. The source tables are only ever read; changes go to a stored copy."""
 
 from __future__ import annotations
 
+from functools import reduce
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.operators.change_scripts import Outcome, run_change_script
 from siftwork.operators.changes import create_from, insert_with_keys
-from siftwork.plans.shop.tables import customers, suppliers
+from siftwork.plans.shop.tables import TABLE_NAMES, customers, suppliers
 from siftwork.progress import phase
 from siftwork.sources.storage import scratch_folder
 from siftwork.sources.stored_table import StoredTable
+from siftwork.sources.tables import read_table
 
 
 def import_suppliers(table: StoredTable, chosen_suppliers: DataFrame, backup_path: str) -> StoredTable:
@@ -36,3 +41,23 @@ def backup_and_import(spark: SparkSession, data_dir: str, country: str = "German
         .select(F.lit("backup").alias("table_name"), "*")
         .union(table.read().select(F.lit("customers"), "*"))
     )
+
+
+def run_changes(spark: SparkSession, data_dir: str, folder: str, script: str | None = None) -> list[Outcome]:
+    """Run a change script, by default the one that archives old order lines, on copies of the shop's tables."""
+    script = script or files(__package__).joinpath("archive_lines.toml").read_text(encoding="utf-8")
+    return run_change_script(spark, script, {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}, folder)
+
+
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the old order lines, and return per statement the rows it affected and the rows and quantity it left."""
+    totals = (
+        outcome.rows.select(
+            F.lit(number).alias("statement_no"),
+            F.lit(outcome.n_affected).cast("bigint").alias("n_affected"),
+            F.count("*").alias("n_rows"),
+            F.sum("quantity").alias("total_quantity"),
+        )
+        for number, outcome in enumerate(run_changes(spark, data_dir, scratch_folder(spark, "shop-script")), start=1)
+    )
+    return reduce(DataFrame.union, totals)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.sources.outputs import write_reports
+from siftwork.progress import phase
+from siftwork.sources.outputs import run_together, write_report
 
 _HEADING = re.compile(r"^-- report: (\w+)[ \t\r]*$", re.MULTILINE)
 
@@ -33,13 +34,16 @@ def run_script(
     """Register ``tables``, write each report to ``<folder>/<name>`` and return the rows each wrote.
 
     ``parameters`` are bound to markers like ``:country`` and are never read as SQL. All statements are
-    checked before the first is written.
+    checked before the first is written, and each is logged.
     """
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    reports = {name: spark.sql(text, parameters) for name, text in named_statements(script).items()}
-    sizes = (
-        stored.select(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
-        for name, stored in write_reports(spark, reports, folder).items()
-    )
-    return reduce(DataFrame.union, sizes)
+    statements = named_statements(script)
+    reports = {name: spark.sql(text, parameters) for name, text in statements.items()}
+
+    def run(name: str) -> DataFrame:
+        with phase(f"Report {name}", statements[name]):
+            stored = write_report(reports[name], f"{folder}/{name}")
+        return stored.select(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(run, name) for name in reports)))

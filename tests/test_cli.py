@@ -1,11 +1,17 @@
+import csv
+import logging
+import os
+
 import pytest
 
 from siftwork import cli
+from siftwork.plans.reviews.collection import ReviewFiles
 from tests.awkward_rows import AWKWARD_ROWS, HEADER, gdp_table
-from tests.support import assert_rows, deliver
+from tests.support import assert_rows, deliver, records
 
 COMMANDS = [
     "gdp-etl --data {data} --table gdp_from_the_command_line",
+    "gdp-reports --data {data}",
     "gdp-merge --data {data}",
     "gdp-refresh {gdp_pages} --data {data}",
     "review-study --data {data} --from-pages --reuse tablet",
@@ -19,6 +25,8 @@ COMMANDS = [
     "tweet-daily {tweets} --data {data}",
     "car-profile --data {data}",
     "shop-reports --data {data}",
+    "shop-changes --data {data}",
+    "shop-load --data {data}",
     "query shop.summaries.order_totals --data {data}",
 ]
 
@@ -29,9 +37,9 @@ def run(spark, awkward_dir, tmp_path):
     (tmp_path / "stop.txt").write_text("the\n")
     feeds = {name: deliver(tmp_path / name, name, rows) for name, rows in AWKWARD_ROWS.items()}
 
-    def run_command(command):
-        words = [word.format(data=awkward_dir, here=tmp_path, **feeds) for word in command.split()]
-        options = cli.parse([*words, "--out", str(tmp_path / "out")])
+    def run_command(command, out="out", **own_feeds):
+        words = [word.format(data=awkward_dir, here=tmp_path, **feeds | own_feeds) for word in command.split()]
+        options = cli.parse([*words, "--out", str(tmp_path / out)])
         return options.job(spark, options)
 
     return run_command
@@ -68,3 +76,58 @@ def test_study_reads_exported_reviews_in_file_order(run, tmp_path):
 
 def test_tweet_job_needs_no_lexicon(run):
     assert_rows(run("tweet-clouds --data {here} --csv {here}/dump.csv").select("term"), [("madeup",), ("post",)])
+
+
+STREAMS = [(command, table) for command in COMMANDS for table in AWKWARD_ROWS if f"{{{table}}}" in command]
+
+
+@pytest.mark.parametrize(("command", "table"), STREAMS, ids=[command.split()[0] for command, _ in STREAMS])
+def test_stream_counts_a_file_that_is_a_year_late_exactly_once(run, tmp_path, command, table):
+    rows = AWKWARD_ROWS[table]
+    late_feed = {table: deliver(tmp_path / "late", table, [])}
+    assert run(command, "late_out", **late_feed).isEmpty()
+    deliver(tmp_path / "late", table, rows)
+    os.utime(tmp_path / "late/1.parquet", (os.path.getmtime(tmp_path / "late/0.parquet") - 366 * 86_400,) * 2)
+    expected = run(command).collect()
+    for _ in range(2):
+        assert_rows(run(command, "late_out", **late_feed), expected)
+
+
+BROKEN_LINES = ["a\r\nb", "a\rb", "a\nb", "a\n\r", "plain"]
+
+
+@pytest.mark.parametrize("first", range(3))
+@pytest.mark.parametrize(("line_end", "option"), [("\n", ""), ("\r\n", ""), ("\r", "--line-end cr")])
+def test_csv_jobs_keep_line_breaks(spark, run, tmp_path, first, line_end, option):
+    texts = BROKEN_LINES[first:] + BROKEN_LINES[:first]
+
+    def write(name, rows):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+
+    write("breaks.csv", [(4, number, "", "", "someone", text) for number, text in enumerate(texts)])
+    assert_rows(run("tweet-ingest {here}/breaks.csv " + option).select("tweet_id", "text"), enumerate(texts))
+    write("export.csv", [("date", "rating", "period", "content"), *(("2026-01-02", 5, "", text) for text in texts)])
+    run("review-study --data {data} --export phone {here}/export.csv " + option)
+    assert_rows(ReviewFiles(spark, f"{tmp_path}/out/reviews").read().select("content"), zip(texts))
+
+
+@pytest.mark.parametrize(("option", "regions"), [("", ["Atlantis", "Asia", "Africa"]), ("--drop-unknown", ["Asia", "Africa"])])
+def test_regions_are_shown_in_order_with_or_without_unknown_countries(run, tmp_path, option, regions):
+    (tmp_path / "page.html").write_text(gdp_table(HEADER, "Éland|1,000", "Atlantis|3,000", "Arvia|2,000"), "utf-8")
+    report = run("gdp-etl --data {data} --html {here}/page.html " + option).orderBy("region")
+    assert [row.region for row in cli.in_rank_order(report).collect()] == regions
+
+
+def test_reports_and_collected_counts_are_logged(run, caplog):
+    with caplog.at_level(logging.INFO, "siftwork"):
+        run("shop-reports --data {data}")
+        period, n_reviews = run("review-collect {review_pages}", "collector").groupBy("period").sum().first()
+    assert "Report countries started: SELECT DISTINCT country" in caplog.text and "Report countries ended" in caplog.text
+    assert f"{period}: {n_reviews} reviews" in caplog.text
+
+
+def test_own_changes_are_applied_from_a_script(run, tmp_path, awkward_dir):
+    (tmp_path / "mine.toml").write_text('[[statement]]\ndelete = "Shop_Customers"\nwhere = "country = \'Mexico\'"')
+    n_mexican = sum(row.country == "Mexico" for row in records(awkward_dir, "shop_customers"))
+    assert_rows(run("shop-changes --data {data} --script {here}/mine.toml"), [(0, "delete", "shop_customers", n_mexican)])

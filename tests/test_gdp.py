@@ -96,6 +96,23 @@ def test_table_job(spark, data_dir):
     assert_rows(queries.etl_region_top_five(spark, data_dir), expected)
 
 
+def test_continent_reports(spark, data_dir, capsys):
+    expected = []
+    for page in brute_force.gdp_pages(data_dir):
+        figures = brute_force.economies(data_dir, page)
+        rows = [(country, brute_force.region_of(data_dir, country)[1], gdp) for country, _, gdp in figures]
+        ranking = brute_force.top_five([row for row in rows if row[1] is not None])
+        reports = {
+            "large": [row for row in rows if row[2] >= 100],
+            "unplaced": [row for row in rows if row[1] is None],
+            "regions": [(None, region, mean) for region, _, mean in ranking],
+        }
+        expected += [(page.page_id, name, place, *row) for name in reports for place, row in enumerate(reports[name])]
+    assert_rows(queries.continent_reports(spark, data_dir, "my_economies"), expected)
+    assert spark.table("my_economies").count() == len(expected_economies(data_dir))
+    assert capsys.readouterr().out.count("|page_id|") == 3
+
+
 def test_known_cells(spark, awkward_dir):
     cells = ["1,234,567", "99,996", "45,600 (2024)", "7,000<sup>[n 1]</sup>", "1,015", "125", "—N/a", "1d", ""]
     page = one_page(spark, gdp_table(HEADER, "World|5", *(f"Arvia|{cell}" for cell in cells)))

@@ -9,7 +9,7 @@ from siftwork.plans.documents import queries as documents
 from siftwork.plans.reviews import equivalent_sql as review_sql
 from siftwork.plans.reviews import queries as reviews
 from siftwork.plans.shop import equivalent_sql as shop_sql
-from siftwork.plans.shop import maintenance, matching, selections, sql_reports, summaries
+from siftwork.plans.shop import integrity, maintenance, matching, selections, sql_reports, summaries
 from siftwork.plans.tweets import equivalent_sql as tweet_sql
 from siftwork.plans.tweets import queries as tweets
 from tests.support import assert_matches_sql
@@ -74,6 +74,8 @@ EQUIVALENTS = {
     sql_reports.run_reports: shop_sql.REPORT_SIZES,
     sql_reports.look_up_customers: shop_sql.CUSTOMERS_BY_NAME,
     maintenance.backup_and_import: shop_sql.BACKUP_AND_IMPORT,
+    maintenance.archive_lines: shop_sql.ARCHIVING_TOTALS,
+    integrity.broken_references: shop_sql.BROKEN_REFERENCES,
 }
 
 
