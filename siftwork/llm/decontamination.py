@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.llm.tables import MAX_BROADCAST_ROWS, join_listed, lookup_side, text_key
+from siftwork.llm.tables import join_listed, text_key
+from siftwork.operators.bounded import MAX_NARROW_ROWS, lookup_side
 
 # English number words, units of measure and money, and the capitalised words that usually just open a sentence.
 _NUMBER_WORDS = (
@@ -51,7 +52,7 @@ class MatchRules:
     passage_tokens: int = 13
     min_consistency: float = 0.8
     min_item_tokens: int = 4
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    max_broadcast_rows: int = MAX_NARROW_ROWS
 
 
 def tokens(text: Column | str) -> Column:

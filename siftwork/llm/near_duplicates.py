@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from siftwork.llm.components import component_roots
 from siftwork.llm.shingles import ShingleWeights
-from siftwork.llm.tables import MAX_BROADCAST_ROWS, join_listed, lookup_side, text_key
+from siftwork.llm.tables import join_listed, text_key
 from siftwork.llm.weighted_minhash import WeightedSampler, WeightedSets
+from siftwork.operators.bounded import MAX_NARROW_ROWS, lookup_side
 from siftwork.sources.storage import checkpoint
 
 # What a text adds to a block besides its bytes. It bounds the rows of a block of short texts.
@@ -44,7 +45,7 @@ class Similarity:
     n_bands: int = 20
     band_samples: int = 6
     block_bytes: int = 2 << 20
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    max_broadcast_rows: int = MAX_NARROW_ROWS
 
 
 def _bands(weights: ShingleWeights, rules: Similarity) -> Column:

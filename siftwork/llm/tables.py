@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.operators.bounded import lookup_side
 from siftwork.sources import tables
-from siftwork.sources.storage import checkpoint, literal_path, scratch_folder
+from siftwork.sources.storage import literal_path, scratch_folder
 
 SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "documents": tables.SCHEMAS["documents"],
     "pages": "page_id bigint, url string, html string",
 }
-MAX_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,12 +28,6 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
 
 
-def lookup_side(frame: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows computed once for a join: broadcast if they count at most ``max_broadcast_rows``, else shuffled."""
-    frame = checkpoint(frame)
-    return F.broadcast(frame) if frame.count() <= max_broadcast_rows else frame
-
-
 def text_key(text: Column | str = "text") -> Column:
     """A digest of 16 bytes that stands for a text in shuffles. A null text has that of the empty one."""
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
