@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,9 +26,10 @@ _TEXT_TAGS = _HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-_ARTICLE_TAGS = frozenset(["article", "main"])
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
-_BLOCK_TAGS = _TEXT_TAGS | _ARTICLE_TAGS | _FURNITURE_TAGS | {"center", "div", "section"}
+_BLOCK_TAGS = _TEXT_TAGS | _FURNITURE_TAGS | {"article", "center", "div", "main", "section"}
+# Without a name, these may hold anything, so those that hold several blocks are told apart by their place.
+_CONTAINER_TAGS = frozenset("article div ol td ul".split())
 # Elements whose content is no running text, wherever they stand.
 _UNREAD_TAGS = frozenset("audio button canvas iframe noscript object select svg template textarea title video".split())
 # A start tag ends these elements if they were left open.
@@ -37,9 +39,10 @@ _ENDS_OPEN = {
 }
 # Words by which classes, ids and roles name the furniture around an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright foot footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo recommended related replies reply respond share side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -48,7 +51,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # The share of a score that smoothing carries over one step of the path tree.
 _STEP_IN_ARTICLE, _STEP_OF_TEXT, _STEP_OF_LAYOUT = 0.99, 0.92, 0.3
-_WEIGHT_OUTSIDE_ARTICLE = 0.02
+# How much more a path weighs within an article, within the main element, and beside a headline.
+_ARTICLE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 8, 4, 5
 
 
 @dataclass(eq=False, slots=True)
@@ -59,6 +63,8 @@ class _Path:
     tag: str
     in_article: bool = False
     is_furniture: bool = False
+    in_main: bool = False
+    by_headline: bool = False
     children: dict = field(default_factory=dict)
     blocks: int = 0
     chars: int = 0
@@ -92,13 +98,15 @@ class _PathReader:
         self._texts, self._link_chars = [], 0
         unread_until, in_link = 0, False
         page = Page(f"<html>{html}")
+        blocks_before = [0, *accumulate(tag in _BLOCK_TAGS for tag in page.tags)]
         for at, (tag, attributes, text) in enumerate(zip(page.tags, page.attributes, page.texts)):
             if tag in _UNREAD_TAGS and not attributes.endswith("/"):
                 unread_until = max(unread_until, page.extent(at).stop)
             if at < unread_until:
                 continue
             if tag in _BLOCK_TAGS:
-                self._enter(tag, attributes)
+                holds_several = tag in _CONTAINER_TAGS and blocks_before[page.extent(at).stop] - blocks_before[at] > 2
+                self._enter(tag, attributes, at if holds_several else None)
             elif tag.startswith("/") and self._open[tag[1:]]:
                 self._leave(tag[1:])
                 in_link = False
@@ -126,29 +134,32 @@ class _PathReader:
             left, self._path = self._path.tag, self._path.parent
             self._open[left] -= 1
 
-    def _enter(self, tag: str, attributes: str) -> None:
+    def _enter(self, tag: str, attributes: str, place: int | None) -> None:
         self._end_block()
         while self._path.tag == "p" or self._path.tag in _ENDS_OPEN.get(tag, ()):
             self._leave(self._path.tag)
-        parent, (words, invisible) = self._path, _described(attributes)
-        if (step := (tag, words, invisible)) not in parent.children:
-            # Within an article, the header holds the headline.
-            names = {tag, *words} - ({"header"} if parent.in_article else set())
-            is_furniture = invisible or tag in names & _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
-            parent.children[step] = _Path(parent, tag, parent.in_article or tag in _ARTICLE_TAGS, is_furniture)
+        parent, (name, words, invisible) = self._path, _described(attributes)
+        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        if parent.in_article:
+            # Within an article, the header holds the headline, and a further article is a comment on it.
+            marks = (marks - {"header"}) | ({tag} & {"article"})
+        is_furniture = invisible or bool(marks)
+        if (step := (tag, None if tag == "p" else name or place, is_furniture)) not in parent.children:
+            parent.children[step] = _Path(parent, tag, parent.in_article or tag == "article", is_furniture)
             self.paths.append(parent.children[step])
         self._path = parent.children[step]
         self._open[tag] += 1
 
 
-def _described(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is invisible."""
+def _described(attributes: str) -> tuple[str, set[str], bool]:
+    """An element's name in a path, the words in its class, id and role, and whether it is invisible."""
     if not attributes:
-        return frozenset(), False
-    names = " ".join(attribute_value(attributes, name) or "" for name in ("class", "id", "role"))
-    words = frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))
-    hidden = attribute_value(attributes, "hidden") is not None
-    return words, hidden or bool(_INVISIBLE.search(attribute_value(attributes, "style") or ""))
+        return "", set(), False
+    classes, own_id, role, style = (attribute_value(attributes, name) or "" for name in ("class", "id", "role", "style"))
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", f"{classes} {own_id} {role}"))}
+    invisible = attribute_value(attributes, "hidden") is not None or bool(_INVISIBLE.search(style))
+    # Numbered ids count off elements of one kind.
+    return classes or ("" if re.search(r"\d", own_id) else own_id), words, invisible
 
 
 def _settle_furniture(paths: list[_Path]) -> None:
@@ -163,6 +174,20 @@ def _settle_furniture(paths: list[_Path]) -> None:
         path.is_furniture = path.parent.is_furniture or (path.is_furniture and not is_layout)
 
 
+def _score(paths: list[_Path]) -> None:
+    """Give each path its fused ratios, weighted by where it stands."""
+    for path in paths:
+        if path.tag == "h1" and not path.is_furniture:
+            holder = path.parent
+            (holder.parent if holder.tag in ("header", "hgroup") else holder).by_headline = True
+    for path in paths:
+        if path.parent:
+            path.in_main = path.parent.in_main or path.tag == "main"
+            path.by_headline |= path.parent.by_headline
+        weight = _ARTICLE_WEIGHT**path.in_article * _MAIN_WEIGHT**path.in_main * _HEADLINE_WEIGHT**path.by_headline
+        path.score = 0.0 if path.is_furniture else weight * path.fused()
+
+
 def _smooth(paths: list[_Path]) -> None:
     """Raise each score to the best in the tree, damped by the steps between, so that short blocks follow long ones."""
     for path in reversed(paths[1:]):
@@ -174,10 +199,7 @@ def _smooth(paths: list[_Path]) -> None:
 def _content_blocks(html: str, threshold: float) -> list[str]:
     page = _PathReader(html)
     _settle_furniture(page.paths)
-    candidates = [path for path in page.paths if path.chars > path.link_chars and not path.is_furniture]
-    outside = _WEIGHT_OUTSIDE_ARTICLE if any(path.in_article for path in candidates) else 1.0
-    for path in candidates:
-        path.score = path.fused() * (1.0 if path.in_article else outside)
+    _score(page.paths)
     least = threshold * max(path.score for path in page.paths)
     _smooth(page.paths)
 

@@ -82,11 +82,15 @@ def labelled_samples(documents: DataFrame, n_generated: int = 30_000, n_texts: i
     """Training rows of ``token`` and ``is_random`` for a corpus that has no labels of its own.
 
     The random ones are ``n_generated`` encoded digests. The ordinary ones are as many identifiers made of code words,
-    and identifiers made of the plain words of at most ``n_texts`` whole texts, which teach the corpus's languages.
+    a tenth as many groups of numbers and rules of one character, and identifiers made of the plain words of at most
+    ``n_texts`` whole texts, which teach the corpus's languages.
     """
     numbers = documents.sparkSession.range(n_generated)
     code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
     code = numbers.select(F.array(*(_choice(code_words, "id", F.lit(place)) for place in range(3))).alias("words"))
+    few = documents.sparkSession.range(n_generated // 10)
+    figures = few.select(F.array(*(F.pmod(F.hash("id", F.lit(n)), F.lit(n)).cast("string") for n in (3000, 60, 100))))
+    rules = few.select(F.repeat(_choice(F.split(F.lit(_CHARACTERS), ""), "id"), 16))
     plain = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w+/=-])[a-z]{1,30}(?![\w+/=-])"), 0)
     texts = sample_texts(documents.select(F.lit("ordinary").alias("label"), "text").dropna(), n_texts)
     prose = (
@@ -94,8 +98,9 @@ def labelled_samples(documents: DataFrame, n_generated: int = 30_000, n_texts: i
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("plain"), F.lit(3))))
         .select(F.slice("plain", F.col("start") + 1, 3))
     )
-    ordinary = code.union(prose).distinct().select(_identifier(F.col("words")), F.lit(False))
-    return ordinary.union(numbers.select(_random_string(F.col("id")), F.lit(True))).toDF("token", "is_random")
+    ordinary = code.union(figures).union(prose).distinct().select(_identifier(F.col("words"))).union(rules)
+    random = numbers.select(_random_string(F.col("id")), F.lit(True))
+    return ordinary.select("*", F.lit(False)).union(random).toDF("token", "is_random")
 
 
 @dataclass(frozen=True)

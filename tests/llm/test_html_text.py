@@ -29,6 +29,17 @@ CASES = {
     "layout table": (f"<table><tr><td class='l'>{MENU}<td class='r'>{BODY}</table>", STORY),
     "long comments": (f"<article>{BODY}</article><section id='comments'><article>{RANT}</article></section>", STORY),
     "unnamed comments": (f"<article>{BODY}</article><div class='zz'>{RANT}</div>", STORY),
+    "no names at all": (
+        f"<div><div>{MENU}</div><div><p>We use cookies.</p></div><div><h1>Bridge</h1>{BODY}<ul><li>cost<li>time</ul>"
+        f"{MENU}</div><div>{f'<div><p>Ann</p><p>{SECOND}</p></div>' * 9}</div><div><p>Imprint.<p>Terms.</div></div>",
+        f"Bridge\n\n{STORY}\n\ncost\n\ntime",
+    ),
+    "numbered classes": (
+        f"<main><div class='c1'><h1>Bridge</h1>{BODY}</div><div class='c2'>{f'<p>{SECOND}</p>' * 3}</div></main>",
+        f"Bridge\n\n{STORY}",
+    ),
+    "a container per paragraph": (f"<div><div>{FIRST}</div><div>So.</div><div>{SECOND}</div></div>", STORY.replace("\n\n", "\n\nSo.\n\n")),
+    "comments as inner articles": (f"<article>{BODY}<section><article>{RANT}</article></section></article>", STORY),
     "furniture within the article": (
         f"<header><h1>Site</h1></header><article><header><h1>Bridge</h1></header><p>{FIRST}</p>"
         f"<div class='adSlot'>{SECOND}</div><aside>{RANT}</aside><form><p>Sign up.</p></form><p>{SECOND}</p>"
