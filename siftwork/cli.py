@@ -181,7 +181,8 @@ def shop_reports(spark: SparkSession, options: Options) -> DataFrame:
 def shop_changes(spark: SparkSession, options: Options) -> DataFrame:
     """Run a script of inserts, updates, deletes and reports on copies of the shop's tables."""
     script = options.script.read_text(encoding="utf-8") if options.script else None
-    rows = [(place, *outcome[:3]) for place, outcome in enumerate(run_changes(spark, options.data, options.out, script))]
+    outcomes = run_changes(spark, options.data, options.out, script)
+    rows = [(place, done.action, done.name, done.n_affected) for place, done in enumerate(outcomes)]
     return literal_table(spark, rows, "position int, action string, name string, n_affected bigint")
 
 

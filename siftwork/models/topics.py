@@ -54,7 +54,8 @@ def fit_topics(
     def feature(term: Column) -> Column:
         return F.pmod(F.hash(term), F.lit(n_features)).cast("string")
 
-    in_use = term_counts(texts, [], terms).groupBy(feature(F.col("term"))).agg(F.max_by("term", F.struct(COUNT, "term")))
+    most_frequent = F.max_by("term", F.struct(COUNT, "term"))
+    in_use = term_counts(texts, [], terms).groupBy(feature(F.col("term"))).agg(most_frequent)
     vocabulary, names = map(list, zip(*sorted(in_use.collect())))
     features = F.transform(terms, feature)
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "_features", "_counts")

@@ -75,7 +75,8 @@ def without_words(
     if few is None:
         few = table_if_small(stop_words := stop_words.distinct(), inline_limit)
     if few is None:
-        return _replaced_by_joins(frame, tokens, stop_words.withColumn("words", F.array().cast("array<string>")), output)
+        nothing = F.array().cast("array<string>")
+        return _replaced_by_joins(frame, tokens, stop_words.withColumn("words", nothing), output)
     listed = sorted(set(few["form"].to_pylist()))
     return computed_once(frame, **{output: F.filter(tokens, lambda token: ~token.isin(listed))})
 

@@ -61,7 +61,8 @@ def sample_occurrences(
     if 2 * size <= MAX_NARROW_ROWS:
         drawn = F.broadcast(drawn)
     chosen = with_terms(keyed.join(drawn, identity, "left_semi").distinct(), stop_words)
-    return chosen.join(drawn, identity).select("sentiment", "tweet_id", "term_no", F.get("terms", "term_no").alias("term"))
+    term = F.get("terms", "term_no").alias("term")
+    return chosen.join(drawn, identity).select("sentiment", "tweet_id", "term_no", term)
 
 
 def vocabulary_estimates(tweets: DataFrame, stop_words: DataFrame) -> DataFrame:

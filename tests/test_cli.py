@@ -112,7 +112,9 @@ def test_csv_jobs_keep_line_breaks(spark, run, tmp_path, first, line_end, option
     assert_rows(ReviewFiles(spark, f"{tmp_path}/out/reviews").read().select("content"), zip(texts))
 
 
-@pytest.mark.parametrize(("option", "regions"), [("", ["Atlantis", "Asia", "Africa"]), ("--drop-unknown", ["Asia", "Africa"])])
+@pytest.mark.parametrize(
+    ("option", "regions"), [("", ["Atlantis", "Asia", "Africa"]), ("--drop-unknown", ["Asia", "Africa"])]
+)
 def test_regions_are_shown_in_order_with_or_without_unknown_countries(run, tmp_path, option, regions):
     (tmp_path / "page.html").write_text(gdp_table(HEADER, "Éland|1,000", "Atlantis|3,000", "Arvia|2,000"), "utf-8")
     report = run("gdp-etl --data {data} --html {here}/page.html " + option).orderBy("region")
@@ -123,11 +125,13 @@ def test_reports_and_collected_counts_are_logged(run, caplog):
     with caplog.at_level(logging.INFO, "siftwork"):
         run("shop-reports --data {data}")
         period, n_reviews = run("review-collect {review_pages}", "collector").groupBy("period").sum().first()
-    assert "Report countries started: SELECT DISTINCT country" in caplog.text and "Report countries ended" in caplog.text
+    assert "Report countries started: SELECT DISTINCT country" in caplog.text
+    assert "Report countries ended" in caplog.text
     assert f"{period}: {n_reviews} reviews" in caplog.text
 
 
 def test_own_changes_are_applied_from_a_script(run, tmp_path, awkward_dir):
     (tmp_path / "mine.toml").write_text('[[statement]]\ndelete = "Shop_Customers"\nwhere = "country = \'Mexico\'"')
     n_mexican = sum(row.country == "Mexico" for row in records(awkward_dir, "shop_customers"))
-    assert_rows(run("shop-changes --data {data} --script {here}/mine.toml"), [(0, "delete", "shop_customers", n_mexican)])
+    outcomes = run("shop-changes --data {data} --script {here}/mine.toml")
+    assert_rows(outcomes, [(0, "delete", "shop_customers", n_mexican)])
