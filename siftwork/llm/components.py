@@ -25,7 +25,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is on that one edge alone."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("odd")).where("odd").count() == 0
+    is_inner = ((F.max("is_child") == 1) & (F.count("*") > 1)).alias("is_inner")
+    return ends.groupBy("end").agg(is_inner).where("is_inner").count() == 0
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -143,7 +143,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
     )
     found = covered.where((F.col("coverage") >= rules.min_coverage) | (F.col("n_aligned") >= rules.passage_tokens))
     best = F.max(F.struct("coverage", "n_changed")).alias("best")
-    return found.groupBy("doc_id", "text_key", "item.item_id").agg(best).select("doc_id", "text_key", "item_id", "best.*")
+    per_item = found.groupBy("doc_id", "text_key", "item.item_id").agg(best)
+    return per_item.select("doc_id", "text_key", "item_id", "best.*")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

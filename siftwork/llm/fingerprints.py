@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 from base64 import b64decode, b64encode
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,8 @@ class _Tables:
             signs = self.counts[owners, row, columns]
             digests = self.digests[owners, row, columns] * signs.astype(np.uint64)
             checks = self.checks[owners, row, columns] * signs.astype(np.uint32)
-            pure = (_hashed(digests, _ROWS).astype(np.uint32) == checks) & (_hashed(digests, row) % self.width == columns)
+            pure = _hashed(digests, _ROWS).astype(np.uint32) == checks
+            pure &= _hashed(digests, row) % self.width == columns
             self._add(owners[pure], digests[pure], -signs[pure])
             yield from zip(owners[pure].tolist(), signs[pure].tolist(), digests[pure].view(np.int64).tolist())
             row, idle = (row + 1) % _ROWS, 0 if pure.any() else idle + 1
@@ -118,7 +120,8 @@ def _likeness(n_old: int, n_removed: int, n_added: int) -> float:
     return (n_old - n_removed) / (n_old + n_added) if n_old + n_added else 1.0
 
 
-def _compare(old: list[np.ndarray], new: list[np.ndarray], width: int) -> list[tuple]:
+def _compare(old_texts: list[str], new_texts: list[str], width: int) -> list[tuple]:
+    old, new = [*map(_digests, old_texts)], [*map(_digests, new_texts)]
     old_tables, new_tables = _Tables.of(old, width), _Tables.of(new, width)
     results, widths = old_tables.differences(new_tables), [width] * len(old)
     while failed := [row for row, result in enumerate(results) if result is None]:
@@ -129,7 +132,7 @@ def _compare(old: list[np.ndarray], new: list[np.ndarray], width: int) -> list[t
     return list(zip(old_tables.fingerprints(), new_tables.fingerprints(), *zip(*results), widths))
 
 
-def _in_slices(work, result_type: pa.DataType, *texts: Column | str) -> Column:
+def _in_slices(work: Callable[..., list], result_type: pa.DataType, *texts: Column | str) -> Column:
     """``work`` applied to lists of the columns' texts, with nulls as empty texts, a bounded slice at a time."""
 
     @F.arrow_udf(from_arrow_type(result_type))
@@ -182,4 +185,4 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
     Where peeling fails, both tables are built again at twice the width; ``width`` is the one that succeeded. A null
     text counts as empty.
     """
-    return _in_slices(lambda *sides: _compare(*([*map(_digests, side)] for side in sides), width), _COMPARISON, old, new)
+    return _in_slices(partial(_compare, width=width), _COMPARISON, old, new)

@@ -155,7 +155,7 @@ def _described(attributes: str) -> tuple[str, set[str], bool]:
     """An element's name in a path, the words in its class, id and role, and whether it is invisible."""
     if not attributes:
         return "", set(), False
-    classes, own_id, role, style = (attribute_value(attributes, name) or "" for name in ("class", "id", "role", "style"))
+    classes, own_id, role, style = (attribute_value(attributes, key) or "" for key in ("class", "id", "role", "style"))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", f"{classes} {own_id} {role}"))}
     invisible = attribute_value(attributes, "hidden") is not None or bool(_INVISIBLE.search(style))
     # Numbered ids count off elements of one kind.

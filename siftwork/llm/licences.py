@@ -140,7 +140,8 @@ class LicenceIndex:
         matches = []
         for number, start in self._candidates(words, slack):
             template = self._templates[number]
-            region = [-1] * (slack - start) + words[max(start - slack, 0) : start + len(template.words) + slack].tolist()
+            first, stop = start - slack, start + len(template.words) + slack
+            region = [-1] * max(-first, 0) + words[max(first, 0) : stop].tolist()
             if (score := template.score(region, slack)) and score >= min_score:
                 matches.append((template.label, number, max(start, 0), score))
         return sorted(matches, key=lambda match: (match[2], match[1]))

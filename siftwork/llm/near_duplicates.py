@@ -53,7 +53,8 @@ def _bands(weights: ShingleWeights, rules: Similarity) -> Column:
     def minhash_bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sampler = WeightedSampler(rules.n_bands * rules.band_samples)
         for texts in batches:
-            yield pa.array([sampler.bands(*own, rules.n_bands) for own in weights.weighted(texts)], pa.list_(pa.int64()))
+            bands = [sampler.bands(*own, rules.n_bands) for own in weights.weighted(texts)]
+            yield pa.array(bands, pa.list_(pa.int64()))
 
     return minhash_bands("text")
 
@@ -103,7 +104,8 @@ def _open_tiles(candidates: DataFrame, members: DataFrame, pivot_links: DataFram
     visits = rivals.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("camp.n_parts") - 1)))
     own, other = F.col("block"), F.struct("camp", "part")
     party = F.when(own == other, F.col("text_no")).otherwise((own < other).cast("long"))
-    return visits.select(F.array(F.least(own, other), F.greatest(own, other)).alias("tile"), party.alias("party"), "text_no")
+    tile = F.array(F.least(own, other), F.greatest(own, other))
+    return visits.select(tile.alias("tile"), party.alias("party"), "text_no")
 
 
 def _verified_links(tiles: DataFrame, contents: DataFrame, weights: ShingleWeights, rules: Similarity) -> DataFrame:
@@ -150,7 +152,8 @@ def _classified(documents: DataFrame, rules: Similarity) -> DataFrame:
 
     roots = component_roots(_links(documents, texts, weights, rules)).withColumnRenamed("node", "text_no")
     itself = F.struct(F.isnull("first_id").alias("lacks_id"), F.col("first_id").alias("doc_id"), "text_key")
-    rooted = texts.join(roots, "text_no", "left").select(F.coalesce("root", "text_no").alias("root"), itself.alias("own"))
+    root = F.coalesce("root", "text_no").alias("root")
+    rooted = texts.join(roots, "text_no", "left").select(root, itself.alias("own"))
     firsts = rooted.groupBy("root").agg(F.min("own").alias("first"))
     classes = rooted.join(firsts, "root").select("own.text_key", "first")
     return rows.select("doc_id", "text_key").join(classes, "text_key")

@@ -12,15 +12,17 @@ from tests.support import assert_rows, plan_of, records
 # The questions and the people in them are made up for the tests.
 QUESTION = "{} walks {} {} every morning. If {} rests and {} then walks {} more {}, how far has {} walked in all?"
 ORIGINAL = QUESTION.format("Tom", 5, "miles", "Mary", "Tom", 12, "miles", "Tom")
+VARIANT = QUESTION.format("Zoë Quill", "1,250.5", "km", "Ivo", "Zoë Quill", "nine", "km", "Zoë Quill")
 PASSAGE = prose(1, 60)
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (None, "Why do cats purr?"), (4, "Yes"), (5, None), (6, "3 + 4 + 5 = 12")]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (None, "Why do cats purr?")]
+ITEMS += [(4, "Yes"), (5, None), (6, "3 + 4 + 5 = 12")]
 
 CASES = {
     "verbatim": (ORIGINAL, True, False),
     "other case and punctuation": (ORIGINAL.upper().replace(" ", " | "), True, False),
-    "other values": (QUESTION.format("Zoë Quill", "1,250.5", "km", "Ivo", "Zoë Quill", "nine", "km", "Zoë Quill"), True, True),
+    "other values": (VARIANT, True, True),
     "inconsistent values": (QUESTION.format("Ann", 7, "km", "Ivo", "Bea", 9, "liters", "Cid"), False, False),
-    "same values, other question": ("Tom owns 5 miles of fence and Mary paints 12 miles of it every morning.", False, False),
+    "same values, other question": ("Tom owns 5 miles of fence and Mary paints 12 miles every morning.", False, False),
     "edited passage": (edited(PASSAGE, 1, 2), True, False),
     "passage with insertions": (re.sub(r"(\w+ ){10}", r"\g<0>indeed ", PASSAGE), True, False),
     "long excerpt": (" ".join(PASSAGE.split()[20:35]), True, False),
@@ -64,7 +66,8 @@ def test_query_against_plain_word_search(spark, sample_dir):
         words = re.findall(r"\w+", (text or "").lower())
         return set(zip(*(words[at:] for at in range(size))))
 
-    leaked = {size: set().union(*(grams(item.text, size) for item in records(sample_dir, "benchmark"))) for size in (7, 15)}
+    items = records(sample_dir, "benchmark")
+    leaked = {size: set().union(*(grams(item.text, size) for item in items)) for size in (7, 15)}
     result = queries.benchmark_contamination(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     found = {row.doc_id: row.contaminated for row in result.collect()}

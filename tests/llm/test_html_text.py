@@ -25,7 +25,7 @@ CASES = {
         "<ul><li>cost</li><li>time</li></ul></div><div class='d'><p>Imprint 2024.</p></div>",
         f"Bridge\n\n{STORY}\n\ncost\n\ntime",
     ),
-    "headline apart from the body": (f"<div id='x'><h1>Bridge</h1><div id='y'>{BODY}</div></div>", f"Bridge\n\n{STORY}"),
+    "headline set apart": (f"<div id='x'><h1>Bridge</h1><div id='y'>{BODY}</div></div>", f"Bridge\n\n{STORY}"),
     "layout table": (f"<table><tr><td class='l'>{MENU}<td class='r'>{BODY}</table>", STORY),
     "long comments": (f"<article>{BODY}</article><section id='comments'><article>{RANT}</article></section>", STORY),
     "unnamed comments": (f"<article>{BODY}</article><div class='zz'>{RANT}</div>", STORY),
@@ -38,7 +38,10 @@ CASES = {
         f"<main><div class='c1'><h1>Bridge</h1>{BODY}</div><div class='c2'>{f'<p>{SECOND}</p>' * 3}</div></main>",
         f"Bridge\n\n{STORY}",
     ),
-    "a container per paragraph": (f"<div><div>{FIRST}</div><div>So.</div><div>{SECOND}</div></div>", STORY.replace("\n\n", "\n\nSo.\n\n")),
+    "a container per paragraph": (
+        f"<div><div>{FIRST}</div><div>So.</div><div>{SECOND}</div></div>",
+        f"{FIRST}\n\nSo.\n\n{SECOND}",
+    ),
     "comments as inner articles": (f"<article>{BODY}<section><article>{RANT}</article></section></article>", STORY),
     "furniture within the article": (
         f"<header><h1>Site</h1></header><article><header><h1>Bridge</h1></header><p>{FIRST}</p>"

@@ -15,7 +15,9 @@ GRANT = next(re.sub("[{}]", "", wording) for label, wording in NOTICES if label
 def marker_facts(row):
     lowered = re.sub("[A-Z]+", lambda found: found[0].lower(), row.text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    places = [(at, label) for at in range(len(words)) for label, own in MARKERS.items() if words[at : at + len(own)] == own]
+    places = [
+        (at, label) for at in range(len(words)) for label, own in MARKERS.items() if words[at : at + len(own)] == own
+    ]
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
     return row.doc_id, len(words), len(places), first, last, ",".join(sorted({label for _, label in places}))
 

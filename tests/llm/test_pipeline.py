@@ -7,6 +7,7 @@ from siftwork.llm.tables import SCHEMAS, read_table, stored
 from siftwork.llm.tokenizer import Vocabulary
 from siftwork.sources.tables import literal_table
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.support import assert_rows
 
 QUERIES = [
     queries.packed_pieces,
@@ -53,7 +54,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     for (name, stage), rows in zip(corpus_pipeline.STAGES, survivors):
         docs = stored(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == given.dtypes
-        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted((row[0] for row in rows), key=str), name
+        assert_rows(docs.select("doc_id"), [row[:1] for row in rows])
     assert docs.where("n_chars != length(text)").isEmpty()
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("doc_id = 50").orderBy("piece").collect()

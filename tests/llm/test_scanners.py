@@ -68,7 +68,9 @@ def hostile_dir(spark, tmp_path_factory, sample_dir):
     return str(folder)
 
 
-@pytest.mark.parametrize("query, rules", [(queries.personal_data, PERSONAL_RULES), (queries.leaked_secrets, SECRET_RULES)])
+@pytest.mark.parametrize(
+    ("query", "rules"), [(queries.personal_data, PERSONAL_RULES), (queries.leaked_secrets, SECRET_RULES)]
+)
 def test_certain_spans_equal_plain_regular_expressions(spark, hostile_dir, query, rules):
     report = query(spark, hostile_dir)
     assert not re.search("Python|Arrow|Pandas|Join", plan_of(report))
@@ -117,7 +119,8 @@ def test_reliabilities_are_recovered_without_labels():
     unknown = np.full(len(votes), np.nan)
     model = estimate_reliabilities(LabelModel(0.5, np.full(4, 0.6), np.full(4, 0.2)), votes, counts, unknown)
     assert np.allclose([model.share, *model.recalls, *model.false_rates], [0.2, *recalls, *false_rates], atol=0.01)
-    assert np.allclose(fit_logistic(votes, model.labels(votes, unknown), counts, np.zeros(5)), model.weights(), atol=0.05)
+    weights = fit_logistic(votes, model.labels(votes, unknown), counts, np.zeros(5))
+    assert np.allclose(weights, model.weights(), atol=0.05)
 
 
 IDENTIFIERS = [
