@@ -90,7 +90,8 @@ def _frequencies(documents: DataFrame, shingler: Shingler, is_busy: np.ndarray)
         return pa.array(found, pa.list_(pa.int64()))
 
     texts = documents.select(text_key(), busy_shingles("text").alias("shingles")).distinct()
-    return texts.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    # A plain explode would make Spark find the shingles a second time, to test them for emptiness.
+    return texts.select(F.explode_outer("shingles").alias("shingle")).dropna().groupBy("shingle").count()
 
 
 @dataclass(frozen=True)
