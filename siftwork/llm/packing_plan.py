@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 40
-_STEPS_PER_ROUND = 150
+_SWEEPS = 40
+_STEPS_PER_SWEEP = 150
 
 
 class Pattern(NamedTuple):
@@ -47,7 +47,7 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, w
     step = 1 / (weights * _usage(patterns, np.ones(len(patterns)), len(histogram)))[patterns].sum(axis=1)
     first, second, third = patterns.T.copy()
     ahead = repeats
-    for number in range(_STEPS_PER_ROUND):
+    for number in range(_STEPS_PER_SWEEP):
         lack = weights * (histogram - _usage(patterns, ahead, len(histogram)))
         before, repeats = repeats, np.maximum(ahead + step * (lack[first] + lack[second] + lack[third]), 0)
         ahead = repeats + number / (number + 3) * (repeats - before)
@@ -57,14 +57,14 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, w
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative repeat counts that reproduce the histogram with the least weighted squared error.
 
-    Only a working set of patterns is fitted at a time, joined in each round by the most promising pattern of
+    Only a working set of patterns is fitted at a time, joined in each sweep by the most promising pattern of
     each length. That keeps the solution sparse, so that rounding loses little. Long pieces weigh more, because
     short ones that are left over still fit into gaps.
     """
     weights = np.arange(len(histogram)) / len(histogram)
     repeats = np.zeros(len(patterns))
     chosen = patterns[:, 2] == 0
-    for _ in range(_ROUNDS):
+    for _ in range(_SWEEPS):
         repeats[chosen] = _descend(patterns[chosen], repeats[chosen], histogram, weights)
         gain = (weights * (histogram - _usage(patterns, repeats, len(histogram))))[patterns].sum(axis=1)
         if gain.max(initial=0) < 0.01:

@@ -7,7 +7,8 @@ from siftwork.llm.tables import SCHEMAS, read_table, stored
 from siftwork.llm.tokenizer import Vocabulary
 from siftwork.sources.tables import literal_table
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
+from tests.test_lost_work import MANY_SHUFFLED_PARTITIONS, lose_shuffle_files_and_caches
 
 QUERIES = [
     queries.packed_pieces,
@@ -40,6 +41,15 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.duplicate_classes, queries.benchmark_contamination])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, sample_dir, query):
+    with settings(spark, MANY_SHUFFLED_PARTITIONS):
+        result = query(spark, sample_dir)
+        before = result.collect()
+        lose_shuffle_files_and_caches(spark)
+        assert_rows(result, before)
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, text(n), "xx") for n in range(40)] + [(None, text(40), None), (41, text(41, 20_000), "xx")]
     # The address is made up for the test.
