@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.operators.joins import with_parent
 from siftwork.sources.storage import checkpoint
 
 
@@ -14,12 +15,12 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return with_parent(edges, above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    return with_parent(edges, _lowest_parents(edges), "node").select(moved, "lowest").toDF("node", "parent")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -33,10 +34,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For links between ``left`` and ``right``, each ``node`` with its ``root``, the least node of its component.
 
     Roots themselves have no row. The number of steps is logarithmic in practice, also for long chains, and no step
-    gathers the neighbours of a node: minima are aggregated in parts, and adaptive execution splits skewed joins.
+    gathers the neighbours of a node: minima are aggregated in parts, and the edges of a hub are salted.
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     edges = checkpoint(edges.where("node != parent").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))).distinct())
     return edges.withColumnRenamed("parent", "root")

@@ -8,6 +8,8 @@ known to be connected, yet pairs are never written out:
 2. Each text is verified against its pivot, the best-connected text that it shares a bucket with. This settles a
    family of near copies in linear time, however large it is.
 3. The pairs that remain open meet in tiles of two blocks of bounded size, which return only spanning links.
+
+Every join on a bucket, a pivot, a class or a text is salted, since any of them may hold a large share of the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from siftwork.llm.shingles import ShingleWeights
 from siftwork.llm.tables import join_listed, text_key
 from siftwork.llm.weighted_minhash import WeightedSampler, WeightedSets
 from siftwork.operators.bounded import MAX_NARROW_ROWS, lookup_side
+from siftwork.operators.joins import salted, with_parent
 from siftwork.sources.storage import checkpoint
 
 # What a text adds to a block besides its bytes. It bounds the rows of a block of short texts.
@@ -62,13 +65,13 @@ def _bands(weights: ShingleWeights, rules: Similarity) -> Column:
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """Each bucket and text_no where a bucket has several texts, with the total size of that text's buckets."""
     members = texts.select(F.explode("bands").alias("bucket"), "text_no")
-    shared = members.join(members.groupBy("bucket").count().where("count > 1").hint("shuffle_hash"), "bucket")
+    shared = with_parent(members, members.groupBy("bucket").count().where("count > 1").hint("shuffle_hash"), "bucket")
     return shared.select("bucket", "text_no", F.sum("count").over(Window.partitionBy("text_no")).alias("company"))
 
 
 def _pivots(members: DataFrame) -> DataFrame:
     best = members.groupBy("bucket").agg(F.max(F.struct("company", "text_no")).alias("best"))
-    return members.join(best, "bucket").groupBy("text_no").agg(F.max("best")["text_no"].alias("pivot"))
+    return with_parent(members, best, "bucket").groupBy("text_no").agg(F.max("best")["text_no"].alias("pivot"))
 
 
 def _with_texts(wanted: DataFrame, documents: DataFrame, rules: Similarity) -> DataFrame:
@@ -83,7 +86,8 @@ def _in_blocks(texts: DataFrame, camp: list[str], rules: Similarity) -> DataFram
     sizes = texts.groupBy(*camp).agg(F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / rules.block_bytes).alias("n_parts"))
     part = F.pmod(F.xxhash64("text_no"), "n_parts").alias("part")
     block = F.struct(F.struct(*camp, "n_parts").alias("camp"), part)
-    return texts.join(sizes, camp).select("text_no", block.alias("block"))
+    texts, every_salt = salted(texts.select("text_no", *camp), "pivot")
+    return texts.join(sizes.withColumn("_salt", every_salt), [*camp, "_salt"]).select("text_no", block.alias("block"))
 
 
 def _pivot_tiles(candidates: DataFrame, rules: Similarity) -> DataFrame:
@@ -100,8 +104,8 @@ def _open_tiles(candidates: DataFrame, members: DataFrame, pivot_links: DataFram
     judged = candidates.join(linked, "text_no", "left").withColumn("settled", is_settled)
     seats = checkpoint(members.join(_in_blocks(judged, ["pivot", "settled"], rules), "text_no").drop("company"))
     camps = seats.select("bucket", F.col("block.camp").alias("camp")).distinct()
-    rivals = seats.join(camps, "bucket").where("NOT (camp = block.camp AND camp.settled)").drop("bucket").distinct()
-    visits = rivals.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("camp.n_parts") - 1)))
+    rivals = with_parent(seats, camps, "bucket").where("NOT (camp = block.camp AND camp.settled)").drop("bucket")
+    visits = rivals.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.col("camp.n_parts") - 1)))
     own, other = F.col("block"), F.struct("camp", "part")
     party = F.when(own == other, F.col("text_no")).otherwise((own < other).cast("long"))
     tile = F.array(F.least(own, other), F.greatest(own, other))
@@ -153,10 +157,11 @@ def _classified(documents: DataFrame, rules: Similarity) -> DataFrame:
     roots = component_roots(_links(documents, texts, weights, rules)).withColumnRenamed("node", "text_no")
     itself = F.struct(F.isnull("first_id").alias("lacks_id"), F.col("first_id").alias("doc_id"), "text_key")
     root = F.coalesce("root", "text_no").alias("root")
-    rooted = texts.join(roots, "text_no", "left").select(root, itself.alias("own"))
+    rooted = checkpoint(texts.join(roots, "text_no", "left").select(root, itself.alias("own")))
     firsts = rooted.groupBy("root").agg(F.min("own").alias("first"))
-    classes = rooted.join(firsts, "root").select("own.text_key", "first")
-    return rows.select("doc_id", "text_key").join(classes, "text_key")
+    # Spark finds the frequent values of strings, but not those of binary columns.
+    classes = with_parent(rooted, firsts, "root").select(F.hex("own.text_key").alias("digest"), "first")
+    return with_parent(rows.select("doc_id", "text_key", F.hex("text_key").alias("digest")), classes, "digest")
 
 
 def near_duplicate_classes(documents: DataFrame, rules: Similarity = Similarity()) -> DataFrame:

@@ -43,8 +43,8 @@ class Shingler:
             edges = np.flatnonzero(np.diff(symbols != 0)) + 1
             words = _range_hashes(symbols.view(np.uint32), edges[::2], edges[1::2])
             bounds = np.searchsorted(edges[::2], bounds, side="right")
-            starts = np.arange(len(words))
-            hashes = _range_hashes(words, starts, np.minimum(starts + self.size, np.repeat(bounds[1:], np.diff(bounds))))
+            starts, text_ends = np.arange(len(words)), np.repeat(bounds[1:], np.diff(bounds))
+            hashes = _range_hashes(words, starts, np.minimum(starts + self.size, text_ends))
             for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 yield np.unique(hashes[start:stop][: max(stop - start - self.size + 1, 1)], return_counts=True)
 
