@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.ranking import top_per_group
+from siftwork.operators.bounded import lookup_side
 
 
 def sample_texts(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct values of ``text`` for each of a few values of ``label``, drawn uniformly.
+    """At most ``size`` distinct values of ``text`` for each ``label``, all with the same chance.
 
-    They are the texts with the smallest hashes, so the sample depends neither on row order nor on copies. Each
-    label's largest admitted hash is found first, from the hashes alone; only sampled texts are shuffled.
+    The texts are hashed into ``size`` strata, and the smallest hash of each is drawn. So the sample depends neither
+    on row order nor on copies, no task gathers a frequent label, and only sampled texts are shuffled.
     """
-    draw = F.xxhash64("text")
-    drawn = top_per_group(labelled.select("label", draw.alias("draw")).distinct(), ["label"], ["draw"], size)
-    limits = drawn.groupBy("label").agg(F.max("draw")).collect()
-    if not limits:
-        return labelled.select("label", "text").limit(0)
-    limit = F.create_map(*(F.lit(value) for row in limits for value in row))[F.col("label")]
-    return labelled.where(draw <= limit).select("label", "text").distinct()
+    draw = F.xxhash64("label", "text")
+    drawn = labelled.groupBy("label", F.pmod(draw, F.lit(size))).agg(F.min(draw).alias("drawn")).select("drawn")
+    return labelled.select("label", "text").join(lookup_side(drawn), draw == F.col("drawn"), "left_semi").distinct()
