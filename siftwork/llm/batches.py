@@ -7,10 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from siftwork.session import set_missing
+
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 18
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, whose session from now on sends Python at most ``BATCH_BYTES`` at a time, unless it has its own limit.
+
+    Spark's default suits short rows. With documents, its buffers take hundreds of megabytes outside the heap.
+    """
+    set_missing(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    return texts
+
+
 def balanced_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items whose sizes add up to at most ``limit``. A larger item stands alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

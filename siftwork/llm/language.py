@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from siftwork.llm.batches import Alphabet, byte_slices
+from siftwork.llm.batches import Alphabet, byte_slices, in_small_batches
 from siftwork.llm.samples import sample_texts
 
 UNDETERMINED = "und"
@@ -168,7 +168,7 @@ def fit_language_model(
     labelled = documents.select(F.col("lang").alias("label"), "text").dropna()
     if documents.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = in_small_batches(labelled.where(F.col("text").rlike(r"\p{L}")))
     idf = _inverse_frequencies(labelled)
     sample = sample_texts(labelled, sample_per_language)
     model = LanguageModel(idf, *_centroids(sample, idf, centroids_per_language), usual_cosines={})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from siftwork.llm.batches import byte_slices, strings_between, utf8_bytes
+from siftwork.llm.batches import byte_slices, in_small_batches, strings_between, utf8_bytes
 from siftwork.llm.licence_templates import MARKER_PHRASES, NOTICES
 
 _MATCH = pa.struct({"label": pa.string(), "template": pa.int32(), "start": pa.int64(), "score": pa.float64()})
@@ -59,7 +59,7 @@ def _document_frequencies(documents: DataFrame, vocabulary: pa.Array) -> tuple[n
                 counts[:size] += np.bincount(pairs % size, minlength=size)
         yield pa.record_batch({"word": np.arange(size + 1), "n": counts})
 
-    partial = documents.select("text").mapInArrow(count, "word bigint, n bigint")
+    partial = in_small_batches(documents.select("text")).mapInArrow(count, "word bigint, n bigint")
     totals = dict(partial.groupBy("word").sum("n").collect())
     return np.array([totals.get(word, 0) for word in range(size)]), totals.get(size, 0)
 

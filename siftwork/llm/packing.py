@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.llm.batches import byte_slices
+from siftwork.llm.batches import BATCH_BYTES, byte_slices, in_small_batches
 from siftwork.llm.packing_plan import Pattern, plan_patterns
 from siftwork.llm.tables import stored
 from siftwork.llm.tokenizer import IdEncoder, Vocabulary
@@ -18,8 +18,6 @@ from siftwork.sources.tables import literal_table
 
 _PIECE = {"piece": "int", "start": "bigint", "length": "bigint", "ids": "binary"}
 _SLOTS = "length bigint, first bigint, stop bigint, copies bigint, first_sequence bigint, first_offset bigint"
-# The more text is encoded together, the fewer of its words are distinct.
-_ENCODED_BYTES = 40 << 20
 _EMITTED_TOKENS = 1 << 20
 
 
@@ -39,7 +37,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 1
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = IdEncoder(vocabulary), end_id.to_bytes(4, "little")
         for batch in batches:
-            encoded = (ids for texts in byte_slices(batch["text"], _ENCODED_BYTES) for ids in encoder.encode(texts))
+            encoded = (ids for texts in byte_slices(batch["text"], BATCH_BYTES) for ids in encoder.encode(texts))
             pieces = []
             for row, ids in enumerate(encoded):
                 data, start = ids.astype("<u4", copy=False).tobytes() + end, 0
@@ -50,7 +48,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 1
                     yield _piece_batch(batch["doc_id"], pieces)
                     pieces = []
 
-    texts = documents.select("doc_id", "text")
+    texts = in_small_batches(documents.select("doc_id", "text"))
     return texts.mapInArrow(encode, ", ".join(map(" ".join, [texts.dtypes[0], *_PIECE.items()])))
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.llm.batches import Alphabet, byte_slices, scramble
+from siftwork.llm.batches import Alphabet, byte_slices, in_small_batches, scramble
 from siftwork.llm.tables import text_key
 
 _BASE = 0x9E3779B97F4A7C15
@@ -113,6 +113,7 @@ class ShingleWeights:
         own, so that every task can hold the table. They are found in two passes, as by Park, Chen and Yu (1995),
         without shuffling the rare ones.
         """
+        documents = in_small_batches(documents)
         shingler, n_rows = Shingler(size), max(documents.count(), 1)
         totals = _cell_totals(documents, shingler)
         floor = max(1.0, rare_share * n_rows, int(totals.sum()) / _MAX_FREQUENT)

@@ -18,6 +18,7 @@ from siftwork.llm.batches import SLICE_BYTES, byte_slices, ragged_indices, strin
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+_REMEMBERED_BYTES = 12 << 20
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 _PROBE = "It's one of the 12,345 «naïve» tests.\n\n  Twice,  e.g. 漢字 (x_1 = -2) in a row "
 
@@ -102,7 +103,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class IdEncoder:
-    """The ids of a byte-level BPE tokenizer for many texts, from encoding each distinct word among them once."""
+    """The ids of a byte-level BPE tokenizer for many texts. It remembers a bounded number of encoded words."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = tokenizer = vocabulary.load()
@@ -117,10 +118,15 @@ class IdEncoder:
             if token.lstrip or token.rstrip or re.search(r"[ \n,.]", token.content):
                 raise ValueError(f"The added token {token.content!r} reaches across words")
             self._token_bytes[number] = len(token.content.encode())
+        self._forget()
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and each word's bounds in them, which follow from the bytes that tokens cover."""
-        ids, counts = [np.empty(0, np.uint32)], [[0]]
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Append the ids of new words. How many belong to each follows from the bytes that the tokens cover."""
+        ids, counts = [self._ids], [self._counts]
         for some in byte_slices(words, 1 << 13):
             data, bounds = utf8_bytes(some)
             # Neighbours that the tokenizer parts by itself go in as one string, which halves its work.
@@ -129,7 +135,17 @@ class IdEncoder:
             (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             counts.append(np.diff(np.searchsorted(self._token_bytes[ids[-1]].cumsum(), bounds, side="right")))
-        return np.concatenate(ids), np.concatenate(counts).cumsum()
+        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among those remembered, which then include them all."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._words)
+        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = merged.dictionary
+        self._learn(self._words[n_known:])
+        return merged.indices.to_numpy()[n_known:]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, exactly as the tokenizer gives them for the whole text without special tokens."""
@@ -137,8 +153,7 @@ class IdEncoder:
         cuts = _safe_cuts(data)
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
-        words = strings_between(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
-        counts = np.diff(bounds)
-        for own in np.split(words.indices.to_numpy(), np.searchsorted(cuts, text_bounds[1:-1])):
-            yield ids[ragged_indices(bounds[own], counts[own])]
+        numbers = self._numbers(strings_between(data, cuts))
+        ids, counts, starts = self._ids, self._counts, self._counts.cumsum() - self._counts
+        for own in np.split(numbers, np.searchsorted(cuts, text_bounds[1:-1])):
+            yield ids[ragged_indices(starts[own], counts[own])]

@@ -48,6 +48,12 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(id_encoder, librar
     assert [ids.tolist() for ids in id_encoder.encode(pa.array(texts))] == [library_ids(text) for text in texts]
 
 
+def test_an_encoder_that_keeps_forgetting_gives_the_same_ids(id_encoder, library_ids, monkeypatch):
+    monkeypatch.setattr("siftwork.llm.tokenizer._REMEMBERED_BYTES", 500)
+    for text in (prose(seed % 3, 20) for seed in range(9)):
+        assert next(id_encoder.encode(pa.array([text]))).tolist() == library_ids(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(TRICKY_TEXTS)
 def test_cuts_never_change_a_count(length_encoder, text):
