@@ -47,13 +47,14 @@ def _proposals(text: Column, rank: int, kind: Kind) -> Column:
 def _candidates(text: Column | str, kinds: Sequence[Kind]) -> Column:
     """The matches of all kinds, each with the ``rank`` of its kind and its ``signals``: votes, then features."""
     text = F.coalesce(text, F.lit(""))
+    triggers = list(dict.fromkeys(kind.trigger for kind in kinds))
 
-    def proposed(has_digits: Column) -> Column:
-        wanted = (has_digits if kind.has_digits else F.lit(True) for kind in kinds)
+    def proposed(present: Column) -> Column:
+        wanted = (present[triggers.index(kind.trigger)] for kind in kinds)
         found = (_proposals(text, rank, kind) for rank, kind in enumerate(kinds))
         return F.concat(*(F.when(*case).otherwise(F.array()) for case in zip(wanted, found)))
 
-    return let(text.rlike("[0-9]"), proposed)
+    return let(F.array(*map(text.rlike, triggers)), proposed)
 
 
 def _fit_kind(kind: Kind, patterns: list[Row]) -> tuple[LabelModel, list[float]]:

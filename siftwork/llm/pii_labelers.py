@@ -61,13 +61,16 @@ class Labeler:
 
 @dataclass(frozen=True)
 class Kind:
-    """Where ``is_certain`` holds for the value of a match, it is personal data whatever the labelers say."""
+    """Where ``is_certain`` holds for the value of a match, it is personal data whatever the labelers say.
+
+    Every match contains the cheap pattern ``trigger``, so that a text without it need not be searched.
+    """
 
     name: str
     pattern: str
     labelers: tuple[Labeler, ...]
     is_certain: Callable[[Column], Column] | None = None
-    has_digits: bool = True
+    trigger: str = "[0-9]"
 
 
 def _any_of(words: str) -> str:
@@ -149,7 +152,7 @@ KINDS = (
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         (_known_end(_TOP_DOMAINS), _impersonal(rf"\A{_any_of(_ROLE_MAILBOXES)}@"), _cue("mail email write"), _PERSONAL),
         is_certain=lambda value: F.lit(True),
-        has_digits=False,
+        trigger="@",
     ),
     Kind(
         "ip",
@@ -209,7 +212,7 @@ KINDS = (
         "hidden_email",
         rf"(?<!{_MAILBOX}){_MAILBOX}++{_HIDDEN_AT}[A-Za-z0-9-]++(?:{_HIDDEN_DOT}[A-Za-z0-9-]++)++",
         (_form(r".*[\[(]dot[\])].*"), _known_end(_TOP_DOMAINS), _cue("mail email write"), _PERSONAL),
-        has_digits=False,
+        trigger=r"[\[(]at[\])]",
     ),
     Kind(
         "name",
@@ -223,6 +226,6 @@ KINDS = (
             _cue(_TITLES),
             _PERSONAL,
         ),
-        has_digits=False,
+        trigger=" ",
     ),
 )
