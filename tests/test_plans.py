@@ -2,11 +2,12 @@
 
 import re
 from importlib.resources import files
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.operators import joins, lexicon
+from siftwork.operators import changes, joins, lexicon
 from siftwork.plans.gdp import extract, reports
 from siftwork.plans.reviews import collection, fields, nouns
 from siftwork.plans.shop import equivalent_sql, matching, selections, sql_reports, summaries
@@ -156,3 +157,10 @@ def test_salted_joins_give_the_same_rows(spark, data_dir, query, sql):
 def test_inputs_with_many_files_are_not_reshuffled(spark, table, tmp_path):
     table("tweets").repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/tweets.parquet")
     assert "Exchange" not in plan_of(spread(read_table(spark, str(tmp_path), "tweets")))
+
+
+def test_deleting_by_exists_is_an_anti_join(table):
+    table("shop_orders").createOrReplaceTempView("shop_orders")
+    stored = Mock(read=lambda: table("shop_order_details"))
+    changes.delete(stored, F.expr("EXISTS (SELECT 1 FROM shop_orders WHERE order_id = lines.order_id)"), "lines")
+    assert "LeftAnti" in plan_of(*stored.replace.call_args.args)
