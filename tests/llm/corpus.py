@@ -55,7 +55,7 @@ ODD_ROWS = [
     (902, " \n\t "),
     (903, "!!! ???"),
     (904, "one"),
-    (905, "😀 naïve 漢字    \x00 text\r\nwith odd\u0085 characters ﻿"),
+    (905, "😀 naïve 漢字 \u00a0\u2029 \x00 text\r\nwith odd\u0085 characters \ufeff"),
     (906, prose(906, 30_000)),
     (907, "x" * 20_000),
     (908, prose(908, 40)),

@@ -32,7 +32,7 @@ def test_markers_equal_a_plain_scan(spark, sample_dir):
 
 
 def test_markers_in_odd_rows(spark, tmp_path):
-    texts = ["CC-BY cc cc by_cc\nby", "all rights", "reserved cc", "by", "ALL\tRIGHTS...reserved", "cc by écc by"]
+    texts = ["CC-BY cc cc by_cc\nby", "all rights", "reserved cc", "by", "ALL\tRIGHTS...reserved", "cc\u00a0by écc by"]
     rows = [*ODD_ROWS, *enumerate(texts), (50, prose(1, 9000) + " General Public License" * 700)]
     write_rows(tmp_path / "documents.parquet", "documents", [(*row, None, None, None) for row in rows])
     assert_markers(spark, str(tmp_path))

@@ -82,7 +82,7 @@ def test_certain_spans_equal_plain_regular_expressions(spark, hostile_dir, query
 
 REDACTIONS = {
     "Write to jo@example.org or call +1 (555) 010-2000.": "Write to <EMAIL> or call <PHONE>.",
-    "﻿😀 10.1.2.3﻿ and 4111-1111-1111-1111": "﻿😀 <IP>﻿ and <CARD>",
+    "\ufeff😀 10.1.2.3\ufeff and 4111-1111-1111-1111": "\ufeff😀 <IP>\ufeff and <CARD>",
     "Overlap: me@10.1.2.3.example.org!": "Overlap: <EMAIL>!",
     "Call me at (555) 010-3000 today.": "Call me at <LOCAL_PHONE> today.",
     "Their SSN is 123-45-6789.": "Their SSN is <SSN>.",

@@ -17,7 +17,7 @@ from siftwork.llm.tokenizer import IdEncoder, LengthEncoder, Vocabulary
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, values_of, with_clashing_columns
 from tests.support import assert_rows, records
 
-FRAGMENTS = [*" \n\t.,'sa1é漢😀  　\u0085\x1c", "  ", "'re", "the", "<|endoftext|>", "<|", "</s>"]
+FRAGMENTS = [*" \n\t.,'sa1é漢😀\u00a0\u2029\u3000\u0085\x1c", "  ", "'re", "the", "<|endoftext|>", "<|", "</s>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
