@@ -38,7 +38,7 @@ def broadcast_if_few(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> D
 def lookup_side(frame: DataFrame, max_rows: int = MAX_NARROW_ROWS) -> DataFrame:
     """Rows of a small fixed width that are costly to compute, checkpointed and counted for a join.
 
-    Up to ``max_rows`` they are marked for broadcast; more are left to be shuffled.
+    Up to ``max_rows`` they are marked for broadcast; more are shuffled, whatever size Spark estimates for them.
     """
     frame = checkpoint(frame)
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+    return F.broadcast(frame) if frame.count() <= max_rows else frame.hint("shuffle_hash")
