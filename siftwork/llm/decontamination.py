@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.llm.tables import join_listed, text_key
-from siftwork.operators.bounded import MAX_NARROW_ROWS, lookup_side
+from siftwork.operators.bounded import MAX_NARROW_ROWS
+from siftwork.sources.storage import checkpoint
 
 # English number words, units of measure and money, and the capitalised words that usually just open a sentence.
 _NUMBER_WORDS = (
@@ -35,6 +36,7 @@ _NAME_START = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(_OPENE
 # A Chinese or Japanese character, a word, a name of up to three marked words, or a number.
 _TOKEN = r"[぀-ヿ一-鿿]|[\p{L}\p{M}]+|\x01\p{L}+(?: \x01\p{L}+){0,2}|[0-9]+(?:[.,][0-9]+)*+"
 _MIN_LITERALS = 3
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -104,12 +106,26 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return windows.join(needed, "item").where(literals >= F.col("needed")).drop("needed")
 
 
+def _possible_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index. Its size is fixed, and a hash has four bits in one word."""
+    word = F.col("hash").bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (32, 38, 44, 50)))
+    words = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _alignments(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Per text, item and diagonal, the matched ``pairs``: a place in the item, its slot value and the document's."""
-    index = lookup_side(_item_windows(benchmark, rules), rules.max_broadcast_rows)
-    (widths,) = index.agg(F.collect_set(F.size("slots"))).first()
+    index = checkpoint(_item_windows(benchmark, rules))
+    n_windows, widths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
     tokenised = documents.select("doc_id", text_key().alias("text_key"), tokens("text").alias("tokens"))
-    hits = _windows(tokenised, F.lit(sorted(widths) or [rules.window_tokens])).join(index, "hash")
+    windows = _windows(tokenised, F.lit(sorted(widths) or [rules.window_tokens]))
+    if n_windows <= rules.max_broadcast_rows:
+        hits = windows.join(F.broadcast(index), "hash")
+    else:
+        # Spark estimates the index by the size of the items, and would broadcast it without the hint.
+        hits = _possible_hits(windows, index).join(index.hint("merge"), "hash")
     paired = hits.select("*", F.posexplode("slots").alias("offset", "slot"))
     pair = F.expr("struct(item_start + offset AS place, slot, `values`[offset] AS value)")
     diagonal = F.col("start") - F.col("item_start")
@@ -119,8 +135,8 @@ def _alignments(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """A row per document and item in it: doc_id, text_key, item_id, ``coverage`` and ``n_changed`` slots.
 
-    The corpus is read once. Only matching windows are shuffled, unless the benchmark is too large to broadcast, and
-    no group holds more than the tokens of one item. Repeated documents or items give one row.
+    The corpus is read once. Only matching windows are shuffled or, if the benchmark is too large to broadcast, those
+    that pass a filter of it. No group holds more than the tokens of one item. Repeated documents or items give one row.
     """
     slots = F.filter("pairs", lambda pair: pair["slot"].isNotNull())
     fillings = F.array_distinct(F.transform("slots", lambda pair: F.array(pair["slot"], pair["value"])))

@@ -68,11 +68,12 @@ def test_no_link_is_lost_however_the_work_is_cut(spark, rules):
     assert_rows(near_duplicate_classes(with_clashing_columns(documents(spark, rows)), rules), brute_force_classes(rows))
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("rules", [Similarity(), Similarity(max_broadcast_rows=0)])
+def test_exactly_one_row_of_each_class_stays(spark, rules):
     text = prose(1, 200)
     rows = [*ODD_ROWS, (7, text), (5, edited(text, 1, 1)), (5, edited(text, 2, 1)), (None, text)]
     frame = with_clashing_columns(documents(spark, rows))
-    kept = drop_near_duplicates(frame)
+    kept = drop_near_duplicates(frame, rules)
     assert kept.columns == frame.columns
     assert_rows(kept.select("doc_id"), [(n,) for n in (5, 900, 902, 903, 904, 905, 906, 907, 908, 908, None)])
 
