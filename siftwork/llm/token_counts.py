@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from siftwork.llm.batches import balanced_ranges, byte_slices
-from siftwork.llm.tokenizer import LengthEncoder, Vocabulary
+from siftwork.llm.batches import BATCH_BYTES, balanced_ranges, byte_slices
+from siftwork.llm.tokenizer import IdEncoder, LengthEncoder, UnsuitableTokenizerError, Vocabulary
+
+
+def _count_words(encoder: IdEncoder, batch: pa.Array) -> Iterator[np.ndarray]:
+    return map(encoder.lengths, byte_slices(batch, BATCH_BYTES))
+
+
+def _count_parts(encoder: LengthEncoder, batch_bytes: int, part_chars: int, batch: pa.Array) -> Iterator[np.ndarray]:
+    for texts in byte_slices(batch, batch_bytes):
+        cut = [encoder.parts(whole, part_chars) for whole in texts.to_pylist()]
+        parts = [part for own in cut for part in own]
+        rows = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+        counts = np.zeros(len(cut), np.int64)
+        for start, stop in balanced_ranges(np.array([len(part.encode()) for part in parts]), batch_bytes):
+            np.add.at(counts, rows[start:stop], encoder.lengths(parts[start:stop]))
+        yield counts
 
 
 def token_count(
@@ -19,22 +35,19 @@ def token_count(
 ) -> Column:
     """The number of tokens in each whole text, without begin or end tokens. Null and empty texts have none.
 
-    An encoder needs about a hundred times the memory of its input. So texts are cut at safe places into parts of
-    about ``part_chars``, and the parts are encoded in batches of ``batch_bytes``, whatever the rows look like.
-    Neither setting changes a count. A stretch without any safe place is encoded whole.
+    An encoder needs many times the memory of its input. So texts are cut at safe places, and the parts are encoded
+    in batches of equal bytes. Byte-level BPE allows a cut before nearly every word, and a word that recurs is not
+    encoded again. Other tokenizers get parts of about ``part_chars`` in batches of ``batch_bytes``. No cut changes a
+    count, and a stretch without any safe place is encoded whole.
     """
 
     @F.arrow_udf(LongType())
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = LengthEncoder(vocabulary)
+        try:
+            count = partial(_count_words, IdEncoder(vocabulary))
+        except UnsuitableTokenizerError:
+            count = partial(_count_parts, LengthEncoder(vocabulary), batch_bytes, part_chars)
         for batch in batches:
-            for texts in byte_slices(batch, batch_bytes):
-                cut = [encoder.parts(whole, part_chars) for whole in texts.to_pylist()]
-                parts = [part for own in cut for part in own]
-                rows = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
-                counts = np.zeros(len(cut), np.int64)
-                for start, stop in balanced_ranges(np.array([len(part.encode()) for part in parts]), batch_bytes):
-                    np.add.at(counts, rows[start:stop], encoder.lengths(parts[start:stop]))
-                yield pa.array(counts)
+            yield from map(pa.array, count(batch))
 
     return count_tokens(text)

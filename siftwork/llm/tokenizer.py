@@ -102,6 +102,10 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class UnsuitableTokenizerError(ValueError):
+    """A tokenizer cannot encode a text word by word."""
+
+
 class IdEncoder:
     """The ids of a byte-level BPE tokenizer for many texts. It remembers a bounded number of encoded words."""
 
@@ -110,13 +114,13 @@ class IdEncoder:
         splitter = getattr(tokenizer, "pre_tokenizer", None)
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         if not plain or tokenizer.normalizer is not None:
-            raise ValueError("Token ids need a byte-level BPE tokenizer that neither normalises nor prefixes text")
+            raise UnsuitableTokenizerError("Only byte-level BPE that neither normalises nor prefixes text will do")
         self._token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, number in tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token)
         for number, token in tokenizer.get_added_tokens_decoder().items():
             if token.lstrip or token.rstrip or re.search(r"[ \n,.]", token.content):
-                raise ValueError(f"The added token {token.content!r} reaches across words")
+                raise UnsuitableTokenizerError(f"The added token {token.content!r} reaches across words")
             self._token_bytes[number] = len(token.content.encode())
         self._forget()
 
@@ -147,13 +151,22 @@ class IdEncoder:
         self._learn(self._words[n_known:])
         return merged.indices.to_numpy()[n_known:]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, exactly as the tokenizer gives them for the whole text without special tokens."""
+    def _words_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of all texts, and the bounds of each text among them."""
         data, text_bounds = utf8_bytes(texts)
         cuts = _safe_cuts(data)
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
-        numbers = self._numbers(strings_between(data, cuts))
+        return self._numbers(strings_between(data, cuts)), np.searchsorted(cuts, text_bounds)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, exactly as the tokenizer gives them for the whole text without special tokens."""
+        numbers, bounds = self._words_of(texts)
         ids, counts, starts = self._ids, self._counts, self._counts.cumsum() - self._counts
-        for own in np.split(numbers, np.searchsorted(cuts, text_bounds[1:-1])):
+        for own in np.split(numbers, bounds[1:-1]):
             yield ids[ragged_indices(starts[own], counts[own])]
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of each text's ids, without gathering them."""
+        numbers, bounds = self._words_of(texts)
+        return np.diff(np.append(0, self._counts[numbers].cumsum())[bounds])
