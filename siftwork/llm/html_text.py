@@ -44,10 +44,16 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo recommended related replies reply respond share side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
-# Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Those of them that mean the same on an inline element, where a "comment" may be part of a code listing.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsored".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Names of a section of the article or of a thread under it. Only a thread has containers within it.
+_THREAD_WORDS = frozenset("discussion feedback reactions responses".split())
+# Classes such as "has-sidebar" or "comments-open" say something about an element, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_INTRUDE = re.compile(r"hidden|none|\bad|promo|sponsored", re.IGNORECASE)
 
 # The share of a score that smoothing carries over one step of the path tree.
 _STEP_IN_ARTICLE, _STEP_OF_TEXT, _STEP_OF_LAYOUT = 0.99, 0.92, 0.3
@@ -64,6 +70,10 @@ class _Path:
     in_article: bool = False
     is_furniture: bool = False
     in_main: bool = False
+    words: frozenset[str] = frozenset()
+    # Equal for the paths that have the same tags, whatever their names.
+    shape: int = 0
+    holds_several: bool = False
     by_headline: bool = False
     children: dict = field(default_factory=dict)
     blocks: int = 0
@@ -86,7 +96,18 @@ class _Path:
     def step(self) -> float:
         if self.parent.in_article:
             return _STEP_IN_ARTICLE
-        return _STEP_OF_TEXT if self.tag in _TEXT_TAGS else _STEP_OF_LAYOUT
+        is_column = self.tag == "td" and self.holds_several
+        is_chapter = self.tag == "section" and self.parent.in_main and self.parent.by_headline
+        return _STEP_OF_TEXT if is_chapter or (self.tag in _TEXT_TAGS and not is_column) else _STEP_OF_LAYOUT
+
+    def would_be_furniture(self, tag: str, words: frozenset[str]) -> bool:
+        """Whether an element at the end of this path is furniture by its tag and the words of its names."""
+        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        if self.in_article or self.in_main or (words & _ARTICLE_WORDS):
+            # This header holds the headline, not the name of the site.
+            marks -= {"header"}
+        is_entry = tag in ("article", "div", "li") and bool(self.words & _THREAD_WORDS)
+        return bool(marks) or is_entry or (self.in_article and tag == "article")
 
 
 class _PathReader:
@@ -100,7 +121,7 @@ class _PathReader:
         page = Page(f"<html>{html}")
         blocks_before = [0, *accumulate(tag in _BLOCK_TAGS for tag in page.tags)]
         for at, (tag, attributes, text) in enumerate(zip(page.tags, page.attributes, page.texts)):
-            if tag in _UNREAD_TAGS and not attributes.endswith("/"):
+            if (tag in _UNREAD_TAGS or _intrudes(tag, attributes)) and not attributes.endswith("/"):
                 unread_until = max(unread_until, page.extent(at).stop)
             if at < unread_until:
                 continue
@@ -139,27 +160,45 @@ class _PathReader:
         while self._path.tag == "p" or self._path.tag in _ENDS_OPEN.get(tag, ()):
             self._leave(self._path.tag)
         parent, (name, words, invisible) = self._path, _described(attributes)
-        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if parent.in_article:
-            # Within an article, the header holds the headline, and a further article is a comment on it.
-            marks = (marks - {"header"}) | ({tag} & {"article"})
-        is_furniture = invisible or bool(marks)
+        is_furniture = invisible or parent.would_be_furniture(tag, words)
         if (step := (tag, None if tag == "p" else name or place, is_furniture)) not in parent.children:
-            parent.children[step] = _Path(parent, tag, parent.in_article or tag == "article", is_furniture)
-            self.paths.append(parent.children[step])
+            in_article, in_main = parent.in_article or tag == "article", parent.in_main or tag == "main"
+            self.paths.append(_Path(parent, tag, in_article, is_furniture, in_main, words, hash((parent.shape, tag))))
+            parent.children[step] = self.paths[-1]
         self._path = parent.children[step]
+        self._path.holds_several |= place is not None
         self._open[tag] += 1
 
 
-def _described(attributes: str) -> tuple[str, set[str], bool]:
+def _described(attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's name in a path, the words in its class, id and role, and whether it is invisible."""
     if not attributes:
-        return "", set(), False
+        return "", frozenset(), False
     classes, own_id, role, style = (attribute_value(attributes, key) or "" for key in ("class", "id", "role", "style"))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", f"{classes} {own_id} {role}"))}
     invisible = attribute_value(attributes, "hidden") is not None or bool(_INVISIBLE.search(style))
     # Numbered ids count off elements of one kind.
-    return classes or ("" if re.search(r"\d", own_id) else own_id), words, invisible
+    return classes or ("" if re.search(r"\d", own_id) else own_id), frozenset(words), invisible
+
+
+def _intrudes(tag: str, attributes: str | None) -> bool:
+    """Whether an inline element is invisible or an advert."""
+    if not attributes or tag in _BLOCK_TAGS or tag in ("html", "body") or not _MAY_INTRUDE.search(attributes):
+        return False
+    _, words, invisible = _described(attributes)
+    return not tag.startswith("/") and (invisible or bool(words & _ADVERT_WORDS))
+
+
+def _misnamed_wrapper(paths: list[_Path]) -> _Path | None:
+    """If all sentences lie in furniture, the fullest element that is also named like an article: "content-sidebar"."""
+    innermost, chars = {paths[0]: None}, Counter()
+    for path in paths[1:]:
+        innermost[path] = holder = path if path.is_furniture else innermost[path.parent]
+        if holder is None and path.chars > path.link_chars and (path.marks or path.in_article):
+            return None
+        if holder and holder.tag not in _FURNITURE_TAGS and holder.words & _ARTICLE_WORDS:
+            chars[holder] += path.chars - path.link_chars
+    return max((holder for holder in chars if innermost[holder.parent] is None), key=chars.get, default=None)
 
 
 def _settle_furniture(paths: list[_Path]) -> None:
@@ -170,8 +209,11 @@ def _settle_furniture(paths: list[_Path]) -> None:
         if path in headed or path.tag in ("h1", "main"):
             headed.update((path, path.parent))
     for path in paths[1:]:
-        is_layout = path in headed and path.tag != "header" and chars[path] > 0.7 * chars[paths[0]]
-        path.is_furniture = path.parent.is_furniture or (path.is_furniture and not is_layout)
+        if path in headed and path.tag != "header":
+            path.is_furniture &= chars[path] <= (0.3 if path.tag == "article" else 0.7) * chars[paths[0]]
+    wrapper = _misnamed_wrapper(paths)
+    for path in paths[1:]:
+        path.is_furniture = path.parent.is_furniture or (path.is_furniture and path is not wrapper)
 
 
 def _score(paths: list[_Path]) -> None:
@@ -179,10 +221,10 @@ def _score(paths: list[_Path]) -> None:
     for path in paths:
         if path.tag == "h1" and not path.is_furniture:
             holder = path.parent
-            (holder.parent if holder.tag in ("header", "hgroup") else holder).by_headline = True
+            is_header = holder.tag in ("header", "hgroup") or "header" in holder.words
+            (holder.parent if is_header else holder).by_headline = True
     for path in paths:
         if path.parent:
-            path.in_main = path.parent.in_main or path.tag == "main"
             path.by_headline |= path.parent.by_headline
         weight = _ARTICLE_WEIGHT**path.in_article * _MAIN_WEIGHT**path.in_main * _HEADLINE_WEIGHT**path.by_headline
         path.score = 0.0 if path.is_furniture else weight * path.fused()
@@ -196,11 +238,27 @@ def _smooth(paths: list[_Path]) -> None:
         path.score = 0.0 if path.is_furniture else max(path.score, path.parent.score * path.step())
 
 
+def _raise_opening(blocks: list[tuple[_Path, str]], best: _Path) -> None:
+    """Give the best score to the paths of the best one's shape that come between the headline and its text."""
+    opening = None
+    for path, _ in blocks:
+        if path is best:
+            break
+        if path.tag == "h1" and not path.is_furniture:
+            opening = []
+        elif opening is not None and path.shape == best.shape and path.by_headline and not path.is_furniture:
+            opening.append(path)
+    for path in opening or ():
+        path.score = best.score
+
+
 def _content_blocks(html: str, threshold: float) -> list[str]:
     page = _PathReader(html)
     _settle_furniture(page.paths)
     _score(page.paths)
-    least = threshold * max(path.score for path in page.paths)
+    best = max(page.paths, key=lambda path: path.score)
+    least = threshold * best.score
+    _raise_opening(page.blocks, best)
     _smooth(page.paths)
 
     chosen, next_chosen = [], False

@@ -6,6 +6,7 @@ import pytest
 from siftwork.llm import queries
 from siftwork.llm.html_text import main_text
 from tests.llm.corpus import values_of
+from tests.llm.layouts import LAYOUTS, page_of
 from tests.support import assert_rows, plan_of, records
 
 FIRST = "The council met on Tuesday, and after a long debate, it agreed to repair the bridge. Work starts in May."
@@ -53,6 +54,12 @@ CASES = {
         f"<form><div class='sidebar-left'><h1>Bridge</h1>{BODY}<div class='sidebar'>Hi.</div></div></form>",
         f"Bridge\n\n{STORY}",
     ),
+    "a discussion that is no thread": (
+        f"<article><p>{FIRST}</p><section id='discussion'><h2>Discussion</h2><p>{SECOND}</p></section></article>",
+        f"{FIRST}\n\nDiscussion\n\n{SECOND}",
+    ),
+    "a comment in a listing": ("<body class='ads'><pre>x <span class='comment'># one</span></pre>", "x # one"),
+    "only comments": (f"<article>Yes</article><div class='post-comments'>{RANT}</div>", "Yes"),
     "tiny article": (f"<div class='ad'>{FIRST}</div><article><p>Yes</p></article>", "Yes"),
     "inline markup": (
         "<title>No</title><script>var p='<p>no</p>'</script><P>A<b>B</b> &amp;lt;&nbsp;\n<a href=x>c</a><br>d"
@@ -74,6 +81,13 @@ def test_main_text(extracted, case):
     assert extracted[case] == CASES[case][1]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_of_any_length_in_many_layouts(spark, layout):
+    pages, articles = zip(*(page_of(layout, seed) for seed in range(1000, 1100)))
+    found = values_of(spark, pages, main_text("text"))
+    assert sum(text == "\n\n".join(blocks) for text, blocks in zip(found, articles)) >= 95
+
+
 def test_query_returns_the_article_of_every_page(spark, sample_dir):
     expected = []
     for page in records(sample_dir, "pages"):
