@@ -19,6 +19,8 @@ from siftwork.llm.batches import SLICE_BYTES, byte_slices, ragged_indices, strin
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _REMEMBERED_BYTES = 12 << 20
+# The commas and the full stop of Chinese and Japanese.
+_WIDE_MARKS = "、，。"
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 _PROBE = "It's one of the 12,345 «naïve» tests.\n\n  Twice,  e.g. 漢字 (x_1 = -2) in a row "
 
@@ -85,6 +87,18 @@ class LengthEncoder:
         return [len(tokens) for tokens in self._encode(texts)]
 
 
+def _wide_cuts(data: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """The safe cuts after the characters of three bytes that start at ``leads``, as most Asian scripts need them."""
+    first, second, third = (data[leads + place].astype(np.int32) for place in range(3))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | (third & 0x3F)
+    # All white space of three bytes lies between the Ogham space mark and the ideographic space.
+    is_visible = (points < 0x1680) | (points > 0x3000)
+    is_hiragana_or_han = ((points >= 0x3041) & (points <= 0x3096)) | ((points >= 0x4E00) & (points <= 0x9FA5))
+    before_blank = np.isin(data.take(leads + 3, mode="clip"), list(b" \n"))
+    before_mark = np.append((np.diff(leads) == 3) & np.isin(points[1:], [*map(ord, _WIDE_MARKS)]), False)
+    return leads[(is_visible & before_blank) | (is_hiragana_or_han & before_mark)] + 3
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For UTF-8 bytes, whether the byte-level split pattern certainly starts a new word at each.
 
@@ -99,6 +113,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
         after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
         blank, mark = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
         cuts[start : start + len(here)] = (blank & after_visible) | (mark & after_letter)
+        if lead.max() >= 0xE0 and len(wide := np.flatnonzero(lead >> 4 == 0xE)):
+            cuts[_wide_cuts(data, start - 2 + wide)] = True
     return cuts
 
 
@@ -119,7 +135,7 @@ class IdEncoder:
         for token, number in tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token)
         for number, token in tokenizer.get_added_tokens_decoder().items():
-            if token.lstrip or token.rstrip or re.search(r"[ \n,.]", token.content):
+            if token.lstrip or token.rstrip or re.search(rf"[ \n,.{_WIDE_MARKS}]", token.content):
                 raise UnsuitableTokenizerError(f"The added token {token.content!r} reaches across words")
             self._token_bytes[number] = len(token.content.encode())
         self._forget()

@@ -13,11 +13,12 @@ from siftwork.llm.batches import balanced_ranges
 from siftwork.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from siftwork.llm.packing_plan import best_fit, exact_patterns, fit_repeats, plan_patterns
 from siftwork.llm.token_counts import token_count
-from siftwork.llm.tokenizer import IdEncoder, LengthEncoder, Vocabulary
+from siftwork.llm.tokenizer import IdEncoder, LengthEncoder, Vocabulary, _safe_cuts
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, values_of, with_clashing_columns
 from tests.support import assert_rows, records
 
 FRAGMENTS = [*" \n\t.,'sa1é漢😀\u00a0\u2029\u3000\u0085\x1c", "  ", "'re", "the", "<|endoftext|>", "<|", "</s>"]
+FRAGMENTS += "す진है、，。々\u1680\u2003\u205f\u3040\ufeff"
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
@@ -64,6 +65,14 @@ def test_long_texts_are_cut(length_encoder):
     assert max(map(len, length_encoder.parts(prose(1, 2000), 100))) < 110
 
 
+@pytest.mark.parametrize("sentence", ["사진 기록\n", "漢字、これは文です。", "这是句子，", "यह एक वाक्य है। "])
+def test_long_texts_in_asian_scripts_are_cut(id_encoder, library_ids, sentence):
+    text = sentence * 20_000
+    cuts = np.flatnonzero(_safe_cuts(np.frombuffer(text.encode(), np.uint8)))
+    assert np.diff([0, *cuts, len(text.encode())]).max() < 100
+    assert next(id_encoder.encode(pa.array([text]))).tolist() == library_ids(text)
+
+
 def test_batches_are_balanced_by_size():
     assert list(balanced_ranges(np.array([4, 4, 4, 30, 0, 1, 9, 1]), 10)) == [(0, 2), (2, 3), (3, 4), (4, 7), (7, 8)]
 
