@@ -32,9 +32,11 @@ _UNITS = "mm cm m km ft feet inch inches mg g kg lb lbs oz ml l mph kph percent
 _OPENERS = "The This That There If In On At For An And But How What Which When Where Who Why Each Find Then It".split()
 
 _NAME_MARK = "\x01"
-_NAME_START = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(_OPENERS)})\b)"
+_UNSPACED = "぀-ヿ一-鿿"
+_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
+_NAME_START = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}&&[^{_UNSPACED}]])(?!(?:{'|'.join(_OPENERS)})\b)"
 # A Chinese or Japanese character, a word, a name of up to three marked words, or a number.
-_TOKEN = r"[぀-ヿ一-鿿]|[\p{L}\p{M}]+|\x01\p{L}+(?: \x01\p{L}+){0,2}|[0-9]+(?:[.,][0-9]+)*+"
+_TOKEN = rf"[{_UNSPACED}]|{_WORD}|\x01{_WORD}(?: \x01{_WORD}){{0,2}}|[0-9]+(?:[.,][0-9]+)*+"
 _MIN_LITERALS = 3
 _FILTER_WORDS = 1 << 20
 

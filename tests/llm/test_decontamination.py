@@ -15,12 +15,13 @@ ORIGINAL = QUESTION.format("Tom", 5, "miles", "Mary", "Tom", 12, "miles", "Tom")
 VARIANT = QUESTION.format("Zoë Quill", "1,250.5", "km", "Ivo", "Zoë Quill", "nine", "km", "Zoë Quill")
 PASSAGE = prose(1, 60)
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (None, "Why do cats purr?")]
-ITEMS += [(4, "Yes"), (5, None), (6, "3 + 4 + 5 = 12")]
+ITEMS += [(4, "Yes"), (5, None), (6, "3 + 4 + 5 = 12"), (7, "Tom有5个苹果又给了Mary两个请问Tom还剩几个")]
 
 CASES = {
     "verbatim": (ORIGINAL, True, False),
     "other case and punctuation": (ORIGINAL.upper().replace(" ", " | "), True, False),
     "other values": (VARIANT, True, True),
+    "other values in unspaced text": ("Ivo有8个苹果又给了Bea两个请问Ivo还剩几个", True, True),
     "inconsistent values": (QUESTION.format("Ann", 7, "km", "Ivo", "Bea", 9, "liters", "Cid"), False, False),
     "same values, other question": ("Tom owns 5 miles of fence and Mary paints 12 miles every morning.", False, False),
     "edited passage": (edited(PASSAGE, 1, 2), True, False),
