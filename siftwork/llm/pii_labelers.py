@@ -144,6 +144,7 @@ def _is_iban(value: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _HIDDEN_AT, _HIDDEN_DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 KINDS = (
@@ -172,6 +173,12 @@ KINDS = (
         (_malformed(_is_phone), _known_start(_CALLING_CODES), _cue(_PHONE_CUES), _PERSONAL),
         is_certain=_is_phone,
     ),
+    Kind(
+        "ipv6",
+        rf"(?<![\w:])(?:{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?!:?\w)",
+        (_form("[23][^:]{3}:.*"), _impersonal(r"\A(?i:f[c-f])"), _cue("ip ipv6 client host"), _TECHNICAL),
+        trigger=":[0-9A-Fa-f]{0,4}:",
+    ),
     Kind(
         "local_phone",
         r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,5}(?!\w|[.-][0-9])",

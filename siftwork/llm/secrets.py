@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.llm.samples import sample_texts
-from siftwork.llm.spans import find_matches, in_order, let, span
+from siftwork.llm.spans import find_matches, in_order, let, redacted, span
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
 # Spans that are always reported: a kind, a pattern, its group that holds the secret, and that group's least length.
@@ -154,3 +154,7 @@ class SecretModel:
 
         found = F.transform(F.concat(*(proposals(rank, *rule[1:]) for rank, rule in enumerate(rules))), scored)
         return in_order(F.filter(found, lambda one: one["certain"] | (one["score"] > min_randomness)))
+
+    def redact(self, documents: DataFrame, min_randomness: float = 0.6) -> DataFrame:
+        """All rows and columns, with each span in ``text`` replaced by its kind. A null text stays null."""
+        return documents.withColumn("text", redacted(F.col("text"), self.spans("text", min_randomness)))

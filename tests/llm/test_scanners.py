@@ -85,6 +85,7 @@ REDACTIONS = {
     "\ufeff😀 10.1.2.3\ufeff and 4111-1111-1111-1111": "\ufeff😀 <IP>\ufeff and <CARD>",
     "Overlap: me@10.1.2.3.example.org!": "Overlap: <EMAIL>!",
     "Call me at (555) 010-3000 today.": "Call me at <LOCAL_PHONE> today.",
+    "From 2001:db8::8a2e:7334 to 2001:db8:0:0:0:0:2:1.": "From <IPV6> to <IPV6>.",
     "Their SSN is 123-45-6789.": "Their SSN is <SSN>.",
     "Pay to GB82 WEST 1234 5698 7654 32 soon.": "Pay to <IBAN> soon.",
     "I was born on 1980-02-03.": "I was born on <BIRTH_DATE>.",
@@ -97,6 +98,7 @@ REDACTIONS = {
 HARMLESS = [
     "The release of 2020-02-03 fixed order 555-010-3000 in version 1.2.3.400.",
     "The General Public License was read at Miller University in New York.",
+    "At 12:30:45 the call to face::add returned.",
     "It costs 12 500 or 13 000, says the Daily Planet.",
 ]
 
@@ -141,6 +143,14 @@ def test_random_keys_are_told_from_identifiers_that_the_model_has_not_seen(spark
     assert np.mean([own == [("random", 6, 6 + len(key))] for own, key in zip(found, keys)]) > 0.97
 
 
+def test_secrets_are_redacted_and_all_else_stays(spark):
+    texts = ["😀 set password = made-up-value1 and send q7Xz0Lw9KfB3vJ8yRt2Nc5Hd.", *IDENTIFIERS, None, ""]
+    frame = with_clashing_columns(documents(spark, texts))
+    redacted = SecretModel.fit(labelled_samples(frame)).redact(frame)
+    assert redacted.columns == frame.columns
+    assert [row.text for row in sorted(redacted.collect())] == ["😀 set <ASSIGN> and send <RANDOM>.", *texts[1:]]
+
+
 def test_the_chains_follow_the_given_labels(spark):
     rows = [("abababab", False), ("cdcdcdcd", True), ("adadcbcb", True), (None, True), ("", False), ("ab", None)]
     model = SecretModel.fit(literal_table(spark, rows * 20 + [("cbcb", False)] * 20, "token string, is_random boolean"))
