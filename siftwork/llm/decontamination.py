@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.llm.tables import join_listed, text_key
-from siftwork.operators.bounded import MAX_NARROW_ROWS
+from siftwork.operators.bounded import MAX_NARROW_ROWS, lookup_side
 from siftwork.sources.storage import checkpoint
 
 # English number words, units of measure and money, and the capitalised words that usually just open a sentence.
@@ -91,7 +91,8 @@ def _windows(tokenised: DataFrame, widths: Column) -> DataFrame:
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows of every item as written and in lower case, in which names cannot be told from other words.
 
-    Windows that are mostly slots would match every table of figures. They are used only if an item has no others.
+    The template of a window that is mostly slots would match every table of figures. So only the windows with two
+    literals, or with one if the item has no such window, are marked ``is_anchor``, to be sought by their template.
     """
     spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     items = spellings.select("item_id", tokens("text").alias("tokens")).distinct()
@@ -100,12 +101,20 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     windows = _windows(items, F.array(F.least(F.size("tokens"), F.lit(rules.window_tokens)))).select(
         "hash",
         "item",
+        F.xxhash64("values").alias("exact_hash"),
         F.col("start").alias("item_start"),
         F.transform("values", lambda token: F.when(canonical(token) != token, token)).alias("slots"),
     )
     literals = F.size(F.filter("slots", lambda slot: slot.isNull()))
     needed = windows.groupBy("item").agg(F.least(F.max(literals), F.lit(_MIN_LITERALS - 1)).alias("needed"))
-    return windows.join(needed, "item").where(literals >= F.col("needed")).drop("needed")
+    is_anchor = literals >= F.greatest("needed", F.lit(1))
+    return windows.join(needed, "item").withColumn("is_anchor", is_anchor).drop("needed")
+
+
+def _text_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows of every document, which ``source`` names by its doc_id and text_key."""
+    source = F.struct("doc_id", text_key().alias("text_key"))
+    return _windows(documents.select(source.alias("source"), tokens("text").alias("tokens")), F.lit(widths))
 
 
 def _possible_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -117,28 +126,59 @@ def _possible_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), passes, "left_semi")
 
 
+def _by_diagonal(hits: DataFrame) -> DataFrame:
+    """Per source, item and diagonal, the matched ``pairs``: a place in the item, its slot value and the document's."""
+    paired = hits.select("*", F.posexplode("slots").alias("offset", "slot"))
+    pair = F.expr("struct(item_start + offset AS place, slot, `values`[offset] AS value)")
+    diagonal = (F.col("start") - F.col("item_start")).alias("diagonal")
+    return paired.groupBy("source", "item", diagonal).agg(
+        F.collect_set(pair).alias("pairs"), F.bool_or("is_anchor").alias("has_anchor")
+    )
+
+
+def _extended(aligned: DataFrame, runs: DataFrame, documents: DataFrame, rules: MatchRules) -> DataFrame:
+    """Alignments that have an anchor, with the windows of ``runs`` whose templates match on the same diagonal."""
+    anchored = aligned.where("has_anchor").select("source", "item", "diagonal")
+    expected = anchored.join(lookup_side(runs, rules.max_broadcast_rows), "item")
+    expected = expected.withColumn("start", F.col("diagonal") + F.col("item_start")).drop("diagonal")
+    holders = join_listed(documents, expected.select("source.*"), "left_semi", rules.max_broadcast_rows)
+    windows = _possible_hits(_text_windows(holders, [rules.window_tokens]), runs)
+    added = _by_diagonal(windows.join(expected.hint("merge"), ["source", "start", "hash"]))
+    keys = ["source", "item", "diagonal"]
+    both = aligned.join(added.select(*keys, F.col("pairs").alias("added")).hint("merge"), keys)
+    return both.withColumn("pairs", F.array_union("pairs", "added")).drop("added")
+
+
 def _alignments(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Per text, item and diagonal, the matched ``pairs``: a place in the item, its slot value and the document's."""
-    index = checkpoint(_item_windows(benchmark, rules))
-    n_windows, widths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    tokenised = documents.select("doc_id", text_key().alias("text_key"), tokens("text").alias("tokens"))
-    windows = _windows(tokenised, F.lit(sorted(widths) or [rules.window_tokens]))
+    """The alignments of all documents with all items, as ``_by_diagonal`` gives them.
+
+    Windows in a run of slots match anywhere with the item's own values, and on an anchor's diagonal with any values.
+    """
+    items = checkpoint(_item_windows(benchmark, rules))
+    in_run = ~F.col("is_anchor")
+    n_windows, widths, has_runs = items.agg(F.count("*"), F.collect_set(F.size("slots")), F.bool_or(in_run)).first()
+    index = items.withColumn("hash", F.when(in_run, F.col("exact_hash")).otherwise(F.col("hash")))
+    windows = _text_windows(documents, sorted(widths) or [rules.window_tokens])
+    if has_runs:
+        windows = windows.withColumn("hash", F.explode(F.array("hash", F.xxhash64("values"))))
     if n_windows <= rules.max_broadcast_rows:
         hits = windows.join(F.broadcast(index), "hash")
     else:
         # Spark estimates the index by the size of the items, and would broadcast it without the hint.
         hits = _possible_hits(windows, index).join(index.hint("merge"), "hash")
-    paired = hits.select("*", F.posexplode("slots").alias("offset", "slot"))
-    pair = F.expr("struct(item_start + offset AS place, slot, `values`[offset] AS value)")
-    diagonal = F.col("start") - F.col("item_start")
-    return paired.groupBy("doc_id", "text_key", "item", diagonal).agg(F.collect_set(pair).alias("pairs"))
+    if not has_runs:
+        return _by_diagonal(hits)
+    aligned = checkpoint(_by_diagonal(hits))
+    # Both forms are judged, so that a quoted passage still counts if unrelated figures follow it.
+    return aligned.unionByName(_extended(aligned, items.where(in_run), documents, rules))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """A row per document and item in it: doc_id, text_key, item_id, ``coverage`` and ``n_changed`` slots.
 
-    The corpus is read once. Only matching windows are shuffled or, if the benchmark is too large to broadcast, those
-    that pass a filter of it. No group holds more than the tokens of one item. Repeated documents or items give one row.
+    The corpus is read once, and again to follow runs of slots if items have any. Only matching windows are shuffled
+    or, if the benchmark is too large to broadcast, those that pass a filter of it. No group holds more than the tokens
+    of one item. Repeated documents or items give one row.
     """
     slots = F.filter("pairs", lambda pair: pair["slot"].isNotNull())
     fillings = F.array_distinct(F.transform("slots", lambda pair: F.array(pair["slot"], pair["value"])))
@@ -151,7 +191,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
         .where((F.size("slots") - conflicts >= F.size("slots") * rules.min_consistency) & is_telling)
     )
     covered = (
-        consistent.select("doc_id", "text_key", "item", F.size("pairs").alias("n_aligned"), F.inline("pairs"))
+        consistent.select("source.*", "item", F.size("pairs").alias("n_aligned"), F.inline("pairs"))
         .groupBy("doc_id", "text_key", "item")
         .agg(
             (F.size(F.collect_set("place")) / F.col("item.n_tokens")).alias("coverage"),

@@ -16,6 +16,10 @@ VARIANT = QUESTION.format("Zoë Quill", "1,250.5", "km", "Ivo", "Zoë Quill", "n
 PASSAGE = prose(1, 60)
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (None, "Why do cats purr?")]
 ITEMS += [(4, "Yes"), (5, None), (6, "3 + 4 + 5 = 12"), (7, "Tom有5个苹果又给了Mary两个请问Tom还剩几个")]
+MEAN = "Find the mean of 12, 15, 18, 22, 25, 30, 31, 40, 44, 50"
+MODE = "{}: which value is commonest?"
+FIGURES = [str(number) for number in range(101, 141)]
+ITEMS += [(8, MEAN), (9, MODE.format("7 7 7 7 7 7 7 7 2 3 4 5")), (10, f"Sort {' '.join(FIGURES)}")]
 
 CASES = {
     "verbatim": (ORIGINAL, True, False),
@@ -32,6 +36,14 @@ CASES = {
     "item too short to tell": ("Yes", False, False),
     "same figures": ("3 + 4 + 5 = 12", True, False),
     "other figures": ("1 2 3 4 5 6 7 8", False, False),
+    "list of numbers": (MEAN, True, False),
+    "list of other numbers": ("Find the mean of 3, 9, 27, 81, 2, 4, 8, 16, 32, 64", True, True),
+    "list missing": ("Find the mean of 12, 15 and nothing else", False, False),
+    "list before its question": (MODE.format("1 1 1 1 1 1 1 1 6 7 8 9"), True, True),
+    "list filled inconsistently": (MODE.format("1 2 3 4 5 6 7 8 9 10 11 12"), False, False),
+    "list after a single word": (f"Sort {' '.join(FIGURES)}", True, False),
+    "list quoted in part": (f"1 2 3 {' '.join(FIGURES[15:30])} 4 5 6", True, False),
+    "list of unrelated figures": (" ".join(reversed(FIGURES)), False, False),
 }
 
 
