@@ -2,7 +2,8 @@
 
 Both sides become templates, in which such values are typed placeholders. Windows of templates are joined by hash.
 The windows of an item that lie on one diagonal of a document form an alignment, which counts only if its slots are
-filled consistently: a value that recurs is replaced alike throughout. All of it is native Spark expressions.
+filled consistently: a value that recurs is replaced alike throughout. Names are known by their capitals, so both sides
+are also read as case-folded words, which finds a copy in any case. All of it is native Spark expressions.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ class MatchRules:
 
     Consistent alignments must cover ``min_coverage`` of the item between them, or one of them ``passage_tokens``.
     An alignment is consistent if at least ``min_consistency`` of its slots agree with the others of the same value;
-    the rest allows for values that were equal by chance. An item of fewer than ``min_item_tokens`` proves nothing
-    and matches nowhere. ``max_broadcast_rows`` never changes a result.
+    the rest allows for values that were equal by chance. An item of fewer than ``min_item_tokens``, counting each word
+    of a name, proves nothing and matches nowhere. ``max_broadcast_rows`` never changes a result.
     """
 
     window_tokens: int = 6
@@ -65,6 +66,18 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(marked), F.lit(_TOKEN), 0)
 
 
+def _folded_words(text: Column | str) -> Column:
+    """The tokens of a text without regard to case, so that names are plain words. Upper case first folds ß to ss."""
+    # Stray name marks are removed between the two conversions, or Spark would optimise the first one away.
+    upper = F.replace(F.upper(F.coalesce(text, F.lit(""))), F.lit(_NAME_MARK), F.lit(" "))
+    return F.regexp_extract_all(F.lower(upper), F.lit(_TOKEN), 0)
+
+
+def _spellings(text: Column | str) -> Column:
+    """The tokens of a text as written and, where they differ from those, its folded words."""
+    return F.array_distinct(F.array(tokens(text), _folded_words(text)))
+
+
 def canonical(token: Column) -> Column:
     """The placeholder of a token's type, or the token itself."""
     return (
@@ -89,15 +102,15 @@ def _windows(tokenised: DataFrame, widths: Column) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of every item as written and in lower case, in which names cannot be told from other words.
+    """The windows of every item that is long enough, in both spellings.
 
     The template of a window that is mostly slots would match every table of figures. So only the windows with two
     literals, or with one if the item has no such window, are marked ``is_anchor``, to be sought by their template.
     """
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    items = spellings.select("item_id", tokens("text").alias("tokens")).distinct()
+    long_enough = benchmark.where(F.size(_folded_words("text")) >= rules.min_item_tokens)
+    items = long_enough.select("item_id", F.explode(_spellings("text")).alias("tokens")).distinct()
     item = F.struct("item_id", F.xxhash64("tokens").alias("spelling"), F.size("tokens").alias("n_tokens"))
-    items = items.where(F.size("tokens") >= rules.min_item_tokens).select(item.alias("item"), "tokens")
+    items = items.select(item.alias("item"), "tokens")
     windows = _windows(items, F.array(F.least(F.size("tokens"), F.lit(rules.window_tokens)))).select(
         "hash",
         "item",
@@ -112,9 +125,10 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _text_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    """The windows of every document, which ``source`` names by its doc_id and text_key."""
-    source = F.struct("doc_id", text_key().alias("text_key"))
-    return _windows(documents.select(source.alias("source"), tokens("text").alias("tokens")), F.lit(widths))
+    """The windows of every document in both spellings. Their ``source`` holds doc_id, text_key and spelling."""
+    spellings = F.posexplode(_spellings("text")).alias("spelling", "tokens")
+    spelt = documents.withColumn("text_key", text_key()).select("doc_id", "text_key", spellings)
+    return _windows(spelt.select(F.struct("doc_id", "text_key", "spelling").alias("source"), "tokens"), F.lit(widths))
 
 
 def _possible_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -200,7 +214,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
         )
     )
     found = covered.where((F.col("coverage") >= rules.min_coverage) | (F.col("n_aligned") >= rules.passage_tokens))
-    best = F.max(F.struct("coverage", "n_changed")).alias("best")
+    best = F.max_by(F.struct("coverage", "n_changed"), F.struct("coverage", -F.col("n_changed"))).alias("best")
     per_item = found.groupBy("doc_id", "text_key", "item.item_id").agg(best)
     return per_item.select("doc_id", "text_key", "item_id", "best.*")
 

@@ -20,6 +20,8 @@ MEAN = "Find the mean of 12, 15, 18, 22, 25, 30, 31, 40, 44, 50"
 MODE = "{}: which value is commonest?"
 FIGURES = [str(number) for number in range(101, 141)]
 ITEMS += [(8, MEAN), (9, MODE.format("7 7 7 7 7 7 7 7 2 3 4 5")), (10, f"Sort {' '.join(FIGURES)}")]
+ITEMS += [(11, "Who was Orla Maeve Finch?"), (12, "who is the warden of the northern isles"), (13, "Edda Lune Voss")]
+ITEMS += [(14, "Name the River Under Old Stone Bridge"), (15, "wie groß ist die straße")]
 
 CASES = {
     "verbatim": (ORIGINAL, True, False),
@@ -44,6 +46,13 @@ CASES = {
     "list after a single word": (f"Sort {' '.join(FIGURES)}", True, False),
     "list quoted in part": (f"1 2 3 {' '.join(FIGURES[15:30])} 4 5 6", True, False),
     "list of unrelated figures": (" ".join(reversed(FIGURES)), False, False),
+    "short item with a long name": ("Who was Orla Maeve Finch?", True, False),
+    "short item with another name": ("Who was Ivo Quill?", False, False),
+    "name of too few words": ("Edda Lune Voss", False, False),
+    "capitals added": ("Who is the Warden of the Northern Isles?", True, False),
+    "capitals moved": ("name The river under Old stone Bridge", True, False),
+    "capitals that change the length": ("WIE GROSS IST DIE STRASSE", True, False),
+    "capitalised word before a name": (f"Exercise {ORIGINAL}", True, False),
 }
 
 
