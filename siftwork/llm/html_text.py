@@ -46,6 +46,15 @@ _FURNITURE_WORDS = frozenset(
 )
 # Those of them that mean the same on an inline element, where a "comment" may be part of a code listing.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsored".split())
+# Those of them that may also name what a part of the article is about, as in "side-effects" or "related-work".
+_TOPIC_WORDS = frozenset(
+    "advertising alert banner consent cookie cookies copyright foot gdpr header login menu modal navigation notice "
+    "recommended related share side social sponsor".split()
+)
+# Beside one of these, such a word names furniture after all: "related-posts".
+_WIDGET_WORDS = (_FURNITURE_WORDS - _TOPIC_WORDS) | frozenset(
+    "articles bar block box buttons col column container links panel posts slot stories widget wrap wrapper".split()
+)
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Names of a section of the article or of a thread under it. Only a thread has containers within it.
 _THREAD_WORDS = frozenset("discussion feedback reactions responses".split())
@@ -59,6 +68,12 @@ _MAY_INTRUDE = re.compile(r"hidden|none|\bad|promo|sponsored", re.IGNORECASE)
 _STEP_IN_ARTICLE, _STEP_OF_TEXT, _STEP_OF_LAYOUT = 0.99, 0.92, 0.3
 # How much more a path weighs within an article, within the main element, and beside a headline.
 _ARTICLE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 8, 4, 5
+# Within an article or main element, the share of its ratios that is left to an element named like furniture.
+_TOPIC_NAME_WEIGHT, _WIDGET_NAME_WEIGHT = 0.8, 0.1
+# An element with more than this share of its text in blocks of links is weighed as a widget.
+_WIDGET_LINK_SHARE = 0.2
+# The density of one plain sentence, which stands in for that of an article without any.
+_SENTENCE_DENSITY = 12.0
 
 
 @dataclass(eq=False, slots=True)
@@ -73,6 +88,8 @@ class _Path:
     words: frozenset[str] = frozenset()
     # Equal for the paths that have the same tags, whatever their names.
     shape: int = 0
+    # Above 0 if only a name makes this furniture, and ratios may overcome that.
+    name_weight: float = 0.0
     holds_several: bool = False
     by_headline: bool = False
     children: dict = field(default_factory=dict)
@@ -93,6 +110,10 @@ class _Path:
         length, marks = self.chars - self.link_chars, self.marks + 1
         return (length * (length / self.blocks) * marks * (marks / self.blocks)) ** 0.25 if self.blocks else 0.0
 
+    def density(self) -> float:
+        """The fused features of an average block, which do not grow with the number of blocks."""
+        return self.fused() / self.blocks**0.5 if self.blocks else 0.0
+
     def step(self) -> float:
         if self.parent.in_article:
             return _STEP_IN_ARTICLE
@@ -109,6 +130,13 @@ class _Path:
         is_entry = tag in ("article", "div", "li") and bool(self.words & _THREAD_WORDS)
         return bool(marks) or is_entry or (self.in_article and tag == "article")
 
+    def weight_of_name(self, tag: str, words: frozenset[str]) -> float:
+        """The ``name_weight`` of visible furniture at the end of this path."""
+        if not (self.in_article or self.in_main) or self.would_be_furniture(tag, frozenset()):
+            return 0.0
+        may_be_chapter = tag == "section" or tag in _HEADINGS or words - _FURNITURE_WORDS - _ARTICLE_WORDS
+        return _TOPIC_NAME_WEIGHT if may_be_chapter and not words & _WIDGET_WORDS else _WIDGET_NAME_WEIGHT
+
 
 class _PathReader:
     """Reads a page into its text ``blocks`` in order and its distinct ``paths``, parents before children."""
@@ -161,9 +189,11 @@ class _PathReader:
             self._leave(self._path.tag)
         parent, (name, words, invisible) = self._path, _described(attributes)
         is_furniture = invisible or parent.would_be_furniture(tag, words)
-        if (step := (tag, None if tag == "p" else name or place, is_furniture)) not in parent.children:
+        weight = parent.weight_of_name(tag, words) if is_furniture and not invisible else 0.0
+        if (step := (tag, None if tag == "p" else name or place, is_furniture, weight)) not in parent.children:
             in_article, in_main = parent.in_article or tag == "article", parent.in_main or tag == "main"
-            self.paths.append(_Path(parent, tag, in_article, is_furniture, in_main, words, hash((parent.shape, tag))))
+            shape = hash((parent.shape, tag))
+            self.paths.append(_Path(parent, tag, in_article, is_furniture, in_main, words, shape, weight))
             parent.children[step] = self.paths[-1]
         self._path = parent.children[step]
         self._path.holds_several |= place is not None
@@ -201,7 +231,41 @@ def _misnamed_wrapper(paths: list[_Path]) -> _Path | None:
     return max((holder for holder in chars if innermost[holder.parent] is None), key=chars.get, default=None)
 
 
-def _settle_furniture(paths: list[_Path]) -> None:
+def _article_density(paths: list[_Path]) -> float:
+    """The density of the best path in an article or main element, apart from those in plain furniture."""
+    candidates = {paths[0]}
+    for path in paths[1:]:
+        if path.parent in candidates and (not path.is_furniture or path.name_weight == _TOPIC_NAME_WEIGHT):
+            candidates.add(path)
+    inside = (path for path in paths if path in candidates and (path.in_article or path.in_main))
+    return max(max(inside, key=_Path.fused, default=paths[0]).density(), _SENTENCE_DENSITY)
+
+
+def _outweigh_names(paths: list[_Path], blocks: list[tuple[_Path, str]], threshold: float) -> None:
+    """Unmark the elements whose ratios overcome the penalty of their name, and the chapters named by their heading."""
+    if not any(path.name_weight for path in paths):
+        return
+    least, titled = threshold * _article_density(paths), set()
+    for path, text in blocks:
+        if path.tag in _HEADINGS:
+            said = {word.lower() for word in _NAME_WORD.findall(text)}
+            titled.update(named for named in (path, path.parent) if len(named.words & said) > 1)
+    density, chars, link_chars = Counter(), Counter(), Counter()
+    for path in reversed(paths[1:]):
+        density[path] = max(density[path], path.density())
+        chars[path] += path.chars
+        link_chars[path] += path.chars if 2 * path.link_chars > path.chars else 0
+        if path.is_furniture and path.name_weight:
+            weight = _WIDGET_NAME_WEIGHT if link_chars[path] > _WIDGET_LINK_SHARE * chars[path] else path.name_weight
+            is_chapter = path in titled and weight == _TOPIC_NAME_WEIGHT
+            path.is_furniture = not is_chapter and weight * density[path] <= least
+        if not path.is_furniture:
+            density[path.parent] = max(density[path.parent], density[path])
+            chars[path.parent] += chars[path]
+            link_chars[path.parent] += link_chars[path]
+
+
+def _settle_furniture(paths: list[_Path], blocks: list[tuple[_Path, str]], threshold: float) -> None:
     """Pass the mark of furniture down. A wrapper around the headline and most text is layout, whatever its name."""
     chars, headed = Counter({path: path.chars for path in paths}), set()
     for path in reversed(paths[1:]):
@@ -211,6 +275,7 @@ def _settle_furniture(paths: list[_Path]) -> None:
     for path in paths[1:]:
         if path in headed and path.tag != "header":
             path.is_furniture &= chars[path] <= (0.3 if path.tag == "article" else 0.7) * chars[paths[0]]
+    _outweigh_names(paths, blocks, threshold)
     wrapper = _misnamed_wrapper(paths)
     for path in paths[1:]:
         path.is_furniture = path.parent.is_furniture or (path.is_furniture and path is not wrapper)
@@ -254,7 +319,7 @@ def _raise_opening(blocks: list[tuple[_Path, str]], best: _Path) -> None:
 
 def _content_blocks(html: str, threshold: float) -> list[str]:
     page = _PathReader(html)
-    _settle_furniture(page.paths)
+    _settle_furniture(page.paths, page.blocks, threshold)
     _score(page.paths)
     best = max(page.paths, key=lambda path: path.score)
     least = threshold * best.score
@@ -274,6 +339,7 @@ def main_text(html: Column | str, threshold: float = 0.4) -> Column:
 
     A path is content if its smoothed score exceeds ``threshold`` times the page's best, and a heading goes with the
     block after it. Paths that the markup itself calls furniture (menus, forms, adverts, comments) score nothing.
+    Within an article or main element, a class, id or role is only a penalty, which strong ratios overcome.
     Character references are decoded, and white space within a block becomes one space. Broken or deeply nested
     markup is read in linear time. A null page, or one without content, gives the empty text.
     """

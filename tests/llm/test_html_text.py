@@ -58,6 +58,29 @@ CASES = {
         f"<article><p>{FIRST}</p><section id='discussion'><h2>Discussion</h2><p>{SECOND}</p></section></article>",
         f"{FIRST}\n\nDiscussion\n\n{SECOND}",
     ),
+    "a chapter named like furniture": (
+        f"<article>{BODY * 20}<section id='related-work'><p>{SECOND}</p><p class='ad'>{FIRST}</p></section></article>",
+        "\n\n".join([*[STORY] * 20, SECOND]),
+    ),
+    "a topic named like furniture": (
+        f"<main><h1>Bridge</h1><div class='side-effects'>{BODY}</div><div class='comments'>{RANT * 50}</div></main>",
+        f"Bridge\n\n{STORY}",
+    ),
+    "names taken from headings": (
+        f"<article><h2 id='social-cost'>Social cost</h2>{BODY}"
+        "<section id='side-effects'><h2>Side effects</h2><p>None.</p></section></article>",
+        f"Social cost\n\n{STORY}\n\nSide effects\n\nNone.",
+    ),
+    "ratios that outweigh any name": (
+        f"<article><p>{FIRST}</p><div class='newsletter'><p>{f'{SECOND} ' * 8}</p></div></article>",
+        f"{FIRST}\n\n{' '.join([SECOND] * 8)}",
+    ),
+    "widgets named like topics": (
+        f"<article>{BODY}<div class='share-this'>Share this!</div><div class='cookie-notice'>{FIRST}</div>"
+        f"<section class='related'><h2>Related</h2><p>{FIRST}</p>{MENU}</section>"
+        f"<section id='side-effects' hidden>{BODY}</section></article>",
+        STORY,
+    ),
     "a comment in a listing": ("<body class='ads'><pre>x <span class='comment'># one</span></pre>", "x # one"),
     "only comments": (f"<article>Yes</article><div class='post-comments'>{RANT}</div>", "Yes"),
     "tiny article": (f"<div class='ad'>{FIRST}</div><article><p>Yes</p></article>", "Yes"),
