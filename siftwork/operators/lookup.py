@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,14 +48,15 @@ def _smallest_match(spark: SparkSession, name: Column, patterns: Iterable[tuple[
     return F.coalesce(*tests, F.lit(None).cast("string"))
 
 
-def _match_in_passes(names: DataFrame, patterns: DataFrame, per_pass: int) -> DataFrame:
-    """Test distinct names against any number of patterns, a bounded number in each pass."""
-    matched = names.withColumn("_by_pattern", F.lit(None).cast("string"))
-    remaining = patterns.distinct().repartition(patterns.count() // per_pass + 1).toLocalIterator()
-    while some := list(islice(remaining, per_pass)):
-        found = _smallest_match(names.sparkSession, F.col(names.columns[0]), some)
-        matched = checkpoint(matched.withColumn("_by_pattern", F.least("_by_pattern", found)))
-    return matched
+def _match_by_join(names: DataFrame, patterns: DataFrame, per_block: int) -> DataFrame:
+    """The smallest value for each distinct name that a valid pattern matches. A task tests one block of patterns."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("_pattern"))
+    flagged = patterns.select(F.concat(F.lit("(?iu)"), "pattern").alias("_pattern"), F.col("value").alias("_value"))
+    valid = flagged.distinct().where(F.isnotnull(compiled))
+    blocks = checkpoint(valid.repartition(patterns.count() // per_block + 1)).hint("shuffle_replicate_nl")
+    name = names.columns[0]
+    matches = checkpoint(names).join(blocks, F.regexp_like(name, "_pattern"))
+    return matches.groupBy(name).agg(F.min("_value").alias("_by_pattern"))
 
 
 def look_up(
@@ -70,7 +70,7 @@ def look_up(
     name, so a row without one needs null.
 
     Aliases are an equi-join. Patterns are tried only where that fails: in the same pass if they are few, and
-    otherwise on the distinct unmatched names.
+    otherwise joined to the distinct unmatched names, in blocks of about ``patterns_per_pass``.
     """
     known = lookup.where(F.isnotnull("value"))
     aliases = known.groupBy(F.lower(strip("alias")).alias("_alias")).agg(F.min("value").alias("_by_alias"))
@@ -81,7 +81,7 @@ def look_up(
     few = rows_if_few(patterns, patterns_per_pass)
     if few is None:
         names = joined.where(unmatched).select(name).distinct()
-        joined = joined.join(_match_in_passes(names, patterns, patterns_per_pass), name, "left")
+        joined = joined.join(_match_by_join(names, patterns, patterns_per_pass), name, "left")
     else:
         found = _smallest_match(frame.sparkSession, F.col(name), few)
         joined = computed_once(joined, _by_pattern=F.when(unmatched, found))
