@@ -28,7 +28,7 @@ def forms_tagged(lexicon: DataFrame, *tags: str) -> DataFrame:
     return lexicon.where(F.col("tag").isin(*tags)).select("form")
 
 
-def _per_distinct_value(
+def per_distinct_value(
     frame: DataFrame, value: Column, output: str, word_lists: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add the ``_words`` that ``word_lists`` gives for the distinct (``_key``, ``_value``) pairs, or none."""
@@ -45,7 +45,7 @@ def _replaced_by_joins(frame: DataFrame, tokens: Column, table: DataFrame, outpu
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", words))).words)
         return with_parent(placed, table, "form", "left").groupBy("_key").agg(in_order.alias("_words"))
 
-    return _per_distinct_value(frame, tokens, output, replaced)
+    return per_distinct_value(frame, tokens, output, replaced)
 
 
 def with_replacements(
@@ -102,7 +102,7 @@ def with_longest_matches(
     text = F.coalesce(text, F.lit(""))
     few = table_if_small(forms, inline_limit)
     if few is None:
-        marked = _per_distinct_value(frame, text, output, lambda texts: _joined_matches(texts, forms))
+        marked = per_distinct_value(frame, text, output, lambda texts: _joined_matches(texts, forms))
         return marked if mark_gaps else marked.withColumn(output, F.array_compact(output))
 
     # A broadcast does not carry classes along as a task does, so the index travels as a plain tuple.
@@ -141,7 +141,7 @@ def with_contained_forms(frame: DataFrame, text: Column, forms: DataFrame, outpu
     def contained(texts: DataFrame) -> DataFrame:
         return form_hits(texts, forms).groupBy("_key").agg(F.collect_set("form").alias("_words"))
 
-    return _per_distinct_value(frame, text, output, contained)
+    return per_distinct_value(frame, text, output, contained)
 
 
 def _joined_matches(texts: DataFrame, forms: DataFrame) -> DataFrame:

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.text import fingerprint
 from siftwork.operators.bounded import table_if_small
-from siftwork.operators.columns import computed_once
-from siftwork.operators.lexicon import MAX_INDEXED_FORMS, form_hits, with_contained_forms, with_replacements
+from siftwork.operators.lexicon import (
+    MAX_INDEXED_FORMS,
+    form_hits,
+    per_distinct_value,
+    with_contained_forms,
+    with_replacements,
+)
 from siftwork.sources.storage import checkpoint
 
 Morpheme = tuple[str, str]
@@ -44,13 +49,12 @@ def with_analyser_forms(
 ) -> DataFrame:
     """Add ``output``: the forms with one of ``tags`` that any analyser finds in each whole text, in order.
 
+    Each distinct text is analysed once, and its forms are joined back to all its rows.
     If the user words are too many to send to every task, each batch gets those that stand in its texts.
     """
     user_words = user_words.select("form").dropna().distinct()
     few = table_if_small(user_words, inline_limit)
     everywhere = sorted(few["form"].to_pylist()) if few is not None else []
-    if few is None:
-        frame = with_contained_forms(frame, text, user_words, "_user_words")
 
     @F.arrow_udf("array<string>")
     def analysed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -61,8 +65,14 @@ def with_analyser_forms(
             forms = [[form for form, tag in analyse(one or "") if tag in tags] for one in texts.to_pylist()]
             yield pa.array(forms, pa.list_(pa.string()))
 
-    own_words = F.col("_user_words") if few is None else F.array().cast("array<string>")
-    return computed_once(frame, **{output: analysed(text, own_words)}).drop("_user_words")
+    def forms_of(distinct: DataFrame) -> DataFrame:
+        texts = distinct.toDF("key", "text")
+        if few is None:
+            texts = with_contained_forms(texts, F.col("text"), user_words, "user_words")
+        own_words = F.col("user_words") if few is None else F.array().cast("array<string>")
+        return checkpoint(texts.select("key", analysed("text", own_words)).toDF("_key", "_words"))
+
+    return per_distinct_value(frame, text, output, forms_of)
 
 
 def kiwi_analyser(user_words: Sequence[str]) -> Analyser:

@@ -68,6 +68,19 @@ def test_any_analyser_can_be_plugged_in(spark, lexicon, max_forms):
     assert found.first().nouns == ["오픈채팅"]
 
 
+def test_plugged_analyser_reads_each_distinct_text_once(spark, lexicon):
+    calls = spark.sparkContext.accumulator(0)
+
+    def analyse(text):
+        calls.add(1)
+        return [(word, "NNG") for word in text.split()]
+
+    expected = [("화면 광고", ["화면", "광고"])] * 50 + [("광고", ["광고"]), (None, [])]
+    reviews = texts(spark, [content for content, _ in expected])
+    assert_rows(with_analysed_nouns(reviews, lexicon, lambda _: analyse), expected)
+    assert calls.value == 3
+
+
 def test_statistical_analyser_is_optional_and_gets_the_user_words(monkeypatch):
     monkeypatch.setitem(sys.modules, "kiwipiepy", None)
     with pytest.raises(ImportError, match="korean"):
