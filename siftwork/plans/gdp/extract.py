@@ -15,11 +15,14 @@ from siftwork.functions.dates import long_stamp
 from siftwork.functions.numbers import parse_amount, round_half_even
 from siftwork.operators.columns import computed_once
 from siftwork.operators.lookup import look_up
+from siftwork.session import set_missing
 from siftwork.sources.html_tables import captioned_table, cell_under, header_starting
 
 USABLE = "ok"
 _FIRST_ERROR_STATUS = 400
 _MILLIONS_PER_BILLION = 1000
+# Spark's default suits short rows; it would hand each Python worker thousands of pages at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,9 @@ def parse_pages(pages: DataFrame, layout: TableLayout = DEFAULT_LAYOUT) -> DataF
     """Replace each page's ``html`` by its table's ``caption``, ``header``, ``records`` and ``amount_header``.
 
     ``status`` is "ok", or the first reason why the page cannot be used. No page makes the job fail.
+    From now on the session sends Python about 4 MB at a time, unless it has a limit of its own.
     """
+    set_missing(pages.sparkSession, _SMALL_BATCHES)
     is_error = F.col("http_status") >= _FIRST_ERROR_STATUS
     table = captioned_table(F.when(~is_error, F.col("html")), layout.is_wanted)
     status = (
