@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from siftwork.plans.gdp import extract
-from siftwork.sources.tables import read_table
+from siftwork.plans.gdp import etl, extract
+from siftwork.sources.tables import SCHEMAS, literal_table, read_table
 from tests.awkward_rows import HEADER, gdp_table
 from tests.support import assert_rows, write_tables
 
@@ -55,3 +55,10 @@ def test_pages_reach_python_in_small_batches(pages, own_limit):
     extract.parse_pages(pages)
     sizes = pages.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size bigint")
     assert sizes.agg(F.max("size")).first()[0] < 1.1 * (own_limit or 4 << 20)
+
+
+def test_json_job_lets_go_of_parsed_tables(pages, watchful_layout, tmp_path):
+    regions = literal_table(pages.sparkSession, [("Land 1", "Land", "North")], SCHEMAS["country_regions"])
+    saved = etl.run_json_etl(pages, regions, str(tmp_path / "out"), watchful_layout).economies
+    expected = [(N_RECORDS - n, f"Land {n}", "North", float(n), N_PAGES) for n in range(1, N_RECORDS + 1)]
+    assert_rows(saved.groupBy("position", "country", "region", "gdp_usd_billion").count(), expected)
