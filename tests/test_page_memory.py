@@ -62,3 +62,9 @@ def test_json_job_lets_go_of_parsed_tables(pages, watchful_layout, tmp_path):
     saved = etl.run_json_etl(pages, regions, str(tmp_path / "out"), watchful_layout).economies
     expected = [(N_RECORDS - n, f"Land {n}", "North", float(n), N_PAGES) for n in range(1, N_RECORDS + 1)]
     assert_rows(saved.groupBy("position", "country", "region", "gdp_usd_billion").count(), expected)
+
+
+def test_source_estimates_let_go_of_parsed_tables(pages, watchful_layout):
+    estimates = extract.source_estimates(extract.parse_pages(pages, watchful_layout), {"imf": "IMF"})
+    expected = [(n, f"Land {n}", n * 1000.0, N_PAGES) for n in range(1, N_RECORDS + 1)]
+    assert_rows(estimates.groupBy("row_no", "country", "imf").agg(F.count_distinct("page_id")), expected)
