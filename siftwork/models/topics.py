@@ -1,16 +1,27 @@
-"""Topics of short texts by latent Dirichlet allocation."""
+"""Topics of short texts by latent Dirichlet allocation, fitted by online variational Bayes (Hoffman et al., 2010).
+
+MLlib's ``LDA`` infers one text at a time, which for a handful of terms is mostly overhead. Here each task infers
+thousands at once, and Spark adds up their expected counts. Priors, tolerance and random draws are those of ``LDA``,
+so a seed gives the same topics with either.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+import struct
+from collections import deque
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.models.topic_mixtures import Inference, expected_logs
 from siftwork.operators.terms import COUNT, term_counts
 from siftwork.sources.storage import persisted
 
@@ -18,26 +29,117 @@ from siftwork.sources.storage import persisted
 _TEXTS_FOR_ONE_PARTITION = 1_000
 # With batches as large as the corpus, each pass may all but replace the estimate of the one before.
 _LEARNING_DECAY = 0.01
+_LEARNING_OFFSET = 1024
+# The seed from which a fitted MLlib model starts the mixture of every text.
+_MIXTURE_SEED = 1_421_925_485
+_BYTES_AT_ONCE = 4 << 20
+
+
+def _near_one(spark: SparkSession, seeds: Iterable[int], size: int) -> np.ndarray:
+    """A row of random starting weights for each seed."""
+    context, rows = spark.sparkContext, []
+    commons = context._jvm.org.apache.commons.math3
+    generator, gamma = commons.random.MersenneTwister, commons.distribution.GammaDistribution
+    key, as_text = context._gateway.new_array(context._jvm.int, 2), context._jvm.java.util.Arrays.toString
+    for seed in seeds:
+        key[0], key[1] = struct.unpack(">ii", (seed % 2**64).to_bytes(8))
+        # As text, the numbers leave the JVM in one call.
+        rows.append(json.loads(as_text(gamma(generator(key), 100.0, 0.01).sample(size))))
+    return np.array(rows)
+
+
+def _gathered(batches: Iterator) -> Iterator[list]:
+    """Consecutive Arrow batches in lists of bounded size. The more texts, the more there are of each length."""
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _numbered(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the vocabulary of all known features of the texts, and how many each text has."""
+    places = pc.index_in(texts.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
+    return places[places >= 0], np.bincount(owners[places >= 0], minlength=len(texts))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``names`` has a term for each feature: the most frequent one, where several share it."""
+    """``weights`` has a row for each feature of the ``vocabulary``, and a column for each topic of the ``prior``.
+
+    ``names`` has a term for each feature: the most frequent one, where several share it.
+    """
 
     features: Column
     names: list[str]
-    vectoriser: CountVectorizerModel
-    allocation: LDAModel
+    vocabulary: np.ndarray
+    weights: np.ndarray
+    prior: np.ndarray
 
     def leading_terms(self, size: int) -> list[list[str]]:
         """The most probable terms of each topic."""
-        topics = sorted(self.allocation.describeTopics(size).collect())
-        return [[self.names[index] for index in topic.termIndices] for topic in topics]
+        return [[self.names[index] for index in np.argsort(-topic, kind="stable")[:size]] for topic in self.weights.T]
 
     def with_mixture(self, texts: DataFrame) -> DataFrame:
         """Add ``mixture``: each topic's share of the text, or all zeros if it has no terms."""
-        mixed = self.allocation.transform(self.vectoriser.transform(texts.withColumn("_features", self.features)))
-        return mixed.select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mixture"))
+        shared = _shared(texts.sparkSession, self, [_MIXTURE_SEED])
+
+        @F.arrow_udf("array<double>")
+        def mixtures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary, likelihoods, prior, (start,) = shared.value
+            for some in _gathered(batches):
+                shares = Inference(likelihoods, prior, start).mixtures(*_numbered(pa.concat_arrays(some), vocabulary))
+                yield pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(prior)), shares.ravel())
+
+        return texts.withColumn("mixture", mixtures(self.features))
+
+
+def _shared(spark: SparkSession, model: TopicModel, seeds: Iterable[int]) -> Broadcast:
+    """What tasks need of a model, with starting weights for each seed."""
+    starts = _near_one(spark, seeds, len(model.prior))
+    return spark.sparkContext.broadcast((model.vocabulary, np.exp(expected_logs(model.weights)), model.prior, starts))
+
+
+def _one_pass(drawn: DataFrame, model: TopicModel, seeds: Iterable[int]) -> np.ndarray:
+    """``Inference.totals`` of the drawn texts, with a seed per partition. A text drawn again is inferred once."""
+    shared = _shared(drawn.sparkSession, model, seeds)
+    shape = (len(model.vocabulary) + 2, len(model.prior))
+    topics = [f"topic_{topic}" for topic in range(len(model.prior))]
+
+    def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, likelihoods, prior, starts = shared.value
+        inference, totals = Inference(likelihoods, prior, starts[TaskContext.get().partitionId()]), np.zeros(shape)
+        for batch in map(pa.concat_batches, _gathered(batches)):
+            _, firsts, copies = np.unique(batch["_text"].to_numpy(), return_index=True, return_counts=True)
+            totals += inference.totals(*_numbered(batch["_features"].take(firsts), vocabulary), copies)
+        touched = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([touched, *totals[touched].T], ["field", *topics])
+
+    partial = drawn.mapInArrow(add_partition, ", ".join(["field bigint", *(f"{topic} double" for topic in topics)]))
+    fields, *sums = (column.to_numpy() for column in partial.groupBy("field").sum(*topics).toArrow().columns)
+    shared.destroy()
+    totals = np.zeros(shape)
+    totals[fields] = np.column_stack(sums)
+    return totals
+
+
+def _trigamma(x: np.ndarray) -> np.ndarray:
+    """The first terms of the series, and the integral of the rest."""
+    return (1 / np.add.outer(x, np.arange(10_000)) ** 2).sum(axis=-1) + 1 / (x + 9_999.5)
+
+
+def _learned(model: TopicModel, totals: np.ndarray, rate: float) -> TopicModel:
+    """The model moved towards a pass's counts. Its prior takes a Newton step, if that leaves it positive."""
+    weights = (1 - rate) * model.weights + rate * (totals[:-2] + 1 / len(model.prior))
+    gradient, curvature = totals[-2] / totals[-1] - expected_logs(model.prior), _trigamma(model.prior)
+    common = (gradient / curvature).sum() / ((1 / curvature).sum() - 1 / _trigamma(model.prior.sum()))
+    prior = model.prior + rate * (gradient - common) / curvature
+    return replace(model, weights=weights, prior=prior if (prior > 0).all() else model.prior)
 
 
 def fit_topics(
@@ -45,29 +147,36 @@ def fit_topics(
 ) -> TopicModel:
     """Learn topics from all terms of the texts, in the same number of passes however many they are.
 
-    Terms are hashed to at most ``n_features``, which bounds the model without leaving any out. In each pass MLlib
+    Terms are hashed to at most ``n_features``, which bounds the model without leaving any out. In each pass Spark
     draws as many texts as there are, with replacement. It does so partition by partition, so the texts are first laid
     out by their number and unique ``key``: the same seed then gives the same topics on any cluster. At least one text
     must have a term.
     """
 
     def feature(term: Column) -> Column:
-        return F.pmod(F.hash(term), F.lit(n_features)).cast("string")
+        return F.pmod(F.hash(term), F.lit(n_features))
 
+    spark = texts.sparkSession
     most_frequent = F.max_by("term", F.struct(COUNT, "term"))
-    in_use = term_counts(texts, [], terms).groupBy(feature(F.col("term"))).agg(most_frequent)
+    in_use = term_counts(texts, [], terms).groupBy(feature(F.col("term")).cast("string")).agg(most_frequent)
     vocabulary, names = map(list, zip(*sorted(in_use.collect())))
     features = F.transform(terms, feature)
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "_features", "_counts")
     partitions = math.ceil(math.sqrt(texts.count() / _TEXTS_FOR_ONE_PARTITION))
     laid_out = texts.select(key, features.alias("_features")).repartition(partitions, key).sortWithinPartitions(key)
-    estimator = LDA(
-        featuresCol="_counts",
-        k=n_topics,
-        seed=seed,
-        maxIter=n_passes,
-        subsamplingRate=1.0,
-        learningDecay=_LEARNING_DECAY,
-    )
-    with persisted(vectoriser.transform(laid_out).select("_counts")) as counts:
-        return TopicModel(features, names, vectoriser, estimator.fit(counts))
+
+    generator = spark.sparkContext._jvm.java.util.Random(seed)
+    seeds = deque(generator.nextLong() for _ in range(1 + 2 * n_passes))
+    weights = _near_one(spark, [seeds.popleft()], n_topics * len(names)).reshape(n_topics, -1).T
+    model = TopicModel(features, names, np.array(vocabulary, np.int32), weights, np.full(n_topics, 1 / n_topics))
+    n_updates = 0
+    with persisted(laid_out.select(F.monotonically_increasing_id().alias("_text"), "_features")) as numbered:
+        n_tasks = numbered.rdd.getNumPartitions()
+        for _ in range(n_passes):
+            drawn = numbered.sample(True, 1.0, seeds.popleft())
+            totals = _one_pass(drawn, model, range(seeds[0], seeds[0] + n_tasks))
+            # From very few texts, a pass may draw none.
+            if totals.any():
+                seeds.popleft()
+                n_updates += 1
+                model = _learned(model, totals, (_LEARNING_OFFSET + n_updates) ** -_LEARNING_DECAY)
+    return model
