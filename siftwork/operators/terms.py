tweet_collocations: drop hopeless pairs before the term joins

Symptom: Finding the phrases of 1M tweets (42 MB) wrote 215 MB of shuffle and read 225 MB.
Evidence: After counting, every distinct pair was shuffled twice more to meet the counts of its two terms; 1,978,361 pairs reached the last join and 5,720 were phrases.
Fix: Bound each pair's score from the counts of the frequent terms (a broadcast of under 100,000 rows at any input size) and join only the pairs that can still pass; phrases and scores are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 696 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2500 -> 2292 s, shuffle 6.57 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 866 -> 593 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -21,6 +21,10 @@ from siftwork.sources.storage import checkpoint
 
 COUNT = "n_occurrences"
 
+_MAX_FREQUENT_TERMS = 100_000
+# A pair is ruled out only if its best possible score falls short by this much, so that rounding cannot decide.
+_SCORE_MARGIN = 1.0
+
 
 def term_counts(frame: DataFrame, groups: Sequence[str], terms: Column | str) -> DataFrame:
     """How often each term of the array ``terms`` occurs in each group."""
@@ -87,7 +91,9 @@ def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
 
 
-def _with_total(frame: DataFrame, totals: DataFrame, name: str, on: Sequence[str] | None = None) -> DataFrame:
+def _with_total(
+    frame: DataFrame, totals: DataFrame, name: str, on: Sequence[str] | None = None, how: str = "inner"
+) -> DataFrame:
     """Add the count of the row of ``totals`` with the same keys, null being a key like any other.
 
     ``on`` names those keys in ``frame``, if they are not named as in ``totals``.
@@ -96,7 +102,7 @@ def _with_total(frame: DataFrame, totals: DataFrame, name: str, on: Sequence[str
     if not keys:
         return frame.withColumn(name, totals.scalar())
     same_keys = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
-    return frame.join(totals.toDF(*(f"_{key}" for key in keys), name), same_keys).select(*frame.columns, name)
+    return frame.join(totals.toDF(*(f"_{key}" for key in keys), name), same_keys, how).select(*frame.columns, name)
 
 
 def log_odds(
@@ -149,13 +155,35 @@ def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column
     )
 
 
+def _possible_phrases(pairs: DataFrame, singles: DataFrame, groups: Sequence[str], min_score: float) -> DataFrame:
+    """The pairs without those that cannot score above ``min_score``, decided without shuffling them.
+
+    The counts of frequent terms are broadcast. Frequent means a fixed share of all occurrences, so there are
+    fewer than ``_MAX_FREQUENT_TERMS`` in any input. Any other term's count lies between the pair's and that share.
+    The score rises as the two counts move away from what chance would explain, so it is highest where both are
+    lowest or both are highest. That holds while no cell of the table is negative; if one may be, the pair stays.
+    """
+    max_rare_count = (_totals(singles, []).first()[0] or 0) // _MAX_FREQUENT_TERMS
+    frequent = F.broadcast(singles.where(F.col(COUNT) > max_rare_count))
+    known = _with_total(pairs, frequent, "_first", how="left")
+    known = _with_total(known, frequent, "_second", [*groups, "second_term"], how="left")
+
+    both, total = F.col(COUNT), F.col("_total")
+    lowest = [F.coalesce(count, both) for count in ("_first", "_second")]
+    highest = [F.coalesce(count, F.lit(max_rare_count)) for count in ("_first", "_second")]
+    best_score = F.greatest(_likelihood_ratio(both, *lowest, total), _likelihood_ratio(both, *highest, total))
+    may_have_negative_cell = add(*highest) > total
+    return known.where(may_have_negative_cell | (best_score > min_score - _SCORE_MARGIN)).select(*pairs.columns)
+
+
 def collocations(
     frame: DataFrame, groups: Sequence[str], tokens: str, stop_words: DataFrame, min_score: float = 30.0
 ) -> DataFrame:
     """Each group's two-word phrases: neighbours in ``tokens`` that meet far more or less often than by chance.
 
     Neither word may be a stop word, and a stop word between two others keeps them apart. The texts are read
-    once: every token is counted with its successor, and single terms are summed from those counts.
+    once: every token is counted with its successor, and single terms are summed from those counts. Only the
+    pairs that may still be phrases are shuffled again to meet the counts of their terms.
     """
     successor = F.get(tokens, F.col("_place") + 1).alias("second_term")
     neighbours = (
@@ -164,11 +192,13 @@ def collocations(
         .agg(F.count("*").alias(COUNT))
     )
     neighbours = checkpoint(without_stop_words(neighbours, stop_words, "first_term"))
-    singles = _totals(neighbours, [*groups, "first_term"])
+    singles = checkpoint(_totals(neighbours, [*groups, "first_term"]))
 
-    pairs = _with_total(neighbours.where(F.isnotnull("second_term")), singles, "_second", [*groups, "second_term"])
+    pairs = neighbours.where(F.isnotnull("second_term"))
+    pairs = _with_total(pairs, broadcast_if_few(_totals(singles, groups)), "_total")
+    pairs = _possible_phrases(pairs, singles, groups, min_score)
+    pairs = _with_total(pairs, singles, "_second", [*groups, "second_term"])
     pairs = _with_total(pairs, singles, "_first")
-    pairs = _with_total(pairs, broadcast_if_few(_totals(neighbours, groups)), "_total")
     score = _likelihood_ratio(F.col(COUNT), F.col("_first"), F.col("_second"), F.col("_total"))
     scored = computed_once(pairs.where(F.col("_first") < F.col("_total")), score=score)
     phrases = scored.where(F.col("score") > min_score)

@@ -275,3 +275,20 @@ def text_rank(term_lists: list[list[str]]) -> list[tuple[str, int, float]]:
     restart = np.full(len(index), 0.15 / (len(index) or math.inf))
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / links, restart)
     return list(zip(index, links.astype(int).tolist(), scores.tolist()))
+
+
+def collocations(texts: list[tuple], stop_words: list[str | None], min_score: float) -> list[tuple]:
+    """Group, both terms, count and score of each phrase. A null token is a term, but ends no pair."""
+    stops = set(stop_words) - {None}
+    singles = Counter((group, term) for group, tokens in texts for term in tokens or [] if term not in stops)
+    totals = Counter(group for group, _ in singles.elements())
+    pairs = Counter((group, *pair) for group, tokens in texts if tokens for pair in zip(tokens, tokens[1:]))
+    rows = []
+    for (group, first, second), k in pairs.items():
+        a, b, n = singles[group, first], singles[group, second], totals[group]
+        if second is not None and b > 0 and 0 < a < n:
+            cells = [(k, a * b), (a - k, a * (n - b)), (b - k, (n - a) * b), (n - a - b + k, (n - a) * (n - b))]
+            score = 2 * sum(seen * math.log(seen * n / margins) for seen, margins in cells if seen > 0)
+            if score > min_score:
+                rows.append((group, first, second, k, score))
+    return rows
