tweet_collocations: stop shuffling pairs that end in a stop word

Symptom: With hopeless pairs dropped, 1M tweets (42 MB) still wrote and read 127 MB of shuffle, 95 MB of it for counting.
Evidence: Pairs ending in a stop word were among the 3,728,847 counted rows only so that term counts could be summed from them, which took another shuffle of 11 MB.
Fix: Count each term by itself in the same aggregation as the pairs, so that pairs ending in a stop word can be left out before the shuffle; phrases and scores are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 696 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2500 -> 2292 s, shuffle 6.57 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 866 -> 593 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import prose_tokens
-from siftwork.operators.bounded import broadcast_if_few
+from siftwork.operators.bounded import broadcast_if_few, rows_if_few
 from siftwork.operators.columns import computed_once
+from siftwork.operators.lexicon import MAX_LITERAL_WORDS
 from siftwork.operators.ranking import top_per_group
 from siftwork.sources.storage import checkpoint
 
@@ -155,6 +156,24 @@ def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column
     )
 
 
+def _term_and_pair_counts(frame: DataFrame, groups: Sequence[str], tokens: str, stop_words: DataFrame) -> DataFrame:
+    """How often each ``first_term`` stands before each ``second_term``, and where that is null, how often at all.
+
+    Pairs that end in a stop word are left out before the shuffle, unless the stop words are too many for a literal.
+    """
+    listed = rows_if_few(stop_words.select("form").dropna(), MAX_LITERAL_WORDS) or []
+    successor = F.get(tokens, F.col("_place") + 1)
+    starts_pair = successor.isNotNull() & ~successor.isin([form for (form,) in listed])
+    alone, alone_and_paired = F.array(F.lit(None)), F.array(F.lit(None), successor)
+    counts = (
+        frame.select(*groups, tokens, F.posexplode(tokens).alias("_place", "first_term"))
+        .withColumn("second_term", F.explode(F.when(starts_pair, alone_and_paired).otherwise(alone)))
+        .groupBy(*groups, "first_term", "second_term")
+        .agg(F.count("*").alias(COUNT))
+    )
+    return without_stop_words(counts, stop_words, "first_term")
+
+
 def _possible_phrases(pairs: DataFrame, singles: DataFrame, groups: Sequence[str], min_score: float) -> DataFrame:
     """The pairs without those that cannot score above ``min_score``, decided without shuffling them.
 
@@ -182,19 +201,13 @@ def collocations(
     """Each group's two-word phrases: neighbours in ``tokens`` that meet far more or less often than by chance.
 
     Neither word may be a stop word, and a stop word between two others keeps them apart. The texts are read
-    once: every token is counted with its successor, and single terms are summed from those counts. Only the
-    pairs that may still be phrases are shuffled again to meet the counts of their terms.
+    once: every token is counted by itself and with its successor. Only the pairs that may still be phrases
+    are shuffled again to meet the counts of their terms.
     """
-    successor = F.get(tokens, F.col("_place") + 1).alias("second_term")
-    neighbours = (
-        frame.select(*groups, tokens, F.posexplode(tokens).alias("_place", "first_term"))
-        .groupBy(*groups, "first_term", successor)
-        .agg(F.count("*").alias(COUNT))
-    )
-    neighbours = checkpoint(without_stop_words(neighbours, stop_words, "first_term"))
-    singles = checkpoint(_totals(neighbours, [*groups, "first_term"]))
+    counts = checkpoint(_term_and_pair_counts(frame, groups, tokens, stop_words))
+    singles = checkpoint(counts.where(F.isnull("second_term")).drop("second_term"))
 
-    pairs = neighbours.where(F.isnotnull("second_term"))
+    pairs = counts.where(F.isnotnull("second_term"))
     pairs = _with_total(pairs, broadcast_if_few(_totals(singles, groups)), "_total")
     pairs = _possible_phrases(pairs, singles, groups, min_score)
     pairs = _with_total(pairs, singles, "_second", [*groups, "second_term"])

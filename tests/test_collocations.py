@@ -73,3 +73,16 @@ def test_chance_pairs_are_not_shuffled_to_meet_their_terms(spark):
     every_pair_once = [("g", [f"a{first}", f"b{second}"]) for first in range(100) for second in range(100)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert shuffled_rows(phrases(spark, every_pair_once)) < len(every_pair_once) / 10
+
+
+def test_a_term_is_counted_once_whichever_stop_words_follow_it(spark, monkeypatch):
+    sizes, checkpoint = [], terms.checkpoint
+    monkeypatch.setattr(terms, "checkpoint", lambda frame: sizes.append(frame.count()) or checkpoint(frame))
+    assert phrases(spark, [("g", [f"a{n}", stop]) for n in range(50) for stop in ("the", "w3")]).isEmpty()
+    assert max(sizes) == 50
+
+
+def test_stop_words_that_are_too_many_for_a_literal(spark, monkeypatch):
+    monkeypatch.setattr(terms, "MAX_LITERAL_WORDS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(phrases(spark, TEXTS), brute_force.collocations(TEXTS, STOP_WORDS, 30.0))
