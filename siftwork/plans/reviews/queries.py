@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.operators.bounded import rows_if_few
 from siftwork.operators.centrality import neighbour_links, text_rank
 from siftwork.operators.terms import log_odds, term_and_row_counts, term_counts, top_terms
 from siftwork.plans.reviews import fields, learning
@@ -14,6 +15,9 @@ from siftwork.plans.reviews.study import TERMS_PER_CLOUD, frequent_terms, label_
 from siftwork.sources.storage import scratch_folder
 from siftwork.sources.tables import read_table, spread
 
+# A bigint has this many bits besides its sign.
+_MAX_DEVICE_BITS = 63
+
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "review_blocks"))
@@ -36,6 +40,19 @@ def _noun_lists(reviews: DataFrame) -> DataFrame:
     return reviews.select("seq", "nouns", F.array_join("nouns", " ").alias("nouns_text"))
 
 
+def _device_count(reviews: DataFrame) -> Column:
+    """An aggregate: the number of distinct devices in a group of ``reviews``.
+
+    ``count_distinct`` shuffles each group twice, and ``collect_set`` sorts all rows and spills sooner. So a first
+    pass lists the devices, and if they are few enough for a bit each, a group is shuffled once with their bits.
+    """
+    devices = rows_if_few(reviews.select("device").dropna().distinct(), _MAX_DEVICE_BITS)
+    if not devices:
+        return F.count_distinct("device")
+    bit_of = F.map_from_arrays(F.lit([name for (name,) in devices]), F.lit([1 << n for n in range(len(devices))]))
+    return F.coalesce(F.bit_count(F.bit_or(bit_of[F.col("device")])), F.lit(0))
+
+
 def page_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, rating and content of every intact review block on the stored pages."""
     return fields.page_reviews(spread(read_table(spark, data_dir, "review_pages")))
@@ -67,10 +84,10 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, how many rows repeat within a feed and how many reviews the merge of devices counts twice."""
+    reviews = fields.with_content_key(_reviews(spark, data_dir))
     return (
-        fields.with_content_key(_reviews(spark, data_dir))
-        .groupBy("app_id", *fields.IDENTITY)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("device").alias("n_devices"))
+        reviews.groupBy("app_id", *fields.IDENTITY)
+        .agg(F.count("*").alias("n_rows"), _device_count(reviews).alias("n_devices"))
         .groupBy("app_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siftwork.operators import changes, joins, lexicon
 from siftwork.plans.gdp import extract, reports
 from siftwork.plans.reviews import collection, fields, nouns
+from siftwork.plans.reviews.queries import device_overlap
 from siftwork.plans.shop import equivalent_sql, matching, selections, sql_reports, summaries
 from siftwork.plans.tweets import terms
 from siftwork.sources.sql_scripts import named_statements
@@ -72,6 +73,12 @@ def test_only_the_text_of_admitted_reviews_is_shuffled(table, checkpointed):
     assert "Exchange hash" not in fetching.partition("BroadcastHashJoin")[2] and "LeftSemi" in fetching
 
 
+def test_device_overlap_shuffles_reviews_once_reduced_and_unsorted(spark, sample_dir):
+    plan = plan_of(device_overlap(spark, sample_dir))
+    (reduced,) = re.findall(r"Exchange.*content_key.*\n(.*)", plan)
+    assert "partial_count" in reduced and not re.search("Sort|ObjectHashAggregate", plan)
+
+
 def test_only_the_words_of_sampled_tweets_are_shuffled(table, checkpointed):
     fetching = plan_of(terms.sample_occurrences(table("tweets"), table("lexicon").where("tag = 'STOP_EN'"), 50))
     (reduced,) = re.findall(r"Exchange.*\n(.*)", checkpointed[0])
